@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from platewatch.operators.skew import number_rows
 from platewatch.runtime import local_frame
 from platewatch.schemas import FIELDS, RAW_ROWS
 from platewatch.sources.api_pages import distinct_pages, page_records, parse_pages
+from platewatch.sources.file_folder import FileFolder
+from platewatch.sources.plain_csv import plain_file_names, read_plain_file
 from platewatch.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -119,3 +122,15 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     filled = {row.file_name for row in rows.select("file_name").distinct().collect()} if leftovers else set(workspace.raw.names())
     _finish(workspace, sorted(set(pending) & filled), sorted(set(pending) - filled))
     return rows.selectExpr(*RAW_ROWS.names)
+
+
+def import_plain_files(source_dir: str, raw: FileFolder) -> list[str]:
+    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return their names.
+
+    This is the way in for files that were fetched by other means. Once imported, a large file has many parts.
+    """
+    names = sorted(set(plain_file_names(raw.spark, source_dir)) - set(raw.names()))
+    if names:
+        raw.write(reduce(DataFrame.union, (read_plain_file(raw.spark, source_dir, name) for name in names)))
+    logger.info("%d files imported", len(names))
+    return names

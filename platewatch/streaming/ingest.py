@@ -10,11 +10,14 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stri
 from platewatch.functions.sql import named
 from platewatch.jobs.clean import clean_rows
 from platewatch.jobs.load import load_rows
+from platewatch.jobs.workspace import Workspace
+from platewatch.operators.coercion import to_storage_types
 from platewatch.runtime import materialize, run_together
 from platewatch.schemas import API_PAGES, FIELDS, layout
 from platewatch.sources.api_pages import bad_pages, distinct_pages, page_records, parse_pages
 from platewatch.sources.file_folder import FileFolder
 from platewatch.sources.store import Store
+from platewatch.streaming.live_tables import MonthlyScores, ViolationCounts
 from platewatch.streaming.runner import for_arriving_files, run_available
 from platewatch.streaming.tables import BatchTable
 
@@ -68,3 +71,14 @@ def load_arriving_files(cleaned: FileFolder, store: Store, progress_dir: str, re
     Null key parts count as equal here, so neither a retried batch nor a file delivered again adds a row.
     """
     for_arriving_files(cleaned, progress_dir, lambda rows: load_rows(store, rows, null_safe=True, rejects=rejects))
+
+
+def follow_workspace(workspace: Workspace) -> None:
+    """Carry newly arrived raw files through to the store and to the running figures under ``live/``."""
+    root = workspace.root
+    workspace.set_up()
+    clean_arriving_files(workspace.raw, workspace.cleaned, f"{root}/progress/clean")
+    load_arriving_files(workspace.cleaned, workspace.store, f"{root}/progress/load", workspace.rejects)
+    storable = to_storage_types(workspace.cleaned.read_stream()).where("reject_reason IS NULL")
+    MonthlyScores(workspace.spark, f"{root}/live/scores").run(storable)
+    ViolationCounts(workspace.store.tables().violations, f"{root}/live/violations").run(storable)
