@@ -71,7 +71,9 @@ def _fetch_new(spark: SparkSession, args: Namespace) -> None:
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
     """Take plain CSV files of any size and header into the raw folder."""
-    fetch.import_plain_files(args.source, _workspace(spark, args).raw)
+    errors = fetch.import_plain_files(args.source, _workspace(spark, args).raw)
+    if errors:
+        raise SystemExit(f"could not import {', '.join(errors)}")
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:

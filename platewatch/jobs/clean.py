@@ -7,12 +7,11 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import LongType
 
 from platewatch.functions.sql import named
+from platewatch.jobs.isolation import isolate_failures
 from platewatch.operators import cleaning
 from platewatch.operators.file_selection import select_raw_files
 from platewatch.runtime import materialize, run_together, spread
@@ -68,23 +67,11 @@ def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ())
 def clean_files(
     read: Callable[[Sequence[str]], DataFrame], names: Sequence[str], cleaned: FileFolder, skip: Collection[str] = ()
 ) -> list[FileOutcome]:
-    """Clean the named files, whose rows ``read`` supplies, so that one that fails does not stop the others.
-
-    All are tried together. Only if that fails are they halved again and again until the unreadable ones stand alone.
-    """
-
-    def attempt(batch: Sequence[str]) -> list[FileOutcome]:
-        try:
-            return clean_rows(read(batch), cleaned, skip)
-        except (PySparkException, Py4JJavaError) as error:
-            if len(batch) > 1:
-                middle = len(batch) // 2
-                return attempt(batch[:middle]) + attempt(batch[middle:])
-            logger.warning("%s could not be cleaned", batch[0], exc_info=True)
-            return [FileOutcome(batch[0], "failed", error=str(error))]
-
-    tried = {outcome.file_name: outcome for outcome in attempt(names)} if names else {}
-    outcomes = [tried.get(name, FileOutcome(name, "failed", error=NO_ROWS)) for name in names]
+    """Clean the named files, whose rows ``read`` supplies, so that one that fails does not stop the others."""
+    succeeded: list[FileOutcome] = []
+    errors = isolate_failures(names, lambda batch: succeeded.extend(clean_rows(read(batch), cleaned, skip)))
+    by_name = {outcome.file_name: outcome for outcome in succeeded}
+    outcomes = [by_name.get(name) or FileOutcome(name, "failed", error=errors.get(name, NO_ROWS)) for name in names]
     _log_totals(len(outcomes), sum(outcome.status == "failed" for outcome in outcomes))
     return outcomes
 

@@ -7,7 +7,7 @@ next run replaces.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.dates import leading_iso_date
 from platewatch.functions.sql import literal, literals, named
+from platewatch.jobs.isolation import isolate_failures
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_complete, window_of
 from platewatch.operators.filters import where_computed
@@ -124,13 +125,16 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     return rows.selectExpr(*RAW_ROWS.names)
 
 
-def import_plain_files(source_dir: str, raw: FileFolder) -> list[str]:
-    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return their names.
+def import_plain_files(source_dir: str, raw: FileFolder) -> dict[str, str]:
+    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the error of each unreadable one.
 
     This is the way in for files that were fetched by other means. Once imported, a large file has many parts.
     """
+
+    def take(batch: Sequence[str]) -> None:
+        raw.write(reduce(DataFrame.union, (read_plain_file(raw.spark, source_dir, name) for name in batch)))
+
     names = sorted(set(plain_file_names(raw.spark, source_dir)) - set(raw.names()))
-    if names:
-        raw.write(reduce(DataFrame.union, (read_plain_file(raw.spark, source_dir, name) for name in names)))
-    logger.info("%d files imported", len(names))
-    return names
+    errors = isolate_failures(names, take)
+    logger.info("%d files imported, %d failed", len(names) - len(errors), len(errors))
+    return errors

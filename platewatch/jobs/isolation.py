@@ -1,0 +1,30 @@
+"""Keeping one bad file from stopping a job that handles many at once."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+logger = logging.getLogger(__name__)
+
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+
+def isolate_failures(names: Sequence[str], action: Callable[[Sequence[str]], object]) -> dict[str, str]:
+    """Apply a repeatable ``action`` to the named files, and return the error of each file for which it fails.
+
+    All are tried together. Only if that fails are they halved, again and again, until the bad ones stand alone.
+    """
+    try:
+        if names:
+            action(names)
+        return {}
+    except SPARK_ERRORS as error:
+        if len(names) == 1:
+            logger.warning("%s failed", names[0], exc_info=True)
+            return {names[0]: str(error)}
+    middle = len(names) // 2
+    return isolate_failures(names[:middle], action) | isolate_failures(names[middle:], action)

@@ -8,10 +8,9 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from platewatch.jobs.isolation import SPARK_ERRORS
 from platewatch.runtime import run_together
 from platewatch.schemas import STORE_TABLES
 from platewatch.sources.storage import Folder
@@ -50,7 +49,7 @@ def replicate(spark: SparkSession, source: str, replica: str, pause: Callable[[f
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
             return _copy(spark, source, replica)
-        except (PySparkException, Py4JJavaError):
+        except SPARK_ERRORS:
             if attempt == MAX_ATTEMPTS:
                 raise
             logger.warning("attempt %d of %d failed", attempt, MAX_ATTEMPTS, exc_info=True)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.schemas import FIELDS, RAW_ROWS
+from platewatch.schemas import FIELDS, RAW_ROWS, layout
 from platewatch.sources.storage import Folder
 from platewatch.sources.tables import empty_table
 
-_OPTIONS = {"escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -23,13 +24,16 @@ def plain_file_names(spark: SparkSession, folder: str) -> list[str]:
 def read_plain_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One file as raw rows, read by its own header with every cell as text and ``row_id`` rising in file order.
 
-    Cells may hold line breaks, so a plain file cannot be split and one task streams through it.
+    Cells may hold line breaks, so a plain file cannot be split and one task streams through it. A record with a
+    value beyond the header's last column fails the read, since its other cells are probably shifted.
     """
     path = folder + "/" + _GLOB_SYNTAX.sub(r"\\\g<0>", name)
-    cells = spark.read.options(**_OPTIONS).csv(path)
-    header = cells.first()
-    if header is None:
+    first_line = spark.read.text(path).where("value != ''").first()
+    if first_line is None:
         return empty_table(spark, RAW_ROWS)
-    fields = [f"{cells.columns[header.index(field)] if field in tuple(header) else 'CAST(NULL AS STRING)'} AS {field}" for field in FIELDS]
-    records = spark.read.options(**_OPTIONS).csv(path, schema=cells.schema, header=True)
-    return records.withColumn("file_name", F.lit(name)).selectExpr("monotonically_increasing_id() AS row_id", "file_name", *fields)
+    header = next(csv.reader(first_line))
+    cells = layout([*(f"cell_{place}" for place in range(len(header))), "overflow"])
+    fields = [f"{f'cell_{header.index(field)}' if field in header else 'string(NULL)'} AS {field}" for field in FIELDS]
+    row_id = "IF(overflow IS NULL, monotonically_increasing_id(), raise_error('a record has more cells than the header'))"
+    records = spark.read.options(**_OPTIONS).csv(path, schema=cells).withColumn("file_name", F.lit(name))
+    return records.selectExpr(f"{row_id} AS row_id", "file_name", *fields)
