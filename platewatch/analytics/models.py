@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from platewatch.functions.grades import B_FROM
 from platewatch.functions.sql import literal, named
 from platewatch.functions.text import label, non_blank
 from platewatch.operators.skew import salted_join
-from platewatch.runtime import materialize
+from platewatch.runtime import materialize, spread
 from platewatch.sources.tables import StoreTables
 
 _CATEGORIES = ("inspection_type", "boro", "cuisine_description", "nta")
@@ -65,13 +65,12 @@ def train_risk_model(features: DataFrame, before: date) -> PipelineModel:
     prior, which keeps the model defined when the period is empty or one-sided.
     """
     inputs = [*_HISTORY, *_CATEGORIES]
-    examples = features.where(f"inspection_date < {literal(before)}").selectExpr("CAST(missed_a AS DOUBLE) AS label", *inputs)
+    examples = features.where(f"inspection_date < {literal(before)}").selectExpr("*", "CAST(missed_a AS DOUBLE) AS label")
     prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS DOUBLE) AS label")
-    stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**14),
-        LogisticRegression(regParam=0.001, standardization=False, maxIter=25, tol=1e-4, probabilityCol="chances"),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**12)
+    hashed = hasher.transform(spread(examples, "inspection_id").unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=25, tol=1e-4, probabilityCol="chances")
+    return PipelineModel([hasher, regression.fit(materialize(hashed.select("label", "features")))])
 
 
 def predict_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewatch.functions.sql import assigned, named
+from platewatch.functions.sql import named
 from platewatch.functions.text import label
 from platewatch.operators.merge import HAS_WHOLE_KEY
 from platewatch.operators.skew import with_previous
-from platewatch.runtime import materialize
+from platewatch.runtime import fits_broadcast, materialize
 from platewatch.sources.tables import StoreTables
 
 
@@ -40,13 +41,20 @@ def repeat_violations(tables: StoreTables) -> DataFrame:
 def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
     """Codes cited at the same inspection at least ``min_together`` times, with their lift over chance.
 
-    Links are never joined to each other. Inspections with the same set of codes are counted as one weighted set,
-    whose size the code list bounds however many links repeat, and pairs are summed in the task that forms them.
+    Links are never joined to each other. Codes too rare to reach the minimum are ruled out first, so an inspection's
+    set holds only common codes, however many links it has. Inspections with the same set count as one weighted set,
+    and pairs are summed in the task that forms them.
     """
+    links = _coded_links(tables)
+    common = materialize(
+        links.groupBy("violation_code")
+        .agg(*named(is_common=f"IF(min(id) = max(id), 1, count(*)) >= {min_together:d}"))
+        .where("is_common")
+    )
     code_sets = materialize(
-        _coded_links(tables)
+        links.join(F.broadcast(common) if fits_broadcast(common) else common, "violation_code", "left")
         .groupBy("id")
-        .agg(*named(codes="sort_array(collect_set(violation_code))"))
+        .agg(*named(codes="sort_array(collect_set(IF(is_common, violation_code, NULL)))"))
         .join(tables.inspections, "id", "left_semi")
         .groupBy("codes")
         .agg(*named(n="count(*)"))
@@ -70,7 +78,7 @@ def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
 
 def top_violations_by_area(tables: StoreTables, top: int = 3) -> DataFrame:
     """Each neighbourhood's most cited codes, with their share there and in the whole city."""
-    return (
+    counts = materialize(
         _coded_links(tables)
         .join(tables.inspections, "id")
         .groupBy("camis", "violation_code")
@@ -78,16 +86,12 @@ def top_violations_by_area(tables: StoreTables, top: int = 3) -> DataFrame:
         .join(tables.restaurants, "camis")
         .groupBy("violation_code", *named(nta=label("nta")))
         .agg(*named(citations="sum(n)"))
-        .withColumns(assigned(in_city="sum(citations) OVER ()"))
-        .select(
-            "nta",
-            *named(
-                position="row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code)",
-                violation_code="violation_code",
-                citations="citations",
-                area_share="citations / sum(citations) OVER (PARTITION BY nta)",
-                city_share="sum(citations) OVER (PARTITION BY violation_code) / in_city",
-            ),
-        )
+    )
+    return (
+        counts.selectExpr("*", "row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code) AS position")
         .where(f"position <= {top:d}")
+        .join(counts.groupBy("nta").agg(*named(in_area="sum(citations)")), "nta")
+        .join(counts.groupBy("violation_code").agg(*named(of_code="sum(citations)")), "violation_code")
+        .withColumn("in_city", counts.selectExpr("sum(citations)").scalar())
+        .selectExpr("nta", "position", "violation_code", "citations", "citations / in_area AS area_share", "of_code / in_city AS city_share")
     )

@@ -6,8 +6,6 @@ degrees. Working in those steps keeps cell borders and distance ties exact.
 
 from __future__ import annotations
 
-from platewatch.functions.numbers import exact
-
 # The map box, in degrees, edges included. Coordinates outside it are taken for errors.
 SOUTH, NORTH = 40.4, 41.0
 WEST, EAST = -74.3, -73.7
@@ -18,6 +16,7 @@ STEPS_PER_DEGREE = 10_000_000
 METRES_PER_STEP_Y = METRES_PER_DEGREE_LATITUDE / STEPS_PER_DEGREE
 METRES_PER_STEP_X = METRES_PER_DEGREE_LONGITUDE / STEPS_PER_DEGREE
 BOX_STEPS = round(max(NORTH - SOUTH, EAST - WEST) * STEPS_PER_DEGREE)
+_LOW_PART = 2**20
 
 IN_MAP_BOX = f"latitude >= {SOUTH} AND latitude <= {NORTH} AND longitude >= {WEST} AND longitude <= {EAST}"
 
@@ -51,7 +50,12 @@ def squared_metres(dy: str, dx: str) -> str:
     return f"({north} * {north} + {east} * {east})"
 
 
-def distance_rank(dy: str, dx: str) -> str:
-    """An integer that sorts like the length of the move, and is equal only for equal lengths."""
-    north, east = exact(f"({dy}) * {METRES_PER_DEGREE_LATITUDE}"), exact(f"({dx}) * {METRES_PER_DEGREE_LONGITUDE}")
-    return f"({north} * {north} + {east} * {east})"
+def distance_order(dy: str, dx: str) -> str:
+    """Sort keys that order moves inside the map box by length, and are equal only for equal lengths.
+
+    The exact squared length needs 80 bits, so it is given as a high and a low part.
+    """
+    squares = {METRES_PER_DEGREE_LATITUDE**2: f"({dy}) * ({dy})", METRES_PER_DEGREE_LONGITUDE**2: f"({dx}) * ({dx})"}
+    high = " + ".join(f"{weight}L * ({square} DIV {_LOW_PART})" for weight, square in squares.items())
+    low = " + ".join(f"{weight}L * mod({square}, {_LOW_PART})" for weight, square in squares.items())
+    return f"{high} + ({low}) DIV {_LOW_PART}, mod({low}, {_LOW_PART})"

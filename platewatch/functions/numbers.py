@@ -7,7 +7,7 @@ from platewatch.functions.text import matches
 from platewatch.schemas import COORDINATE_TYPE
 
 # Spark's cast also takes "12d", "NaN" and "0x1p3", none of which is a number in this feed.
-_DECIMAL_LITERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_LITERAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def is_number(text: str) -> str:
@@ -27,7 +27,7 @@ def is_whole(text: str) -> str:
     exponent = f"coalesce(CAST(nullif(regexp_extract({text}, '[eE](.+)'), '') AS DOUBLE), 0)"
     figures = f"replace({mantissa}, '.', '')"
     significant = f"length(trim(TRAILING '0' FROM {figures}))"
-    return f"({significant} = 0 OR {exponent} + length({figures}) - {significant} >= {places})"
+    return f"(NOT {matches(text, '[.eE]')} OR {significant} = 0 OR {exponent} + length({figures}) - {significant} >= {places})"
 
 
 def to_coordinate(number: str) -> str:

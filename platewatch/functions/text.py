@@ -19,8 +19,8 @@ UNKNOWN = "Unknown"
 ALL = "(all)"
 
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# Printable ASCII words with single spaces between them. Most cells look like this and need no rewriting.
-_PLAIN_WORDS = r"[!-~]++(?: [!-~]++)*+\z"
+# Printable ASCII without a space at either end. Most cells look like this, and matching it is far cheaper than rewriting.
+_UNPADDED_ASCII = r"[!-~][ -~]*\z(?<! )"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -37,10 +37,13 @@ def _squeeze(text: str) -> str:
     return f"trim(regexp_replace({text}, {literal(_SPACE + '+')}, ' '))"
 
 
+def _is_plain(text: str, lookahead: str = "") -> str:
+    return matches(text, rf"\A{lookahead}{_UNPADDED_ASCII}") + f" AND NOT contains({text}, '  ')"
+
+
 def collapse(text: str) -> str:
     """The text stripped, with each inner run of white space reduced to one space."""
-    plain = matches(text, rf"\A{_PLAIN_WORDS}")
-    return f"IF({plain}, {text}, {_squeeze(text)})"
+    return f"IF({_is_plain(text)}, {text}, {_squeeze(text)})"
 
 
 def _any_token(tokens: Sequence[str]) -> str:
@@ -59,7 +62,8 @@ def null_if_token(text: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
 
 def tidy(text: str) -> str:
     """``collapse`` and ``null_if_token`` in one, at the price of a single match for a cell that is clean already."""
-    clean = matches(text, rf"\A(?!{_any_token(NULL_TOKENS)}\z){_PLAIN_WORDS}")
+    longer_than_any_token = f"[ -~]{{{max(map(len, NULL_TOKENS)) + 1}}}"
+    clean = _is_plain(text, lookahead=rf"(?=[0-9]|{longer_than_any_token}|(?!{_any_token(NULL_TOKENS)}\z))")
     return f"CASE WHEN {clean} THEN {text} WHEN NOT {is_null_token(text)} THEN {_squeeze(text)} END"
 
 
@@ -71,8 +75,10 @@ def title_case(text: str) -> str:
     """
     marker = "\t "
     apostrophe = literal(r"'(?!s(?: |\z))")
-    opened = f"regexp_replace(lower({collapse(text)}), {apostrophe}, {literal('$0' + marker)})"
-    return f"replace(initcap({opened}), {literal(marker)}, '')"
+    words = f"lower({collapse(text)})"
+    opened = f"regexp_replace({words}, {apostrophe}, {literal('$0' + marker)})"
+    has_apostrophe = "contains({}, {})".format(text, literal("'"))
+    return f"IF({has_apostrophe}, replace(initcap({opened}), {literal(marker)}, ''), initcap({words}))"
 
 
 def digits(text: str) -> str:

@@ -22,10 +22,10 @@ from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_co
 from platewatch.operators.filters import where_computed
 from platewatch.operators.merge import high_water_mark
 from platewatch.operators.skew import number_rows
-from platewatch.runtime import local_frame
-from platewatch.schemas import FIELDS, RAW_ROWS
+from platewatch.runtime import local_frame, materialize, run_together
+from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
 from platewatch.sources.api_pages import distinct_pages, page_records, parse_pages
-from platewatch.sources.file_folder import FileFolder
+from platewatch.sources.file_folder import FileFolder, FileTable
 from platewatch.sources.plain_csv import plain_file_names, read_plain_file
 from platewatch.sources.tables import empty_table
 
@@ -103,8 +103,8 @@ def fetch_cursor(inspections: DataFrame) -> date:
 def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Write the records inspected from ``start`` to ``end`` into the windows missing from the manifest.
 
-    Records count by their own date, whichever page holds them. Each file is ordered as the source orders it, by date
-    and permit, and ``row_id`` numbers it from 1. Returns the rows written.
+    Records count by their own date, whichever good page holds them. Each file is ordered as the source orders it, by
+    date and permit, and ``row_id`` numbers it from 1. Returns the rows written.
     """
     pending = [row.file_name for row in _windows(workspace, start, end, days).where("NOT complete").collect()]
     if not pending:
@@ -115,13 +115,13 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
         .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")
         .selectExpr("*", f"concat({window_of('day', start, end, days)}, '.csv') AS file_name")
     )
-    order = ["day", "camis IS NULL", "camis", "page_id", "record_no"]
-    rows = number_rows(where_computed(records, f"file_name IN ({literals(pending)})"), "file_name", order, "row_id")
-    leftovers = set(pending) & set(workspace.raw.names())
-    workspace.raw.write_arranged(rows.sortWithinPartitions("file_name", "row_id"))
-
-    filled = {row.file_name for row in rows.select("file_name").distinct().collect()} if leftovers else set(workspace.raw.names())
-    _finish(workspace, sorted(set(pending) & filled), sorted(set(pending) - filled))
+    # Sorting samples its input first, which would parse every page twice.
+    wanted = materialize(where_computed(records, f"file_name IN ({literals(pending)})"))
+    rows = number_rows(wanted, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
+    _, filled = run_together(
+        workspace.spark, lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)), FileTable(wanted).names
+    )
+    _finish(workspace, filled, sorted(set(pending) - set(filled)))
     return rows.selectExpr(*RAW_ROWS.names)
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 
+from platewatch.functions.dates import month_start
 from platewatch.functions.sql import literal, named
 from platewatch.operators import merge
 from platewatch.operators.coercion import to_storage_types, unstorable_rows
-from platewatch.runtime import run_together
-from platewatch.schemas import INSPECTIONS, LINKS, RESTAURANTS, STORE_TABLES, VIOLATIONS, VISIT_KEY
+from platewatch.runtime import local_frame, run_together
+from platewatch.schemas import FILE_NAMES, INSPECTIONS, LINKS, RESTAURANTS, STORE_TABLES, VIOLATIONS, VISIT_KEY
 from platewatch.sources.file_folder import FileFolder, FileTable
 from platewatch.sources.store import LOAD_COUNTS, LOAD_LOG, Store
 from platewatch.sources.tables import StoreTables
@@ -21,59 +22,48 @@ logger = logging.getLogger(__name__)
 
 MODES = ("all", "incremental")
 
-# Beyond this many years a list of date ranges is no longer worth handing to the scan.
-_MAX_DATE_RANGES = 50
-
 
 class VerificationError(RuntimeError):
     """The store does not hold what the cleaned files should have given."""
 
 
-def _visits_in_reach(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored inspections whose dates the rows could match, as a filter that Parquet statistics can apply.
-
-    There is one range per year, so a placeholder date in 1900 does not drag the whole history into a daily load.
-    """
-    spans = (
-        rows.where("inspection_date IS NOT NULL")
-        .groupBy(*named(year="year(inspection_date)"))
-        .agg(*named(low="unix_date(min(inspection_date))", high="unix_date(max(inspection_date))"))
-        .collect()
-    )
-    if len(spans) > _MAX_DATE_RANGES:
-        return stored
-    ranges = [f"inspection_date BETWEEN date_from_unix_date({span.low}) AND date_from_unix_date({span.high})" for span in spans]
-    return stored.where(" OR ".join(["inspection_date IS NULL", *ranges]))
-
-
-def _links_in_reach(links: DataFrame, visits: DataFrame) -> DataFrame:
-    """The stored links within the id range of the visits. Ids grow with time, so old links are not even read."""
-    low, high = visits.selectExpr("min(id)", "max(id)").first()
-    return links.where("false" if low is None else f"inspection_id BETWEEN {low}L AND {high}L")
+def _in_date_order(visits: DataFrame) -> DataFrame:
+    """Keep a month's visits together, so that Parquet statistics let a date filter skip the other months."""
+    by_month = visits.selectExpr("*", f"{month_start('inspection_date')} AS month").hint("rebalance", "month")
+    return by_month.sortWithinPartitions("inspection_date").drop("month")
 
 
-def _count_per_file(judged: DataFrame, **added: DataFrame) -> DataFrame:
+def _count_per_file(judged: DataFrame, names: Collection[str], **added: DataFrame) -> DataFrame:
     read = judged.selectExpr(
         "file_name",
         "1 AS rows_read",
         "IF(reject_reason IS NULL, NULL, 1) AS rows_rejected",
         "IF(reject_reason IS NULL AND before_cursor, 1, NULL) AS rows_before_cursor",
     )
-    marks = [read, *(rows.selectExpr("file_name", f"1 AS {name}") for name, rows in added.items())]
+    listed = local_frame(judged.sparkSession, [(name,) for name in names], FILE_NAMES)
+    marks = [read, listed, *(rows.selectExpr("file_name", f"1 AS {name}") for name, rows in added.items())]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
     return stacked.groupBy("file_name").agg(*named(**{name: f"count({name})" for name in LOAD_COUNTS}))
 
 
-def load_rows(store: Store, rows: DataFrame, mode: str = "all", null_safe: bool = False, rejects: FileFolder | None = None) -> DataFrame:
+def load_rows(
+    store: Store,
+    rows: DataFrame,
+    mode: str = "all",
+    null_safe: bool = False,
+    rejects: FileFolder | None = None,
+    names: Collection[str] = (),
+) -> DataFrame:
     """Merge whole cleaned files into the four tables in one commit, and return the load log's row for each file.
 
     Mode ``incremental`` takes only rows published after the store's latest ``record_date``. Rows whose score does not
-    fit the store are counted, and written to ``rejects`` if that is given.
+    fit the store are counted, and written to ``rejects`` if that is given. Files in ``names`` are logged even without rows.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     load = store.begin()
     stored = load.before
+    history = (stored.inspections, stored.links)
 
     before_cursor = "false"
     if mode == "incremental":
@@ -83,25 +73,22 @@ def load_rows(store: Store, rows: DataFrame, mode: str = "all", null_safe: bool
     judged = to_storage_types(rows).selectExpr("*", f"{before_cursor} AS before_cursor")
     fresh = judged.where("reject_reason IS NULL AND NOT before_cursor")
 
-    restaurants, violations, (last_visit_id, last_link_id), old_visits, _ = run_together(
+    restaurants, violations, (last_visit_id, last_link_id), (old_visits, old_links), _ = run_together(
         store.spark,
         lambda: load.append(RESTAURANTS, merge.new_restaurants(fresh, stored.restaurants)),
         lambda: load.append(VIOLATIONS, merge.new_violations(fresh, stored.violations)),
-        lambda: (0, 0) if load.is_first else merge.last_ids(stored.inspections, stored.links),
-        lambda: stored.inspections if load.is_first else _visits_in_reach(stored.inspections, fresh),
+        lambda: (0, 0) if load.is_first else merge.last_ids(*history),
+        lambda: history if load.is_first else merge.stored_counterparts(fresh, *history, null_safe),
         lambda: rejects and rejects.write(unstorable_rows(rows)),
     )
-    visits, old_links = run_together(
-        store.spark,
-        lambda: load.append(INSPECTIONS, merge.with_ids(merge.new_inspections(fresh, old_visits, null_safe), last_visit_id)),
-        lambda: stored.links if load.is_first else _links_in_reach(stored.links, old_visits),
-    )
-    citations = merge.resolve_citations(fresh, old_visits.select("id", *VISIT_KEY).union(visits.select("id", *VISIT_KEY)), null_safe)
+    new_visits = _in_date_order(merge.new_inspections(fresh, old_visits, null_safe))
+    visits = load.append(INSPECTIONS, merge.with_ids(new_visits, last_visit_id))
+    citations = merge.resolve_citations(fresh, visits.unionByName(old_visits, allowMissingColumns=True), null_safe)
     links = load.append(LINKS, merge.with_ids(merge.new_links(citations, old_links), last_link_id))
 
     totals = Observation()
     counts = _count_per_file(
-        judged, restaurants_added=restaurants, violations_added=violations, inspections_added=visits, links_added=links
+        judged, names, restaurants_added=restaurants, violations_added=violations, inspections_added=visits, links_added=links
     )
     entries = load.append(LOAD_LOG, counts.observe(totals, *named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS})))
     load.commit()
@@ -131,7 +118,8 @@ def load_files(
     pending = sorted(set(names) - set(FileTable(store.read(LOAD_LOG)).names()))
     size = files_per_commit or max(len(pending), 1)
     for first in range(0, len(pending), size):
-        load_rows(store, read(pending[first : first + size]), mode, null_safe, rejects)
+        batch = pending[first : first + size]
+        load_rows(store, read(batch), mode, null_safe, rejects, batch)
     return pending
 
 

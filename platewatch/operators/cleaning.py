@@ -29,6 +29,8 @@ REQUIRED_FIELDS = ("camis", "dba")
 
 PHONE_DIGITS = 10
 
+_DECISIVE_FIELDS = tuple(name for name in FIELDS if name in (*NUMERIC_FIELDS, *REQUIRED_FIELDS, "grade"))
+
 # Columns that say where a record came from. They travel with it and are never cleaned.
 FILE_COLUMNS = ("file_id", "file_name")
 ORIGIN_COLUMNS = ("row_id", *FILE_COLUMNS)
@@ -39,9 +41,18 @@ def _present(frame: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def _rewrite(frame: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
-    types = dict(frame.dtypes)
-    changes = {name: rule(quoted(name)) for name in columns if types.get(name) == "string"}
-    return frame.withColumns(assigned(**changes)) if changes else frame
+    """Apply an expression to those of the columns that are present as text.
+
+    More than two go through it as one array. A copy of the expression per column would swell the generated method
+    beyond the size that the JVM compiles, and the whole stage would run interpreted at half the speed.
+    """
+    targets = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
+    if len(targets) > 2:
+        source = frame.selectExpr("*", f"transform(array({', '.join(map(quoted, targets))}), cell -> {rule('cell')}) AS _cells")
+        changes = {name: f"_cells[{index}]" for index, name in enumerate(targets)}
+    else:
+        source, changes = frame, {name: rule(quoted(name)) for name in targets}
+    return source.withColumns(assigned(**changes)).drop("_cells") if changes else frame
 
 
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,7 +156,6 @@ def require_layout(frame: DataFrame) -> None:
 
 def _type_faults(frame: DataFrame) -> dict[str, str]:
     """For each field that can have a bad type, in layout order, the never-null test that it has one."""
-    require_layout(frame)
     types = dict(frame.dtypes)
     valid = {name: is_number(name) for name in NUMERIC_FIELDS if types[name] == "string"}
     valid["grade"] = "(length(grade) = 1)"
@@ -154,6 +164,7 @@ def _type_faults(frame: DataFrame) -> dict[str, str]:
 
 def validate_types(frame: DataFrame) -> DataFrame:
     """Drop rows with text in a numeric field or a grade of several characters, and read the score as a number."""
+    require_layout(frame)
     faulty = " OR ".join(_type_faults(frame).values())
     return _rewrite(where_computed(frame, f"NOT ({faulty})"), ["score"], lambda score: f"CAST({score} AS DOUBLE)")
 
@@ -201,18 +212,16 @@ def _apply(frame: DataFrame, rules: Sequence[Rule], skip: Collection[str]) -> Da
     return reduce(lambda result, rule: result if rule.__name__ in skip else rule(result), rules, frame)
 
 
-def _repair(raw: DataFrame, skip: Collection[str]) -> DataFrame:
-    """Every rule that changes values but keeps all rows."""
-    unknown = set(skip) - set(RULE_NAMES)
-    if unknown:
-        raise ValueError(f"no such cleaning rule: {', '.join(sorted(unknown))}")
-    cell_rules = _CELL_RULES if any(rule.__name__ in skip for rule in _CELL_RULES) else (tidy_cells,)
-    return _apply(raw, (enforce_column_layout, *cell_rules, *_FIELD_RULES), skip)
+def _cell_rules(skip: Collection[str]) -> tuple[Rule, ...]:
+    return _CELL_RULES if any(rule.__name__ in skip for rule in _CELL_RULES) else (tidy_cells,)
 
 
 def clean(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Apply the rules in order, except those named in ``skip``. The result has the cleaned types either way."""
-    cleaned = _apply(_repair(raw, skip), _ROW_RULES, skip)
+    unknown = set(skip) - set(RULE_NAMES)
+    if unknown:
+        raise ValueError(f"no such cleaning rule: {', '.join(sorted(unknown))}")
+    cleaned = _apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES, *_ROW_RULES), skip)
     casts = {
         field.name: f"try_cast({field.name} AS {field.dataType.simpleString()})"
         for field in CLEANED_ROWS
@@ -226,7 +235,7 @@ def invalid_rows_per_file(raw: DataFrame, skip: Collection[str] = ()) -> DataFra
 
     Only the ten fields that can cost a row are read.
     """
-    repaired = _repair(raw, skip)
+    repaired = _apply(enforce_column_layout(raw).selectExpr("file_name", *_DECISIVE_FIELDS), _cell_rules(skip), skip)
     faulty = "false" if validate_types.__name__ in skip else " OR ".join(_type_faults(repaired).values())
     complete = "true" if drop_nulls.__name__ in skip else all_present(REQUIRED_FIELDS)
     return (
@@ -247,8 +256,9 @@ def explain_invalid(raw: DataFrame) -> DataFrame:
 
     ``bad_types`` and ``missing_required`` list field names. ``reason`` is ``type``, ``required``, or null for a valid row.
     """
+    require_layout(raw)
     faults = _type_faults(raw)
-    tidied = tidy_cells(raw.selectExpr("*", "struct(*) AS _original"), [*faults, *REQUIRED_FIELDS])
+    tidied = tidy_cells(raw.selectExpr("struct(*) AS _original", *_DECISIVE_FIELDS))
 
     def names_where(tests: dict[str, str]) -> str:
         return "concat_ws(',', " + ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items()) + ")"

@@ -15,49 +15,57 @@ from platewatch.functions.sql import named
 
 Point = tuple[float, float]
 
-# With cells of this size the map box has fewer than 22,000.
-SUMMARY_CELL_METRES = 400
+# With cells of this size the map box has fewer than 220,000, which take 9 MB.
+SUMMARY_CELL_METRES = 125
 
-_RESTARTS = 3
-_SUMMARY_PASSES = 40
+_SEED_TRIALS = 5
 _MAX_PASSES = 200
 
 
-def _cluster_summary(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list[Point]]:
-    """The cost and centres of one weighted k-means++ run."""
+def _cluster_summary(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[Point]:
+    """Weighted k-means, seeded by greedy k-means++."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return (cells[:, :1] - centres[:, 0]) ** 2 + (cells[:, 1:] - centres[:, 1]) ** 2
 
-    centres, odds = np.empty((0, 2)), weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_SUMMARY_PASSES):
+    random = np.random.default_rng(seed)
+    centres = cells[[weights.argmax()]]
+    nearest = distances(centres)
+    while len(centres) < k and nearest.any():
+        odds = weights * nearest[:, 0]
+        trials = cells[random.choice(len(cells), _SEED_TRIALS, p=odds / odds.sum())]
+        outcomes = np.minimum(nearest, distances(trials))
+        best = (weights @ outcomes).argmin()
+        centres, nearest = np.vstack([centres, trials[best]]), outcomes[:, [best]]
+    for _ in range(_MAX_PASSES):
         owner = distances(centres).argmin(axis=1)
         mass = np.bincount(owner, weights)
         moments = np.column_stack([np.bincount(owner, weights * axis) for axis in cells.T])
-        centres = moments[mass > 0] / mass[mass > 0, None]
-    return float(weights @ distances(centres).min(axis=1)), [tuple(centre) for centre in centres.tolist()]
+        centres, before = moments[mass > 0] / mass[mass > 0, None], centres
+        if centres.shape == before.shape and np.abs(centres - before).max() < 1:
+            break
+    return [tuple(centre) for centre in centres.tolist()]
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    cell = named(cell_y=f"floor(north / {SUMMARY_CELL_METRES})", cell_x=f"floor(east / {SUMMARY_CELL_METRES})")
-    summary = np.array(sorted(points.groupBy(*cell).agg(*named(n="count(*)", north="avg(north)", east="avg(east)")).collect()))
-    if not len(summary):
+    cell = {"cell_y": f"floor(north / {SUMMARY_CELL_METRES})", "cell_x": f"floor(east / {SUMMARY_CELL_METRES})"}
+    grid = points.groupBy(*named(**cell)).agg(*named(n="count(*)", north="avg(north)", east="avg(east)"))
+    summary = grid.toArrow().sort_by([(name, "ascending") for name in cell])
+    if not summary.num_rows:
         return []
-    random = np.random.default_rng(seed)
-    return min(_cluster_summary(summary[:, 3:], summary[:, 2], k, random) for _ in range(_RESTARTS))[1]
+    return _cluster_summary(np.column_stack([summary["north"], summary["east"]]), summary["n"].to_numpy(), k, seed)
 
 
 def assign_clusters(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the nearest centre as ``cluster``, ``centre_north`` and ``centre_east``, and the ``squared_distance`` to it."""
-    options = [
-        f"""struct(pow(north - {north}D, 2) + pow(east - {east}D, 2) AS squared_distance,
-            {number} AS cluster, {north}D AS centre_north, {east}D AS centre_east)"""
-        for number, (north, east) in enumerate(centres or [(0.0, 0.0)])
-    ]
-    return points.selectExpr("*", f"array_min(array({', '.join(options)})) AS _nearest").select(*points.columns, "_nearest.*")
+    table = "array(" + ", ".join(f"struct({y}D AS y, {x}D AS x)" for y, x in centres or [(0.0, 0.0)]) + ")"
+    distances = f"transform({table}, c -> (north - c.y) * (north - c.y) + (east - c.x) * (east - c.x))"
+    return (
+        points.selectExpr("*", f"{distances} AS _distances")
+        .selectExpr("*", "array_min(_distances) AS squared_distance")
+        .selectExpr("* EXCEPT (_distances)", "coalesce(int(array_position(_distances, squared_distance)) - 1, 0) AS cluster")
+        .selectExpr("*", f"{table}[cluster].y AS centre_north", f"{table}[cluster].x AS centre_east")
+    )
 
 
 def fit_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> list[Point]:

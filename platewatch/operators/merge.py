@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.numbers import to_coordinate
 from platewatch.functions.sql import all_present, assigned, literal, named
 from platewatch.operators.skew import first_per_key
+from platewatch.runtime import fits_broadcast, materialize
 from platewatch.schemas import (
     COORDINATE_FIELDS,
     FILE_ORDER,
@@ -36,6 +37,8 @@ EMPTY_STORE_CURSOR = date(2000, 1, 1)
 
 HAS_WHOLE_KEY = all_present(VISIT_KEY)
 
+_OTHER_KEY = {f"_other_{name}": name for name in VISIT_KEY}
+
 
 def high_water_mark(inspections: DataFrame, fallback: date = EMPTY_STORE_CURSOR) -> DataFrame:
     """One row whose ``cursor`` is the latest ``record_date`` stored, or ``fallback`` if there is none."""
@@ -59,13 +62,29 @@ def new_violations(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return _first_unstored(rows, stored, VIOLATIONS, VIOLATION_FIELDS)
 
 
+def _same_visit(null_safe: bool) -> Column:
+    equals = "<=>" if null_safe else "="
+    return F.expr(" AND ".join(f"{name} {equals} {alias}" for alias, name in _OTHER_KEY.items()))
+
+
 def _join_visit_ids(frame: DataFrame, inspections: DataFrame, how: str, null_safe: bool) -> DataFrame:
     """Join on the visit key to ``inspection_id``, the lowest id stored under that key."""
-    aliases = {f"_stored_{name}": name for name in VISIT_KEY}
-    ids = inspections.groupBy(*named(**aliases)).agg(*named(inspection_id="min(id)"))
-    equals = "<=>" if null_safe else "="
-    same_visit = " AND ".join(f"{name} {equals} {alias}" for alias, name in aliases.items())
-    return frame.join(ids, F.expr(same_visit), how).drop(*aliases)
+    ids = inspections.groupBy(*named(**_OTHER_KEY)).agg(*named(inspection_id="min(id)"))
+    return frame.join(ids, _same_visit(null_safe), how).drop(*_OTHER_KEY)
+
+
+def stored_counterparts(rows: DataFrame, inspections: DataFrame, links: DataFrame, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Stored visits (id and key) and links that include all with which the rows could conflict.
+
+    For a batch whose keys are measured to be small, the store is filtered by them while it is scanned, so a daily
+    load shuffles none of the history. A larger batch gets the whole tables and meets them in shuffle joins.
+    """
+    if not fits_broadcast(rows.select(*VISIT_KEY)):
+        return inspections, links
+    keys = F.broadcast(rows.select(*named(**_OTHER_KEY)).distinct())
+    matching = inspections.join(keys, _same_visit(null_safe), "left_semi")
+    visits = materialize(matching.groupBy(*VISIT_KEY).agg(*named(id="min(id)")))
+    return visits, links.join(F.broadcast(visits.selectExpr("id AS inspection_id")), "inspection_id", "left_semi")
 
 
 def new_inspections(rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from platewatch.functions.geo import BOX_STEPS, METRES_PER_STEP_X, METRES_PER_STEP_Y, distance_rank, squared_metres
+from platewatch.functions.geo import BOX_STEPS, METRES_PER_STEP_X, METRES_PER_STEP_Y, distance_order, squared_metres
 from platewatch.functions.sql import assigned, named
 from platewatch.operators.skew import salted_join
 from platewatch.runtime import materialize
@@ -103,16 +103,17 @@ def _search_radii(candidates: DataFrame, count: int) -> DataFrame:
     """
     # Reading binary digits in base 4 spaces them out, so the sum interleaves the bits of y and x.
     curve = "2 * CAST(conv(bin(y), 4, 10) AS BIGINT) + CAST(conv(bin(x), 4, 10) AS BIGINT)"
-    nearby = f"PARTITION BY _run ORDER BY _z ROWS BETWEEN {2 * count} PRECEDING AND {2 * count} FOLLOWING"
-    distances = f"sort_array(transform(_nearby, other -> {squared_metres('other.y - y', 'other.x - x')}))"
+    along_curve = "OVER (PARTITION BY _run ORDER BY _z)"
+    nearby = {f"_{side}_{n}": f"{side}(_site, {n}) {along_curve}" for side in ("lag", "lead") for n in range(1, count + 2)}
     whole_box = squared_metres(str(BOX_STEPS), str(BOX_STEPS))
+    gaps = ", ".join(f"coalesce({squared_metres(f'{other}.y - y', f'{other}.x - x')}, {whole_box})" for other in nearby)
     return (
-        candidates.selectExpr("y", "x", "_rank", f"{curve} AS _z")
+        candidates.selectExpr("y", "x", "_rank", "struct(y, x) AS _site", f"{curve} AS _z")
         .repartitionByRange("_z")
         .selectExpr("*", "spark_partition_id() AS _run")
-        .selectExpr("*", f"collect_list(struct(y, x)) OVER ({nearby}) AS _nearby")
+        .select("*", *named(**nearby))
         .where("_rank = 1")
-        .selectExpr("y", "x", f"sqrt(coalesce(get({distances}, {count - 1}), {whole_box})) + 1e-6 AS radius")
+        .selectExpr("y", "x", f"sqrt(sort_array(array(0D, {gaps}))[{count - 1}]) + 1e-6 AS radius")
         .selectExpr("*", f"{_LEVEL_STEP} * CAST(ceil(log2(1 + radius / {_SHORTEST_STEP}D) / {_LEVEL_STEP}) AS INT) AS level")
     )
 
@@ -135,7 +136,7 @@ def nearest_neighbours(places: DataFrame, key: str, value: str, k: int) -> DataF
 
     filed = _in_cells(candidates.selectExpr("* EXCEPT (_rank)", f"explode(array({levels})) AS level"), "level")
     probes = _cells_around(searches, "radius", "level").where(f"{_to_cell('level')} <= radius * radius")
-    by_distance = f"PARTITION BY from_y, from_x ORDER BY {distance_rank('y - from_y', 'x - from_x')}, {key}"
+    by_distance = f"PARTITION BY from_y, from_x ORDER BY {distance_order('y - from_y', 'x - from_x')}, {key}"
     nearest = (
         salted_join(filed, probes, ["level", *_CELL], row_key=key)
         .where(f"{_TO_SITE} <= radius * radius")

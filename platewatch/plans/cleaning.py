@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +32,6 @@ def _cleaned_folder(spark: SparkSession, output_dir: str | None) -> FileFolder:
     return Workspace(spark, output_dir or scratch_dir(spark, "workspace")).cleaned
 
 
-def _count_true(tests: Iterable[str]) -> str:
-    return f"array_size(array_remove(array({', '.join(f'({test}) IS TRUE' for test in tests)}), false))"
-
-
 def clean_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: Collection[str] = ()) -> DataFrame:
     """Clean every raw file into a file of the same name, and return the rows written. ``skip`` switches rules off."""
     cleaned = _cleaned_folder(spark, output_dir)
@@ -56,7 +52,7 @@ def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with null words turned into nulls, and the number of cells nulled in each."""
-    nulls = _count_true(f"{name} IS NULL" for name in FIELDS)
+    nulls = f"array_size(array_remove(array({', '.join(f'isnull({name})' for name in FIELDS)}), false))"
     rows = spread(_raw_fields(spark, data_dir, FIELDS), "row_id").selectExpr("*", f"{nulls} AS nulls_before")
     return cleaning.normalize_nulls(rows).selectExpr("* EXCEPT (nulls_before)", f"{nulls} - nulls_before AS nulled_cells")
 
@@ -64,10 +60,15 @@ def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with white space stripped and collapsed, and the numbers of padded and of changed cells in each."""
     rows = spread(cleaning.strip_column_names(_raw_fields(spark, data_dir, FIELDS)), "row_id")
-    changed = [f"{name} != raw_{name}" for name in FIELDS]
-    padded = [f"{name} != raw_{name} AND raw_{name} != {text.strip(f'raw_{name}')}" for name in FIELDS]
-    return cleaning.normalize_whitespace(rows.selectExpr("*", *(f"{name} AS raw_{name}" for name in FIELDS))).selectExpr(
-        "row_id", *FIELDS, f"{_count_true(padded)} AS stripped_cells", f"{_count_true(changed)} AS changed_cells"
+    cells = f"array({', '.join(FIELDS)})"
+    return (
+        cleaning.normalize_whitespace(rows.selectExpr("*", f"{cells} AS given"))
+        .selectExpr("* EXCEPT (given)", f"array_compact(zip_with(given, {cells}, (old, new) -> IF(old = new, NULL, old))) AS changed")
+        .selectExpr(
+            "* EXCEPT (changed)",
+            f"array_size(filter(changed, old -> old != {text.strip('old')})) AS stripped_cells",
+            "array_size(changed) AS changed_cells",
+        )
     )
 
 

@@ -69,6 +69,6 @@ def predict_missed_a_grade(
     model_path = f"{output_dir or scratch_dir(spark, 'models')}/risk_model"
     models.train_risk_model(features, held_out_from).write().overwrite().save(model_path)
     held_out = features.where(f"inspection_date >= {literal(held_out_from)}")
-    predictions = models.predict_risk(PipelineModel.load(model_path), held_out)
+    predictions = materialize(models.predict_risk(PipelineModel.load(model_path), held_out))
     logger.info("quality from %s on: %s", held_out_from, models.risk_quality(predictions).first().asDict())
     return predictions
