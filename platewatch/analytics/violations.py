@@ -76,13 +76,16 @@ def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
     )
 
 
+def citations_per_permit(tables: StoreTables) -> DataFrame:
+    """The number ``n`` of links per permit and code. Adaptive execution splits a visit with very many links."""
+    citations = _coded_links(tables).join(tables.inspections, "id")
+    return citations.groupBy("camis", "violation_code").agg(*named(n="count(*)"))
+
+
 def top_violations_by_area(tables: StoreTables, top: int = 3) -> DataFrame:
     """Each neighbourhood's most cited codes, with their share there and in the whole city."""
     counts = materialize(
-        _coded_links(tables)
-        .join(tables.inspections, "id")
-        .groupBy("camis", "violation_code")
-        .agg(*named(n="count(*)"))
+        citations_per_permit(tables)
         .join(tables.restaurants, "camis")
         .groupBy("violation_code", *named(nta=label("nta")))
         .agg(*named(citations="sum(n)"))

@@ -21,6 +21,7 @@ from platewatch.operators.file_selection import RECENT
 from platewatch.plans import audits, cleaning, dashboard, history, ingestion, loading, regions, spatial, streams
 from platewatch.schemas import API_PAGES, CLEANED_ROWS, INSPECTIONS, RAW_ROWS
 from platewatch.session import build_session
+from platewatch.sources.api_pages import read_page_files
 from platewatch.sources.csv_text import read_csv_folder
 from platewatch.sources.file_folder import FORMAT_OPTIONS, FileFolder
 from platewatch.sources.store import open_tables
@@ -50,6 +51,8 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.pages_format == "json":
+        return read_page_files(spark, args.pages)
     return spark.read.schema(API_PAGES).parquet(args.pages)
 
 
@@ -97,8 +100,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge the cleaned files that are not loaded yet into the store."""
     workspace = _workspace(spark, args)
     workspace.set_up()
-    files = workspace.cleaned
-    load.load_files(workspace.store, files.read, files.names(), args.mode, args.files_per_commit, args.null_safe, workspace.rejects)
+    store, files, rejects = workspace.store, workspace.cleaned, workspace.rejects
+    if args.again:
+        load.load_rows(store, files.read(), args.mode, args.null_safe, rejects)
+    else:
+        load.load_files(store, files.read, files.names(), args.mode, args.files_per_commit, args.null_safe, rejects)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
         if {"root", "cleaned"} & set(paths):
             sub.add_argument("--cleaned-format", choices=FORMAT_OPTIONS, default="parquet")
         if "pages" in paths:
+            sub.add_argument("--pages-format", choices=("parquet", "json"), default="parquet")
             sub.add_argument("--end", type=date.fromisoformat, default=date.today(), help="last day to fetch (default: today)")
             sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of a window")
         if run in (_clean, _clean_csv):
@@ -177,7 +184,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("load", _load, "root")
     sub.add_argument("--mode", choices=load.MODES, default="incremental")
-    sub.add_argument("--files-per-commit", type=int, help="commit in steps (mode 'all' only)")
+    scope = sub.add_mutually_exclusive_group()
+    scope.add_argument("--files-per-commit", type=int, help="commit in steps (mode 'all' only)")
+    scope.add_argument("--again", action="store_true", help="also merge the files that the load log has already")
     sub.add_argument("--null-safe", action="store_true", help="take null parts of a visit's key for equal")
 
     command("build", _build, "root")

@@ -15,7 +15,7 @@ from platewatch.functions import text
 from platewatch.functions.dates import parse_date
 from platewatch.functions.grades import grade_for_score
 from platewatch.functions.numbers import is_number, to_number
-from platewatch.functions.sql import all_present, assigned, named, quoted
+from platewatch.functions.sql import all_present, assigned, literals, named, quoted
 from platewatch.operators.filters import where_computed
 from platewatch.operators.skew import first_per_key
 from platewatch.schemas import CLEANED_ROWS, COORDINATE_FIELDS, DATE_FIELDS, FIELDS
@@ -251,6 +251,30 @@ def invalid_rows_per_file(raw: DataFrame, skip: Collection[str] = ()) -> DataFra
     )
 
 
+def changes_per_field(raw: DataFrame) -> DataFrame:
+    """Per file and field: how many values were ``given``, and how many the rules ``nulled`` and ``filled`` in.
+
+    No row is dropped first. A jump in ``nulled`` is the sign that the source has changed a format, which cleaning
+    would otherwise swallow without losing a row.
+    """
+    present = "array(" + ", ".join(f"{name} IS NOT NULL" for name in FIELDS) + ")"
+    repaired = _apply(enforce_column_layout(raw).selectExpr("*", f"{present} AS before"), (tidy_cells, *_FIELD_RULES), ())
+    return (
+        repaired.groupBy("file_name", "before", *named(after=present))
+        .agg(*named(n="count(*)"))
+        .selectExpr("file_name", "n", f"inline(arrays_zip(array({literals(FIELDS)}), before, after)) AS (field, had, has)")
+        .groupBy("file_name", "field")
+        .agg(
+            *named(
+                row_count="sum(n)",
+                given="sum(IF(had, n, 0))",
+                nulled="sum(IF(had AND NOT has, n, 0))",
+                filled="sum(IF(has AND NOT had, n, 0))",
+            )
+        )
+    )
+
+
 def explain_invalid(raw: DataFrame) -> DataFrame:
     """The raw rows unchanged, with what cleaning would hold against each.
 

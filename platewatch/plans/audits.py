@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.analytics import audits, identities, sketches
+from platewatch.analytics import audits, identities, sketches, timeliness
 from platewatch.runtime import scratch_dir
 from platewatch.sources.store import open_tables
 from platewatch.sources.tables import read_table, save_table
@@ -44,6 +44,11 @@ def grade_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.grade_score_agreement(open_tables(spark, data_dir).inspections)
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how many days after the visit the stored inspections were published."""
+    return timeliness.publication_lag(open_tables(spark, data_dir).inspections)
+
+
 def link_restaurant_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permit with the group of permits that it shares a phone or premises with, directly or through others."""
     return identities.link_identities(open_tables(spark, data_dir).restaurants)

@@ -79,6 +79,12 @@ SELECT *, inspections / sum(inspections) OVER (PARTITION BY implied_grade) AS sh
 )
 """
 
+PUBLICATION_LAG = """
+SELECT date_trunc('quarter', inspection_date)::DATE AS quarter, count(*) AS inspections, median(gap) AS median_days,
+    quantile_cont(gap, 0.9) AS p90_days, max(gap)::INT AS longest_days, avg((gap > 90)::INT) AS late_share
+FROM (SELECT inspection_date, record_date - inspection_date AS gap FROM inspections) WHERE gap IS NOT NULL GROUP BY ALL
+"""
+
 LINK_RESTAURANT_IDENTITIES = r"""
 WITH RECURSIVE facts AS (
     SELECT camis, if(regexp_full_match(phone, '\d{10}') AND phone != repeat(left(phone, 1), 10), phone, NULL) AS phone,

@@ -50,6 +50,11 @@ def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     return clean.clean_csv_texts(read_table(spark, data_dir, "csv_files"), output_dir or scratch_dir(spark, "csv")).drop("error")
 
 
+def cleaning_changes_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file and field, how many values cleaning nulls and how many it fills in."""
+    return cleaning.changes_per_field(spread(_raw(spark, data_dir), "row_id"))
+
+
 def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with null words turned into nulls, and the number of cells nulled in each."""
     nulls = f"array_size(array_remove(array({', '.join(f'isnull({name})' for name in FIELDS)}), false))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from platewatch.plans.ingestion_sql import CSV_TEXTS, READ_CSV_FILES
-from platewatch.plans.shared_sql import FIELD_LIST, NULL_WORDS, band, collapsed, coordinate, each, number, numeric, stripped
+from platewatch.plans.shared_sql import FIELD_LIST, NULL_WORDS, band, collapsed, coordinate, each, number, numeric, parsed_date, stripped
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
 
 _NAMES = ("dba", "boro", "street", "inspection_type")
@@ -23,15 +23,6 @@ def _titled(text: str) -> str:
     return f"array_to_string(list_transform(string_split(lower({collapsed(text)}), ' '), lambda word: {word}), ' ')"
 
 
-def _date(text: str) -> str:
-    return rf"""CASE
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_strptime({text}, '%Y-%m-%d')
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?')
-            THEN try_strptime(replace(left({text}, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
-        WHEN regexp_matches({text}, '\d{{4}}$') THEN try_strptime({text}, ['%m/%d/%Y', '%B %d, %Y'])
-    END::DATE"""
-
-
 def _count_fields(test: Callable[[str], str]) -> str:
     return "(" + " + ".join(f"if({test(name)}, 1, 0)" for name in FIELDS) + ")::INT"
 
@@ -42,8 +33,8 @@ def _fault(name: str) -> str:
 
 
 _BAD_TYPES = f"concat_ws(',', {', '.join(map(_fault, _CHECKED))})"
-_DATES = f"""{_date("coalesce(inspection_date, grade_date)")} AS inspection_date,
-    {_date("coalesce(grade_date, inspection_date)")} AS grade_date, {_date("record_date")} AS record_date"""
+_DATES = f"""{parsed_date("coalesce(inspection_date, grade_date)")} AS inspection_date,
+    {parsed_date("coalesce(grade_date, inspection_date)")} AS grade_date, {parsed_date("record_date")} AS record_date"""
 _PLACE = """nullif(boro, '0') AS boro, nullif(latitude, 0) AS latitude, nullif(longitude, 0) AS longitude,
     if(latitude = 0 OR longitude = 0, NULL, location) AS location"""
 
@@ -102,6 +93,20 @@ FROM {CSV_TEXTS} f LEFT JOIN {cleaned("csv_rows")} c ON c.file_name = f.file_id
 GROUP BY f.file_id, f.file_name, readable
 """
 
+# A score that is no number costs its row; it is not nulled.
+_REPAIRED = [_tidied("r.score") if name == "score" else f"c.{name}" for name in FIELDS]
+
+CLEANING_CHANGES_BY_FIELD = f"""
+SELECT file_name, field, count(*) AS row_count, count(*) FILTER (had) AS given,
+    count(*) FILTER (had > has) AS nulled, count(*) FILTER (had < has) AS filled
+FROM (
+    SELECT r.file_name, unnest({list(FIELDS)}) AS field,
+        unnest([{", ".join(f"r.{name} IS NOT NULL" for name in FIELDS)}]) AS had,
+        unnest([{", ".join(f"{value} IS NOT NULL" for value in _REPAIRED)}]) AS has
+    FROM raw_inspections r JOIN {_judged("raw_inspections")} c USING (row_id)
+) GROUP BY ALL
+"""
+
 NORMALIZE_NULL_TOKENS = f"""
 SELECT row_id, {each(lambda name: f"if(lower({stripped(name)}) IN {NULL_WORDS}, NULL, {name})")},
     {_count_fields(lambda name: f"lower({stripped(name)}) IN {NULL_WORDS}")} AS nulled_cells

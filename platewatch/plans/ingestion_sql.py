@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from platewatch.plans.shared_sql import FIELD_LIST, each, stripped
+from platewatch.plans.shared_sql import FIELD_LIST, collapsed, each, parsed_date, stripped
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
 
 _CURSOR = "(SELECT coalesce(max(record_date), DATE '2020-01-01') FROM inspections)"
+_VISITED = r"TRY_CAST(regexp_extract(inspection_date, '^\d{4}-\d\d-\d\d') AS DATE)"
 _FIELD_NAMES = str(list(FIELDS))
 _TEXT_FIELDS = [name for name in FIELDS if name not in ("score", *DATE_FIELDS, *COORDINATE_FIELDS)]
 
@@ -47,10 +48,10 @@ SELECT file_name, window_start, window_end, status, if(status = 'written', n, 0)
 FROM judged
 """
 
-FETCHED_ROWS = rf"""(
+FETCHED_ROWS = f"""(
     SELECT row_number() OVER (PARTITION BY file_name ORDER BY visited, camis NULLS LAST, page_id, record_no) AS row_id,
         file_name, visited, {FIELD_LIST}
-    FROM (SELECT *, TRY_CAST(regexp_extract(inspection_date, '^\d{{4}}-\d\d-\d\d') AS DATE) AS visited FROM ({PAGE_RECORDS}))
+    FROM (SELECT *, {_VISITED} AS visited FROM ({PAGE_RECORDS}))
     JOIN {_windows(_CURSOR)} ON visited BETWEEN window_start AND window_end
     WHERE file_name NOT IN (SELECT file_name FROM fetch_progress)
 )"""
@@ -59,6 +60,13 @@ FETCH_SINCE_CURSOR = f"""
 SELECT file_name, row_id AS position, visited AS inspection_date, camis, inspection_type, violation_code FROM {FETCHED_ROWS}
 """
 
+RECORDS_MISSED_BY_FETCH = f"""
+SELECT date_trunc('month', visited)::DATE AS month, count(*) AS records, count(DISTINCT camis) AS restaurants,
+    max(published) AS last_published
+FROM (SELECT camis, {_VISITED} AS visited, {parsed_date(collapsed("record_date"))} AS published FROM ({PAGE_RECORDS}))
+WHERE published > {_CURSOR} AND (visited IS NULL OR visited < {_CURSOR}) GROUP BY ALL
+"""
+
 FETCH_WINDOW_PROGRESS = f"""
 SELECT *, avg(complete::INT) OVER (PARTITION BY mode) AS progress
 FROM (

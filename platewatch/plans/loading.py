@@ -46,8 +46,9 @@ def _workspace(spark: SparkSession, output_dir: str | None) -> Workspace:
 
 
 def _seeded(store: Store, data_dir: str, tables: Collection[TableSpec] = STORE_TABLES) -> Store:
-    """The store with a copy of the folder's tables, unless an earlier run has filled it already."""
-    return store if store.committed_loads() else store.import_tables(open_tables(store.spark, data_dir), tables)
+    """The store with a copy of the folder's tables, apart from those that an earlier run has filled."""
+    missing = [table for table in tables if not store.is_loaded(table)]
+    return store.import_tables(open_tables(store.spark, data_dir), missing) if missing else store
 
 
 def describe_visits(tables: StoreTables, **link_totals: str) -> DataFrame:
@@ -207,8 +208,8 @@ def merge_violation_codes(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the visits that only the cleaned files know, and return them with their new ids and source rows."""
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [INSPECTIONS, LINKS]).begin()
-    last_id, _ = merge.last_ids(load.before.inspections, load.before.links)
+    load = _seeded(_workspace(spark, output_dir).store, data_dir, [INSPECTIONS]).begin()
+    last_id, _ = merge.last_ids(load.before.inspections, open_tables(spark, data_dir).links)
     visits = merge.new_inspections(_cleaned(spark, data_dir), load.before.inspections)
     added = load.append(INSPECTIONS, merge.with_ids(visits, last_id))
     load.commit()
@@ -217,16 +218,16 @@ def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def link_violations_to_stored_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the links that the cleaned files hold for visits already stored, and return every pair that resolved."""
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [INSPECTIONS, LINKS]).begin()
-    stored = load.before
+    load = _seeded(_workspace(spark, output_dir).store, data_dir, [LINKS]).begin()
+    inspections, links = open_tables(spark, data_dir).inspections, load.before.links
     citations, (_, last_id) = run_together(
         spark,
-        lambda: materialize(merge.resolve_citations(_cleaned(spark, data_dir), stored.inspections)),
-        lambda: merge.last_ids(stored.inspections, stored.links),
+        lambda: materialize(merge.resolve_citations(_cleaned(spark, data_dir), inspections)),
+        lambda: merge.last_ids(inspections, links),
     )
     added, unresolved = run_together(
         spark,
-        lambda: load.append(LINKS, merge.with_ids(merge.new_links(citations, stored.links), last_id)),
+        lambda: load.append(LINKS, merge.with_ids(merge.new_links(citations, links), last_id)),
         lambda: citations.where("inspection_id IS NULL").selectExpr("coalesce(sum(source_rows), 0)").first()[0],
     )
     load.commit()

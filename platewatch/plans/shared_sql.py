@@ -47,6 +47,15 @@ def coordinate(value: str) -> str:
     return f"TRY_CAST(round(TRY_CAST({value}::VARCHAR AS DECIMAL(38, 24)), 7) AS DECIMAL(10, 7))"
 
 
+def parsed_date(text: str) -> str:
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_strptime({text}, '%Y-%m-%d')
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?')
+            THEN try_strptime(replace(left({text}, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_matches({text}, '\d{{4}}$') THEN try_strptime({text}, ['%m/%d/%Y', '%B %d, %Y'])
+    END::DATE"""
+
+
 def band(score: str) -> str:
     return f"CASE WHEN {score} BETWEEN 0 AND 13 THEN 'A' WHEN {score} BETWEEN 14 AND 27 THEN 'B' WHEN {score} >= 28 THEN 'C' END"
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.sql import assigned, literal, literals
+from platewatch.functions.sql import assigned, literal, literals, named
 from platewatch.schemas import API_PAGES, FIELDS
 
 # Every value is a JSON string, except that location is usually a GeoJSON point.
@@ -14,6 +14,18 @@ _TEXT_FIELDS = tuple(name for name in FIELDS if name != "location")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Pages that a downloader saved as ``<window start>_<window end>/<page number>.json`` after a successful request.
+
+    Page numbers must run across the windows, since they give the order of the requests.
+    """
+    place = literal(r"/([\d-]+)_([\d-]+)/(\d+)\.json\z")
+    start, end, number = (f"regexp_extract(_metadata.file_path, {place}, {group})" for group in (1, 2, 3))
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
+        *named(page_id=f"bigint({number})", window_start=f"date({start})", window_end=f"date({end})", http_status="200", body="value")
+    )
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once. A page that was landed again is an exact copy, so copies merge before the shuffle."""
     return pages.select(*API_PAGES.names).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, TimestampType
 from platewatch.runtime import run_together
 from platewatch.schemas import FILE_ORDER, STORE_TABLES, TableSpec, layout
 from platewatch.sources.storage import Folder
-from platewatch.sources.tables import StoreTables, empty_table, read_table
+from platewatch.sources.tables import StoreTables, empty_table, read_table, table_path
 
 LOAD_COUNTS = (
     "rows_read", "rows_rejected", "rows_before_cursor",
@@ -70,11 +70,18 @@ class Store:
     def committed_loads(self) -> frozenset[str]:
         return frozenset(self.commits.children())
 
-    def read(self, table: TableSpec, loads: Collection[str] | None = None) -> DataFrame:
-        """The rows that the given loads added to a table; by default, all committed rows."""
+    def _paths(self, table: TableSpec, loads: Collection[str] | None = None) -> list[str]:
         loads = self.committed_loads() if loads is None else loads
         written = Folder(self.spark, f"{self.root}/{table.name}").children()
-        paths = [self.load_path(table, load_id) for load_id in sorted(loads) if f"load={load_id}" in written]
+        return [self.load_path(table, load_id) for load_id in sorted(loads) if f"load={load_id}" in written]
+
+    def is_loaded(self, table: TableSpec) -> bool:
+        """Whether any committed load has written to the table."""
+        return bool(self._paths(table))
+
+    def read(self, table: TableSpec, loads: Collection[str] | None = None) -> DataFrame:
+        """The rows that the given loads added to a table; by default, all committed rows."""
+        paths = self._paths(table, loads)
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else empty_table(self.spark, table.schema)
 
     def tables(self, loads: Collection[str] | None = None) -> StoreTables:
@@ -132,7 +139,17 @@ class PendingLoad:
         self._store.commits.write_marker(self.id)
 
 
-def open_tables(spark: SparkSession, location: str) -> StoreTables:
-    """The four tables for reading, from a store or from a folder of ``<name>.parquet`` tables."""
+def open_tables(spark: SparkSession, location: str, missing_ok: bool = False) -> StoreTables:
+    """The four tables for reading, from a store or from a folder of ``<name>.parquet`` tables.
+
+    A table that the folder lacks is an error, so that a mistyped path is not taken for an empty store, unless
+    ``missing_ok`` asks for just that.
+    """
+
+    def read_exported(table: TableSpec) -> DataFrame:
+        if missing_ok and not Folder(spark, table_path(location, table.name)).exists():
+            return empty_table(spark, table.schema)
+        return read_table(spark, location, table.name)
+
     store = Store(spark, location)
-    return store.tables() if store.commits.exists() else StoreTables(lambda table: read_table(spark, location, table.name))
+    return store.tables() if store.commits.exists() else StoreTables(read_exported)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from platewatch.sources.tables import SCHEMAS, table_path
 
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; once the result has been collected, this includes what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that rounding noise cannot upset: by the exact columns first, then by the floats."""
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema.types[index]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -11,7 +12,7 @@ import pytest
 
 from platewatch.cli import named_queries
 from platewatch.plans import ingestion, ingestion_sql, loading, loading_sql
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -34,14 +35,21 @@ def results(request, spark, data_name, data_dir):
     """The selected queries, run side by side because each one alone leaves most cores idle."""
     selected = [getattr(item, "callspec", None) for item in request.session.items]
     names = [spec.params["query"] for spec in selected if spec and spec.params.get("data_name") == data_name and "query" in spec.params]
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_sql(results, data_dir, query):
-    assert_same_table(results[query].result(), run_sql(data_dir, STATEMENTS[query]))
+def test_query_matches_sql_without_python_or_cross_joins(results, data_dir, query):
+    rows, plan = results[query].result()
+    assert_same_table(rows, run_sql(data_dir, STATEMENTS[query]))
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
 def test_page_records_match_sql_whatever_the_json_layout(spark, data_dir):

@@ -9,6 +9,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from platewatch.schemas import INSPECTIONS, LOADABLE_ROWS, RESTAURANTS, STORE_TABLES
 from platewatch.sources import api_pages, csv_text
@@ -44,6 +45,16 @@ def test_a_page_is_good_exactly_if_it_is_an_array_of_objects(spark, text_fields)
         assert (page.fault, page.n) == expected, page.body
 
 
+def test_pages_saved_as_json_files(spark, tmp_path):
+    window = tmp_path / "2020-01-01_2020-03-30"
+    window.mkdir()
+    (window / "007.json").write_text('[\n{"camis": "1"}\n]')
+    (window / "notes.txt").write_text("not a page")
+    landed = api_pages.read_page_files(spark, str(tmp_path))
+    assert landed.dtypes == pages(spark, []).dtypes
+    assert tuples(landed) == [(7, date(2020, 1, 1), date(2020, 3, 30), 200, '[\n{"camis": "1"}\n]')]
+
+
 def test_bad_pages_get_a_reason(spark):
     landed = table(spark, "api_pages", [{"http_status": s, "body": b} for s, b in ((None, "[]"), (503, "[]"), (200, None), (200, "[]"))])
     assert tuples(api_pages.bad_pages(api_pages.parse_pages(landed)), "reason") == [("http_503",), ("no_body",), ("no_response",)]
@@ -119,6 +130,12 @@ def test_new_tables_are_empty_and_typed(spark, workspace):
         assert (on_disk.schema, on_disk.count()) == (spec.schema, 0)
 
 
+def test_an_absent_table_is_empty_only_on_request(spark, tmp_path):
+    assert open_tables(spark, str(tmp_path), missing_ok=True).inspections.isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_tables(spark, str(tmp_path)).inspections.isEmpty()
+
+
 def test_rows_appear_only_with_their_commit(spark, workspace):
     store = workspace.store.create()
     load, rival = store.begin(), store.begin()
