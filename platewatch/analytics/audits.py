@@ -80,11 +80,14 @@ def describe_columns(tables: StoreTables) -> DataFrame:
     def describe(table: TableSpec) -> DataFrame:
         rows = tables.read(table)
         columns = ", ".join(
-            f"""struct('{field.name}' AS column_name, {position} AS position, '{field.dataType.simpleString()}' AS data_type,
+            f"""struct('{field.name}' AS column_name, {position} AS position,
+                '{field.dataType.simpleString()}' AS data_type,
                 {field.name in table.required} AS required, count({field.name}) AS filled_rows)"""
             for position, field in enumerate(rows.schema, start=1)
         )
-        return rows.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+        return rows.selectExpr(f"array({columns}) AS columns").selectExpr(
+            f"'{table.name}' AS table_name", "inline(columns)"
+        )
 
     return reduce(DataFrame.union, map(describe, STORE_TABLES))
 
@@ -105,10 +108,19 @@ def profile_columns(tables: StoreTables) -> DataFrame:
         .groupBy("table_name", "column_name", "value")
         .agg(*named(n="count(*)"))
         .groupBy("table_name", "column_name")
-        .agg(*named(cells="sum(n)", nulls="sum(n) FILTER (WHERE value IS NULL)", kinds="count(value)", length="sum(n * length(value))"))
+        .agg(
+            *named(
+                cells="sum(n)",
+                nulls="sum(n) FILTER (WHERE value IS NULL)",
+                kinds="count(value)",
+                length="sum(n * length(value))",
+            )
+        )
     )
     declared = ", ".join(
-        f"('{table.name}', '{field.name}', {field.dataType == StringType()})" for table in STORE_TABLES for field in table.schema
+        f"('{table.name}', '{field.name}', {field.dataType == StringType()})"
+        for table in STORE_TABLES
+        for field in table.schema
     )
     columns = measured.sparkSession.sql(f"SELECT * FROM VALUES {declared} AS columns(table_name, column_name, is_text)")
     return columns.join(measured, ["table_name", "column_name"], "left").select(
@@ -131,7 +143,9 @@ def flatten(tables: StoreTables) -> DataFrame:
     """
     visits = tables.inspections.withColumnRenamed("id", "inspection_id")
     links = tables.links.selectExpr("inspection_id", "id AS link_id", "violation_code")
-    unlinked = visits.select("inspection_id").join(links.select("inspection_id").distinct(), "inspection_id", "left_anti")
+    unlinked = visits.select("inspection_id").join(
+        links.select("inspection_id").distinct(), "inspection_id", "left_anti"
+    )
     return (
         visits.join(tables.restaurants, "camis")
         .join(links.unionByName(unlinked, allowMissingColumns=True), "inspection_id")
@@ -186,13 +200,15 @@ def reconcile_files(rows: DataFrame, tables: StoreTables) -> DataFrame:
 
 
 def ignored_restaurant_changes(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Fields in which a stored restaurant differs from its newest cleaned row. Loads never update, so these are lost."""
+    """Fields in which a stored restaurant differs from its newest cleaned row, since loads never update."""
     newest = last_per_key(rows.selectExpr("camis", *CHANGEABLE_FIELDS, *_NEWEST), ["camis"], _NEWEST)
     pairs = ", ".join(f"'{name}', stored.{name}, newest.{name}" for name in CHANGEABLE_FIELDS)
     return (
         newest.alias("newest")
         .join(restaurants.alias("stored"), "camis")
-        .selectExpr("camis", f"stack({len(CHANGEABLE_FIELDS)}, {pairs}) AS (field, stored_value, new_value)", "record_date")
+        .selectExpr(
+            "camis", f"stack({len(CHANGEABLE_FIELDS)}, {pairs}) AS (field, stored_value, new_value)", "record_date"
+        )
         .where("new_value IS NOT NULL AND new_value IS DISTINCT FROM stored_value")
     )
 
@@ -211,7 +227,7 @@ def ignored_score_amendments(rows: DataFrame, inspections: DataFrame) -> DataFra
         salted_join(stored, newest, VISIT_KEY, row_key="inspection_id")
         .where("stored_score IS DISTINCT FROM new_score")
         .selectExpr(
-            *("inspection_id", "camis", "stored_score", "new_score", "stored_grade", "new_grade"),
-            *("row_id AS source_row_id", "versions"),
+            "inspection_id", "camis", "stored_score", "new_score", "stored_grade", "new_grade",
+            "row_id AS source_row_id", "versions",
         )
     )

@@ -107,17 +107,22 @@ class Dashboard:
 
     def sharing_totals(self) -> Dashboard:
         """A dashboard whose grade, month, borough and cuisine panels come from one pass over the inspections."""
-        return replace(self, shared_totals=materialize(totals_by(self._totals("grade", "month"), "boro", "cuisine", "grade", "month")))
+        return replace(
+            self,
+            shared_totals=materialize(totals_by(self._totals("grade", "month"), "boro", "cuisine", "grade", "month")),
+        )
 
     def _totals(self, *dimensions: str, only: str = "true") -> DataFrame:
-        """Totals in the date range by ``boro``, ``cuisine`` and the dimensions. ``only`` spares rows the panel ignores."""
+        """Totals in the date range by ``boro``, ``cuisine`` and the dimensions. ``only`` skips unneeded rows."""
         if self.shared_totals is not None:
             return self.shared_totals
         edition = self.edition
         known = {"grade": f"IF({edition.is_graded}, {edition.grade}, NULL)", "month": month_start("inspection_date")}
         return restaurant_totals(
             self.tables.inspections.where(f"{self.selection.in_date_range} AND {only}"),
-            self.tables.restaurants.select("camis", *named(boro=edition.text("boro"), cuisine=edition.text("cuisine_description"))),
+            self.tables.restaurants.select(
+                "camis", *named(boro=edition.text("boro"), cuisine=edition.text("cuisine_description"))
+            ),
             **{name: known[name] for name in dimensions},
         )
 
@@ -142,7 +147,9 @@ class Dashboard:
             )
         )
         restaurants = self.tables.restaurants.selectExpr("count(DISTINCT camis)").scalar().alias("total_restaurants")
-        return figures.select(restaurants, "*", *named(pct_label="coalesce(concat(CAST(pct_grade_a AS STRING), '%'), 'N/A')"))
+        return figures.select(
+            restaurants, "*", *named(pct_label="coalesce(concat(CAST(pct_grade_a AS STRING), '%'), 'N/A')")
+        )
 
     def borough_list(self) -> DataFrame:
         """The choices of the borough filter."""
@@ -153,7 +160,9 @@ class Dashboard:
         """Inspections per grade with each grade's share, most frequent first."""
         totals = self._in_boroughs(self._totals("grade")).where("grade IS NOT NULL")
         counts = totals.groupBy("grade").agg(*named(inspections="sum(visits)"))
-        return _numbered(counts.selectExpr("*", "inspections / sum(inspections) OVER () AS share"), "inspections DESC, grade")
+        return _numbered(
+            counts.selectExpr("*", "inspections / sum(inspections) OVER () AS share"), "inspections DESC, grade"
+        )
 
     def score_by_borough(self) -> DataFrame:
         """The average score of each borough, best first."""
@@ -162,7 +171,9 @@ class Dashboard:
 
     def monthly_score_trend(self) -> DataFrame:
         """The average score of each month that has scored inspections."""
-        return self._average_scores(self._in_boroughs(self._totals("month", only="score IS NOT NULL")), "month").orderBy("month")
+        return self._average_scores(
+            self._in_boroughs(self._totals("month", only="score IS NOT NULL")), "month"
+        ).orderBy("month")
 
     def score_by_cuisine(self, min_inspections: int = MIN_CUISINE_INSPECTIONS, top: int = TOP_CUISINES) -> DataFrame:
         """The cuisines with the worst average scores, among those inspected often enough to tell."""
@@ -210,7 +221,7 @@ class Dashboard:
                 boro=edition.text("boro", UNKNOWN),
                 cuisine=edition.text("cuisine_description", "Other"),
             ),
-            *("latitude", "longitude", "grade", "score", "inspection_date"),
+            "latitude", "longitude", "grade", "score", "inspection_date",
         )
 
     def map_sample(self, size: int = MAP_POINTS) -> DataFrame:

@@ -54,9 +54,12 @@ def restaurant_profiles(tables: StoreTables) -> DataFrame:
 
 def rolling_score_trend(tables: StoreTables, months: int = 12) -> DataFrame:
     """Each borough's monthly mean score, the mean over the last ``months`` calendar months, and the mean a year ago."""
-    totals = restaurant_totals(tables.inspections.where(SCORED_AND_DATED), tables.restaurants, month=month_start("inspection_date"))
+    totals = restaurant_totals(
+        tables.inspections.where(SCORED_AND_DATED), tables.restaurants, month=month_start("inspection_date")
+    )
     calendar = "PARTITION BY boro ORDER BY month_no RANGE BETWEEN"
-    recent, year_ago = f"OVER ({calendar} {months - 1:d} PRECEDING AND CURRENT ROW)", f"OVER ({calendar} 12 PRECEDING AND 12 PRECEDING)"
+    recent = f"OVER ({calendar} {months - 1:d} PRECEDING AND CURRENT ROW)"
+    year_ago = f"OVER ({calendar} 12 PRECEDING AND 12 PRECEDING)"
     return (
         totals_by(totals, "month", boro=label("boro"))
         .selectExpr("*", "year(month) * 12 + month(month) AS month_no")
@@ -106,11 +109,15 @@ def grade_transitions(inspections: DataFrame) -> DataFrame:
         .where("previous IS NOT NULL")
         .groupBy(*named(from_grade="previous.grade", to_grade="grade"))
         .agg(*named(transitions="count(*)", avg_days="avg(datediff(inspection_date, previous.inspection_date))"))
-        .selectExpr("* EXCEPT (avg_days)", "transitions / sum(transitions) OVER (PARTITION BY from_grade) AS share", "avg_days")
+        .selectExpr(
+            "* EXCEPT (avg_days)", "transitions / sum(transitions) OVER (PARTITION BY from_grade) AS share", "avg_days"
+        )
     )
 
 
-def reinspection_outcomes(inspections: DataFrame, first_visit: str = FIRST_VISIT, reinspection: str = REINSPECTION) -> DataFrame:
+def reinspection_outcomes(
+    inspections: DataFrame, first_visit: str = FIRST_VISIT, reinspection: str = REINSPECTION
+) -> DataFrame:
     """Each first visit that missed grade A, with the earliest scored re-inspection on a later day.
 
     The look ahead runs over one row per permit and day, so the calendar bounds even the busiest permit's window.
@@ -122,12 +129,19 @@ def reinspection_outcomes(inspections: DataFrame, first_visit: str = FIRST_VISIT
     followups = (
         scored.where(f"({missed_a}) OR {follows_up}")
         .groupBy("camis", "inspection_date")
-        .agg(*named(offered=f"min(struct(id, inspection_date, score)) FILTER (WHERE {follows_up})", needed=f"any({missed_a})"))
+        .agg(
+            *named(
+                offered=f"min(struct(id, inspection_date, score)) FILTER (WHERE {follows_up})",
+                needed=f"any({missed_a})",
+            )
+        )
         .selectExpr("camis", "inspection_date", "needed", f"last(offered, true) OVER ({later_days}) AS followup")
         .where("needed AND followup IS NOT NULL")
     )
-    return salted_join(scored.where(missed_a), followups, ["camis", "inspection_date"], row_key="id", how="left").selectExpr(
-        *("id AS inspection_id", "camis", "inspection_date", "score"),
+    return salted_join(
+        scored.where(missed_a), followups, ["camis", "inspection_date"], row_key="id", how="left"
+    ).selectExpr(
+        "id AS inspection_id", "camis", "inspection_date", "score",
         "followup.id AS followup_id",
         "datediff(followup.inspection_date, inspection_date) AS days_between",
         "CAST(followup.score AS INT) - score AS score_change",

@@ -24,10 +24,14 @@ def link_identities(restaurants: DataFrame) -> DataFrame:
     phone = f"IF({matches('phone', _REAL_PHONE)}, array(phone), NULL)"
     complete = " AND ".join(f"{non_blank(name)} IS NOT NULL" for name in PREMISES_FIELDS)
     premises = f"IF({complete}, array({', '.join(f'lower(trim({name}))' for name in PREMISES_FIELDS)}), NULL)"
-    evidence = restaurants.selectExpr("camis AS a", f"stack(2, {phone}, {premises}) AS evidence").where("evidence IS NOT NULL")
+    evidence = restaurants.selectExpr(
+        "camis AS a", f"stack(2, {phone}, {premises}) AS evidence"
+    ).where("evidence IS NOT NULL")
     hubs = evidence.groupBy("evidence").agg(*named(b="min(a)", permits="count(*)")).where("permits > 1")
 
-    linked = connected_components(salted_join(evidence, hubs, ["evidence"], row_key="a")).withColumnRenamed("node", "camis")
+    linked = connected_components(
+        salted_join(evidence, hubs, ["evidence"], row_key="a")
+    ).withColumnRenamed("node", "camis")
     groups = linked.groupBy("component").agg(*named(lowest="min(camis)", size="count(*)"))
     members = salted_join(linked, groups, ["component"], row_key="camis")
     return restaurants.join(members, "camis", "left").select(

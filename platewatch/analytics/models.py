@@ -48,12 +48,21 @@ def risk_features(tables: StoreTables) -> DataFrame:
     )
     history = (
         visits.groupBy("camis", "inspection_date")
-        .agg(*named(n="count(*)", outcomes="sum(IF(missed_a, 1, -1))", margins=f"sum(ln((greatest(score, 0) + 1) / {B_FROM}))"))
-        .select("camis", "inspection_date", *named(**{name: f"coalesce({feature}, 0D)" for name, feature in _HISTORY.items()}))
+        .agg(
+            *named(
+                n="count(*)",
+                outcomes="sum(IF(missed_a, 1, -1))",
+                margins=f"sum(ln((greatest(score, 0) + 1) / {B_FROM}))",
+            )
+        )
+        .select(
+            "camis", "inspection_date",
+            *named(**{name: f"coalesce({feature}, 0D)" for name, feature in _HISTORY.items()}),
+        )
         .join(tables.restaurants, "camis")
     )
     return salted_join(visits, history, ["camis", "inspection_date"], row_key="inspection_id").select(
-        *("inspection_id", "camis", "inspection_date", "missed_a", *_HISTORY),
+        "inspection_id", "camis", "inspection_date", "missed_a", *_HISTORY,
         *named(**{name: label(name) for name in _CATEGORIES}),
     )
 
@@ -65,11 +74,15 @@ def train_risk_model(features: DataFrame, before: date) -> PipelineModel:
     prior, which keeps the model defined when the period is empty or one-sided.
     """
     inputs = [*_HISTORY, *_CATEGORIES]
-    examples = features.where(f"inspection_date < {literal(before)}").selectExpr("*", "CAST(missed_a AS DOUBLE) AS label")
+    examples = features.where(f"inspection_date < {literal(before)}").selectExpr(
+        "*", "CAST(missed_a AS DOUBLE) AS label"
+    )
     prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS DOUBLE) AS label")
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**12)
     hashed = hasher.transform(spread(examples, "inspection_id").unionByName(prior, allowMissingColumns=True))
-    regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=25, tol=1e-4, probabilityCol="chances")
+    regression = LogisticRegression(
+        regParam=0.001, standardization=False, maxIter=25, tol=1e-4, probabilityCol="chances"
+    )
     return PipelineModel([hasher, regression.fit(materialize(hashed.select("label", "features")))])
 
 
@@ -111,7 +124,8 @@ def impute_boroughs(restaurants: DataFrame) -> DataFrame:
     groups = materialize(places.groupBy(*cell, "stated").agg(*named(n="count(*)")))
 
     grids = ", ".join(
-        f"struct({level - finest} AS zoom, {float(_FINER_VOTE_WEIGHT) ** -rank}D AS weight)" for rank, level in enumerate(_VOTING_LEVELS)
+        f"struct({level - finest} AS zoom, {float(_FINER_VOTE_WEIGHT) ** -rank}D AS weight)"
+        for rank, level in enumerate(_VOTING_LEVELS)
     )
     on_grids = groups.selectExpr("*", f"inline(array({grids}))").selectExpr(
         "*", "shiftright(cell_y, zoom) AS block_y", "shiftright(cell_x, zoom) AS block_x"

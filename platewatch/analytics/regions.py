@@ -45,9 +45,9 @@ def restaurant_density(restaurants: DataFrame, cells_per_degree: int = 100) -> D
         .groupBy("level", "region")
         .agg(*named(restaurants="sum(n)", located="sum(IF(cell_y IS NULL, 0, n))", cells="count(cell_y)"))
         .selectExpr(
-            *("level", "region", "restaurants"),
+            "level", "region", "restaurants",
             "restaurants / sum(restaurants) OVER (PARTITION BY level) AS share",
-            *("located", "cells"),
+            "located", "cells",
             "try_divide(located, cells) AS per_cell",
         )
     )
@@ -74,7 +74,9 @@ def score_histogram(tables: StoreTables, band_width: int = 10) -> DataFrame:
 def region_strictness(tables: StoreTables, min_inspections: int = 20) -> DataFrame:
     """Each borough's and neighbourhood's mean score against the city's, with its standard error and rank."""
     places = tables.restaurants.select("camis", *named(boro=non_blank("boro"), nta=non_blank("nta")))
-    totals = restaurant_totals(tables.inspections.where(SCORED), places).selectExpr("*", _stacked(("boro", "nta"), "level, region"))
+    totals = restaurant_totals(tables.inspections.where(SCORED), places).selectExpr(
+        "*", _stacked(("boro", "nta"), "level, region")
+    )
     return (
         totals_by(totals, "level", "region")
         .selectExpr("*", "sum(points) OVER (PARTITION BY level) / sum(scored) OVER (PARTITION BY level) AS city_mean")
@@ -95,12 +97,16 @@ def region_strictness(tables: StoreTables, min_inspections: int = 20) -> DataFra
 
 def consistent_areas(tables: StoreTables, min_inspections: int = 5, min_years: int = 3) -> DataFrame:
     """Label each neighbourhood ``high`` or ``low`` if its mean is on that side of the city's in every counted year."""
-    totals = restaurant_totals(tables.inspections.where(SCORED_AND_DATED), tables.restaurants, year="year(inspection_date)")
+    totals = restaurant_totals(
+        tables.inspections.where(SCORED_AND_DATED), tables.restaurants, year="year(inspection_date)"
+    )
     side = compare_means("points", "scored", "city_points", "city_scored")
     return (
         totals_by(totals, "year", nta=non_blank("nta"))
         .withColumns(
-            assigned(city_points="sum(points) OVER (PARTITION BY year)", city_scored="sum(scored) OVER (PARTITION BY year)")
+            assigned(
+                city_points="sum(points) OVER (PARTITION BY year)", city_scored="sum(scored) OVER (PARTITION BY year)"
+            )
         )
         .where(f"nta IS NOT NULL AND scored >= {min_inspections:d}")
         .groupBy("nta")
@@ -113,7 +119,9 @@ def consistent_areas(tables: StoreTables, min_inspections: int = 5, min_years: i
             )
         )
         .where(f"years >= {min_years:d}")
-        .selectExpr("*", "CASE years WHEN years_above THEN 'high' WHEN years_below THEN 'low' ELSE 'mixed' END AS label")
+        .selectExpr(
+            "*", "CASE years WHEN years_above THEN 'high' WHEN years_below THEN 'low' ELSE 'mixed' END AS label"
+        )
     )
 
 
@@ -124,7 +132,9 @@ def adjusted_strictness(tables: StoreTables, penalty: float = 10.0) -> DataFrame
     the city's mean, about as that many average inspections would.
     """
     factors = ("nta", "cuisine", "inspection_type")
-    totals = restaurant_totals(tables.inspections.where(SCORED), tables.restaurants, inspection_type=label("inspection_type"))
+    totals = restaurant_totals(
+        tables.inspections.where(SCORED), tables.restaurants, inspection_type=label("inspection_type")
+    )
     groups = materialize(totals_by(totals, "inspection_type", nta=label("nta"), cuisine=label("cuisine_description")))
     city_mean = groups.selectExpr("coalesce(sum(points) / sum(scored), 0D)").first()[0]
     effects = ridge_effects(
@@ -145,11 +155,14 @@ def filter_cube(tables: StoreTables) -> DataFrame:
     counts = {name: f"sum({name})" for name in ("inspections", "scored", "points", "grade_a")}
     per_permit = (
         tables.inspections.withColumns(
-            assigned(inspection_type=label("inspection_type"), year=label("lpad(CAST(year(inspection_date) AS STRING), 4, '0')"))
+            assigned(
+                inspection_type=label("inspection_type"),
+                year=label("lpad(CAST(year(inspection_date) AS STRING), 4, '0')"),
+            )
         )
         .groupingSets(
             [["camis", "inspection_type", "year"], ["camis", "inspection_type"], ["camis", "year"], ["camis"]],
-            *("camis", "inspection_type", "year"),
+            "camis", "inspection_type", "year",
         )
         .agg(
             *named(
@@ -180,8 +193,10 @@ def filter_cube(tables: StoreTables) -> DataFrame:
     )
 
 
-def quarterly_scores(tables: StoreTables, cuisines: Sequence[str] = (), inspection_types: Sequence[str] = ()) -> DataFrame:
-    """Mean score per borough, cuisine and quarter for the chosen cuisines and inspection types; none chosen means all."""
+def quarterly_scores(
+    tables: StoreTables, cuisines: Sequence[str] = (), inspection_types: Sequence[str] = ()
+) -> DataFrame:
+    """Mean score per borough, cuisine and quarter for the chosen cuisines and types. None chosen means all."""
     visits = where_one_of(tables.inspections.where(SCORED_AND_DATED), "trim(inspection_type)", inspection_types)
     places = tables.restaurants.select("camis", *named(boro=label("boro"), cuisine="trim(cuisine_description)"))
     return (
@@ -190,7 +205,7 @@ def quarterly_scores(tables: StoreTables, cuisines: Sequence[str] = (), inspecti
         .groupBy("boro", "cuisine", "quarter")
         .agg(*merged(restaurants="count(*)"))
         .select(
-            *("boro", "cuisine", "quarter"),
+            "boro", "cuisine", "quarter",
             *named(inspections="scored", restaurants="restaurants", avg_score=rounded_ratio("points", "scored")),
         )
     )

@@ -45,7 +45,8 @@ def score_percentiles(tables: StoreTables, percentiles: Sequence[int] = PERCENTI
 
     Scores are 16-bit integers, so a histogram is a summary of bounded size, and its percentiles have no error.
     """
-    groups = f"stack(3, 'city', '{ALL}', 'boro', {label('boro')}, 'cuisine', {label('cuisine_description')}) AS (level, label)"
+    cuisine = label("cuisine_description")
+    groups = f"stack(3, 'city', '{ALL}', 'boro', {label('boro')}, 'cuisine', {cuisine}) AS (level, label)"
     picks = {f"p{rank}": f"min(value) FILTER (WHERE 100 * at_or_below >= {rank:d} * total)" for rank in percentiles}
     return (
         restaurant_totals(tables.inspections.where(SCORED), tables.restaurants, value="CAST(score AS INT)")

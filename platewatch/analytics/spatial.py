@@ -69,7 +69,7 @@ def density_score_correlation(tables: StoreTables) -> DataFrame:
 
 
 def grid_hot_spots(tables: StoreTables, min_inspections: int = 10, threshold: float = 2.0) -> DataFrame:
-    """Each grid cell's mean score as a z-score against the city's, labelled ``high`` or ``low`` beyond ``threshold``."""
+    """Each grid cell's mean as a z-score against the city's, labelled ``high`` or ``low`` beyond ``threshold``."""
     deviation = f"sqrt({squared_deviations(*_CITY_TOTALS)} / city_scored)"
     return (
         restaurant_totals(tables.inspections.where(SCORED), _located(tables))
@@ -78,7 +78,7 @@ def grid_hot_spots(tables: StoreTables, min_inspections: int = 10, threshold: fl
         .withColumns(assigned(**_CITY_TOTALS))
         .where(f"scored >= {min_inspections:d}")
         .select(
-            *("cell_y", "cell_x", "restaurants"),
+            "cell_y", "cell_x", "restaurants",
             *named(
                 inspections="scored",
                 avg_score=MEAN_SCORE,
@@ -86,7 +86,9 @@ def grid_hot_spots(tables: StoreTables, min_inspections: int = 10, threshold: fl
             ),
         )
         .selectExpr(
-            "*", f"CASE WHEN z_score >= {threshold}D THEN 'high' WHEN -z_score >= {threshold}D THEN 'low' ELSE 'none' END AS label"
+            "*",
+            f"""CASE WHEN z_score >= {threshold}D THEN 'high'
+                WHEN -z_score >= {threshold}D THEN 'low' ELSE 'none' END AS label""",
         )
     )
 
@@ -96,12 +98,16 @@ def spatial_autocorrelation(tables: StoreTables) -> DataFrame:
 
     Each cell sends its deviation to the eight around it, so the sums over pairs need no join.
     """
-    totals = restaurant_totals(tables.inspections.where(SCORED_AND_DATED), _located(tables), year="year(inspection_date)")
+    totals = restaurant_totals(
+        tables.inspections.where(SCORED_AND_DATED), _located(tables), year="year(inspection_date)"
+    )
     return (
         totals_by(totals, "year", **COARSE_CELL)
         .selectExpr("*", f"{MEAN_SCORE} - avg({MEAN_SCORE}) OVER (PARTITION BY year) AS deviation")
         .selectExpr("*", geo.CELL_BLOCK)
-        .selectExpr("year", "deviation", "cell_y + dy AS cell_y", "cell_x + dx AS cell_x", "dy = 0 AND dx = 0 AS is_own")
+        .selectExpr(
+            "year", "deviation", "cell_y + dy AS cell_y", "cell_x + dx AS cell_x", "dy = 0 AND dx = 0 AS is_own"
+        )
         .groupBy("year", "cell_y", "cell_x")
         .agg(
             *named(
@@ -116,7 +122,8 @@ def spatial_autocorrelation(tables: StoreTables) -> DataFrame:
             *named(
                 cells="count(*)",
                 neighbour_pairs="sum(neighbours)",
-                morans_i="IF(min(own) < max(own), try_divide(count(*) * sum(own * around), sum(neighbours) * sum(own * own)), NULL)",
+                morans_i="""IF(min(own) < max(own),
+                    try_divide(count(*) * sum(own * around), sum(neighbours) * sum(own * own)), NULL)""",
             )
         )
     )
@@ -130,7 +137,7 @@ def hot_spot_regions(tables: StoreTables, min_inspections: int = 5) -> DataFrame
         .withColumns(assigned(**_CITY_TOTALS))
         .where(f"scored >= {min_inspections:d} AND {side} != 0")
         .select(
-            *("cell_y", "cell_x", "scored", "points"),
+            "cell_y", "cell_x", "scored", "points",
             *named(label=f"IF({side} > 0, 'high', 'low')", node="row_number() OVER (ORDER BY cell_y, cell_x)"),
         )
     )
@@ -141,7 +148,7 @@ def hot_spot_regions(tables: StoreTables, min_inspections: int = 5) -> DataFrame
     edges = reached.join(cells.withColumnRenamed("node", "b"), ["cell_y", "cell_x", "label"])
     region = "OVER (PARTITION BY component)"
     return cells.join(connected_components(edges), "node").select(
-        *("cell_y", "cell_x", "label"),
+        "cell_y", "cell_x", "label",
         *named(
             region_y=f"min_by(cell_y, node) {region}",
             region_x=f"min_by(cell_x, node) {region}",
@@ -175,7 +182,7 @@ def nearest_comparison(tables: StoreTables, k: int = 5) -> DataFrame:
         *named(
             nearest_camis="get(neighbours, 0).camis",
             reach_m="try_element_at(neighbours, -1).metres",
-            neighbour_score="try_divide(aggregate(neighbours.own_score, 0D, (total, score) -> total + score), size(neighbours))",
+            neighbour_score="try_divide(aggregate(neighbours.own_score, 0D, (a, b) -> a + b), size(neighbours))",
         ),
     )
 
@@ -184,11 +191,14 @@ def location_clusters(tables: StoreTables, k: int = 20) -> DataFrame:
     """Each restaurant's geographic cluster, with the cluster's centre, size and mean score. Scores do not shape it."""
     places = materialize(
         _located_with_scores(tables, "left").select(
-            *("camis", "scored", "points"), *named(north=f"y * {geo.METRES_PER_STEP_Y}D", east=f"x * {geo.METRES_PER_STEP_X}D")
+            "camis", "scored", "points",
+            *named(north=f"y * {geo.METRES_PER_STEP_Y}D", east=f"x * {geo.METRES_PER_STEP_X}D"),
         )
     )
     members = assign_clusters(places, fit_centres(places, k, _CENTRE_TOLERANCE_METRES))
-    clusters = members.groupBy("cluster").agg(*named(cluster_size="count(*)", cluster_avg_score="sum(points) / sum(scored)"))
+    clusters = members.groupBy("cluster").agg(
+        *named(cluster_size="count(*)", cluster_avg_score="sum(points) / sum(scored)")
+    )
     return members.join(F.broadcast(clusters), "cluster", "left").select(
         "camis",
         "cluster",

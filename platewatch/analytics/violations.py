@@ -21,7 +21,8 @@ def _coded_links(tables: StoreTables) -> DataFrame:
 def repeat_violations(tables: StoreTables) -> DataFrame:
     """Per code, how often it is cited, and how often the restaurant's preceding inspection had cited it too."""
     visits = with_previous(
-        tables.inspections.where(HAS_WHOLE_KEY).select("id", "camis", "inspection_date"), "camis", "inspection_date", "id", "id"
+        tables.inspections.where(HAS_WHOLE_KEY).select("id", "camis", "inspection_date"),
+        "camis", "inspection_date", "id", "id",
     )
     citations = _coded_links(tables).distinct()
     earlier = citations.selectExpr("id AS earlier_id", "violation_code", "true AS cited_then")
@@ -33,8 +34,14 @@ def repeat_violations(tables: StoreTables) -> DataFrame:
         .groupBy("violation_code", *named(repeater="IF(cited_then AND previous IS NOT NULL, camis, NULL)"))
         .agg(*named(n="count(*)"))
         .groupBy("violation_code")
-        .agg(*named(citations="sum(n)", repeats="sum(IF(repeater IS NULL, 0, n))", restaurants_repeating="count(repeater)"))
-        .selectExpr("violation_code", "citations", "repeats", "repeats / citations AS repeat_rate", "restaurants_repeating")
+        .agg(
+            *named(
+                citations="sum(n)", repeats="sum(IF(repeater IS NULL, 0, n))", restaurants_repeating="count(repeater)"
+            )
+        )
+        .selectExpr(
+            "violation_code", "citations", "repeats", "repeats / citations AS repeat_rate", "restaurants_repeating"
+        )
     )
 
 
@@ -70,7 +77,7 @@ def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
         .join(singles.toDF("code_b", "inspections_b"), "code_b")
         .withColumn("cited_visits", code_sets.selectExpr("sum(n)").scalar())
         .selectExpr(
-            *("code_a", "code_b", "together", "inspections_a", "inspections_b"),
+            "code_a", "code_b", "together", "inspections_a", "inspections_b",
             "CAST(together AS DOUBLE) * cited_visits / (CAST(inspections_a AS DOUBLE) * inspections_b) AS lift",
         )
     )
@@ -91,10 +98,15 @@ def top_violations_by_area(tables: StoreTables, top: int = 3) -> DataFrame:
         .agg(*named(citations="sum(n)"))
     )
     return (
-        counts.selectExpr("*", "row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code) AS position")
+        counts.selectExpr(
+            "*", "row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code) AS position"
+        )
         .where(f"position <= {top:d}")
         .join(counts.groupBy("nta").agg(*named(in_area="sum(citations)")), "nta")
         .join(counts.groupBy("violation_code").agg(*named(of_code="sum(citations)")), "violation_code")
         .withColumn("in_city", counts.selectExpr("sum(citations)").scalar())
-        .selectExpr("nta", "position", "violation_code", "citations", "citations / in_area AS area_share", "of_code / in_city AS city_share")
+        .selectExpr(
+            "nta", "position", "violation_code", "citations", "citations / in_area AS area_share",
+            "of_code / in_city AS city_share",
+        )
     )

@@ -69,7 +69,9 @@ def _fetch_history(spark: SparkSession, args: Namespace) -> None:
 def _fetch_new(spark: SparkSession, args: Namespace) -> None:
     """Write the records from the store's cursor on to raw files."""
     workspace = _workspace(spark, args)
-    fetch.fetch_from(_pages(spark, args), workspace, fetch.fetch_cursor(workspace.store.tables().inspections), args.end, args.days)
+    fetch.fetch_from(
+        _pages(spark, args), workspace, fetch.fetch_cursor(workspace.store.tables().inspections), args.end, args.days
+    )
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +156,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="platewatch", description="Fetch, clean, load and analyse food-safety inspections.")
+    parser = argparse.ArgumentParser(
+        prog="platewatch", description="Fetch, clean, load and analyse food-safety inspections."
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -167,18 +171,27 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--cleaned-format", choices=FORMAT_OPTIONS, default="parquet")
         if "pages" in paths:
             sub.add_argument("--pages-format", choices=("parquet", "json"), default="parquet")
-            sub.add_argument("--end", type=date.fromisoformat, default=date.today(), help="last day to fetch (default: today)")
+            sub.add_argument(
+                "--end", type=date.fromisoformat, default=date.today(), help="last day to fetch (default: today)"
+            )
             sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of a window")
         if run in (_clean, _clean_csv):
-            sub.add_argument("--skip", nargs="*", choices=RULE_NAMES, default=[], metavar="RULE", help="rules to switch off")
+            sub.add_argument(
+                "--skip", nargs="*", choices=RULE_NAMES, default=[], metavar="RULE", help="rules to switch off"
+            )
         return sub
 
     command("setup", _setup, "root")
-    command("fetch-history", _fetch_history, "root", "pages").add_argument("--start", type=date.fromisoformat, default=fetch.HISTORY_START)
+    command("fetch-history", _fetch_history, "root", "pages").add_argument(
+        "--start", type=date.fromisoformat, default=fetch.HISTORY_START
+    )
     command("fetch-new", _fetch_new, "root", "pages")
     command("import-csv", _import_csv, "root", "source")
     command("clean", _clean, "raw", "cleaned").add_argument(
-        "--files", choices=("new", "recent", "all"), default="new", help="those without a twin, the recent ones of those, or all again"
+        "--files",
+        choices=("new", "recent", "all"),
+        default="new",
+        help="those without a twin, the recent ones of those, or all again",
     )
     command("clean-csv", _clean_csv, "source", "output")
 

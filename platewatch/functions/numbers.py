@@ -27,7 +27,8 @@ def is_whole(text: str) -> str:
     exponent = f"coalesce(CAST(nullif(regexp_extract({text}, '[eE](.+)'), '') AS DOUBLE), 0)"
     figures = f"replace({mantissa}, '.', '')"
     significant = f"length(trim(TRAILING '0' FROM {figures}))"
-    return f"(NOT {matches(text, '[.eE]')} OR {significant} = 0 OR {exponent} + length({figures}) - {significant} >= {places})"
+    trailing_zeros = f"length({figures}) - {significant}"
+    return f"(NOT {matches(text, '[.eE]')} OR {significant} = 0 OR {exponent} + {trailing_zeros} >= {places})"
 
 
 def to_coordinate(number: str) -> str:
@@ -41,7 +42,8 @@ def text_to_coordinate(text: str) -> str:
     Extreme magnitudes are settled as doubles, so that an exponent such as ``1e-999999999`` is never expanded.
     """
     size = f"abs(CAST({text} AS DOUBLE))"
-    within_reach = f"CASE WHEN NOT {is_number(text)} THEN NULL WHEN {size} < 1e-9 THEN '0' WHEN {size} < 1e3 THEN {text} END"
+    within_reach = f"""CASE WHEN NOT {is_number(text)} THEN NULL
+        WHEN {size} < 1e-9 THEN '0' WHEN {size} < 1e3 THEN {text} END"""
     return to_coordinate(within_reach)
 
 

@@ -9,7 +9,8 @@ def _varies(value: str) -> str:
 
 def correlation(a: str, b: str) -> str:
     """Pearson's correlation."""
-    return f"IF({_varies(a)} AND {_varies(b)}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)"
+    coefficient = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+    return f"IF({_varies(a)} AND {_varies(b)}, {coefficient}, NULL)"
 
 
 def slope(outcome: str, on: str) -> str:

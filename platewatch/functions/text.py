@@ -19,7 +19,7 @@ UNKNOWN = "Unknown"
 ALL = "(all)"
 
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# Printable ASCII without a space at either end. Most cells look like this, and matching it is far cheaper than rewriting.
+# Printable ASCII without a space at either end. Most cells are, and matching is far cheaper than rewriting.
 _UNPADDED_ASCII = r"[!-~][ -~]*\z(?<! )"
 
 

@@ -59,7 +59,9 @@ def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ())
     outcomes = []
     for name, rows_in, dropped_type, dropped_required in sorted(losses):
         rows_out = written.get(name, 0)
-        outcomes.append(FileOutcome(name, "success", rows_in, dropped_type, dropped_required, valid[name] - rows_out, rows_out))
+        outcomes.append(
+            FileOutcome(name, "success", rows_in, dropped_type, dropped_required, valid[name] - rows_out, rows_out)
+        )
         logger.info("%s: %d rows before cleaning, %d after", name, rows_in, rows_out)
     return outcomes
 
@@ -89,10 +91,14 @@ def clean_listed_files(
     """
     decisions = select_raw_files(listing.unionByName(cleaned.listing("cleaned")), since).orderBy("file_name").collect()
     skipped = [FileOutcome(row.file_name, "skipped") for row in decisions if row.decision == "already_cleaned"]
-    return skipped + clean_files(read, [row.file_name for row in decisions if row.decision == "selected"], cleaned, skip)
+    return skipped + clean_files(
+        read, [row.file_name for row in decisions if row.decision == "selected"], cleaned, skip
+    )
 
 
-def clean_folder(raw: FileFolder, cleaned: FileFolder, since: datetime | None = None, skip: Collection[str] = ()) -> list[FileOutcome]:
+def clean_folder(
+    raw: FileFolder, cleaned: FileFolder, since: datetime | None = None, skip: Collection[str] = ()
+) -> list[FileOutcome]:
     """The scheduled cleaning run: ``clean_listed_files`` for what a raw folder holds now."""
     return clean_listed_files(raw.listing("raw"), raw.read, cleaned, since, skip)
 
@@ -108,18 +114,22 @@ def clean_csv_texts(files: DataFrame, output_dir: str, skip: Collection[str] = (
     survivors = save_table(cleaning.clean(records, skip), output_dir, "cleaned_rows")
 
     counts = {"rows_out": "count(*)", "restaurants": "count(DISTINCT camis)", "graded": "count(grade)"}
-    figures = survivors.groupBy("file_id").agg(*named(**counts, first_date="min(inspection_date)", last_date="max(inspection_date)"))
+    figures = survivors.groupBy("file_id").agg(
+        *named(**counts, first_date="min(inspection_date)", last_date="max(inspection_date)")
+    )
     report = (
         parsed.selectExpr("file_id", "file_name", "fault", "CAST(array_size(records) AS BIGINT) AS rows_in")
         .join(figures, "file_id", "left")
         .selectExpr(
-            *("file_id", "file_name", "IF(fault IS NULL, 'success', 'failed') AS status", "rows_in"),
+            "file_id", "file_name", "IF(fault IS NULL, 'success', 'failed') AS status", "rows_in",
             *(f"IF(fault IS NULL, coalesce({name}, 0), NULL) AS {name}" for name in counts),
-            *("first_date", "last_date", "fault AS error"),
+            "first_date", "last_date", "fault AS error",
         )
     )
     totals = Observation()
-    saved = save_table(report.observe(totals, *named(total="count(*)", failed="count(error)")), output_dir, "file_report")
+    saved = save_table(
+        report.observe(totals, *named(total="count(*)", failed="count(error)")), output_dir, "file_report"
+    )
     _log_totals(**totals.get)
     return saved
 
@@ -129,7 +139,9 @@ def quarantine_rows(raw: DataFrame, output_dir: str) -> DataFrame:
 
     One write fills both, so each row lands in exactly one. Returns the quarantined rows with their reasons.
     """
-    judged = cleaning.explain_invalid(spread(raw, "row_id")).selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome")
+    judged = cleaning.explain_invalid(spread(raw, "row_id")).selectExpr(
+        "*", "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome"
+    )
     path = f"{output_dir}/rows"
     judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
     return raw.sparkSession.read.schema(judged.schema).parquet(path).where("outcome = 'quarantined'").drop("outcome")

@@ -38,7 +38,7 @@ _WINDOW = ["window_start", "window_end"]
 
 
 def _windows(workspace: Workspace, start: date, end: date, days: int) -> DataFrame:
-    """The windows with their ``complete`` flag. The calendar bounds their number, so they may be collected or broadcast."""
+    """The windows with their ``complete`` flag. The calendar keeps them few enough to collect or broadcast."""
     starts = workspace.spark.sql(f"SELECT {literal(start)} AS start")
     return mark_complete(date_windows(starts, end, days), workspace.manifest.read())
 
@@ -119,7 +119,9 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     wanted = materialize(where_computed(records, f"file_name IN ({literals(pending)})"))
     rows = number_rows(wanted, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
     _, filled = run_together(
-        workspace.spark, lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)), FileTable(wanted).names
+        workspace.spark,
+        lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)),
+        FileTable(wanted).names,
     )
     _finish(workspace, filled, sorted(set(pending) - set(filled)))
     return rows.selectExpr(*RAW_ROWS.names)

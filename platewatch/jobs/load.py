@@ -57,7 +57,8 @@ def load_rows(
     """Merge whole cleaned files into the four tables in one commit, and return the load log's row for each file.
 
     Mode ``incremental`` takes only rows published after the store's latest ``record_date``. Rows whose score does not
-    fit the store are counted, and written to ``rejects`` if that is given. Files in ``names`` are logged even without rows.
+    fit the store are counted, and written to ``rejects`` if that is given. Files in ``names`` are logged even if
+    they have no rows.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -88,9 +89,15 @@ def load_rows(
 
     totals = Observation()
     counts = _count_per_file(
-        judged, names, restaurants_added=restaurants, violations_added=violations, inspections_added=visits, links_added=links
+        judged, names,
+        restaurants_added=restaurants,
+        violations_added=violations,
+        inspections_added=visits,
+        links_added=links,
+    )
+    entries = load.append(
+        LOAD_LOG, counts.observe(totals, *named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS}))
     )
-    entries = load.append(LOAD_LOG, counts.observe(totals, *named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS})))
     load.commit()
     logger.info("committed load %s: %s", load.id, totals.get)
     return entries
@@ -125,7 +132,10 @@ def load_files(
 
 def row_counts(tables: StoreTables) -> DataFrame:
     """``table_name`` and ``row_count`` for the four tables."""
-    counts = (tables.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count") for table in STORE_TABLES)
+    counts = (
+        tables.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table in STORE_TABLES
+    )
     return reduce(DataFrame.union, counts)
 
 

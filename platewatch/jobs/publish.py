@@ -24,7 +24,9 @@ def publish_dashboard(dashboard: Dashboard, output_dir: str) -> dict[str, DataFr
 
     def save_charts() -> dict[str, DataFrame]:
         shared = dashboard.sharing_totals()
-        return save_all(shared.grade_distribution, shared.monthly_score_trend, shared.score_by_borough, shared.score_by_cuisine)
+        return save_all(
+            shared.grade_distribution, shared.monthly_score_trend, shared.score_by_borough, shared.score_by_cuisine
+        )
 
     others = (dashboard.summary_metrics, dashboard.borough_list, dashboard.top_violations, dashboard.map_points)
     charts, rest = run_together(spark, save_charts, partial(save_all, *others))

@@ -18,7 +18,7 @@ REJECTED_ROWS = StructType([*CLEANED_ROWS, StructField("reject_reason", StringTy
 
 
 class Workspace:
-    """The folders under one root: API pages become ``raw`` files, then ``cleaned`` files, then rows of the ``store``."""
+    """The folders under one root: pages become ``raw`` files, then ``cleaned`` files, then ``store`` rows."""
 
     def __init__(self, spark: SparkSession, root: str, cleaned_format: str = "parquet") -> None:
         self.spark = spark
@@ -30,7 +30,7 @@ class Workspace:
         self.store = Store(spark, f"{root}/store")
 
     def set_up(self) -> list[str]:
-        """Create the file folders and store tables that are absent, and return the tables present. No data is touched."""
+        """Create the file folders and store tables that are absent, and return the tables present."""
         self.raw.create()
         self.cleaned.create()
         tables = self.store.create().present_tables()

@@ -48,7 +48,9 @@ def _rewrite(frame: DataFrame, columns: Sequence[str], rule: Callable[[str], str
     """
     targets = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
     if len(targets) > 2:
-        source = frame.selectExpr("*", f"transform(array({', '.join(map(quoted, targets))}), cell -> {rule('cell')}) AS _cells")
+        source = frame.selectExpr(
+            "*", f"transform(array({', '.join(map(quoted, targets))}), cell -> {rule('cell')}) AS _cells"
+        )
         changes = {name: f"_cells[{index}]" for index, name in enumerate(targets)}
     else:
         source, changes = frame, {name: rule(quoted(name)) for name in targets}
@@ -258,11 +260,15 @@ def changes_per_field(raw: DataFrame) -> DataFrame:
     would otherwise swallow without losing a row.
     """
     present = "array(" + ", ".join(f"{name} IS NOT NULL" for name in FIELDS) + ")"
-    repaired = _apply(enforce_column_layout(raw).selectExpr("*", f"{present} AS before"), (tidy_cells, *_FIELD_RULES), ())
+    repaired = _apply(
+        enforce_column_layout(raw).selectExpr("*", f"{present} AS before"), (tidy_cells, *_FIELD_RULES), ()
+    )
     return (
         repaired.groupBy("file_name", "before", *named(after=present))
         .agg(*named(n="count(*)"))
-        .selectExpr("file_name", "n", f"inline(arrays_zip(array({literals(FIELDS)}), before, after)) AS (field, had, has)")
+        .selectExpr(
+            "file_name", "n", f"inline(arrays_zip(array({literals(FIELDS)}), before, after)) AS (field, had, has)"
+        )
         .groupBy("file_name", "field")
         .agg(
             *named(
@@ -278,7 +284,8 @@ def changes_per_field(raw: DataFrame) -> DataFrame:
 def explain_invalid(raw: DataFrame) -> DataFrame:
     """The raw rows unchanged, with what cleaning would hold against each.
 
-    ``bad_types`` and ``missing_required`` list field names. ``reason`` is ``type``, ``required``, or null for a valid row.
+    ``bad_types`` and ``missing_required`` list field names. ``reason`` is ``type``, ``required``, or null
+    for a valid row.
     """
     require_layout(raw)
     faults = _type_faults(raw)

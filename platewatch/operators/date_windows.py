@@ -49,7 +49,8 @@ def window_of(day: str, start: date, end: date, days: int = WINDOW_DAYS) -> str:
     """An expression for the ``START_END`` name of the window that holds ``day``; null outside the span."""
     _check_length(days)
     opening = f"date_sub({day}, pmod(datediff({day}, {literal(start)}), {days}))"
-    return f"CASE WHEN {day} >= {literal(start)} AND {day} <= {literal(end)} THEN {_window_name(opening, end, days)} END"
+    in_span = f"{day} >= {literal(start)} AND {day} <= {literal(end)}"
+    return f"CASE WHEN {in_span} THEN {_window_name(opening, end, days)} END"
 
 
 def mark_complete(windows: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -57,13 +57,15 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
 
 
 def assign_clusters(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """Add the nearest centre as ``cluster``, ``centre_north`` and ``centre_east``, and the ``squared_distance`` to it."""
+    """Add the nearest centre as ``cluster``, ``centre_north`` and ``centre_east``, and its ``squared_distance``."""
     table = "array(" + ", ".join(f"struct({y}D AS y, {x}D AS x)" for y, x in centres or [(0.0, 0.0)]) + ")"
     distances = f"transform({table}, c -> (north - c.y) * (north - c.y) + (east - c.x) * (east - c.x))"
     return (
         points.selectExpr("*", f"{distances} AS _distances")
         .selectExpr("*", "array_min(_distances) AS squared_distance")
-        .selectExpr("* EXCEPT (_distances)", "coalesce(int(array_position(_distances, squared_distance)) - 1, 0) AS cluster")
+        .selectExpr(
+            "* EXCEPT (_distances)", "coalesce(int(array_position(_distances, squared_distance)) - 1, 0) AS cluster"
+        )
         .selectExpr("*", f"{table}[cluster].y AS centre_north", f"{table}[cluster].x AS centre_east")
     )
 
@@ -89,7 +91,9 @@ def fit_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> l
         widest = sorted((cluster for cluster in clusters if cluster.divisible), key=lambda cluster: -cluster.cost)
         to_split = [cluster.cluster for cluster in widest[: k - len(clusters)]]
         if to_split:
-            outliers = dict(assignment.groupBy("cluster").agg(*named(far="max_by(struct(north, east), squared_distance)")).collect())
+            outliers = dict(
+                assignment.groupBy("cluster").agg(*named(far="max_by(struct(north, east), squared_distance)")).collect()
+            )
             centres = means + [tuple(outliers[number]) for number in to_split]
             continue
         radius = math.sqrt(sum(cluster.cost for cluster in clusters) / sum(cluster.n for cluster in clusters))

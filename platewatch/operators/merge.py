@@ -37,6 +37,8 @@ EMPTY_STORE_CURSOR = date(2000, 1, 1)
 
 HAS_WHOLE_KEY = all_present(VISIT_KEY)
 
+# Each task numbers its rows in a range of 2**33 ids of its own, so 2**52 ids serve half a million tasks.
+_ID_RANGE_BITS = 52
 _OTHER_KEY = {f"_other_{name}": name for name in VISIT_KEY}
 
 
@@ -73,7 +75,9 @@ def _join_visit_ids(frame: DataFrame, inspections: DataFrame, how: str, null_saf
     return frame.join(ids, _same_visit(null_safe), how).drop(*_OTHER_KEY)
 
 
-def stored_counterparts(rows: DataFrame, inspections: DataFrame, links: DataFrame, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
+def stored_counterparts(
+    rows: DataFrame, inspections: DataFrame, links: DataFrame, null_safe: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Stored visits (id and key) and links that include all with which the rows could conflict.
 
     For a batch whose keys are measured to be small, the store is filtered by them while it is scanned, so a daily
@@ -114,14 +118,23 @@ def new_links(citations: DataFrame, stored: DataFrame) -> DataFrame:
     return citations.where("inspection_id IS NOT NULL").join(stored.select(*key).distinct(), key, "left_anti")
 
 
+def _start_of_free_ids(used: DataFrame, highest: int) -> int:
+    """``highest`` if a load has room above it, else the start of a range that none of the ``used`` ids lies in."""
+    if highest < 2**63 - 2**_ID_RANGE_BITS:
+        return highest
+    taken = set(used.toDF("id").selectExpr(f"collect_set(shiftright(id, {_ID_RANGE_BITS}))").first()[0])
+    free = set(range(2 ** (63 - _ID_RANGE_BITS))) - taken
+    return min(free) << _ID_RANGE_BITS if free else highest
+
+
 def last_ids(inspections: DataFrame, links: DataFrame) -> tuple[int, int]:
-    """The highest inspection id and the highest link id in use, at least 0.
+    """The inspection id and the link id after which a load may number its rows, normally the highest in use.
 
     An id that only a dangling link mentions counts as used, or a new visit would inherit that link.
     """
-    mentioned = links.selectExpr("inspection_id", "id").union(inspections.selectExpr("id", "NULL"))
-    inspection_id, link_id = mentioned.selectExpr("greatest(max(inspection_id), 0)", "greatest(max(id), 0)").first()
-    return inspection_id, link_id
+    used = links.selectExpr("inspection_id", "id").union(inspections.selectExpr("id", "NULL"))
+    visit_id, link_id = used.selectExpr("greatest(max(inspection_id), 0)", "greatest(max(id), 0)").first()
+    return _start_of_free_ids(used.select("inspection_id"), visit_id), _start_of_free_ids(used.select("id"), link_id)
 
 
 def with_ids(rows: DataFrame, after: int) -> DataFrame:

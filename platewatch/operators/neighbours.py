@@ -57,7 +57,7 @@ _TO_FAR_CORNER = squared_metres("greatest(from_y - min_y, max_y - from_y)", "gre
 
 
 def totals_within(sites: DataFrame, metres: float, values: Sequence[str], leaf_sites: int = LEAF_SITES) -> DataFrame:
-    """For each of the distinct ``sites``, the sums of ``values`` over all sites at most ``metres`` away, itself included.
+    """For each of the distinct ``sites``, the sums of ``values`` over the sites within ``metres``, itself included.
 
     A crowded cell that lies wholly inside a circle contributes its totals in one row. Only crowded cells on the
     circle's edge are split, so a site with m neighbours costs about sqrt(m) and not m.
@@ -104,7 +104,9 @@ def _search_radii(candidates: DataFrame, count: int) -> DataFrame:
     # Reading binary digits in base 4 spaces them out, so the sum interleaves the bits of y and x.
     curve = "2 * CAST(conv(bin(y), 4, 10) AS BIGINT) + CAST(conv(bin(x), 4, 10) AS BIGINT)"
     along_curve = "OVER (PARTITION BY _run ORDER BY _z)"
-    nearby = {f"_{side}_{n}": f"{side}(_site, {n}) {along_curve}" for side in ("lag", "lead") for n in range(1, count + 2)}
+    nearby = {
+        f"_{side}_{n}": f"{side}(_site, {n}) {along_curve}" for side in ("lag", "lead") for n in range(1, count + 2)
+    }
     whole_box = squared_metres(str(BOX_STEPS), str(BOX_STEPS))
     gaps = ", ".join(f"coalesce({squared_metres(f'{other}.y - y', f'{other}.x - x')}, {whole_box})" for other in nearby)
     return (
@@ -114,7 +116,9 @@ def _search_radii(candidates: DataFrame, count: int) -> DataFrame:
         .select("*", *named(**nearby))
         .where("_rank = 1")
         .selectExpr("y", "x", f"sqrt(sort_array(array(0D, {gaps}))[{count - 1}]) + 1e-6 AS radius")
-        .selectExpr("*", f"{_LEVEL_STEP} * CAST(ceil(log2(1 + radius / {_SHORTEST_STEP}D) / {_LEVEL_STEP}) AS INT) AS level")
+        .selectExpr(
+            "*", f"{_LEVEL_STEP} * CAST(ceil(log2(1 + radius / {_SHORTEST_STEP}D) / {_LEVEL_STEP}) AS INT) AS level"
+        )
     )
 
 
@@ -143,7 +147,9 @@ def nearest_neighbours(places: DataFrame, key: str, value: str, k: int) -> DataF
         .selectExpr("*", f"row_number() OVER ({by_distance}) AS _rank")
         .where(f"_rank <= {wanted}")
         .groupBy(*named(y="from_y", x="from_x"))
-        .agg(*named(_nearest=f"collect_list(struct(_rank, struct({key}, {value}, sqrt({_TO_SITE}) AS metres) AS place))"))
+        .agg(
+            *named(_nearest=f"collect_list(struct(_rank, struct({key}, {value}, sqrt({_TO_SITE}) AS metres) AS place))")
+        )
     )
     others = f"filter(sort_array(_nearest).place, other -> other.{key} != {key})"
     return salted_join(places, nearest, ["y", "x"], row_key=key).selectExpr(

@@ -32,7 +32,9 @@ def _solve_directly(equations: DataFrame, penalty: float) -> DataFrame:
     for entry in entries:
         matrix[position[entry.factor, entry.level], position[entry.other_factor, entry.other_level]] += entry.n
     effects = np.linalg.solve(matrix, np.array(list(targets.values()), dtype=float))
-    return local_frame(equations.sparkSession, [(*term, float(effects[index])) for term, index in position.items()], _EFFECTS)
+    return local_frame(
+        equations.sparkSession, [(*term, float(effects[index])) for term, index in position.items()], _EFFECTS
+    )
 
 
 def _solve_iteratively(equations: DataFrame, penalty: float) -> DataFrame:
@@ -49,14 +51,22 @@ def _solve_iteratively(equations: DataFrame, penalty: float) -> DataFrame:
         carried, last_error = (error / last_error if last_error else 0.0), error
         state = state.withColumns(assigned(direction=f"gap / diagonal + {carried}D * direction"))
         others = state.selectExpr("factor AS other_factor", "level AS other_level", "direction")
-        products = equations.join(others, ["other_factor", "other_level"]).groupBy(*_TERM).agg(*named(pull="sum(n * direction)"))
+        products = (
+            equations.join(others, ["other_factor", "other_level"])
+            .groupBy(*_TERM)
+            .agg(*named(pull="sum(n * direction)"))
+        )
         state = materialize(state.join(products, _TERM).withColumns(assigned(pull=f"pull + {penalty}D * direction")))
         step = error / state.selectExpr("sum(direction * pull)").first()[0]
-        state = state.withColumns(assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")).drop("pull")
+        state = state.withColumns(
+            assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")
+        ).drop("pull")
     raise RuntimeError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def ridge_effects(groups: DataFrame, factors: Sequence[str], penalty: float, direct_levels: int = DIRECT_LEVELS) -> DataFrame:
+def ridge_effects(
+    groups: DataFrame, factors: Sequence[str], penalty: float, direct_levels: int = DIRECT_LEVELS
+) -> DataFrame:
     """``factor``, ``level`` and ``effect`` that minimise the squared errors plus ``penalty`` times the squared effects.
 
     ``groups`` has a never-null text column per factor, the number of rows ``n`` with that combination, and

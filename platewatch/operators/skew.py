@@ -16,9 +16,15 @@ from platewatch.runtime import materialize
 
 ROWS_PER_SLICE = 250_000
 MAX_HOT_KEYS = 10_000
+MAX_SLICES_PER_DAY = 1024
 
+# Hot keys are recognised from about this many rows per slice.
+_PROBES_PER_SLICE = 100
 
-def _pick(chooser: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]) -> DataFrame:
+
+def _pick(
+    chooser: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]
+) -> DataFrame:
     values = ", ".join(quoted(name) for name in frame.columns if name not in keys)
     chosen = f"{chooser}(struct({values}), struct({', '.join(order)}))"
     return frame.groupBy(*keys).agg(*named(_chosen=chosen, **totals)).select(*keys, "_chosen.*", *totals)
@@ -45,13 +51,16 @@ def salted_join(
     """An inner or left join that cuts the hot keys of ``facts`` into slices by a hash of ``row_key``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which a freshly
-    aggregated ``lookup`` does not. Only the lookup rows of hot keys are repeated. The broadcast list of hot keys
-    has at most ``MAX_HOT_KEYS`` entries; a key that misses the list is smaller than all those and joins unsliced.
+    aggregated ``lookup`` does not. Only the lookup rows of hot keys are repeated. Their broadcast list is estimated
+    from the rows with the lowest hashes and has at most ``MAX_HOT_KEYS`` entries. It only steers the slicing: every
+    row joins, whether or not its key is listed.
     """
     keys = list(keys)
+    probes = min(_PROBES_PER_SLICE, rows_per_slice)
     hot = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(*named(_slices=f"CAST(ceil(count(*) / {rows_per_slice}) AS INT)"))
+        facts.where(f"shiftrightunsigned(xxhash64({row_key}), 2) < {2**62 * probes // rows_per_slice}L")
+        .groupBy(*keys)
+        .agg(*named(_slices=f"CAST(ceil(count(*) / {probes}) AS INT)"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -61,16 +70,21 @@ def salted_join(
     return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
-def with_previous(frame: DataFrame, key: str, day: str, serial: str, value: str, block: int = ROWS_PER_SLICE) -> DataFrame:
+def with_previous(
+    frame: DataFrame, key: str, day: str, serial: str, value: str, block: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding row by ``day``, then by the unique integer ``serial``.
 
-    Rows first look back within their slice, which is one day and one ``block`` of serial numbers. Only the opening
-    row of each slice then meets the other openers of its key, carrying the value on which its slice closes.
+    Rows first look back within their slice, which is one day and one range of serial numbers. Only the opening row
+    of each slice then meets the other openers of its key, carrying the value on which its slice closes. A range is
+    ``block`` numbers long, or longer if sparse numbers would otherwise make every row an opener.
     """
+    fair_share = f"max({serial}) DIV {MAX_SLICES_PER_DAY} - min({serial}) DIV {MAX_SLICES_PER_DAY}"
+    width = frame.selectExpr(f"greatest({block}, {fair_share})").first()[0]
     in_slice = f"PARTITION BY {key}, _slice ORDER BY {serial}"
     among_openers = f"PARTITION BY {key}, IF(_opens, NULL, _slice) ORDER BY {day}, {serial}"
     return (
-        frame.withColumns(assigned(_slice=f"struct({day}, {serial} DIV {block})", _value=value))
+        frame.withColumns(assigned(_slice=f"struct({day}, {serial} DIV {width})", _value=value))
         .withColumns(
             assigned(
                 _opens=f"row_number() OVER ({in_slice}) = 1",
@@ -98,4 +112,6 @@ def number_rows(frame: DataFrame, group: str, order: Sequence[str], name: str) -
         .agg(*named(size="count(*)", opening="min(_index)"))
         .selectExpr(group, "_run", f"sum(size) OVER (PARTITION BY {group} ORDER BY _run) - size - opening AS _shift")
     )
-    return ranged.join(F.broadcast(shifts), [group, "_run"]).selectExpr(f"_index + _shift + 1 AS {name}", *frame.columns)
+    return ranged.join(F.broadcast(shifts), [group, "_run"]).selectExpr(
+        f"_index + _shift + 1 AS {name}", *frame.columns
+    )

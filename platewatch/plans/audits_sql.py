@@ -29,7 +29,8 @@ _OFFENCES = (
 )
 
 STORE_INTEGRITY_AUDIT = " UNION ALL ".join(
-    f"""SELECT '{name}' AS check_name, count(*) AS checked_rows, count(*) FILTER (bad) AS bad_rows, bad_rows = 0 AS passed
+    f"""SELECT '{name}' AS check_name, count(*) AS checked_rows, count(*) FILTER (bad) AS bad_rows,
+        bad_rows = 0 AS passed
     FROM (SELECT {offence} AS bad FROM {table})"""
     for name, table, offence in _OFFENCES
 )
@@ -63,10 +64,12 @@ WITH newest AS (SELECT DISTINCT ON (camis) * FROM cleaned_inspections ORDER BY c
 
 IGNORED_SCORE_AMENDMENTS = f"""
 WITH newest AS (
-    SELECT *, count(DISTINCT score) OVER (PARTITION BY {VISIT}) AS versions FROM cleaned_inspections WHERE score IS NOT NULL
+    SELECT *, count(DISTINCT score) OVER (PARTITION BY {VISIT}) AS versions FROM cleaned_inspections
+    WHERE score IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY {VISIT} ORDER BY {_NEWEST_FIRST}) = 1
 )
-SELECT id AS inspection_id, camis, i.score AS stored_score, n.score AS new_score, i.grade AS stored_grade, n.grade AS new_grade,
+SELECT id AS inspection_id, camis, i.score AS stored_score, n.score AS new_score, i.grade AS stored_grade,
+    n.grade AS new_grade,
     row_id AS source_row_id, versions
 FROM inspections i JOIN newest n USING ({VISIT}) WHERE i.score IS NULL OR i.score != n.score
 """
@@ -88,7 +91,8 @@ FROM (SELECT inspection_date, record_date - inspection_date AS gap FROM inspecti
 LINK_RESTAURANT_IDENTITIES = r"""
 WITH RECURSIVE facts AS (
     SELECT camis, if(regexp_full_match(phone, '\d{10}') AND phone != repeat(left(phone, 1), 10), phone, NULL) AS phone,
-        list_filter(list_transform([dba, building, street, boro], lambda part: lower(trim(part, ' '))), lambda part: part != '') AS premises
+        list_filter(list_transform([dba, building, street, boro], lambda part: lower(trim(part, ' '))),
+            lambda part: part != '') AS premises
     FROM restaurants
 ), linked AS (
     SELECT a.camis AS a, b.camis AS b FROM facts a JOIN facts b USING (phone)

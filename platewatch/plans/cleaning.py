@@ -15,7 +15,7 @@ from platewatch.operators import cleaning, coercion
 from platewatch.runtime import local_frame, materialize, scratch_dir, spread
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
 from platewatch.sources.file_folder import FileFolder, FileTable
-from platewatch.sources.tables import read_table, save_table
+from platewatch.sources.tables import read_as_stored, read_table, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,9 @@ def _cleaned_folder(spark: SparkSession, output_dir: str | None) -> FileFolder:
     return Workspace(spark, output_dir or scratch_dir(spark, "workspace")).cleaned
 
 
-def clean_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: Collection[str] = ()) -> DataFrame:
+def clean_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: Collection[str] = ()
+) -> DataFrame:
     """Clean every raw file into a file of the same name, and return the rows written. ``skip`` switches rules off."""
     cleaned = _cleaned_folder(spark, output_dir)
     return cleaned.read([outcome.file_name for outcome in clean.clean_rows(_raw(spark, data_dir), cleaned, skip)])
@@ -41,13 +43,17 @@ def clean_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def clean_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the listed raw files that have no cleaned twin, and show each file's status and where its rows went."""
     listing = read_table(spark, data_dir, "bucket_files")
-    outcomes = clean.clean_listed_files(listing, FileTable(_raw(spark, data_dir)).read, _cleaned_folder(spark, output_dir))
+    outcomes = clean.clean_listed_files(
+        listing, FileTable(_raw(spark, data_dir)).read, _cleaned_folder(spark, output_dir)
+    )
     return local_frame(spark, outcomes, clean.FILE_OUTCOMES).drop("error")
 
 
 def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean dropped CSV files, each by its own header, and show per file whether it was readable and what survived."""
-    return clean.clean_csv_texts(read_table(spark, data_dir, "csv_files"), output_dir or scratch_dir(spark, "csv")).drop("error")
+    return clean.clean_csv_texts(
+        read_table(spark, data_dir, "csv_files"), output_dir or scratch_dir(spark, "csv")
+    ).drop("error")
 
 
 def cleaning_changes_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +65,22 @@ def normalize_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with null words turned into nulls, and the number of cells nulled in each."""
     nulls = f"array_size(array_remove(array({', '.join(f'isnull({name})' for name in FIELDS)}), false))"
     rows = spread(_raw_fields(spark, data_dir, FIELDS), "row_id").selectExpr("*", f"{nulls} AS nulls_before")
-    return cleaning.normalize_nulls(rows).selectExpr("* EXCEPT (nulls_before)", f"{nulls} - nulls_before AS nulled_cells")
+    return cleaning.normalize_nulls(rows).selectExpr(
+        "* EXCEPT (nulls_before)", f"{nulls} - nulls_before AS nulled_cells"
+    )
 
 
 def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows with white space stripped and collapsed, and the numbers of padded and of changed cells in each."""
-    rows = spread(cleaning.strip_column_names(_raw_fields(spark, data_dir, FIELDS)), "row_id")
+    stored = cleaning.strip_column_names(read_as_stored(spark, data_dir, "raw_inspections"))
+    rows = spread(cleaning.enforce_column_layout(stored).drop("file_name"), "row_id")
     cells = f"array({', '.join(FIELDS)})"
     return (
         cleaning.normalize_whitespace(rows.selectExpr("*", f"{cells} AS given"))
-        .selectExpr("* EXCEPT (given)", f"array_compact(zip_with(given, {cells}, (old, new) -> IF(old = new, NULL, old))) AS changed")
+        .selectExpr(
+            "* EXCEPT (given)",
+            f"array_compact(zip_with(given, {cells}, (old, new) -> IF(old = new, NULL, old))) AS changed",
+        )
         .selectExpr(
             "* EXCEPT (changed)",
             f"array_size(filter(changed, old -> old != {text.strip('old')})) AS stripped_cells",
@@ -110,8 +122,9 @@ def clean_phone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set apart the raw rows that cleaning would drop for a bad type or a missing field, and list them with the reasons."""
-    rejected = clean.quarantine_rows(_raw(spark, data_dir), output_dir or scratch_dir(spark, "quarantine"))
+    """Set apart the raw rows that cleaning would drop for a bad type or a missing field, and list the reasons."""
+    raw = read_as_stored(spark, data_dir, "raw_inspections")
+    rejected = clean.quarantine_rows(raw, output_dir or scratch_dir(spark, "quarantine"))
     return rejected.select("row_id", "file_name", "reason", "bad_types", "missing_required")
 
 
@@ -125,7 +138,7 @@ def remove_duplicate_rows(spark: SparkSession, data_dir: str, compared: Sequence
 
 
 def coerce_to_storage_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each raw row's score and coordinates in the store's types. Rows that do not fit are saved as ``rejected_rows``."""
+    """Each raw row's score and coordinates in the store's types. Misfits are saved as ``rejected_rows``."""
     raw = _raw(spark, data_dir)
     save_table(coercion.unstorable_rows(raw), output_dir or scratch_dir(spark, "rejects"), "rejected_rows")
     return coercion.to_storage_types(raw.select("row_id", "score", *COORDINATE_FIELDS))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from platewatch.plans.ingestion_sql import CSV_TEXTS, READ_CSV_FILES
-from platewatch.plans.shared_sql import FIELD_LIST, NULL_WORDS, band, collapsed, coordinate, each, number, numeric, parsed_date, stripped
+from platewatch.plans.shared_sql import (
+    FIELD_LIST,
+    NULL_WORDS,
+    band,
+    collapsed,
+    coordinate,
+    each,
+    number,
+    numeric,
+    parsed_date,
+    stripped,
+)
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
 
 _NAMES = ("dba", "boro", "street", "inspection_type")
@@ -27,6 +38,10 @@ def _count_fields(test: Callable[[str], str]) -> str:
     return "(" + " + ".join(f"if({test(name)}, 1, 0)" for name in FIELDS) + ")::INT"
 
 
+def _numeral(text: str) -> str:
+    return f"if({numeric(stripped(text))}, {stripped(text)}, NULL)"
+
+
 def _fault(name: str) -> str:
     test = "length(grade) > 1" if name == "grade" else f"NOT {numeric(name)}"
     return f"if({test}, '{name}', NULL)"
@@ -51,7 +66,8 @@ def _judged(raw: str) -> str:
             FROM tidy
         ),
         filled AS MATERIALIZED (
-            SELECT * REPLACE ({_PLACE}, coalesce(grade, {band("score")}) AS grade, if(length(phone) = 10, phone, NULL) AS phone)
+            SELECT * REPLACE ({_PLACE}, coalesce(grade, {band("score")}) AS grade,
+                if(length(phone) = 10, phone, NULL) AS phone)
             FROM typed
         )
         SELECT * EXCLUDE (bad_type), CASE WHEN bad_type THEN 'type' WHEN camis IS NULL OR dba IS NULL THEN 'required'
@@ -74,7 +90,8 @@ WITH candidates AS (
     FROM bucket_files WHERE bucket = 'raw' AND file_name LIKE '%.csv'
 ), counts AS (
     SELECT file_name, count(*) AS rows_in, count(*) FILTER (fate = 'type') AS dropped_type,
-        count(*) FILTER (fate = 'required') AS dropped_required, count(*) FILTER (fate = 'duplicate') AS dropped_duplicate,
+        count(*) FILTER (fate = 'required') AS dropped_required,
+        count(*) FILTER (fate = 'duplicate') AS dropped_duplicate,
         count(*) FILTER (fate = 'kept') AS rows_out
     FROM {_judged("raw_inspections")} GROUP BY ALL
 )
@@ -128,12 +145,14 @@ FROM (SELECT * REPLACE ({each(lambda name: number(stripped(name)), COORDINATE_FI
 
 PARSE_AND_FILL_DATES = f"""
 SELECT row_id, {_DATES},
-    if((inspection_date IS NULL) = (grade_date IS NULL), NULL, if(grade_date IS NULL, 'grade_date', 'inspection_date')) AS filled
+    if((inspection_date IS NULL) = (grade_date IS NULL), NULL,
+        if(grade_date IS NULL, 'grade_date', 'inspection_date')) AS filled
 FROM (SELECT row_id, {each(_tidied, DATE_FIELDS)} FROM raw_inspections)
 """
 
 INFER_GRADES = f"""
-SELECT row_id, score, coalesce(grade, {band("score")}) AS grade, grade IS NULL AND {band("score")} IS NOT NULL AS inferred
+SELECT row_id, score, coalesce(grade, {band("score")}) AS grade, grade IS NULL
+    AND {band("score")} IS NOT NULL AS inferred
 FROM (SELECT row_id, {number(stripped("score"))} AS score, grade FROM raw_inspections)
 """
 
@@ -159,13 +178,14 @@ FROM raw_inspections WINDOW alike AS (PARTITION BY file_name, {FIELD_LIST}) QUAL
 
 COERCE_TO_STORAGE_TYPES = f"""
 WITH numbers AS (
-    SELECT row_id, {each(lambda name: f"if({numeric(stripped(name))}, {stripped(name)}, NULL)", ("score", *COORDINATE_FIELDS))}
+    SELECT row_id, {each(_numeral, ("score", *COORDINATE_FIELDS))}
     FROM raw_inspections
 ), judged AS (
     SELECT *, CASE WHEN score::DOUBLE != floor(score::DOUBLE) THEN 'score_fraction'
         WHEN score::DOUBLE NOT BETWEEN -32768 AND 32767 THEN 'score_range' END AS reject_reason
     FROM numbers
 )
-SELECT row_id, if(reject_reason IS NULL, score::DOUBLE, NULL)::SMALLINT AS score, {each(coordinate, COORDINATE_FIELDS)}, reject_reason
+SELECT row_id, if(reject_reason IS NULL, score::DOUBLE, NULL)::SMALLINT AS score,
+    {each(coordinate, COORDINATE_FIELDS)}, reject_reason
 FROM judged
 """

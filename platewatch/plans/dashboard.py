@@ -7,7 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.analytics.dashboard import HOSTED, LOCAL, MAP_POINTS, MIN_CUISINE_INSPECTIONS, TOP_VIOLATIONS, Dashboard, Selection
+from platewatch.analytics.dashboard import (
+    HOSTED,
+    LOCAL,
+    MAP_POINTS,
+    MIN_CUISINE_INSPECTIONS,
+    TOP_VIOLATIONS,
+    Dashboard,
+    Selection,
+)
 from platewatch.functions.dates import month_label
 from platewatch.jobs.publish import publish_dashboard
 from platewatch.runtime import scratch_dir
@@ -25,7 +33,9 @@ def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices that each edition's borough filter offers."""
     tables = open_tables(spark, data_dir)
-    hosted, local = (Dashboard(tables, edition=e).borough_list().selectExpr(f"'{e.name}' AS variant", "*") for e in (HOSTED, LOCAL))
+    hosted, local = (
+        Dashboard(tables, edition=e).borough_list().selectExpr(f"'{e.name}' AS variant", "*") for e in (HOSTED, LOCAL)
+    )
     return hosted.union(local)
 
 
@@ -59,9 +69,15 @@ def latest_grade_map(spark: SparkSession, data_dir: str, selection: Selection =
     return Dashboard(open_tables(spark, data_dir), selection).map_points()
 
 
-def map_point_sample(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, size: int = MAP_POINTS) -> DataFrame:
+def map_point_sample(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, size: int = MAP_POINTS
+) -> DataFrame:
     """The 8,000 points that the map draws: a repeatable even sample that keeps the mix of grades."""
-    return Dashboard(open_tables(spark, data_dir), selection).map_sample(size).select("camis", "latitude", "longitude", "grade")
+    return (
+        Dashboard(open_tables(spark, data_dir), selection)
+        .map_sample(size)
+        .select("camis", "latitude", "longitude", "grade")
+    )
 
 
 def local_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +104,33 @@ def local_score_panels(
     )
 
 
-def local_top_violations(spark: SparkSession, data_dir: str, selection: Selection = FEATURED, top: int = TOP_VIOLATIONS) -> DataFrame:
+def local_top_violations(
+    spark: SparkSession, data_dir: str, selection: Selection = FEATURED, top: int = TOP_VIOLATIONS
+) -> DataFrame:
     """The most cited violations with their descriptions as stored and a colour for their severity."""
-    return Dashboard(open_tables(spark, data_dir), selection, LOCAL).top_violations(top).selectExpr("position", "* EXCEPT (position)")
+    return (
+        Dashboard(open_tables(spark, data_dir), selection, LOCAL)
+        .top_violations(top)
+        .selectExpr("position", "* EXCEPT (position)")
+    )
 
 
 def local_latest_grade_map(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The map points with grades as stored, where an undated inspection counts as the newest."""
-    return Dashboard(open_tables(spark, data_dir), selection, LOCAL).map_points().withColumnRenamed("cuisine", "cuisine_description")
+    return (
+        Dashboard(open_tables(spark, data_dir), selection, LOCAL)
+        .map_points()
+        .withColumnRenamed("cuisine", "cuisine_description")
+    )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = FEATURED) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = FEATURED
+) -> DataFrame:
     """Save all panels for one selection, and return the five charts' figures in one table."""
-    saved = publish_dashboard(Dashboard(open_tables(spark, data_dir), selection), output_dir or scratch_dir(spark, "dashboard"))
+    saved = publish_dashboard(
+        Dashboard(open_tables(spark, data_dir), selection), output_dir or scratch_dir(spark, "dashboard")
+    )
     charts = (
         saved["score_by_borough"].selectExpr("'borough' AS panel", "boro AS label", "inspections AS n", "avg_score"),
         saved["score_by_cuisine"].selectExpr("'cuisine'", "cuisine", "inspections", "avg_score"),

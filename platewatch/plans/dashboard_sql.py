@@ -61,7 +61,8 @@ WHERE boro IS NOT NULL
 """
 
 GRADE_DISTRIBUTION = f"""
-SELECT *, inspections / sum(inspections) OVER () AS share, row_number() OVER (ORDER BY inspections DESC, grade)::INT AS position
+SELECT *, inspections / sum(inspections) OVER () AS share,
+    row_number() OVER (ORDER BY inspections DESC, grade)::INT AS position
 FROM (SELECT {GRADE} AS grade, count(*) AS inspections FROM {VISITS} WHERE {_DATED} AND {KNOWN_GRADE} GROUP BY ALL)
 """
 
@@ -91,13 +92,15 @@ UNION ALL SELECT 'cuisine', * FROM {_worst_cuisines("cuisine_description", _PERI
 """
 
 TOP_VIOLATIONS = f"""
-SELECT violation_code, {shown("violation_description", "violation_code")} AS description, {shown("critical_flag")} AS critical_flag,
+SELECT violation_code, {shown("violation_description", "violation_code")} AS description,
+    {shown("critical_flag")} AS critical_flag,
     citations, left(description, 60) || '…' AS short_label, position
 FROM {_top_codes(f"{_DATED} AND violation_code IS NOT NULL")} LEFT JOIN violations USING (violation_code)
 """
 
 LOCAL_TOP_VIOLATIONS = f"""
-SELECT position, violation_code, coalesce(violation_description, violation_code) AS description, critical_flag, citations,
+SELECT position, violation_code, coalesce(violation_description, violation_code) AS description, critical_flag,
+    citations,
     left(description, 55) || '…' AS short_label,
     CASE critical_flag WHEN 'Critical' THEN '#e74c3c' WHEN 'Not Critical' THEN '#3498db' ELSE '#95a5a6' END AS colour
 FROM {_top_codes(_LOCAL_CHOICE)} LEFT JOIN violations USING (violation_code)
@@ -119,5 +122,6 @@ SELECT 'borough' AS panel, label, inspections AS n, avg_score FROM {_averages(_B
 UNION ALL SELECT 'month', label, inspections, avg_score FROM {_averages(_MONTH, _HOSTED_CHOICE)}
 UNION ALL SELECT 'cuisine', label, inspections, avg_score FROM {_worst_cuisines(_CUISINE, _PERIOD)}
 UNION ALL SELECT 'grade', {GRADE}, count(*), NULL FROM {VISITS} WHERE {_HOSTED_CHOICE} AND {KNOWN_GRADE} GROUP BY ALL
-UNION ALL SELECT 'violation', violation_code, citations, NULL FROM {_top_codes(f"{_HOSTED_CHOICE} AND violation_code IS NOT NULL")}
+UNION ALL SELECT 'violation', violation_code, citations, NULL
+FROM {_top_codes(f"{_HOSTED_CHOICE} AND violation_code IS NOT NULL")}
 """

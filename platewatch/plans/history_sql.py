@@ -12,7 +12,8 @@ _CITED = """cited AS (
 RESTAURANT_INSPECTION_PROFILE = """
 WITH citations AS (
     SELECT camis, count(violation_code) AS n, count(*) FILTER (trim(critical_flag, ' ') = 'Critical') AS critical
-    FROM inspection_violations JOIN inspections i ON i.id = inspection_id LEFT JOIN violations USING (violation_code) GROUP BY camis
+    FROM inspection_violations JOIN inspections i ON i.id = inspection_id LEFT JOIN violations USING (violation_code)
+    GROUP BY camis
 )
 SELECT camis, count(id) AS inspections, count(score) AS scored, avg(score) AS avg_score, max(score) AS worst_score,
     min(inspection_date) AS first_date, max(inspection_date) AS last_date,
@@ -22,7 +23,8 @@ FROM restaurants LEFT JOIN inspections USING (camis) LEFT JOIN citations USING (
 
 ROLLING_SCORE_TREND = f"""
 WITH months AS (
-    SELECT {shown("boro")} AS boro, date_trunc('month', inspection_date)::DATE AS month, count(*) AS n, sum(score) AS total
+    SELECT {shown("boro")} AS boro, date_trunc('month', inspection_date)::DATE AS month, count(*) AS n,
+        sum(score) AS total
     FROM {DATED_SCORED_VISITS} GROUP BY ALL
 )
 SELECT m.boro, m.month, m.n AS inspections, m.total / m.n AS avg_score, sum(recent.n)::BIGINT AS rolling_inspections,
@@ -46,7 +48,8 @@ GRADE_TRANSITIONS = f"""
 SELECT from_grade, to_grade, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_grade) AS share,
     avg(gap) AS avg_days
 FROM (
-    SELECT lag({GRADE}) OVER visits AS from_grade, {GRADE} AS to_grade, inspection_date - lag(inspection_date) OVER visits AS gap
+    SELECT lag({GRADE}) OVER visits AS from_grade, {GRADE} AS to_grade,
+        inspection_date - lag(inspection_date) OVER visits AS gap
     FROM inspections WHERE inspection_date IS NOT NULL AND {KNOWN_GRADE}
     WINDOW visits AS (PARTITION BY camis ORDER BY inspection_date, id)
 ) WHERE from_grade IS NOT NULL GROUP BY from_grade, to_grade
@@ -63,15 +66,18 @@ ORDER BY v.id, f.inspection_date, f.id
 
 REPEAT_VIOLATIONS = f"""
 WITH {_CITED},
-visits AS (SELECT id, camis, lag(id) OVER (PARTITION BY camis ORDER BY inspection_date, id) AS earlier FROM inspections WHERE {WHOLE_KEY})
+visits AS (SELECT id, camis, lag(id) OVER (PARTITION BY camis ORDER BY inspection_date, id) AS earlier FROM inspections
+    WHERE {WHOLE_KEY})
 SELECT c.violation_code, count(*) AS citations, count(e.id) AS repeats, count(e.id) / count(*) AS repeat_rate,
     count(DISTINCT camis) FILTER (e.id IS NOT NULL) AS restaurants_repeating
-FROM visits JOIN cited c USING (id) LEFT JOIN cited e ON e.id = earlier AND e.violation_code = c.violation_code GROUP BY ALL
+FROM visits JOIN cited c USING (id) LEFT JOIN cited e ON e.id = earlier AND e.violation_code = c.violation_code
+GROUP BY ALL
 """
 
 VIOLATION_PAIRS = f"""
 WITH {_CITED}, counted AS (SELECT *, count(*) OVER (PARTITION BY violation_code) AS n FROM cited)
-SELECT a.violation_code AS code_a, b.violation_code AS code_b, count(*) AS together, a.n AS inspections_a, b.n AS inspections_b,
+SELECT a.violation_code AS code_a, b.violation_code AS code_b, count(*) AS together, a.n AS inspections_a,
+    b.n AS inspections_b,
     count(*) * (SELECT count(DISTINCT id) FROM cited) / (a.n * b.n) AS lift
 FROM counted a JOIN counted b ON a.id = b.id AND a.violation_code < b.violation_code
 GROUP BY code_a, code_b, a.n, b.n HAVING count(*) >= 5
@@ -82,7 +88,8 @@ WITH counts AS (
     SELECT {shown("nta")} AS nta, violation_code, count(*) AS citations
     FROM inspection_violations JOIN {VISITS} v ON v.id = inspection_id WHERE violation_code IS NOT NULL GROUP BY ALL
 )
-SELECT nta, row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code)::INT AS position, violation_code, citations,
+SELECT nta, row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violation_code)::INT AS position,
+    violation_code, citations,
     citations / sum(citations) OVER (PARTITION BY nta) AS area_share,
     sum(citations) OVER (PARTITION BY violation_code) / sum(citations) OVER () AS city_share
 FROM counts QUALIFY position <= 3

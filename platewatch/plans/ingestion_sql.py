@@ -23,10 +23,12 @@ def _windows(start: str) -> str:
 _FULL_WINDOWS = _windows("DATE '2020-01-01'")
 
 PAGES = """(
-    SELECT *, coalesce(len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0, false) AS good
+    SELECT *, coalesce(len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0,
+        false) AS good
     FROM (
         SELECT *, CASE WHEN json_type(document) = 'ARRAY' THEN json_extract(document, '$[*]') END AS items
-        FROM (SELECT DISTINCT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS document FROM api_pages)
+        FROM (SELECT DISTINCT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS document
+            FROM api_pages)
     )
 )"""
 
@@ -38,13 +40,15 @@ FROM (SELECT page_id, unnest(items) AS item, generate_subscripts(items, 1) AS re
 """
 
 FETCH_HISTORY_TO_RAW_FILES = f"""
-WITH landed AS (SELECT window_start, window_end, bool_and(good) AS good, sum(len(items)) AS n FROM {PAGES} GROUP BY ALL),
+WITH landed AS (SELECT window_start, window_end, bool_and(good) AS good, sum(len(items)) AS n FROM {PAGES}
+    GROUP BY ALL),
 judged AS (
     SELECT *, CASE WHEN file_name IN (SELECT file_name FROM fetch_progress) THEN 'skipped'
         WHEN good IS NOT TRUE THEN 'failed' WHEN n = 0 THEN 'empty' ELSE 'written' END AS status
     FROM {_FULL_WINDOWS} LEFT JOIN landed USING (window_start, window_end)
 )
-SELECT file_name, window_start, window_end, status, if(status = 'written', n, 0)::BIGINT AS records, status != 'failed' AS complete
+SELECT file_name, window_start, window_end, status, if(status = 'written', n, 0)::BIGINT AS records,
+    status != 'failed' AS complete
 FROM judged
 """
 
@@ -57,7 +61,8 @@ FETCHED_ROWS = f"""(
 )"""
 
 FETCH_SINCE_CURSOR = f"""
-SELECT file_name, row_id AS position, visited AS inspection_date, camis, inspection_type, violation_code FROM {FETCHED_ROWS}
+SELECT file_name, row_id AS position, visited AS inspection_date, camis, inspection_type, violation_code
+FROM {FETCHED_ROWS}
 """
 
 RECORDS_MISSED_BY_FETCH = f"""
@@ -88,14 +93,16 @@ CSV_TEXTS = rf"""(
         len(lines) > 0 AND len(regexp_extract_all(content, '"')) % 2 = 0
             AND list_max(list_transform(lines, lambda line: len(line))) = len(lines[1]) AS readable
     FROM (
-        SELECT *, list_transform(regexp_extract_all(content, '(?:{_QUOTED}|[^"\r\n])+'), lambda line: {_cells("line")}) AS lines
+        SELECT *, list_transform(regexp_extract_all(content, '(?:{_QUOTED}|[^"\r\n])+'),
+            lambda line: {_cells("line")}) AS lines
         FROM csv_files WHERE file_name LIKE '%.csv'
     )
 )"""
 
 READ_CSV_FILES = f"""
 SELECT file_id, record_no::INT AS record_no, {each(lambda name: f"nullif(cells[list_position(header, '{name}')], '')")}
-FROM (SELECT file_id, header, unnest(records) AS cells, generate_subscripts(records, 1) AS record_no FROM {CSV_TEXTS} WHERE readable)
+FROM (SELECT file_id, header, unnest(records) AS cells, generate_subscripts(records, 1) AS record_no FROM {CSV_TEXTS}
+    WHERE readable)
 """
 
 CSV_LAYOUT_REPORT = rf"""
@@ -107,7 +114,8 @@ sorted AS (
     FROM headers
 )
 SELECT file_id, file_name, len(header)::INT AS column_count,
-    coalesce(array_to_string(list_filter(fields, lambda name: NOT list_contains(header, name)), '|'), '') AS missing_fields,
+    coalesce(array_to_string(list_filter(fields, lambda name: NOT list_contains(header, name)), '|'),
+        '') AS missing_fields,
     coalesce(array_to_string(surplus, '|'), '') AS surplus_columns,
     len(list_filter(surplus, lambda name: list_contains(fields, {stripped("name")})))::INT AS padded_columns,
     places = list_sort(places) AS in_order

@@ -63,7 +63,7 @@ def _old_and_new(old: DataFrame, new: DataFrame, fields: Collection[str]) -> Dat
 
 
 def create_store_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set up a store, restore the folder's tables into it, set it up again, and list its columns with their filled rows."""
+    """Set up a store, restore the folder's tables into it, set it up again, and describe its columns."""
     workspace = _workspace(spark, output_dir)
     workspace.set_up()
     _seeded(workspace.store, data_dir)
@@ -71,13 +71,19 @@ def create_store_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return describe_columns(workspace.store.tables())
 
 
-def load_cleaned_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "all") -> DataFrame:
+def load_cleaned_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "all"
+) -> DataFrame:
     """Load all cleaned files into a new store, and show each inspection with its restaurant and its linked codes."""
     store = _workspace(spark, output_dir).store.create()
     load_rows(store, _cleaned(spark, data_dir), mode)
-    visits = describe_visits(store.tables(), codes="collect_set(violation_code)", critical="count_if(critical_flag = 'Critical')")
+    visits = describe_visits(
+        store.tables(), codes="collect_set(violation_code)", critical="count_if(critical_flag = 'Critical')"
+    )
     return visits.selectExpr(
-        *VISIT_FIELDS, "dba", "boro", "concat_ws(',', sort_array(codes)) AS violation_codes", "coalesce(critical, 0) AS critical_count"
+        *VISIT_FIELDS, "dba", "boro",
+        "concat_ws(',', sort_array(codes)) AS violation_codes",
+        "coalesce(critical, 0) AS critical_count",
     )
 
 
@@ -89,11 +95,15 @@ def load_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
     old, new = store.tables(earlier), store.tables(store.committed_loads() - earlier)
 
     def flagged(table: TableSpec) -> DataFrame:
-        return _old_and_new(old.read(table), new.read(table), table.schema.names) if table in (INSPECTIONS, LINKS) else store.read(table)
+        return (
+            _old_and_new(old.read(table), new.read(table), table.schema.names)
+            if table in (INSPECTIONS, LINKS)
+            else store.read(table)
+        )
 
     return describe_visits(StoreTables(flagged), all_links="count(*)", added="count_if(is_new)").selectExpr(
-        *(*VISIT_KEY, "score", "grade", "record_date", "dba", "is_new"),
-        *("coalesce(all_links, 0) AS links", "coalesce(added, 0) AS new_links"),
+        *VISIT_KEY, "score", "grade", "record_date", "dba", "is_new",
+        "coalesce(all_links, 0) AS links", "coalesce(added, 0) AS new_links",
     )
 
 
@@ -113,7 +123,9 @@ class _StoreStoppingBeforeLinks(Store):
         return _LoadStoppingBeforeLinks(self)
 
 
-def resume_load_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_commit: int | None = None) -> DataFrame:
+def resume_load_after_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_commit: int | None = None
+) -> DataFrame:
     """A recovery drill: stop a load in mid-file, restart it, and return the load log of what each file added.
 
     Half the files are committed. The next one stops after its inspections are written and before its links. The
@@ -131,7 +143,7 @@ def resume_load_after_stop(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def reload_same_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the same files twice, with nulls in keys distinct and with them equal, and count the rows after each load."""
+    """Load the same files twice, under each rule for null keys, and count the rows after each load."""
     root = output_dir or scratch_dir(spark, "replay")
     rows = _cleaned(spark, data_dir)
 
@@ -153,13 +165,18 @@ def initial_build(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables = workspace.store.tables()
     per_visit = tables.links.groupBy(*named(id="inspection_id")).agg(*named(cited="count(*)"))
     totals = named(
-        inspections="count(*)", links="coalesce(sum(cited), 0)", score_sum="coalesce(sum(score), 0)", last_date="max(inspection_date)"
+        inspections="count(*)",
+        links="coalesce(sum(cited), 0)",
+        score_sum="coalesce(sum(score), 0)",
+        last_date="max(inspection_date)",
     )
     per_permit = tables.inspections.join(per_visit, "id", "left").groupBy("camis").agg(*totals)
     return tables.restaurants.select("camis", "dba", "boro", "phone", "cuisine_description").join(per_permit, "camis")
 
 
-def daily_update(spark: SparkSession, data_dir: str, output_dir: str | None = None, end: date = HISTORY_END) -> DataFrame:
+def daily_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end: date = HISTORY_END
+) -> DataFrame:
     """Run the scheduled fetch, clean and load, and list every row that it added to any of the four tables."""
     workspace = resumed_workspace(spark, data_dir, output_dir)
     store = _seeded(workspace.store, data_dir)
@@ -185,7 +202,9 @@ def replicate_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     replica = f"{output_dir or scratch_dir(spark, 'copy')}/replica"
     for _ in range(refreshes):
         replicate.replicate(spark, data_dir, replica)
-    return profile_columns(open_tables(spark, replica)).selectExpr("*", f"{replicate.is_ready(spark, replica)} AS ready")
+    return profile_columns(open_tables(spark, replica)).selectExpr(
+        "*", f"{replicate.is_ready(spark, replica)} AS ready"
+    )
 
 
 def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,13 +216,17 @@ def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def merge_violation_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the codes that only the cleaned files know, and return the lookup with each code's number of wordings there."""
+    """Add the codes that only the cleaned files know, and return the lookup with their wordings counted."""
     rows = _cleaned(spark, data_dir)
     load = _seeded(_workspace(spark, output_dir).store, data_dir, [VIOLATIONS]).begin()
     added = load.append(VIOLATIONS, merge.new_violations(rows, load.before.violations))
     load.commit()
     wordings = rows.groupBy("violation_code").agg(*named(wordings="count(DISTINCT violation_description)"))
-    return _old_and_new(load.before.violations, added, VIOLATION_FIELDS).join(wordings, "violation_code", "left").fillna(0, ["wordings"])
+    return (
+        _old_and_new(load.before.violations, added, VIOLATION_FIELDS)
+        .join(wordings, "violation_code", "left")
+        .fillna(0, ["wordings"])
+    )
 
 
 def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -216,7 +239,9 @@ def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None
     return added.selectExpr("row_id AS source_row_id", "id", *VISIT_FIELDS)
 
 
-def link_violations_to_stored_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def link_violations_to_stored_inspections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the links that the cleaned files hold for visits already stored, and return every pair that resolved."""
     load = _seeded(_workspace(spark, output_dir).store, data_dir, [LINKS]).begin()
     inspections, links = open_tables(spark, data_dir).inspections, load.before.links

@@ -10,6 +10,7 @@ from platewatch.schemas import COORDINATE_FIELDS, RESTAURANT_FIELDS, STORE_TABLE
 _STORABLE = "(score IS NULL OR (score = floor(score) AND score BETWEEN -32768 AND 32767))"
 AFTER_CURSOR = "record_date > (SELECT coalesce(max(record_date), DATE '2000-01-01') FROM inspections)"
 _COLUMNS = [(table.name, field) for table in STORE_TABLES for field in table.schema]
+_FILLED = [f"SELECT '{table}', '{field.name}', count({field.name}) FROM {table}" for table, field in _COLUMNS]
 
 
 def first_rows(source: str, key: str) -> str:
@@ -22,14 +23,17 @@ def _merged(rows: str, onto_store: bool) -> str:
     WITH delivered AS MATERIALIZED ({rows}),
     old_ids AS (SELECT {VISIT}, min(id) AS inspection_id FROM inspections WHERE {onto_store} GROUP BY ALL),
     new_restaurants AS (
-        SELECT * FROM {first_rows("delivered", "camis")} WHERE camis NOT IN (SELECT camis FROM restaurants WHERE {onto_store})
+        SELECT * FROM {first_rows("delivered", "camis")}
+        WHERE camis NOT IN (SELECT camis FROM restaurants WHERE {onto_store})
     ),
     new_violations AS (
         SELECT * FROM {first_rows("delivered", "violation_code")}
-        WHERE violation_code IS NOT NULL AND violation_code NOT IN (SELECT violation_code FROM violations WHERE {onto_store})
+        WHERE violation_code IS NOT NULL
+            AND violation_code NOT IN (SELECT violation_code FROM violations WHERE {onto_store})
     ),
     new_visits AS (
-        SELECT * FROM {first_rows("delivered", f"{VISIT}, if({WHOLE_KEY}, NULL, file_name)")} ANTI JOIN old_ids USING ({VISIT})
+        SELECT * FROM {first_rows("delivered", f"{VISIT}, if({WHOLE_KEY}, NULL, file_name)")}
+        ANTI JOIN old_ids USING ({VISIT})
     ),
     new_links AS (
         SELECT * FROM (
@@ -43,16 +47,17 @@ def _merged(rows: str, onto_store: bool) -> str:
 CREATE_STORE_TABLES = f"""
 SELECT table_name, column_name, ordinal_position::INT AS position,
     replace(replace(lower(data_type), 'varchar', 'string'), ' with time zone', '') AS data_type,
-    column_name IN ('id', 'camis', 'inspection_id') OR (table_name = 'violations' AND ordinal_position = 1) AS required, filled_rows
-FROM ({" UNION ALL ".join(f"SELECT '{table}', '{field.name}', count({field.name}) FROM {table}" for table, field in _COLUMNS)})
-    AS counts(table_name, column_name, filled_rows)
+    column_name IN ('id', 'camis', 'inspection_id')
+    OR (table_name = 'violations' AND ordinal_position = 1) AS required, filled_rows
+FROM ({" UNION ALL ".join(_FILLED)}) AS counts(table_name, column_name, filled_rows)
 JOIN information_schema.columns USING (table_name, column_name)
 """
 
 LOAD_CLEANED_FILES = f"""
 {_merged("FROM cleaned_inspections", onto_store=False)},
 cited AS (
-    SELECT l.camis, l.inspection_date, l.inspection_type, string_agg(violation_code, ',' ORDER BY violation_code) AS codes,
+    SELECT l.camis, l.inspection_date, l.inspection_type,
+        string_agg(violation_code, ',' ORDER BY violation_code) AS codes,
         count(*) FILTER (critical_flag = 'Critical') AS critical
     FROM new_links l JOIN new_violations USING (violation_code) GROUP BY ALL
 )
@@ -73,7 +78,8 @@ visits AS (
     FROM new_visits LEFT JOIN (SELECT {VISIT}, count(*) AS added FROM new_links GROUP BY ALL) USING ({VISIT})
 )
 SELECT {VISIT}, score, grade, record_date, dba, is_new, kept + added AS links, added AS new_links
-FROM visits LEFT JOIN (SELECT camis, dba FROM restaurants UNION ALL SELECT camis, dba FROM new_restaurants) USING (camis)
+FROM visits LEFT JOIN (SELECT camis, dba FROM restaurants UNION ALL SELECT camis, dba
+    FROM new_restaurants) USING (camis)
 """
 
 RESUME_LOAD_AFTER_STOP = f"""
@@ -96,7 +102,8 @@ SELECT unnest(modes) AS mode, table_name, once + each_load AS after_first, once
 FROM (VALUES
     (['null_distinct', 'null_safe'], 'restaurants', {_distinct("camis")}, 0),
     (['null_distinct', 'null_safe'], 'violations', {_distinct("violation_code", "violation_code IS NOT NULL")}, 0),
-    (['null_distinct'], 'inspections', {_distinct(VISIT, WHOLE_KEY)}, {_distinct(f"file_name, {VISIT}", f"NOT {WHOLE_KEY}")}),
+    (['null_distinct'], 'inspections', {_distinct(VISIT, WHOLE_KEY)},
+        {_distinct(f"file_name, {VISIT}", f"NOT {WHOLE_KEY}")}),
     (['null_safe'], 'inspections', {_distinct(VISIT)}, 0),
     (['null_distinct'], 'inspection_violations',
         {_distinct(f"{VISIT}, violation_code", f"violation_code IS NOT NULL AND {WHOLE_KEY}")}, 0),
@@ -127,7 +134,8 @@ SELECT table_name, camis, dba, inspection_date, inspection_type, violation_code,
 REPLICATE_STORE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
         count(*) - count({field.name}) AS null_count, count(DISTINCT {field.name}) AS distinct_count,
-        if('{field.dataType.simpleString()}' = 'string', coalesce(sum(length({field.name}::VARCHAR)), 0), NULL)::BIGINT AS total_length,
+        if('{field.dataType.simpleString()}' = 'string', coalesce(sum(length({field.name}::VARCHAR)), 0),
+            NULL)::BIGINT AS total_length,
         true AS ready
     FROM {table}"""
     for table, field in _COLUMNS
@@ -141,7 +149,8 @@ UNION ALL SELECT {", ".join(RESTAURANT_FIELDS)}, true FROM new_restaurants
 
 MERGE_VIOLATION_CODES = f"""
 {_merged("FROM cleaned_inspections", onto_store=True)}
-SELECT *, (SELECT count(DISTINCT violation_description) FROM delivered d WHERE d.violation_code = v.violation_code) AS wordings
+SELECT *, (SELECT count(DISTINCT violation_description) FROM delivered d
+    WHERE d.violation_code = v.violation_code) AS wordings
 FROM (
     SELECT violation_code, violation_description, critical_flag, false AS is_new FROM violations
     UNION ALL SELECT violation_code, violation_description, critical_flag, true FROM new_violations
@@ -160,7 +169,8 @@ SELECT *, NOT EXISTS (
 ) AS is_new
 FROM (
     SELECT inspection_id, violation_code, count(*) AS source_rows
-    FROM cleaned_inspections JOIN (SELECT {VISIT}, min(id) AS inspection_id FROM inspections GROUP BY ALL) USING ({VISIT})
+    FROM cleaned_inspections JOIN (SELECT {VISIT}, min(id) AS inspection_id FROM inspections
+        GROUP BY ALL) USING ({VISIT})
     WHERE violation_code IS NOT NULL GROUP BY ALL
 ) p
 """

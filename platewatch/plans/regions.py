@@ -54,9 +54,11 @@ def scores_by_cuisine_and_type_filter(
 
 
 def approx_restaurants_inspected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated distinct restaurants per borough and month, with totals. ``restaurant_sketches`` is saved for other filters."""
+    """Estimated distinct restaurants per borough and month, with totals. The sketches are saved for other filters."""
     per_month = sketches.restaurant_sketches(open_tables(spark, data_dir))
-    return sketches.estimate_restaurants(save_table(per_month, output_dir or scratch_dir(spark, "sketches"), "restaurant_sketches"))
+    return sketches.estimate_restaurants(
+        save_table(per_month, output_dir or scratch_dir(spark, "sketches"), "restaurant_sketches")
+    )
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from platewatch.plans.shared_sql import DATED_SCORED_VISITS, GRADE, ON_MAP, SCORED_VISITS, VISITS, each, shown, tenths
 
 RESTAURANT_DENSITY_BY_REGION = " UNION ALL ".join(
-    f"""SELECT '{level}' AS level, {shown(level)} AS region, count(*) AS restaurants, count(*) / sum(count(*)) OVER () AS share,
+    f"""SELECT '{level}' AS level, {shown(level)} AS region, count(*) AS restaurants,
+        count(*) / sum(count(*)) OVER () AS share,
         count(*) FILTER ({ON_MAP}) AS located,
         count(DISTINCT (floor(latitude * 100), floor(longitude * 100))) FILTER ({ON_MAP}) AS cells,
         located / nullif(cells, 0) AS per_cell
@@ -15,7 +16,8 @@ RESTAURANT_DENSITY_BY_REGION = " UNION ALL ".join(
 
 SCORE_HISTOGRAM = f"""
 SELECT *, inspections / sum(inspections) OVER (PARTITION BY scope) AS share,
-    sum(inspections) OVER (PARTITION BY scope ORDER BY band_start) / sum(inspections) OVER (PARTITION BY scope) AS cumulative_share
+    sum(inspections) OVER (PARTITION BY scope
+        ORDER BY band_start) / sum(inspections) OVER (PARTITION BY scope) AS cumulative_share
 FROM (
     SELECT scope, (floor(score / 10) * 10)::INT AS band_start, count(*) AS inspections
     FROM (SELECT unnest(['(all)', {shown("boro")}]) AS scope, score FROM {SCORED_VISITS}) GROUP BY ALL
@@ -24,7 +26,8 @@ FROM (
 
 REGION_STRICTNESS = " UNION ALL ".join(
     f"""SELECT '{level}' AS level, trim({level}, ' ') AS region, count(*) AS inspections, avg(score) AS avg_score,
-        avg(score) - (SELECT avg(score) FROM {SCORED_VISITS}) AS difference, stddev_samp(score) / sqrt(count(*)) AS std_error,
+        avg(score) - (SELECT avg(score) FROM {SCORED_VISITS}) AS difference,
+        stddev_samp(score) / sqrt(count(*)) AS std_error,
         rank() OVER (ORDER BY sum(score) / count(*) DESC)::INT AS strictness_rank
     FROM {SCORED_VISITS} WHERE region != '' GROUP BY region HAVING count(*) >= 20"""
     for level in ("boro", "nta")
@@ -37,7 +40,8 @@ gaps AS (
     SELECT nta, sum(score) / count(*) - city_mean AS gap FROM scores JOIN city USING (year)
     WHERE nta != '' GROUP BY nta, year, city_mean HAVING count(*) >= 5
 )
-SELECT nta, count(*)::INT AS years, (count(*) FILTER (gap > 0))::INT AS years_above, (count(*) FILTER (gap < 0))::INT AS years_below,
+SELECT nta, count(*)::INT AS years, (count(*) FILTER (gap > 0))::INT AS years_above,
+    (count(*) FILTER (gap < 0))::INT AS years_below,
     avg(gap) AS mean_gap, CASE WHEN min(gap) > 0 THEN 'high' WHEN max(gap) < 0 THEN 'low' ELSE 'mixed' END AS label
 FROM gaps GROUP BY nta HAVING count(*) >= 3
 """
@@ -55,10 +59,12 @@ GROUP BY CUBE (boro, cuisine, inspection_type, year) HAVING count(*) > 0
 """
 
 SCORES_BY_CUISINE_AND_TYPE_FILTER = f"""
-SELECT {shown("boro")} AS boro, trim(cuisine_description, ' ') AS cuisine, date_trunc('quarter', inspection_date)::DATE AS quarter,
+SELECT {shown("boro")} AS boro, trim(cuisine_description, ' ') AS cuisine,
+    date_trunc('quarter', inspection_date)::DATE AS quarter,
     count(*) AS inspections, count(DISTINCT camis) AS restaurants, {tenths()} AS avg_score
 FROM {DATED_SCORED_VISITS}
-WHERE cuisine IN ('Pizza', 'Bakery', 'Diner') AND trim(inspection_type, ' ') IN ('Routine / First Visit', 'Routine / Re-inspection')
+WHERE cuisine IN ('Pizza', 'Bakery', 'Diner')
+    AND trim(inspection_type, ' ') IN ('Routine / First Visit', 'Routine / Re-inspection')
 GROUP BY ALL
 """
 
@@ -68,7 +74,8 @@ SELECT level, label, len(scores) AS inspections,
 FROM (
     SELECT level, label, list(score ORDER BY score) AS scores
     FROM (
-        SELECT unnest(['city', 'boro', 'cuisine']) AS level, unnest(['(all)', {shown("boro")}, {shown("cuisine_description")}]) AS label, score
+        SELECT unnest(['city', 'boro', 'cuisine']) AS level,
+            unnest(['(all)', {shown("boro")}, {shown("cuisine_description")}]) AS label, score
         FROM {SCORED_VISITS}
     ) GROUP BY ALL
 )
@@ -76,7 +83,9 @@ FROM (
 
 # The true counts that the sketches estimate.
 EXACT_RESTAURANTS_INSPECTED = f"""
-SELECT coalesce(boro, '(all)') AS boro, coalesce(month, '(all)') AS month, count(*) AS inspections, count(DISTINCT camis) AS restaurants
-FROM (SELECT camis, {shown("boro")} AS boro, strftime(inspection_date, '%Y-%m') AS month FROM {VISITS} WHERE month IS NOT NULL)
+SELECT coalesce(boro, '(all)') AS boro, coalesce(month, '(all)') AS month, count(*) AS inspections,
+    count(DISTINCT camis) AS restaurants
+FROM (SELECT camis, {shown("boro")} AS boro, strftime(inspection_date, '%Y-%m') AS month FROM {VISITS}
+    WHERE month IS NOT NULL)
 GROUP BY CUBE (boro, month) HAVING count(*) > 0
 """

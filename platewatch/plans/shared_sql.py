@@ -57,7 +57,8 @@ def parsed_date(text: str) -> str:
 
 
 def band(score: str) -> str:
-    return f"CASE WHEN {score} BETWEEN 0 AND 13 THEN 'A' WHEN {score} BETWEEN 14 AND 27 THEN 'B' WHEN {score} >= 28 THEN 'C' END"
+    return f"""CASE WHEN {score} BETWEEN 0 AND 13 THEN 'A' WHEN {score} BETWEEN 14 AND 27 THEN 'B'
+        WHEN {score} >= 28 THEN 'C' END"""
 
 
 def shown(text: str, default: str = "'Unknown'") -> str:

@@ -1,4 +1,4 @@
-"""The expected results of the map reports, in DuckDB SQL. Neighbours are found by brute force, for small tables only."""
+"""The expected results of the map reports, in DuckDB SQL. Neighbours are found by brute force."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ def _cell(per_degree: int) -> str:
 
 
 _PLACES = f"""places AS MATERIALIZED (
-    SELECT camis, boro, {_cell(100)}, (latitude * 10000000)::HUGEINT * 111195 AS north, (longitude * 10000000)::HUGEINT * 84300 AS east,
+    SELECT camis, boro, {_cell(100)}, (latitude * 10000000)::HUGEINT * 111195 AS north,
+        (longitude * 10000000)::HUGEINT * 84300 AS east,
         (SELECT sum(score) / count(score) FROM inspections i WHERE i.camis = r.camis) AS own_score
     FROM restaurants r WHERE {ON_MAP}
 )"""
@@ -31,7 +32,8 @@ GRID_HOT_SPOTS = f"""
 WITH scores AS (SELECT {_cell(100)}, camis, score FROM {SCORED_VISITS} WHERE {ON_MAP})
 SELECT *, CASE WHEN z_score >= 2 THEN 'high' WHEN z_score <= -2 THEN 'low' ELSE 'none' END AS label FROM (
     SELECT cell_y, cell_x, count(DISTINCT camis) AS restaurants, count(*) AS inspections, avg(score) AS avg_score,
-        (avg(score) - (SELECT avg(score) FROM scores)) * sqrt(count(*)) / (SELECT nullif(stddev_pop(score), 0) FROM scores) AS z_score
+        (avg(score) - (SELECT avg(score) FROM scores)) * sqrt(count(*)) / (SELECT nullif(stddev_pop(score), 0)
+            FROM scores) AS z_score
     FROM scores GROUP BY cell_y, cell_x HAVING count(*) >= 10
 )
 """
@@ -45,7 +47,8 @@ cells AS MATERIALIZED (
         FROM scores GROUP BY cell_y, cell_x
     ) WHERE n >= 5 AND gap != 0
 ),
-touching AS MATERIALIZED (SELECT a.cell AS a, b.cell AS b FROM cells a JOIN cells b ON a.label = b.label AND {_TOUCHING}),
+touching AS MATERIALIZED (SELECT a.cell AS a, b.cell AS b FROM cells a JOIN cells b ON a.label = b.label
+    AND {_TOUCHING}),
 reached(origin, cell) AS (SELECT cell, cell FROM cells UNION SELECT origin, b FROM reached JOIN touching ON cell = a)
 SELECT origin[1] AS cell_y, origin[2] AS cell_x, label, min(cell)[1] AS region_y, min(cell)[2] AS region_x,
     count(*) AS region_cells, sum(total) / sum(n) AS region_avg_score
@@ -75,7 +78,8 @@ FROM places a LEFT JOIN places b ON a.camis != b.camis AND {_GAP} <= 10000000000
 NEAREST_RESTAURANT_COMPARISON = f"""
 WITH {_PLACES}, scored AS (FROM places WHERE own_score IS NOT NULL),
 nearest AS (
-    SELECT a.camis, b.camis AS other, b.own_score AS other_score, {_GAP} AS gap FROM scored a JOIN scored b ON a.camis != b.camis
+    SELECT a.camis, b.camis AS other, b.own_score AS other_score, {_GAP} AS gap
+    FROM scored a JOIN scored b ON a.camis != b.camis
     QUALIFY row_number() OVER (PARTITION BY a.camis ORDER BY gap, other) <= 5
 )
 SELECT camis, own_score, first(other ORDER BY gap, other) AS nearest_camis, sqrt(max(gap)) / 10000000 AS reach_m,

@@ -64,9 +64,12 @@ def stream_load_store(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, output_dir or scratch_dir(spark, "load-stream"))
     for inbox in _deliver_files(read_table(spark, data_dir, "cleaned_inspections"), workspace.root):
         load_arriving_files(inbox, workspace.store, f"{workspace.root}/progress")
-    visits = describe_visits(workspace.store.tables(), cited="count(*)", critical="count_if(critical_flag = 'Critical')")
+    visits = describe_visits(
+        workspace.store.tables(), cited="count(*)", critical="count_if(critical_flag = 'Critical')"
+    )
     return visits.selectExpr(
-        *VISIT_KEY, "score", "grade", "record_date", "dba", "coalesce(cited, 0) AS links", "coalesce(critical, 0) AS critical_links"
+        *VISIT_KEY, "score", "grade", "record_date", "dba", "coalesce(cited, 0) AS links",
+        "coalesce(critical, 0) AS critical_links",
     )
 
 

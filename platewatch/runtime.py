@@ -51,7 +51,7 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of text, date and number columns against ``BROADCAST_BYTES``, allowing for hash-table overhead."""
+    """Measure a frame of text, date and number columns against ``BROADCAST_BYTES``, with hash-table overhead."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([str(24 + 16 * len(frame.columns)), *texts])
     return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES

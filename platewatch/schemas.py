@@ -1,6 +1,6 @@
 """Declared layouts of the flat records, the landed inputs and the four store tables.
 
-Nothing in the library infers a schema: inference would turn ``01234`` into a number and costs a pass over the data.
+Nothing in the library guesses types from text: that would turn ``01234`` into a number and costs a pass over the data.
 """
 
 from __future__ import annotations

@@ -22,7 +22,13 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     place = literal(r"/([\d-]+)_([\d-]+)/(\d+)\.json\z")
     start, end, number = (f"regexp_extract(_metadata.file_path, {place}, {group})" for group in (1, 2, 3))
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
-        *named(page_id=f"bigint({number})", window_start=f"date({start})", window_end=f"date({end})", http_status="200", body="value")
+        *named(
+            page_id=f"bigint({number})",
+            window_start=f"date({start})",
+            window_end=f"date({end})",
+            http_status="200",
+            body="value",
+        )
     )
 
 

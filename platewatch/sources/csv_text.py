@@ -50,7 +50,7 @@ def _values(record: str) -> str:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per ``.csv`` file with its ``header`` and its ``records``, or with the ``fault`` that makes it unreadable.
+    """One row per ``.csv`` file with its ``header`` and ``records``, or the ``fault`` that makes it unreadable.
 
     A file is unreadable without a header, with a quote that never closes, or with a record wider than the header.
     """

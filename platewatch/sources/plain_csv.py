@@ -34,6 +34,6 @@ def read_plain_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     header = next(csv.reader(first_line))
     cells = layout([*(f"cell_{place}" for place in range(len(header))), "overflow"])
     fields = [f"{f'cell_{header.index(field)}' if field in header else 'string(NULL)'} AS {field}" for field in FIELDS]
-    row_id = "IF(overflow IS NULL, monotonically_increasing_id(), raise_error('a record has more cells than the header'))"
+    row_id = "IF(overflow IS NULL, monotonically_increasing_id(), raise_error('a record is wider than the header'))"
     records = spark.read.options(**_OPTIONS).csv(path, schema=cells).withColumn("file_name", F.lit(name))
     return records.selectExpr(f"{row_id} AS row_id", "file_name", *fields)

@@ -28,7 +28,9 @@ LOAD_COUNTS = (
 # One row per file and load, committed together with the rows that it counts.
 LOAD_LOG = TableSpec(
     "load_log",
-    layout(("file_name", *LOAD_COUNTS, "created_at"), created_at=TimestampType(), **dict.fromkeys(LOAD_COUNTS, LongType())),
+    layout(
+        ("file_name", *LOAD_COUNTS, "created_at"), created_at=TimestampType(), **dict.fromkeys(LOAD_COUNTS, LongType())
+    ),
     unique_key=("file_name", "created_at"),
     required=("file_name",),
 )

@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns it really has. A declared schema would pass a missing one off as nulls."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def save_table(frame: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a table in place of its former content and return it as stored."""
     path = table_path(data_dir, name)

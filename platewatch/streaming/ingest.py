@@ -36,7 +36,9 @@ class PageIngest:
         self.records = BatchTable(
             spark, f"{output_dir}/records", layout((*_PAGE, "record_no", *FIELDS), record_no=IntegerType(), **_PAGE)
         )
-        self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", StructType([*API_PAGES, StructField("reason", StringType())]))
+        self.quarantine = BatchTable(
+            spark, f"{output_dir}/quarantine", StructType([*API_PAGES, StructField("reason", StringType())])
+        )
         self.ledger = BatchTable(spark, f"{output_dir}/pages", layout((*_PAGE, "good"), good=BooleanType(), **_PAGE))
 
     def _take(self, pages: DataFrame, batch_id: int) -> None:
@@ -55,8 +57,14 @@ class PageIngest:
 
     def window_summary(self) -> DataFrame:
         """Per requested window: good and bad pages, records appended and their distinct permits."""
-        pages = self.ledger.read().groupBy(*_WINDOW).agg(*named(good_pages="count_if(good)", bad_pages="count_if(NOT good)"))
-        records = self.records.read().groupBy(*_WINDOW).agg(*named(records="count(*)", restaurants="count(DISTINCT camis)"))
+        pages = (
+            self.ledger.read()
+            .groupBy(*_WINDOW)
+            .agg(*named(good_pages="count_if(good)", bad_pages="count_if(NOT good)"))
+        )
+        records = (
+            self.records.read().groupBy(*_WINDOW).agg(*named(records="count(*)", restaurants="count(DISTINCT camis)"))
+        )
         return pages.join(records, _WINDOW, "left").fillna(0, ["records", "restaurants"])
 
 
@@ -65,7 +73,9 @@ def clean_arriving_files(raw: FileFolder, cleaned: FileFolder, progress_dir: str
     for_arriving_files(raw, progress_dir, lambda rows: clean_rows(rows, cleaned, skip))
 
 
-def load_arriving_files(cleaned: FileFolder, store: Store, progress_dir: str, rejects: FileFolder | None = None) -> None:
+def load_arriving_files(
+    cleaned: FileFolder, store: Store, progress_dir: str, rejects: FileFolder | None = None
+) -> None:
     """Merge the cleaned files that have arrived since the last run into the store.
 
     Null key parts count as equal here, so neither a retried batch nor a file delivered again adds a row.

@@ -51,7 +51,12 @@ class MonthlyScores:
 
     def _add(self, visits: DataFrame, batch_id: int) -> None:
         scored = visits.where("opening.score IS NOT NULL").select(
-            *named(boro=label("opening.boro"), month=month_start("inspection_date"), inspections="1L", points="opening.score")
+            *named(
+                boro=label("opening.boro"),
+                month=month_start("inspection_date"),
+                inspections="1L",
+                points="opening.score",
+            )
         )
         totals = (
             self.table.read(before=batch_id)
@@ -83,7 +88,9 @@ class ViolationCounts:
         self.table = SnapshotTable(violations.sparkSession, f"{output_dir}/violation_counts", schema)
 
     def _add(self, citations: DataFrame, batch_id: int) -> None:
-        added = citations.select("violation_code", *named(citations="1L", first_date="inspection_date", last_date="inspection_date"))
+        added = citations.select(
+            "violation_code", *named(citations="1L", first_date="inspection_date", last_date="inspection_date")
+        )
         totals = (
             self.table.read(before=batch_id)
             .select(*added.columns)

@@ -60,7 +60,8 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self.keys = list(keys)
         self._batches = BatchTable(spark, path, schema)
@@ -70,7 +71,9 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace or add rows, given one per key."""
         if batch_id and batch_id % self._snapshot_every == 0:
-            versions = self.read(batch_id).selectExpr("*", "0 AS batch").unionByName(changes.selectExpr("*", "1 AS batch"))
+            versions = (
+                self.read(batch_id).selectExpr("*", "0 AS batch").unionByName(changes.selectExpr("*", "1 AS batch"))
+            )
             changes = last_per_key(versions, self.keys, ["batch"])
         self._batches.write(changes, batch_id)
 

@@ -51,10 +51,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 BOROUGHS = ["Midholm"] * 4 + ["Eastmere"] * 3 + [" Midholm ", "MIDHOLM", "Stony Isle", "\tEastmere", "", "  ", None]
 CUISINES = ["Pizza", "Pizza", " Pizza", "Bakery", "Diner ", "pizza", "", " ", None]
-TYPES = ["Routine / First Visit"] * 3 + ["Routine / Re-inspection"] * 2 + [" Routine / Re-inspection ", "Complaint", "", None]
+TYPES = ["Routine / First Visit"] * 3 + ["Routine / Re-inspection"] * 2 + [
+    " Routine / Re-inspection ", "Complaint", "", None
+]
 GRADES = ["A"] * 4 + ["B", "B", "C", "Z", "P", "N", " a", "b ", "G", "", " ", None]
 CODES = ["A1"] * 4 + ["B2", "B2", "C3", "a1", " A1", "", "é9", "\U0001f35c", "ｚ", None]
-NAMES = ["O'VARN'S", "baker's  DOZEN", "L'ÉTÉ", "'s", "S'", "(BAR) re-open", 'Say "hi", all', "back\\slash\\", "two\nlines", "小馆"]
+NAMES = [
+    "O'VARN'S", "baker's  DOZEN", "L'ÉTÉ", "'s", "S'", "(BAR) re-open", 'Say "hi", all', "back\\slash\\", "two\nlines",
+    "小馆",
+]
 FILES = ["2024-01-01_2024-03-30.csv", "2024-03-31_2024-06-28.csv", "007", "a b=c%20d/e.csv", "{x}[1]*'s.csv", "Z.CSV"]
 RAW_CELLS = {
     "camis": ["1"] * 9 + ["2", "3", "4", "5", "600", "601", " 602 ", "1e1", "T-1"],
@@ -62,12 +67,16 @@ RAW_CELLS = {
     "boro": ["0", " 0 ", "00", "MIDHOLM", "eastmere"],
     "zipcode": ["21001"] * 20 + ["21001.0", "00501", "2100A"],
     "phone": ["(290) 555-0100", "1-290-555-0100", "555", "２９０５５５０１００", "0000000000"],
-    "score": ["0", "-0", "13", "13.5", "14", "27", "27.5", "28", "-1", "2e1", "12.0", "+7", "40000", "-32768", "1200e-2", "12d"],
+    "score": [
+        "0", "-0", "13", "13.5", "14", "27", "27.5", "28", "-1", "2e1", "12.0", "+7", "40000", "-32768", "1200e-2",
+        "12d",
+    ],
     "grade": [None] * 8 + ["A", "a", " B ", "\U0001f35c", "A+"],
     "latitude": ["40.7", "0", "-0", "0.0", "x", "40,7", "40.7d", "40.12345675", "999.99999995", "1e3", "1e-20"],
     "longitude": ["-73.9", "-73.12345675", "0", "NaN", "Infinity", ".5"],
     "inspection_date": [
-        "2024-07-04T00:00:00.000", "2024-07-04", "2024-12-31 23:59:59", "2025-06-30", "2025-07-01", " 2024-08-01", "2024-08-02x",
+        "2024-07-04T00:00:00.000", "2024-07-04", "2024-12-31 23:59:59", "2025-06-30", "2025-07-01", " 2024-08-01",
+        "2024-08-02x",
         "7/4/2024", "July 4, 2024", "1900-01-01", "2025-02-30", "13/1/2024", "2024-07-04T25:00:00", "soon",
     ],
     "record_date": ["2024-06-30", "2024-07-01T06:00:11.000", "2025-01-01", "2025-01-01", "never"],
@@ -80,7 +89,9 @@ PADDING = [" ", "\t", "\r\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x
 
 def _raw_records(rng: random.Random, count: int) -> list[dict]:
     def cell(name: str) -> str | None:
-        value = rng.choice(["N/A", "--", "?", "", "Unknown", None] if rng.random() < 0.06 else RAW_CELLS.get(name, ["12"]))
+        value = rng.choice(
+            ["N/A", "--", "?", "", "Unknown", None] if rng.random() < 0.06 else RAW_CELLS.get(name, ["12"])
+        )
         return rng.choice(PADDING) + value + rng.choice(PADDING) if value is not None and rng.random() < 0.03 else value
 
     distinct = [{name: cell(name) for name in FIELDS} for _ in range(count)]
@@ -88,30 +99,52 @@ def _raw_records(rng: random.Random, count: int) -> list[dict]:
 
 
 def _pages(rng: random.Random) -> list[dict]:
-    broken = [(500, "[]"), (None, "[]"), (200, None), (200, '[{"camis":"1"},{"ca'), (200, '{"camis":"1"}'), (200, "[1]"), (200, "[] x")]
+    broken = [
+        (500, "[]"),
+        (None, "[]"),
+        (200, None),
+        (200, '[{"camis":"1"},{"ca'),
+        (200, '{"camis":"1"}'),
+        (200, "[1]"),
+        (200, "[] x"),
+    ]
     pages = []
     for page_id in rng.sample(range(-20, 200), 50):
         records = [
-            {**record, "extra": [1], "location": rng.choice([{"coordinates": [-73.5, 40]}, '{"coordinates":[1,2]}', "N/A", None])}
+            {
+                **record, "extra": [1],
+                "location": rng.choice([{"coordinates": [-73.5, 40]}, '{"coordinates":[1,2]}', "N/A", None]),
+            }
             for record in _raw_records(rng, rng.choice([0, 3, 12]))
         ]
         status, body = broken.pop() if broken else (200, json.dumps(records, indent=rng.choice([None, 1])))
         start = date(2020, 1, 1) + timedelta(90 * rng.randrange(22))
         end = start + timedelta(rng.choice([89] * 9 + [30]))
-        pages.append({"page_id": page_id, "window_start": start, "window_end": end, "http_status": status, "body": body})
+        pages.append(
+            {"page_id": page_id, "window_start": start, "window_end": end, "http_status": status, "body": body}
+        )
     return pages + rng.choices(pages, k=15)
 
 
 def _csv_files(rng: random.Random) -> list[dict]:
-    contents = ["", "\n\r\n", "camis,dba\n", 'camis,dba\n1,"open\n', "camis,dba\n1,a,b\n", "camis,dba,camis\n1,a,2\n3\n\n4,b"]
+    contents = [
+        "", "\n\r\n", "camis,dba\n", 'camis,dba\n1,"open\n', "camis,dba\n1,a,b\n", "camis,dba,camis\n1,a,2\n3\n\n4,b"
+    ]
     for _ in range(12):
-        header = [*rng.sample(FIELDS, rng.randrange(22, 28)), *rng.sample([" dba ", "CAMIS", "x,y", ""], rng.randrange(3))]
+        header = [
+            *rng.sample(FIELDS, rng.randrange(22, 28)), *rng.sample([" dba ", "CAMIS", "x,y", ""], rng.randrange(3))
+        ]
         text = io.StringIO()
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\r\n\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        writer = csv.writer(
+            text,
+            lineterminator=rng.choice(["\n", "\r\n", "\r\n\r\n"]),
+            quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
         writer.writerows([header, *([record.get(name) for name in header] for record in _raw_records(rng, 8))])
         contents.append(rng.choice(["", "\n"]) + text.getvalue())
     return [
-        {"file_id": number, "file_name": rng.choice(["a.csv"] * 8 + ["a.CSV"]), "content": content} for number, content in enumerate(contents)
+        {"file_id": number, "file_name": rng.choice(["a.csv"] * 8 + ["a.CSV"]), "content": content}
+        for number, content in enumerate(contents)
     ]
 
 
@@ -119,7 +152,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables drawn from few values, so that nulls, blanks, repeats, ties, dangling keys and hot keys all abound."""
     rng = random.Random(seed)
     pick = rng.choice
-    days = [date(2019, 12, 31) + timedelta(rng.randrange(1700)) for _ in range(40)] + [date(1900, 1, 1), date(2024, 7, 4), None]
+    days = [date(2019, 12, 31) + timedelta(rng.randrange(1700)) for _ in range(40)] + [
+        date(1900, 1, 1), date(2024, 7, 4), None
+    ]
     scores = [*range(-1, 40), None, None, None, 32767, -32768]
 
     def visit(permits: int) -> dict:
@@ -144,12 +179,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def finding() -> dict:
-        return {"violation_description": pick([*NAMES, " padded " * 20, " ", None]), "critical_flag": pick(["Critical", " Critical", "Not Critical", "", None])}
+        return {
+            "violation_description": pick([*NAMES, " padded " * 20, " ", None]),
+            "critical_flag": pick(["Critical", " Critical", "Not Critical", "", None]),
+        }
 
     def degrees(centre: str, *edges: str | None) -> Decimal | None:
         if rng.random() < 0.08:
             return (edge := pick(edges)) and Decimal(edge)
-        return Decimal(centre) + rng.randrange(-3, 4) * pick([Decimal("0"), Decimal("0.0004"), Decimal("0.005"), Decimal("0.005")])
+        return Decimal(centre) + rng.randrange(-3, 4) * pick(
+            [Decimal("0"), Decimal("0.0004"), Decimal("0.005"), Decimal("0.005")]
+        )
 
     inspections = [
         {**visit(130), "id": number, "record_date": pick([date(2024, 6, 30), date(2023, 1, 1), None])}
@@ -189,11 +229,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "violations": [{**finding(), "violation_code": code} for code in ("A1", "B2", "a1", "", "unused")],
         "inspections": inspections,
-        "inspection_violations": [{"id": number, "inspection_id": pick(visit_ids), "violation_code": pick(CODES)} for number in range(2500)],
+        "inspection_violations": [
+            {"id": number, "inspection_id": pick(visit_ids), "violation_code": pick(CODES)} for number in range(2500)
+        ],
         "bucket_files": [
-            {"object_path": f"{bucket}/{name}", "bucket": bucket, "file_name": name, "created_at": pick(times), "updated_at": pick(times)}
-            for bucket, names in (("raw", [*FILES, "absent.csv", "nothing-valid.csv"]), ("cleaned", FILES[:1]), ("other", FILES))
+            {
+                "object_path": f"{bucket}/{name}", "bucket": bucket, "file_name": name,
+                "created_at": pick(times),
+                "updated_at": pick(times),
+            }
+            for bucket, names in (
+                ("raw", [*FILES, "absent.csv", "nothing-valid.csv"]), ("cleaned", FILES[:1]), ("other", FILES)
+            )
             for name in names
         ],
-        "fetch_progress": [{"file_name": name} for name in ("2020-01-01_2020-03-30.csv", "2024-09-28_2024-12-26.csv", "stale.csv")],
+        "fetch_progress": [
+            {"file_name": name} for name in ("2020-01-01_2020-03-30.csv", "2024-09-28_2024-12-26.csv", "stale.csv")
+        ],
     }

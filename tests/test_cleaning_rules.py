@@ -18,18 +18,25 @@ from tests.samples import frame, table, tuples
 
 def check(spark, rule, columns: str, examples: list[tuple]) -> None:
     """Each example is the input row and the row that the rule makes of it; a lone value stands for a row."""
-    given, expected = ([side if isinstance(side, tuple) else (side,) for side in sides] for sides in zip(*examples, strict=True))
+    given, expected = (
+        [side if isinstance(side, tuple) else (side,) for side in sides] for sides in zip(*examples, strict=True)
+    )
     schema = ", ".join(f"{name} string" for name in columns.split())
     assert list(map(tuple, rule(frame(spark, schema, given)).collect())) == expected
 
 
 def raw(spark, *changes: dict):
-    rows = [{"row_id": number, "file_name": "a.csv", "camis": "1", "dba": "x", **change} for number, change in enumerate(changes)]
+    rows = [
+        {"row_id": number, "file_name": "a.csv", "camis": "1", "dba": "x", **change}
+        for number, change in enumerate(changes)
+    ]
     return table(spark, "raw_inspections", rows)
 
 
 def test_layout_adds_orders_and_drops_columns(spark):
-    result = cleaning.enforce_column_layout(frame(spark, "extra string, dba string, row_id long, camis string", [("?", "x", 7, "1")]))
+    result = cleaning.enforce_column_layout(
+        frame(spark, "extra string, dba string, row_id long, camis string", [("?", "x", 7, "1")])
+    )
     assert result.columns == ["row_id", *FIELDS]
     assert tuples(result) == [(7, "1", "x", *[None] * 25)]
 
@@ -37,14 +44,23 @@ def test_layout_adds_orders_and_drops_columns(spark):
 def test_null_words_match_whole_values_only(spark):
     nulled = [" N/A ", "", "\N{NO-BREAK SPACE}", "UNKNOWN\n", "--", "?", "#n/a", "NaN"]
     kept = [" x ", "n.a.", "---", "Unknown Diner", "n a", None]
-    check(spark, cleaning.normalize_nulls, "dba", [(value, None) for value in nulled] + [(value, value) for value in kept])
-    check(spark, lambda rows: cleaning.normalize_nulls(rows, extra_tokens=["<na>"]), "dba", [("<NA>", None), ("na>", "na>")])
+    check(
+        spark, cleaning.normalize_nulls, "dba", [(value, None) for value in nulled] + [(value, value) for value in kept]
+    )
+    check(
+        spark,
+        lambda rows: cleaning.normalize_nulls(rows, extra_tokens=["<na>"]),
+        "dba",
+        [("<NA>", None), ("na>", "na>")],
+    )
 
 
 def test_white_space_rules_agree_with_python(spark):
     spaces = [character for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
     assert sorted(text.WHITE_SPACE) == spaces
-    values = [f"{space}a{space}{space}b {space}" for space in spaces] + [*spaces, "", "a b", "a\N{ZERO WIDTH SPACE}", "na", " Nil\t"]
+    values = [f"{space}a{space}{space}b {space}" for space in spaces] + [
+        *spaces, "", "a b", "a\N{ZERO WIDTH SPACE}", "na", " Nil\t"
+    ]
     check(spark, cleaning.strip_whitespace, "dba", [(value, value.strip()) for value in values])
     check(spark, cleaning.normalize_whitespace, "dba", [(value, " ".join(value.split())) for value in values])
     tidied = [None if value.strip().lower() in text.NULL_TOKENS else " ".join(value.split()) for value in values]
@@ -82,24 +98,43 @@ def test_zero_coordinates_take_the_point_text_with_them(spark):
 
 
 def test_dates(spark):
-    readable = ["2024-03-04", "2024-03-04T23:59:59.999", "2024-03-04 14:30:00", "3/4/2024", "03/04/2024", "March 4, 2024", "MARCH 04, 2024"]
-    unreadable = ["2024-02-30", "2024-3-4", "2024", "2024-03-04x", "2024-03-04T24:00:00", "13/4/2024", "3/4/24", "Mar 4, 2024", "0000-01-01"]
-    check(spark, cleaning.parse_dates, "record_date", [(v, date(2024, 3, 4)) for v in readable] + [(v, None) for v in unreadable])
+    readable = [
+        "2024-03-04", "2024-03-04T23:59:59.999", "2024-03-04 14:30:00", "3/4/2024", "03/04/2024", "March 4, 2024",
+        "MARCH 04, 2024",
+    ]
+    unreadable = [
+        "2024-02-30", "2024-3-4", "2024", "2024-03-04x", "2024-03-04T24:00:00", "13/4/2024", "3/4/24", "Mar 4, 2024",
+        "0000-01-01",
+    ]
+    check(
+        spark, cleaning.parse_dates, "record_date",
+        [(v, date(2024, 3, 4)) for v in readable] + [(v, None) for v in unreadable],
+    )
 
 
 def test_an_unreadable_date_is_not_a_missing_one(spark):
     day = date(2024, 3, 1)
-    examples = [(("2024-03-01", None), (day, day)), ((None, "3/1/2024"), (day, day)), (("junk", "2024-03-01"), (None, day))]
+    examples = [
+        (("2024-03-01", None), (day, day)), ((None, "3/1/2024"), (day, day)), (("junk", "2024-03-01"), (None, day))
+    ]
     check(spark, lambda rows: cleaning.parse_dates(cleaning.infer_dates(rows)), "inspection_date grade_date", examples)
 
 
 def test_grades_follow_the_bands(spark):
-    bands = {"0": "A", "13": "A", "14": "B", "27": "B", " 28 ": "C", "2e1": "B", "-1": None, "13.5": None, "27.5": None, "9d": None}
-    check(spark, cleaning.infer_grades, "score grade", [((s, None), (s, g)) for s, g in bands.items()] + [(("0", "Z"), ("0", "Z"))])
+    bands = {
+        "0": "A", "13": "A", "14": "B", "27": "B", " 28 ": "C", "2e1": "B", "-1": None, "13.5": None, "27.5": None,
+        "9d": None,
+    }
+    check(
+        spark, cleaning.infer_grades, "score grade",
+        [((s, None), (s, g)) for s, g in bands.items()] + [(("0", "Z"), ("0", "Z"))],
+    )
 
 
 def test_phones(spark):
-    examples = [("(290) 555-0100", "2905550100"), ("1-290-555-0100", None), ("555-0100", None), ("２９０.５５５.０１００", "２９０５５５０１００")]
+    examples = [
+        ("(290) 555-0100", "2905550100"), ("1-290-555-0100", None), ("555-0100", None), ("２９０.５５５.０１００", "２９０５５５０１００")
+    ]
     check(spark, cleaning.clean_phone, "phone", examples)
 
 
@@ -111,7 +146,10 @@ def test_rows_are_dropped_for_types_then_for_missing_fields(spark):
     )
     assert tuples(cleaning.clean(rows), "row_id") == [(0,), (1,)]
     assert tuples(cleaning.invalid_rows_per_file(rows)) == [("a.csv", 5, 2, 1)]
-    assert tuples(cleaning.explain_invalid(rows).where("reason IS NOT NULL"), "row_id", "dba", "reason", "bad_types", "missing_required") == [
+    assert tuples(
+        cleaning.explain_invalid(rows).where("reason IS NOT NULL"),
+        "row_id", "dba", "reason", "bad_types", "missing_required",
+    ) == [
         (2, "x", "type", "zipcode", ""),
         (3, None, "type", "score,grade", "dba"),
         (4, " n/a", "required", "", "dba"),
@@ -130,7 +168,9 @@ def test_without_required_columns_only_empty_rows_are_dropped(spark):
 
 
 def test_duplicates_are_judged_after_cleaning_and_within_a_file(spark):
-    rows = raw(spark, {"score": "12"}, {"score": "12.0", "dba": " X"}, {"score": "12", "file_name": "b.csv"}, {"score": "13"})
+    rows = raw(
+        spark, {"score": "12"}, {"score": "12.0", "dba": " X"}, {"score": "12", "file_name": "b.csv"}, {"score": "13"}
+    )
     assert tuples(cleaning.clean(rows), "row_id") == [(0,), (2,), (3,)]
     assert tuples(cleaning.count_copies(rows, ["camis"]), "row_id", "score", "copies") == [(0, "12", 3), (2, "12", 1)]
     assert cleaning.clean(rows.drop("row_id", "file_name")).count() == 2
@@ -148,26 +188,38 @@ def test_rules_can_be_switched_off(spark):
     rows = raw(spark, {"dba": "A  B", "boro": "n/a", "zipcode": "x"}, {"dba": "A  B", "boro": "n/a", "zipcode": "x"})
     skip = ["normalize_caps", "normalize_nulls", "validate_types", "remove_duplicates"]
     assert tuples(cleaning.clean(rows, skip), "dba", "boro") == [("A B", "n/a")] * 2
-    assert cleaning.clean(rows, cleaning.RULE_NAMES).dtypes == [(field.name, field.dataType.simpleString()) for field in CLEANED_ROWS]
+    assert cleaning.clean(rows, cleaning.RULE_NAMES).dtypes == [
+        (field.name, field.dataType.simpleString()) for field in CLEANED_ROWS
+    ]
     with pytest.raises(ValueError, match="no such"):
         cleaning.clean(rows, ["normalise_caps"])
 
 
 def test_scores_convert_by_their_exact_value(spark):
     scores = {
-        "12.0": (12, None), " 2e1 ": (20, None), "1200e-2": (12, None), "-32768": (-32768, None), "0e999999999999": (0, None),
+        "12.0": (12, None),
+        " 2e1 ": (20, None),
+        "1200e-2": (12, None),
+        "-32768": (-32768, None),
+        "0e999999999999": (0, None),
         "12d": (None, None), "": (None, None), "32768": (None, "score_range"), "1e400": (None, "score_range"),
         "13.5": (None, "score_fraction"), "40000.5": (None, "score_fraction"), "1e-400": (None, "score_fraction"),
         "12." + "0" * 60 + "1": (None, "score_fraction"),
     }
     examples = [((score, None, None), outcome) for score, outcome in scores.items()]
-    check(spark, lambda rows: coercion.to_storage_types(rows).select("score", "reject_reason"), "score latitude longitude", examples)
+    check(
+        spark,
+        lambda rows: coercion.to_storage_types(rows).select("score", "reject_reason"),
+        "score latitude longitude", examples,
+    )
 
 
 def test_coordinates_convert_by_their_exact_value(spark):
     values = {
-        "40.12345675": "40.1234568", "-40.12345675": "-40.1234568", "40.12345674" + "9" * 50: "40.1234567", "0": "0", "0e99": "0",
-        "4.07e1": "40.7", "1e-999999999": "0", "999.99999994": "999.9999999", "999.99999995": None, "1e999999999": None, "40,7": None,
+        "40.12345675": "40.1234568", "-40.12345675": "-40.1234568", "40.12345674" + "9" * 50: "40.1234567", "0": "0",
+        "0e99": "0",
+        "4.07e1": "40.7", "1e-999999999": "0", "999.99999994": "999.9999999", "999.99999995": None, "1e999999999": None,
+        "40,7": None,
     }
     examples = [((None, given, None), stored and Decimal(stored)) for given, stored in values.items()]
     check(spark, lambda rows: coercion.to_storage_types(rows).select("latitude"), "score latitude longitude", examples)

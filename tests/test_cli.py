@@ -23,13 +23,24 @@ def run(spark, tmp_path):
 @pytest.fixture(autouse=True)
 def inputs(spark, tmp_path):
     def page(page_id, start, end, day):
-        record = {"camis": str(page_id), "dba": "DINER", "inspection_date": day, "record_date": day, "inspection_type": "x", "score": "9"}
-        return {"page_id": page_id, "window_start": start, "window_end": end, "http_status": 200, "body": json.dumps([record])}
-
-    pages = [page(1, date(2020, 1, 1), date(2020, 1, 31), "2020-01-05"), page(2, date(2020, 2, 1), date(2020, 2, 29), "2020-02-05")]
+        record = {
+            "camis": str(page_id),
+            "dba": "DINER", "inspection_date": day, "record_date": day, "inspection_type": "x", "score": "9",
+        }
+        return {
+            "page_id": page_id, "window_start": start, "window_end": end, "http_status": 200,
+            "body": json.dumps([record]),
+        }
+
+    pages = [
+        page(1, date(2020, 1, 1), date(2020, 1, 31), "2020-01-05"),
+        page(2, date(2020, 2, 1), date(2020, 2, 29), "2020-02-05"),
+    ]
     table(spark, "api_pages", pages).write.parquet(f"{tmp_path}/pages")
     (tmp_path / "drop").mkdir()
-    (tmp_path / "drop" / "old.csv").write_text("score,dba,camis,inspection_date,inspection_type\n30,o'bar,3,3/4/2019,x\n")
+    (tmp_path / "drop" / "old.csv").write_text(
+        "score,dba,camis,inspection_date,inspection_type\n30,o'bar,3,3/4/2019,x\n"
+    )
 
 
 def test_from_pages_to_dashboard(spark, tmp_path, run):
@@ -42,16 +53,22 @@ def test_from_pages_to_dashboard(spark, tmp_path, run):
     run("dashboard --store @replica --output @panels --start 2020-01-01 --end 2020-12-31")
     assert tuples(spark.read.parquet(f"{tmp_path}/panels/grade_distribution.parquet")) == [("A", 2, 1.0, 1)]
     run("query grade_distribution --data @site/store --output @report")
-    assert tuples(spark.read.parquet(f"{tmp_path}/report/grade_distribution.parquet"), "grade", "inspections") == [("A", 2), ("C", 1)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/report/grade_distribution.parquet"), "grade", "inspections"
+    ) == [("A", 2), ("C", 1)]
 
 
 def test_stage_by_stage(spark, tmp_path, run):
     run("fetch-new --root @site --pages @pages --end 2020-02-29 --days 30")
     run("clean --raw @site/raw --cleaned @site/cleaned --files recent --skip normalize_caps")
     run("load --root @site --mode all --null-safe")
-    assert tuples(open_tables(spark, f"{tmp_path}/site/store").restaurants, "camis", "dba") == [("1", "DINER"), ("2", "DINER")]
+    assert tuples(open_tables(spark, f"{tmp_path}/site/store").restaurants, "camis", "dba") == [
+        ("1", "DINER"), ("2", "DINER")
+    ]
     run("clean-csv --source @drop --output @dropped")
-    assert tuples(spark.read.parquet(f"{tmp_path}/dropped/cleaned_rows.parquet"), "file_name", "dba", "grade") == [("old.csv", "O'Bar", "C")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/dropped/cleaned_rows.parquet"), "file_name", "dba", "grade") == [
+        ("old.csv", "O'Bar", "C")
+    ]
 
 
 def test_streams(spark, tmp_path, run):
@@ -59,7 +76,9 @@ def test_streams(spark, tmp_path, run):
     assert PageIngest(spark, f"{tmp_path}/taken").records.read().count() == 2
     run("import-csv --root @site --source @drop")
     run("stream-files --root @site")
-    assert tuples(MonthlyScores(spark, f"{tmp_path}/site/live/scores").table.read()) == [("Unknown", date(2019, 3, 1), 1, 30.0, 30)]
+    assert tuples(MonthlyScores(spark, f"{tmp_path}/site/live/scores").table.read()) == [
+        ("Unknown", date(2019, 3, 1), 1, 30.0, 30)
+    ]
     open_tables(spark, f"{tmp_path}/site/store").inspections.write.parquet(f"{tmp_path}/visits")
     run("stream-grades --source @visits --output @grades")
     assert tuples(LatestGrades(spark, f"{tmp_path}/grades").table.read(), "camis", "grade") == [("3", "C")]

@@ -18,11 +18,18 @@ MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
 @pytest.fixture
 def tables(spark):
     place = {"latitude": Decimal("40.4"), "longitude": Decimal("-73.7"), "cuisine_description": "Pizza"}
-    visits = [("1", MAY, "A"), ("1", JUNE, "Z"), ("1", None, "B"), ("2", MAY, " a "), ("3", JUNE, ""), ("3", JUNE, None)]
+    visits = [
+        ("1", MAY, "A"), ("1", JUNE, "Z"), ("1", None, "B"), ("2", MAY, " a "), ("3", JUNE, ""), ("3", JUNE, None)
+    ]
     return store_tables(
         spark,
-        restaurants=[{"camis": camis, "boro": boro, **place} for camis, boro in (("1", "O'Hara"), ("2", " O'Hara "), ("3", None))],
-        inspections=[{"id": n, "camis": camis, "inspection_date": day, "grade": grade, "score": n} for n, (camis, day, grade) in enumerate(visits)],
+        restaurants=[
+            {"camis": camis, "boro": boro, **place} for camis, boro in (("1", "O'Hara"), ("2", " O'Hara "), ("3", None))
+        ],
+        inspections=[
+            {"id": n, "camis": camis, "inspection_date": day, "grade": grade, "score": n}
+            for n, (camis, day, grade) in enumerate(visits)
+        ],
     )
 
 
@@ -46,7 +53,9 @@ def test_boroughs_and_dates_narrow_the_panels(tables, selection, expected):
 
 def test_the_map_filters_after_choosing_the_latest_grade(tables):
     assert tuples(Dashboard(tables).map_points(), "camis", "grade") == [("2", "A")]
-    assert tuples(Dashboard(tables, Selection(map_grades=())).map_points(), "camis", "grade") == [("1", "Z"), ("2", "A")]
+    assert tuples(
+        Dashboard(tables, Selection(map_grades=())).map_points(), "camis", "grade"
+    ) == [("1", "Z"), ("2", "A")]
     assert tuples(Dashboard(tables, edition=LOCAL).map_points(), "camis", "grade") == [("1", "B")]
 
 
@@ -56,7 +65,9 @@ def test_cuisines_need_enough_inspections(tables):
 
 
 def test_no_cuisine_or_type_chosen_means_all(tables):
-    assert tuples(quarterly_scores(tables), "boro", "inspections", "restaurants") == [("O'Hara", 3, 2), ("Unknown", 2, 1)]
+    assert tuples(quarterly_scores(tables), "boro", "inspections", "restaurants") == [
+        ("O'Hara", 3, 2), ("Unknown", 2, 1)
+    ]
     assert quarterly_scores(tables, inspection_types=["Routine"]).isEmpty()
 
 

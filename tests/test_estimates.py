@@ -12,7 +12,7 @@ import pytest
 
 from platewatch.analytics import models, reviews, sketches
 from platewatch.plans import audits, dashboard, dashboard_sql, history, regions, regions_sql, spatial
-from platewatch.plans.shared_sql import DATED_SCORED_VISITS, ON_MAP, SCORED_VISITS, shown
+from platewatch.plans.shared_sql import DATED_SCORED_VISITS, ON_MAP, SCORED_VISITS, each, shown
 from platewatch.sources.tables import table_path
 from tests.comparison import run_sql
 from tests.samples import frame, store_tables, tuples
@@ -24,7 +24,10 @@ def data_dir(request):
 
 
 def test_distinct_restaurants_are_close_and_sketches_merge(spark, data_dir, tmp_path):
-    found = {(row.boro, row.month): row for row in regions.approx_restaurants_inspected(spark, data_dir, str(tmp_path)).collect()}
+    found = {
+        (row.boro, row.month): row
+        for row in regions.approx_restaurants_inspected(spark, data_dir, str(tmp_path)).collect()
+    }
     truth = run_sql(data_dir, regions_sql.EXACT_RESTAURANTS_INSPECTED).to_pylist()
     assert len(found) == len(truth)
     for true in truth:
@@ -49,13 +52,14 @@ def test_frequent_raw_values(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_than_a_sketch_holds(spark):
-    value = "CASE WHEN id < 2000 THEN 'edge' WHEN id < 2999 THEN 'rare' WHEN id % 3 = 0 THEN 'hot' WHEN id % 5 > 0 THEN string(id) END"
+    value = """CASE WHEN id < 2000 THEN 'edge' WHEN id < 2999 THEN 'rare'
+        WHEN id % 3 = 0 THEN 'hot' WHEN id % 5 > 0 THEN string(id) END"""
     rows = spark.range(0, 200_000, 1, 7).selectExpr(f"{value} AS v")
     check_frequent(sketches.frequent_values(rows, ["v"]).collect(), rows.toArrow().to_pandas())
 
 
 def test_adjusted_means_solve_the_penalised_regression(spark, data_dir):
-    factors = f"{shown('nta')} AS nta, {shown('cuisine_description')} AS cuisine, {shown('inspection_type')} AS inspection_type"
+    factors = f"{each(shown, ('nta', 'inspection_type'))}, {shown('cuisine_description')} AS cuisine"
     rows = run_sql(data_dir, f"SELECT {factors}, score::DOUBLE AS score FROM {SCORED_VISITS}").to_pandas()
     found = regions.adjusted_area_strictness(spark, data_dir).collect()
     design = np.column_stack([rows[row.factor] == row.level for row in found]).astype(float)
@@ -67,21 +71,29 @@ def test_adjusted_means_solve_the_penalised_regression(spark, data_dir):
 
 
 def test_the_map_sample_is_drawn_from_the_map(spark, data_dir):
-    candidates = run_sql(data_dir, f"SELECT camis, latitude, longitude, grade FROM ({dashboard_sql.LATEST_GRADE_MAP})").to_pylist()
+    candidates = run_sql(
+        data_dir, f"SELECT camis, latitude, longitude, grade FROM ({dashboard_sql.LATEST_GRADE_MAP})"
+    ).to_pylist()
     sample = [row.asDict() for row in dashboard.map_point_sample(spark, data_dir, size=40).collect()]
     assert len({row["camis"] for row in sample}) == len(sample) == 40
     assert all(row in candidates for row in sample)
     drawn = Counter(row["grade"] for row in sample)
-    assert all(abs(drawn[grade] - 40 * n / len(candidates)) < 1 for grade, n in Counter(row["grade"] for row in candidates).items())
+    assert all(
+        abs(drawn[grade] - 40 * n / len(candidates)) < 1
+        for grade, n in Counter(row["grade"] for row in candidates).items()
+    )
 
 
 def test_clusters_are_tight_and_their_figures_add_up(spark, data_dir):
-    places = f"""SELECT camis, latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude, sum(score)::DOUBLE AS points, count(score) AS n
+    places = f"""SELECT camis, latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude,
+            sum(score)::DOUBLE AS points, count(score) AS n
         FROM restaurants LEFT JOIN inspections USING (camis) WHERE {ON_MAP} GROUP BY ALL"""
     found = spatial.restaurant_location_clusters(spark, data_dir).toArrow().to_pandas()
     rows = run_sql(data_dir, places).to_pandas().merge(found, on="camis", how="outer", validate="1:1")
     assert set(rows.cluster) == set(range(20))
-    points, own = (rows[[f"{kind}latitude", f"{kind}longitude"]].to_numpy() * (111195, 84300) for kind in ("", "centre_"))
+    points, own = (
+        rows[[f"{kind}latitude", f"{kind}longitude"]].to_numpy() * (111195, 84300) for kind in ("", "centre_")
+    )
     nearest = np.linalg.norm(points[:, None] - np.unique(own, axis=0), axis=2).min(axis=1)
     assert np.linalg.norm(points - own, axis=1) == pytest.approx(nearest, abs=0.01)
     assert ((points - own) ** 2).sum() <= 0.06 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -101,21 +113,32 @@ def test_boroughs_are_recovered_from_positions(spark, sample_dir):
 
 
 def test_a_restaurant_does_not_vote_for_itself(spark):
-    places = [("1", " west", "40.4", "-74.3"), ("2", "East", "41.0", "-73.7"), ("3", " ", "41.0", "-73.7"), ("4", "Off", "50", "0")]
+    places = [
+        ("1", " west", "40.4", "-74.3"),
+        ("2", "East", "41.0", "-73.7"),
+        ("3", " ", "41.0", "-73.7"),
+        ("4", "Off", "50", "0"),
+    ]
     rows = frame(
         spark,
         "camis string, boro string, latitude decimal(10,7), longitude decimal(10,7)",
         [(camis, boro, Decimal(latitude), Decimal(longitude)) for camis, boro, latitude, longitude in places],
     )
-    assert tuples(models.impute_boroughs(rows)) == [("1", "WEST", "EAST", "WEST"), ("2", "EAST", "WEST", "EAST"), ("3", None, "EAST", "EAST")]
+    assert tuples(models.impute_boroughs(rows)) == [
+        ("1", "WEST", "EAST", "WEST"), ("2", "EAST", "WEST", "EAST"), ("3", None, "EAST", "EAST")
+    ]
     assert tuples(models.impute_boroughs(rows.where("camis = '3'"))) == [("3", None, None, None)]
 
 
 def test_risk_predictions_rank_and_calibrate_on_the_later_period(spark, sample_dir):
     predictions = history.predict_missed_a_grade(spark, sample_dir)
     rows = predictions.toArrow().to_pandas()
-    later = run_sql(sample_dir, f"SELECT id, score >= 14 AS missed FROM {DATED_SCORED_VISITS} WHERE inspection_date >= '2023-07-01'")
-    assert sorted(zip(rows.inspection_id, rows.missed_a, strict=True)) == sorted(tuple(row.values()) for row in later.to_pylist())
+    later = run_sql(
+        sample_dir, f"SELECT id, score >= 14 AS missed FROM {DATED_SCORED_VISITS} WHERE inspection_date >= '2023-07-01'"
+    )
+    assert sorted(zip(rows.inspection_id, rows.missed_a, strict=True)) == sorted(
+        tuple(row.values()) for row in later.to_pylist()
+    )
     gaps = rows.probability[rows.missed_a].to_numpy()[:, None] - rows.probability[~rows.missed_a].to_numpy()
     auc = (np.sign(gaps).mean() + 1) / 2
     assert auc >= 0.68
@@ -125,9 +148,13 @@ def test_risk_predictions_rank_and_calibrate_on_the_later_period(spark, sample_d
 
 def test_risk_features_ignore_the_day_itself(spark):
     def features(score):
-        visits = [(1, date(2023, 1, 1), 30), (2, date(2024, 1, 1), score), (3, date(2024, 1, 1), 5), (4, date(2024, 2, 1), 5)]
+        visits = [
+            (1, date(2023, 1, 1), 30), (2, date(2024, 1, 1), score), (3, date(2024, 1, 1), 5), (4, date(2024, 2, 1), 5)
+        ]
         rows = [{"id": n, "camis": "1", "inspection_date": day, "score": points} for n, day, points in visits]
-        return tuples(models.risk_features(store_tables(spark, restaurants=[{"camis": "1"}], inspections=rows)).drop("missed_a"))
+        return tuples(
+            models.risk_features(store_tables(spark, restaurants=[{"camis": "1"}], inspections=rows)).drop("missed_a")
+        )
 
     assert [a == b for a, b in zip(features(0), features(90), strict=True)] == [True, True, True, False]
 
@@ -140,10 +167,17 @@ def test_risk_is_defined_without_any_history(spark, awkward_dir):
 def test_scores_are_related_to_ratings(spark):
     tables = store_tables(
         spark,
-        restaurants=[{"camis": camis, "boro": boro} for camis, boro in (("1", "A"), ("2", " A"), ("3", None), ("4", "A"))],
-        inspections=[{"camis": camis, "score": score} for camis, score in (("1", 0), ("2", 5), ("2", 15), ("3", 20), ("4", 9))],
+        restaurants=[
+            {"camis": camis, "boro": boro} for camis, boro in (("1", "A"), ("2", " A"), ("3", None), ("4", "A"))
+        ],
+        inspections=[
+            {"camis": camis, "score": score} for camis, score in (("1", 0), ("2", 5), ("2", 15), ("3", 20), ("4", 9))
+        ],
+    )
+    stars = frame(
+        spark, "camis string, rating double",
+        [("1", 5), ("2", 3), ("2", 5), ("3", 3), ("4", None), ("4", float("nan")), ("9", 1)],
     )
-    stars = frame(spark, "camis string, rating double", [("1", 5), ("2", 3), ("2", 5), ("3", 3), ("4", None), ("4", float("nan")), ("9", 1)])
     assert tuples(reviews.score_vs_reviews(tables, stars)) == [
         pytest.approx(("(all)", 3, 4, 10, 4, -1, -0.1)),
         pytest.approx(("A", 2, 3, 5, 4.5, -1, -0.1)),
@@ -154,7 +188,8 @@ def test_scores_are_related_to_ratings(spark):
 @pytest.mark.parametrize(
     "query",
     [
-        regions.approx_restaurants_inspected, regions.adjusted_area_strictness, audits.approx_frequent_values, dashboard.map_point_sample,
+        regions.approx_restaurants_inspected, regions.adjusted_area_strictness, audits.approx_frequent_values,
+        dashboard.map_point_sample,
         spatial.restaurant_location_clusters, spatial.impute_missing_borough, history.predict_missed_a_grade,
     ],
 )

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 
 from platewatch.analytics.audits import integrity_offenders
 from platewatch.jobs import clean, end_to_end, fetch, load, replicate
+from platewatch.plans.cleaning import quarantine_invalid_rows
 from platewatch.schemas import INSPECTIONS, LINKS, STORE_TABLES
 from platewatch.sources.file_folder import FileTable
 from platewatch.sources.store import LOAD_LOG, PendingLoad, Store, open_tables
-from platewatch.sources.tables import read_table
+from platewatch.sources.tables import read_table, save_table
 from tests.samples import store_tables, table, tuples
 
 START, END = date(2020, 1, 1), date(2020, 1, 25)
@@ -24,13 +25,18 @@ FIRST, SECOND, THIRD = (f"{start}_{end}.csv" for start, end in WINDOWS)
 
 
 def record(camis: str, **changes: str) -> dict:
-    visit = {"inspection_date": "2020-01-02", "inspection_type": "Routine", "record_date": "2020-01-03", "violation_code": "A1"}
+    visit = {
+        "inspection_date": "2020-01-02", "inspection_type": "Routine", "record_date": "2020-01-03",
+        "violation_code": "A1",
+    }
     return {"camis": camis, "dba": "DINER", **visit, **changes}
 
 
 def page(page_id: int, window: int, records: list[dict], status: int = 200) -> dict:
     start, end = WINDOWS[window]
-    return {"page_id": page_id, "window_start": start, "window_end": end, "http_status": status, "body": json.dumps(records)}
+    return {
+        "page_id": page_id, "window_start": start, "window_end": end, "http_status": status, "body": json.dumps(records)
+    }
 
 
 def raw_rows(spark, **files: list[dict]):
@@ -59,28 +65,43 @@ def fail_before(monkeypatch, failing_table) -> None:
 
 
 def test_history_fetch_retries_failed_windows_and_replaces_leftovers(spark, workspace):
-    workspace.raw.write(table(spark, "raw_inspections", [{"row_id": 1, "file_name": name, "camis": "stale"} for name in (FIRST, THIRD)]))
+    workspace.raw.write(
+        table(spark, "raw_inspections", [{"row_id": 1, "file_name": name, "camis": "stale"} for name in (FIRST, THIRD)])
+    )
     later, earlier = page(9, 0, [record("1")]), page(2, 0, [record("3"), record("2")])
     landed = [later, earlier, later, page(3, 1, [record("4")]), page(5, 2, [])]
 
     def run(pages):
-        return tuples(fetch.fetch_history(table(spark, "api_pages", pages), workspace, START, END, 10), "file_name", "status", "records")
+        return tuples(
+            fetch.fetch_history(table(spark, "api_pages", pages), workspace, START, END, 10),
+            "file_name", "status", "records",
+        )
 
-    assert run([*landed, page(4, 1, [], status=503)]) == [(FIRST, "written", 3), (SECOND, "failed", 0), (THIRD, "empty", 0)]
+    assert run([*landed, page(4, 1, [], status=503)]) == [
+        (FIRST, "written", 3), (SECOND, "failed", 0), (THIRD, "empty", 0)
+    ]
     written = sorted(parts(f"{workspace.raw.path}/file_name={FIRST}"))
-    assert [row["camis"] for part in written for row in csv.DictReader(part.read_text().splitlines())] == ["3", "2", "1"]
+    assert [
+        row["camis"] for part in written for row in csv.DictReader(part.read_text().splitlines())
+    ] == ["3", "2", "1"]
     assert [camis for _, camis in tuples(workspace.raw.read(), "row_id", "camis")] == ["3", "2", "1"]
 
-    assert run([*landed, page(4, 1, [record("5")])]) == [(FIRST, "skipped", 0), (SECOND, "written", 2), (THIRD, "skipped", 0)]
+    assert run([*landed, page(4, 1, [record("5")])]) == [
+        (FIRST, "skipped", 0), (SECOND, "written", 2), (THIRD, "skipped", 0)
+    ]
     assert set(written) <= parts(workspace.raw.path)
     assert tuples(workspace.manifest.read()) == [(FIRST,), (SECOND,), (THIRD,)]
 
 
 def test_fetching_from_the_same_cursor_again_writes_nothing(spark, workspace):
     workspace.raw.write(table(spark, "raw_inspections", [{"row_id": 1, "file_name": THIRD, "camis": "stale"}]))
-    pages = table(spark, "api_pages", [page(1, 2, [record("2"), record("1"), record("3", inspection_date="2019-12-31")])])
+    pages = table(
+        spark, "api_pages", [page(1, 2, [record("2"), record("1"), record("3", inspection_date="2019-12-31")])]
+    )
     fetch.fetch_from(pages, workspace, fetch.fetch_cursor(workspace.store.tables().inspections), END, 10)
-    assert tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba") == [(FIRST, 1, "1", "DINER"), (FIRST, 2, "2", "DINER")]
+    assert tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba") == [
+        (FIRST, 1, "1", "DINER"), (FIRST, 2, "2", "DINER")
+    ]
     assert workspace.manifest.read().count() == 3
     before = parts(workspace.root)
     assert fetch.fetch_from(pages, workspace, START, END, 10).isEmpty()
@@ -88,10 +109,14 @@ def test_fetching_from_the_same_cursor_again_writes_nothing(spark, workspace):
 
 
 def test_a_malformed_plain_file_is_not_imported(workspace, tmp_path):
-    for name, text in {"good.csv": "camis,dba\n2,b\n1\n", "wide.csv": "camis,dba\n3,c\n4,Cakes, Pies\n", "blank.csv": ""}.items():
+    for name, text in {
+        "good.csv": "camis,dba\n2,b\n1\n", "wide.csv": "camis,dba\n3,c\n4,Cakes, Pies\n", "blank.csv": ""
+    }.items():
         (tmp_path / name).write_text(text)
     assert list(fetch.import_plain_files(str(tmp_path), workspace.raw)) == ["wide.csv"]
-    assert tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba") == [("good.csv", 0, "2", "b"), ("good.csv", 1, "1", None)]
+    assert tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba") == [
+        ("good.csv", 0, "2", "b"), ("good.csv", 1, "1", None)
+    ]
 
 
 def test_an_unreadable_file_fails_alone_and_is_tried_again(spark, workspace):
@@ -125,6 +150,12 @@ def test_each_raw_row_is_accepted_or_quarantined_unchanged(spark, awkward_dir, t
     assert tuples(accepted.union(quarantined)) == tuples(raw)
 
 
+def test_quarantine_refuses_a_table_without_the_layout(spark, tmp_path):
+    save_table(raw_rows(spark, a=[record("1")]).drop("grade"), str(tmp_path), "raw_inspections")
+    with pytest.raises(ValueError, match="grade"):
+        quarantine_invalid_rows(spark, str(tmp_path))
+
+
 def test_a_commit_per_file_gives_what_one_commit_gives(spark, awkward_dir, tmp_path):
     files = FileTable(read_table(spark, awkward_dir, "cleaned_inspections"))
     names = files.names()[:3]
@@ -134,30 +165,47 @@ def test_a_commit_per_file_gives_what_one_commit_gives(spark, awkward_dir, tmp_p
     assert (len(together.committed_loads()), len(apart.committed_loads())) == (1, 3)
 
     def contents(store):
-        return [tuples(store.read(spec).drop("id", "inspection_id", "created_at", "updated_at")) for spec in (*STORE_TABLES, LOAD_LOG)]
+        return [
+            tuples(store.read(spec).drop("id", "inspection_id", "created_at", "updated_at"))
+            for spec in (*STORE_TABLES, LOAD_LOG)
+        ]
 
     assert contents(together) == contents(apart)
     for spec in (INSPECTIONS, LINKS):
         assert tuples(apart.read(spec), "count(*) - count(DISTINCT id)", "count(*) - count(created_at)") == [(0, 0)]
-    assert set(tuples(integrity_offenders(apart.tables()), "check_name")) <= {("inspection_null_key",), ("inspection_repeated_key",)}
+    assert set(tuples(integrity_offenders(apart.tables()), "check_name")) <= {
+        ("inspection_null_key",), ("inspection_repeated_key",)
+    }
     assert load.load_files(apart, files.read, names) == []
 
 
-def test_new_ids_avoid_those_that_dangling_links_mention(spark, workspace):
-    dangling = {"id": 70, "inspection_id": 6, "violation_code": "old"}
-    store = workspace.store.import_tables(store_tables(spark, inspections=[{"id": 5, "camis": "9"}], inspection_violations=[dangling]))
+@pytest.mark.parametrize("link_id", [70, 2**63 - 1])
+def test_new_ids_avoid_all_that_the_store_mentions(spark, workspace, link_id):
+    dangling = [{"id": number, "inspection_id": 6, "violation_code": "old"} for number in (1, link_id)]
+    store = workspace.store.import_tables(
+        store_tables(spark, inspections=[{"id": 5, "camis": "9"}], inspection_violations=dangling)
+    )
     row = {**record("1"), "row_id": 1, "file_name": "a.csv", "inspection_date": START, "record_date": START}
     load.load_rows(store, table(spark, "cleaned_inspections", [row]))
-    (_, link) = tuples(store.read(LINKS), "id", "inspection_id")
-    assert link[0] > 70 and link[1] > 6
+    (link,) = store.read(LINKS).where("violation_code = 'A1'").collect()
+    assert link.id not in (1, link_id) and link.inspection_id > 6
 
 
 def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
-    store = workspace.store.import_tables(store_tables(spark, inspections=[{"id": 1, "camis": "9", "record_date": START}]))
-    rows = [{"row_id": n, "file_name": "a.csv", "camis": str(n), "record_date": day} for n, day in enumerate((None, START, END))]
+    store = workspace.store.import_tables(
+        store_tables(spark, inspections=[{"id": 1, "camis": "9", "record_date": START}])
+    )
+    rows = [
+        {"row_id": n, "file_name": "a.csv", "camis": str(n), "record_date": day}
+        for n, day in enumerate((None, START, END))
+    ]
     cleaned = table(spark, "cleaned_inspections", rows)
-    assert tuples(load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added") == [(3, 2, 1)]
-    assert tuples(load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added") == [(3, 3, 0)]
+    assert tuples(
+        load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added"
+    ) == [(3, 2, 1)]
+    assert tuples(
+        load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added"
+    ) == [(3, 3, 0)]
     with pytest.raises(ValueError, match="cursor"):
         load.load_files(store, FileTable(cleaned).read, ["b.csv"], "incremental", files_per_commit=1)
     with pytest.raises(ValueError, match="mode"):
@@ -165,8 +213,13 @@ def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
 
 
 def test_the_build_sets_rejects_aside_and_verifies_the_store(spark, workspace):
-    end_to_end.build_store(raw_rows(spark, a=[record("1", latitude="5000"), record("2", score="13.5"), record("3", score="4e4")]), workspace)
-    assert tuples(workspace.rejects.read(), "camis", "score", "reject_reason") == [("2", 13.5, "score_fraction"), ("3", 4e4, "score_range")]
+    end_to_end.build_store(
+        raw_rows(spark, a=[record("1", latitude="5000"), record("2", score="13.5"), record("3", score="4e4")]),
+        workspace,
+    )
+    assert tuples(workspace.rejects.read(), "camis", "score", "reject_reason") == [
+        ("2", 13.5, "score_fraction"), ("3", 4e4, "score_range")
+    ]
     assert tuples(workspace.store.tables().restaurants, "camis", "dba", "latitude") == [("1", "Diner", None)]
     workspace.store.import_tables(store_tables(spark, restaurants=[{"camis": "stray"}]))
     with pytest.raises(load.VerificationError):

@@ -27,8 +27,13 @@ def rng():
 
 
 def test_first_and_last_take_whole_rows(spark):
-    rows = frame(spark, "k string, a int, b int, v string", [("x", None, 2, None), ("x", 1, 1, "m"), ("x", 1, 2, "z"), (None, 0, 0, "n")])
-    assert tuples(first_per_key(rows, ["k"], ["a", "b"], n="count(*)")) == [(None, 0, 0, "n", 1), ("x", None, 2, None, 3)]
+    rows = frame(
+        spark, "k string, a int, b int, v string",
+        [("x", None, 2, None), ("x", 1, 1, "m"), ("x", 1, 2, "z"), (None, 0, 0, "n")],
+    )
+    assert tuples(first_per_key(rows, ["k"], ["a", "b"], n="count(*)")) == [
+        (None, 0, 0, "n", 1), ("x", None, 2, None, 3)
+    ]
     assert tuples(last_per_key(rows, ["k"], ["a", "b"]), "v") == [("n",), ("z",)]
 
 
@@ -36,13 +41,18 @@ def test_first_and_last_take_whole_rows(spark):
 def test_salted_join_equals_a_plain_join(spark, rng, how):
     facts = frame(spark, "k int, id int", [(rng.choice([1] * 6 + [2, 3, 9, None]), n) for n in range(400)])
     lookup = frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
-    assert tuples(salted_join(facts, lookup, ["k"], "id", how, rows_per_slice=25)) == tuples(facts.join(lookup, "k", how))
+    assert tuples(salted_join(facts, lookup, ["k"], "id", how, rows_per_slice=25)) == tuples(
+        facts.join(lookup, "k", how)
+    )
 
 
 @pytest.mark.parametrize("block", [1, 16, 10**6])
 def test_previous_row_equals_lag(spark, rng, block):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(4)]
-    rows = [(rng.choice("aaaabc"), rng.choice(days), serial, rng.choice([None, serial])) for serial in rng.sample(range(-200, 200), 250)]
+    rows = [
+        (rng.choice("aaaabc"), rng.choice(days), serial, rng.choice([None, serial]))
+        for serial in rng.sample(range(-200, 200), 250)
+    ]
     visits = frame(spark, "k string, day date, id long, v long", rows)
     expected = visits.selectExpr("*", "lag(v) OVER (PARTITION BY k ORDER BY day, id)")
     assert tuples(with_previous(visits, "k", "day", "id", "v", block)) == tuples(expected)
@@ -50,7 +60,10 @@ def test_previous_row_equals_lag(spark, rng, block):
 
 def test_numbering_across_tasks_equals_row_number(spark, rng, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = frame(spark, "g string, v int, id int", [(rng.choice("aaaaabc"), rng.choice([None, 1, 1, 1, 2]), n) for n in range(500)])
+    rows = frame(
+        spark, "g string, v int, id int",
+        [(rng.choice("aaaaabc"), rng.choice([None, 1, 1, 1, 2]), n) for n in range(500)],
+    )
     numbered = number_rows(rows, "g", ["v IS NULL", "v", "id"], "place")
     assert tuples(numbered) == tuples(rows, "row_number() OVER (PARTITION BY g ORDER BY v NULLS LAST, id)", "*")
     assert len(set(tuples(numbered.where("g = 'a'"), "spark_partition_id()"))) > 3
@@ -59,7 +72,13 @@ def test_numbering_across_tasks_equals_row_number(spark, rng, settings):
 @pytest.mark.parametrize("small_remainder", [0, 20, 10_000])
 def test_components_of_chains_stars_and_loops(spark, rng, small_remainder):
     chain = rng.sample(range(100), 100)
-    edges = [*zip(chain, chain[1:], strict=False), *((250, leaf) for leaf in range(200, 250)), (300, 300), (400, 401), (401, 400)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((250, leaf) for leaf in range(200, 250)),
+        (300, 300),
+        (400, 401),
+        (401, 400),
+    ]
     members = {}
     for node, component in connected_components(frame(spark, "a int, b int", edges), small_remainder).collect():
         members.setdefault(component, []).append(node)
@@ -74,9 +93,15 @@ def squared_gap(a: tuple, b: tuple) -> int:
 @pytest.fixture
 def points(rng):
     """A dense knot in a cluster, a regular grid full of ties, one much-repeated point, and the far corners."""
-    blobs = [(round(rng.gauss(3e6, size)), round(rng.gauss(3e6, size))) for size in (30, 3000, 15000, 5e5) for _ in range(120)]
+    blobs = [
+        (round(rng.gauss(3e6, size)), round(rng.gauss(3e6, size)))
+        for size in (30, 3000, 15000, 5e5)
+        for _ in range(120)
+    ]
     grid = [(10**6 + 5620 * y, 10**6 + 7413 * x) for y in range(8) for x in range(8)]
-    return [*blobs, *grid, *[(3_008_993, 3 * 10**6)] * 60, (0, 0), (0, 8993), (8993, 0), (8994, 0), (6 * 10**6, 6 * 10**6)]
+    return [
+        *blobs, *grid, *[(3_008_993, 3 * 10**6)] * 60, (0, 0), (0, 8993), (8993, 0), (8994, 0), (6 * 10**6, 6 * 10**6)
+    ]
 
 
 @pytest.mark.parametrize("leaf_sites", [3, 1000])
@@ -139,8 +164,12 @@ def test_sample_is_even_and_repeatable(spark):
 
 
 def test_no_window_opens_on_the_last_day(spark):
-    starts = frame(spark, "start date", [(date(2024, 1, 1),), (date(2024, 3, 30),), (date(2024, 3, 31),), (date(2025, 1, 1),)])
-    assert tuples(date_windows(starts, date(2024, 3, 31)), "file_name") == [("2024-01-01_2024-03-30.csv",), ("2024-03-30_2024-03-31.csv",)]
+    starts = frame(
+        spark, "start date", [(date(2024, 1, 1),), (date(2024, 3, 30),), (date(2024, 3, 31),), (date(2025, 1, 1),)]
+    )
+    assert tuples(date_windows(starts, date(2024, 3, 31)), "file_name") == [
+        ("2024-01-01_2024-03-30.csv",), ("2024-03-30_2024-03-31.csv",)
+    ]
     with pytest.raises(ValueError):
         date_windows(starts, date(2024, 3, 31), days=0)
 

@@ -16,7 +16,9 @@ from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 
@@ -34,7 +36,11 @@ def data_dir(request, data_name):
 def results(request, spark, data_name, data_dir):
     """The selected queries, run side by side because each one alone leaves most cores idle."""
     selected = [getattr(item, "callspec", None) for item in request.session.items]
-    names = [spec.params["query"] for spec in selected if spec and spec.params.get("data_name") == data_name and "query" in spec.params]
+    names = [
+        spec.params["query"]
+        for spec in selected
+        if spec and spec.params.get("data_name") == data_name and "query" in spec.params
+    ]
 
     def run(name: str) -> tuple[pa.Table, str]:
         result = QUERIES[name](spark, data_dir)
@@ -55,7 +61,10 @@ def test_query_matches_sql_without_python_or_cross_joins(results, data_dir, quer
 def test_page_records_match_sql_whatever_the_json_layout(spark, data_dir):
     def canonical(records: pa.Table) -> pa.Table:
         texts = records["location"].to_pylist()
-        plain = [json.dumps(json.loads(text, parse_int=float), sort_keys=True) if (text or "").startswith("{") else text for text in texts]
+        plain = [
+            json.dumps(json.loads(text, parse_int=float), sort_keys=True) if (text or "").startswith("{") else text
+            for text in texts
+        ]
         return records.drop_columns("location").append_column("location", pa.array(plain, pa.string()))
 
     records = ingestion.parse_api_pages(spark, data_dir).toArrow()
@@ -65,5 +74,7 @@ def test_page_records_match_sql_whatever_the_json_layout(spark, data_dir):
 def test_merged_inspections_match_sql_and_get_unused_ids(spark, data_dir):
     added = loading.merge_inspections(spark, data_dir).toArrow()
     assert_same_table(added.drop_columns("id"), run_sql(data_dir, loading_sql.MERGED_INSPECTIONS_WITHOUT_IDS))
-    used = run_sql(data_dir, "SELECT id FROM inspections UNION SELECT inspection_id FROM inspection_violations")["id"].to_pylist()
+    used = run_sql(
+        data_dir, "SELECT id FROM inspections UNION SELECT inspection_id FROM inspection_violations"
+    )["id"].to_pylist()
     assert len(set(added["id"].to_pylist()) - {None, *used}) == added.num_rows

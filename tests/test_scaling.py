@@ -51,8 +51,10 @@ def test_a_salted_join_spreads_a_hot_key(hot_visits, as_on_a_cluster):
     assert largest_task_share(salted_join(hot_visits, sizes, ["camis"], "id", rows_per_slice=100)) < 0.15
 
 
-def test_looking_back_spreads_a_hot_key(hot_visits, as_on_a_cluster):
-    assert largest_task_share(with_previous(hot_visits, "camis", "day", "id", "id", block=200)) < 0.15
+@pytest.mark.parametrize("serial", ["id", "xxhash64(id)"])
+def test_looking_back_spreads_a_hot_key(hot_visits, as_on_a_cluster, serial):
+    visits = hot_visits.selectExpr("camis", "day", f"{serial} AS id")
+    assert largest_task_share(with_previous(visits, "camis", "day", "id", "id", block=200)) < 0.15
 
 
 @pytest.mark.parametrize(
@@ -76,7 +78,9 @@ def test_adaptive_execution_can_split_the_row_level_joins(spark, sample_dir, as_
 
 def test_a_batch_too_large_to_broadcast_loads_alike(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    assert_same_table(loading.load_incremental(spark, awkward_dir).toArrow(), run_sql(awkward_dir, loading_sql.LOAD_INCREMENTAL))
+    assert_same_table(
+        loading.load_incremental(spark, awkward_dir).toArrow(), run_sql(awkward_dir, loading_sql.LOAD_INCREMENTAL)
+    )
 
 
 def test_cleaning_shuffles_once_and_reads_each_cell_once(spark, sample_dir):

@@ -21,7 +21,9 @@ from tests.samples import store_tables, table, tuples
 
 
 def pages(spark, bodies):
-    return table(spark, "api_pages", [{"page_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)])
+    return table(
+        spark, "api_pages", [{"page_id": n, "http_status": 200, "body": body} for n, body in enumerate(bodies)]
+    )
 
 
 def is_array_of_objects(body: str) -> bool:
@@ -39,8 +41,13 @@ def is_array_of_objects(body: str) -> bool:
 def test_a_page_is_good_exactly_if_it_is_an_array_of_objects(spark, text_fields):
     whole = ' [{"camis":"1","location":{"coordinates":[1,2]}},\n{"dba":"a\\"]}","x":[{}]}] '
     bodies = [whole[:n] for n in range(len(whole) + 1)] + [whole[:n] + whole[n + 1 :] for n in range(len(whole))]
-    bodies += ["[null]", "[{},2]", "[[]]", "null", "[],[]", "[]]", "[{}] x", "[{},]", "[{'dba':'x'}]", '[{"x":NaN}]', '[{"dba":"\t"}]']
-    for page in api_pages.parse_pages(pages(spark, bodies), text_fields).selectExpr("body", "fault", "array_size(records) AS n").collect():
+    bodies += [
+        "[null]", "[{},2]", "[[]]", "null", "[],[]", "[]]", "[{}] x", "[{},]", "[{'dba':'x'}]", '[{"x":NaN}]',
+        '[{"dba":"\t"}]',
+    ]
+    for page in api_pages.parse_pages(pages(spark, bodies), text_fields).selectExpr(
+        "body", "fault", "array_size(records) AS n"
+    ).collect():
         expected = (None, len(json.loads(page.body))) if is_array_of_objects(page.body) else ("malformed_json", None)
         assert (page.fault, page.n) == expected, page.body
 
@@ -56,25 +63,45 @@ def test_pages_saved_as_json_files(spark, tmp_path):
 
 
 def test_bad_pages_get_a_reason(spark):
-    landed = table(spark, "api_pages", [{"http_status": s, "body": b} for s, b in ((None, "[]"), (503, "[]"), (200, None), (200, "[]"))])
-    assert tuples(api_pages.bad_pages(api_pages.parse_pages(landed)), "reason") == [("http_503",), ("no_body",), ("no_response",)]
+    landed = table(
+        spark, "api_pages",
+        [{"http_status": s, "body": b} for s, b in ((None, "[]"), (503, "[]"), (200, None), (200, "[]"))],
+    )
+    assert tuples(api_pages.bad_pages(api_pages.parse_pages(landed)), "reason") == [
+        ("http_503",), ("no_body",), ("no_response",)
+    ]
 
 
 def test_csv_text_is_cut_as_pythons_reader_cuts_it(spark):
     rng = random.Random(3)
-    texts = ["a,b,c\n" + "".join(rng.choices(["x", " ", ",", '"', '"', "\n", "\r\n", "\\"], k=rng.randrange(12))) for _ in range(1500)]
-    files = table(spark, "csv_files", [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in enumerate(texts)])
+    texts = [
+        "a,b,c\n" + "".join(rng.choices(["x", " ", ",", '"', '"', "\n", "\r\n", "\\"], k=rng.randrange(12)))
+        for _ in range(1500)
+    ]
+    files = table(
+        spark, "csv_files", [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in enumerate(texts)]
+    )
     for file in csv_text.parse_files(files).collect():
         text = texts[file.file_id]
         _, *records, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
-        fault = "unclosed_quote" if last != ["end"] else "too_many_cells" if any(len(record) > 3 for record in records) else None
+        fault = (
+            "unclosed_quote"
+            if last != ["end"]
+            else "too_many_cells"
+            if any(len(record) > 3 for record in records)
+            else None
+        )
         assert (file.fault, file.records) == (fault, None if fault else records), repr(text)
 
 
 def test_long_cells_and_long_files_are_read_whole(spark):
     cell = 'ab""\n,' * 100_000
-    files = table(spark, "csv_files", [{"file_id": 1, "file_name": "a.csv", "content": f'dba\n"{cell}"\n' + "x\n" * 50_000}])
-    assert tuples(csv_text.file_records(csv_text.parse_files(files)), "count(*)", "max(length(dba))") == [(50_001, 500_000)]
+    files = table(
+        spark, "csv_files", [{"file_id": 1, "file_name": "a.csv", "content": f'dba\n"{cell}"\n' + "x\n" * 50_000}]
+    )
+    assert tuples(
+        csv_text.file_records(csv_text.parse_files(files)), "count(*)", "max(length(dba))"
+    ) == [(50_001, 500_000)]
 
 
 def test_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
@@ -83,7 +110,10 @@ def test_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "c.txt").write_text("camis\n3\n")
     expected = [("a [1]+.csv", "007", 'two\n"lines"'), ("b.csv", "2", None)]
     folder = str(tmp_path)
-    assert tuples(csv_text.file_records(csv_text.parse_files(csv_text.read_csv_folder(spark, folder))), "file_name", "camis", "dba") == expected
+    assert tuples(
+        csv_text.file_records(csv_text.parse_files(csv_text.read_csv_folder(spark, folder))),
+        "file_name", "camis", "dba",
+    ) == expected
     streamed = (read_plain_file(spark, folder, name) for name in plain_file_names(spark, folder))
     assert [row for rows in streamed for row in tuples(rows, "file_name", "camis", "dba")] == expected
 
@@ -91,7 +121,10 @@ def test_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_files_come_back_unchanged_and_are_replaced_by_name(spark, tmp_path, file_format):
     rng = random.Random(5)
-    pieces = ["a", " ", ",", '"', "'", "\n", "\r", "\\", "\t", "#", "é", "\U0001f35c", "\N{BYTE ORDER MARK}", "N/A", "007", "\0"]
+    pieces = [
+        "a", " ", ",", '"', "'", "\n", "\r", "\\", "\t", "#", "é", "\U0001f35c", "\N{BYTE ORDER MARK}", "N/A", "007",
+        "\0",
+    ]
     names = ["a.csv", "", "007", "x/y=%41{z}*.csv"]
     rows = [
         {
@@ -113,14 +146,18 @@ def test_files_come_back_unchanged_and_are_replaced_by_name(spark, tmp_path, fil
 
 
 def test_archive_parts_are_sorted_and_only_written_windows_change(spark, tmp_path):
-    rows = [{"row_id": n, "camis": str(n * 7 % 10), "inspection_date": date(2024, 1, 1 + n * 11 % 20)} for n in range(60)]
+    rows = [
+        {"row_id": n, "camis": str(n * 7 % 10), "inspection_date": date(2024, 1, 1 + n * 11 % 20)} for n in range(60)
+    ]
     archive = WindowArchive(spark, str(tmp_path), date(2024, 1, 1), date(2024, 1, 15), days=10)
     archive.write(table(spark, "cleaned_inspections", rows))
     for part in tmp_path.glob("*/*.parquet"):
         order = spark.read.parquet(str(part)).select("inspection_date", "camis").collect()
         assert order == sorted(order)
     archive.write(table(spark, "cleaned_inspections", rows[:1]))
-    assert tuples(archive.read().groupBy("window_name").count()) == [("2024-01-01_2024-01-10", 1), ("2024-01-11_2024-01-15", 15), ("unassigned", 15)]
+    assert tuples(archive.read().groupBy("window_name").count()) == [
+        ("2024-01-01_2024-01-10", 1), ("2024-01-11_2024-01-15", 15), ("unassigned", 15)
+    ]
 
 
 def test_new_tables_are_empty_and_typed(spark, workspace):

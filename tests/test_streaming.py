@@ -72,7 +72,9 @@ def test_a_page_is_taken_once_however_it_is_repeated(spark, tmp_path, deliver, c
 
 def test_only_new_files_are_cleaned(spark, workspace):
     def arrive_and_run(*names):
-        rows = [{"file_name": name, "row_id": row_id, "camis": "1", "dba": "DINER"} for name in names for row_id in (2, 1)]
+        rows = [
+            {"file_name": name, "row_id": row_id, "camis": "1", "dba": "DINER"} for name in names for row_id in (2, 1)
+        ]
         workspace.raw.write(table(spark, "raw_inspections", rows))
         clean_arriving_files(workspace.raw, workspace.cleaned, f"{workspace.root}/progress")
         return set(Path(workspace.cleaned.path).rglob("part-*"))
@@ -80,7 +82,9 @@ def test_only_new_files_are_cleaned(spark, workspace):
     assert arrive_and_run() == set()
     first, second = arrive_and_run("c.csv"), arrive_and_run("a.csv", "b.csv")
     assert first < second == arrive_and_run()
-    assert tuples(workspace.cleaned.read(), "file_name", "row_id", "dba") == [(f"{name}.csv", 1, "Diner") for name in "abc"]
+    assert tuples(workspace.cleaned.read(), "file_name", "row_id", "dba") == [
+        (f"{name}.csv", 1, "Diner") for name in "abc"
+    ]
 
 
 @pytest.mark.parametrize("crash_after", ["append", "commit"])
@@ -94,25 +98,37 @@ def test_retries_and_repeats_add_nothing_to_the_store(spark, workspace, crash_an
     inbox.write(table(spark, "cleaned_inspections", first))
     run()
     stored = tuples(workspace.store.tables().inspections)
-    second = [visit("b.csv", 2, "1", inspection_type=None, score=9, violation_code="B2"), visit("b.csv", 3, "2", inspection_date=None)]
+    second = [
+        visit("b.csv", 2, "1", inspection_type=None, score=9, violation_code="B2"),
+        visit("b.csv", 3, "2", inspection_date=None),
+    ]
     inbox.write(table(spark, "cleaned_inspections", first + second))
     crash_and_retry(PendingLoad, crash_after, run)
     tables = workspace.store.tables()
-    assert dict(row_counts(tables).collect()) == {"restaurants": 2, "violations": 2, "inspections": 2, "inspection_violations": 3}
+    assert dict(row_counts(tables).collect()) == {
+        "restaurants": 2, "violations": 2, "inspections": 2, "inspection_violations": 3
+    }
     assert tuples(tables.inspections.where("camis = '1'")) == stored
 
 
 def test_a_visit_counts_once_with_its_first_row(spark, tmp_path, deliver, crash_and_retry):
     trend = MonthlyScores(spark, f"{tmp_path}/out")
-    trend.run(deliver("cleaned_inspections", [visit("a", 2, "1", score=99), visit("a", 1, "1", score=10), visit("a", 3, "2")]))
+    trend.run(
+        deliver("cleaned_inspections", [visit("a", 2, "1", score=99), visit("a", 1, "1", score=10), visit("a", 3, "2")])
+    )
     again = [visit("b", 4, "1", score=50), visit("b", 5, "2", score=50)]
-    stream = deliver("cleaned_inspections", [*again, visit("b", 6, "3", score=15), visit("b", 7, "1", score=1, inspection_date=LONG_AGO)])
+    stream = deliver(
+        "cleaned_inspections",
+        [*again, visit("b", 6, "3", score=15), visit("b", 7, "1", score=1, inspection_date=LONG_AGO)],
+    )
     crash_and_retry(BatchTable, "write", lambda: trend.run(stream))
     assert tuples(trend.table.read().drop("points")) == [("Unknown", LONG_AGO, 1, 1.0), ("Unknown", DAY, 2, 12.5)]
 
 
 def test_a_citation_counts_once(spark, tmp_path, deliver, crash_and_retry):
-    counts = ViolationCounts(table(spark, "violations", [{"violation_code": "A1", "violation_description": " Mice "}]), f"{tmp_path}/out")
+    counts = ViolationCounts(
+        table(spark, "violations", [{"violation_code": "A1", "violation_description": " Mice "}]), f"{tmp_path}/out"
+    )
     first = [visit("a", 1, "1"), visit("a", 2, "1"), visit("a", 3, "1", inspection_type=None)]
     counts.run(deliver("cleaned_inspections", first))
     stream = deliver("cleaned_inspections", [*first, visit("b", 4, "1", inspection_date=LONG_AGO)])
@@ -122,11 +138,18 @@ def test_a_citation_counts_once(spark, tmp_path, deliver, crash_and_retry):
 
 def test_a_late_inspection_is_counted_but_does_not_replace_a_newer_one(spark, tmp_path, deliver, crash_and_retry):
     grades = LatestGrades(spark, f"{tmp_path}/out")
-    grades.run(deliver("inspections", [{"id": n, "camis": str(n), "grade": " b", "inspection_date": DAY} for n in (1, 2, 3)]))
-    late = [{"id": 8, "camis": "1", "grade": "C", "inspection_date": LONG_AGO}, {"id": 9, "camis": "2", "grade": "A", "inspection_date": DAY}]
+    grades.run(
+        deliver("inspections", [{"id": n, "camis": str(n), "grade": " b", "inspection_date": DAY} for n in (1, 2, 3)])
+    )
+    late = [
+        {"id": 8, "camis": "1", "grade": "C", "inspection_date": LONG_AGO},
+        {"id": 9, "camis": "2", "grade": "A", "inspection_date": DAY},
+    ]
     stream = deliver("inspections", late)
     crash_and_retry(BatchTable, "write", lambda: grades.run(stream))
-    assert tuples(grades.table.read(), "camis", "grade", "graded_inspections") == [("1", "B", 2), ("2", "A", 2), ("3", "B", 1)]
+    assert tuples(grades.table.read(), "camis", "grade", "graded_inspections") == [
+        ("1", "B", 2), ("2", "A", 2), ("3", "B", 1)
+    ]
 
 
 def test_upserts_survive_snapshots(spark, tmp_path):
