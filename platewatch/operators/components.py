@@ -12,7 +12,7 @@ from collections.abc import Hashable, Iterable
 from pyspark.sql import DataFrame
 
 from platewatch.functions.sql import named
-from platewatch.runtime import local_frame, materialize
+from platewatch.runtime import local_frame, materialize_as_table
 
 # Once no more edges than this are left, settling them directly is cheaper than scheduling further passes.
 SMALL_REMAINDER = 50_000
@@ -44,26 +44,25 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     """``node`` and ``component`` for every node of the undirected edges ``(a, b)``; a loop just declares its node.
 
     A component is named after one of its nodes. Neighbours are reduced before the shuffle and every join reads
-    checkpoints, which lets adaptive execution split a hub that holds most of the edges.
+    written tables, which lets adaptive execution split a hub that holds most of the edges.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize_as_table(edges.select("a", "b"))
     passes: list[DataFrame] = []
     while True:
         # The first pass goes by value, which dissolves a star around its lowest node at once.
         priority = f"xxhash64(b, {len(passes)}), b" if passes else "b"
-        merges = materialize(
+        merges = materialize_as_table(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, b)")
             .groupBy("node")
             .agg(*named(component=f"min_by(b, struct({priority}))"))
         )
         passes.append(merges)
         moved = _replace(_replace(edges, "a", merges), "b", merges)
-        edges = materialize(moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        remainder = edges.take(small_remainder + 1)
-        if len(remainder) <= small_remainder:
+        edges = materialize_as_table(moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if edges.count() <= small_remainder:
             break
 
-    components = local_frame(edges.sparkSession, _union_find(remainder), merges.schema)
+    components = local_frame(edges.sparkSession, _union_find(edges.collect()), merges.schema)
     for merges in reversed(passes):
-        components = materialize(_replace(merges, "component", components))
+        components = materialize_as_table(_replace(merges, "component", components))
     return components

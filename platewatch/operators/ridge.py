@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
 from platewatch.functions.sql import assigned, named
-from platewatch.runtime import local_frame, materialize
+from platewatch.runtime import local_frame, materialize, materialize_as_table
 from platewatch.schemas import layout
 
 # Up to this many levels the equations fit in 8 MB and are solved directly; beyond it, by iterating in Spark.
@@ -37,6 +37,14 @@ def _solve_directly(equations: DataFrame, penalty: float) -> DataFrame:
     )
 
 
+def _with_pull(state: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:
+    """Add ``pull``: the penalised matrix of the equations times the vector in the column ``direction``."""
+    others = state.selectExpr("factor AS other_factor", "level AS other_level", "direction")
+    terms = equations.join(others, ["other_factor", "other_level"])
+    products = terms.groupBy(*_TERM).agg(*named(pull="sum(n * direction)"))
+    return state.join(products, _TERM).withColumns(assigned(pull=f"pull + {penalty}D * direction"))
+
+
 def _solve_iteratively(equations: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal, with every vector held as a column."""
     state = equations.where("factor = other_factor").select(
@@ -48,19 +56,14 @@ def _solve_iteratively(equations: DataFrame, penalty: float) -> DataFrame:
         first_error = first_error or error
         if error <= _TOLERANCE**2 * first_error:
             return state.select(*_TERM, "effect")
-        carried, last_error = (error / last_error if last_error else 0.0), error
-        state = state.withColumns(assigned(direction=f"gap / diagonal + {carried}D * direction"))
-        others = state.selectExpr("factor AS other_factor", "level AS other_level", "direction")
-        products = (
-            equations.join(others, ["other_factor", "other_level"])
-            .groupBy(*_TERM)
-            .agg(*named(pull="sum(n * direction)"))
-        )
-        state = materialize(state.join(products, _TERM).withColumns(assigned(pull=f"pull + {penalty}D * direction")))
+        momentum = error / last_error if last_error else 0.0
+        last_error = error
+
+        state = state.withColumns(assigned(direction=f"gap / diagonal + {momentum}D * direction"))
+        state = materialize_as_table(_with_pull(state, equations, penalty))
         step = error / state.selectExpr("sum(direction * pull)").first()[0]
-        state = state.withColumns(
-            assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")
-        ).drop("pull")
+        moved = assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")
+        state = state.withColumns(moved).drop("pull")
     raise RuntimeError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
 
 

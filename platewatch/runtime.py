@@ -44,6 +44,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """``materialize`` for loops that join a frame with its own descendants.
+
+    A checkpoint inherits the planner's size estimate, which each join multiplies; after a few dozen passes the number
+    alone would fill the heap. A written table starts again from its real size.
+    """
+    path = scratch_dir(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of an input with too few splits. Large inputs pass through without a shuffle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

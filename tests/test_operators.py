@@ -18,6 +18,7 @@ from platewatch.operators.neighbours import nearest_neighbours, totals_within
 from platewatch.operators.ridge import ridge_effects
 from platewatch.operators.sampling import proportional_sample
 from platewatch.operators.skew import first_per_key, last_per_key, number_rows, salted_join, with_previous
+from platewatch.runtime import materialize_as_table
 from tests.samples import frame, table, tuples
 
 
@@ -85,6 +86,13 @@ def test_components_of_chains_stars_and_loops(spark, rng, small_remainder):
     assert sorted(map(sorted, members.values())) == [list(range(100)), list(range(200, 251)), [300], [400, 401]]
 
 
+def test_a_written_pass_forgets_the_size_estimate(spark):
+    state = spark.range(10)
+    for _ in range(4):
+        state = materialize_as_table(state.join(state, "id").join(state, "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**5
+
+
 def squared_gap(a: tuple, b: tuple) -> int:
     """In units of 1e-7 metres, squared."""
     return ((a[0] - b[0]) * 111195) ** 2 + ((a[1] - b[1]) * 84300) ** 2
