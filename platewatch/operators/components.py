@@ -58,7 +58,9 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
         )
         passes.append(merges)
         moved = _replace(_replace(edges, "a", merges), "b", merges)
-        edges = materialize_as_table(moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = materialize_as_table(
+            moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
         if edges.count() <= small_remainder:
             break
 

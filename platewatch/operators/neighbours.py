@@ -18,7 +18,7 @@ from platewatch.operators.skew import salted_join
 from platewatch.runtime import materialize
 
 # A cell with at most this many sites is measured site by site; a fuller one is split.
-LEAF_SITES = 256
+LEAF_SITES = 512
 
 _CELL = ["cell_y", "cell_x"]
 # From one level to the next, a cell splits into 4 x 4. Level n has cells of 2**n steps.
@@ -26,7 +26,7 @@ _LEVEL_STEP = 2
 _SHORTEST_STEP = min(METRES_PER_STEP_Y, METRES_PER_STEP_X)
 
 
-def _cells_around(sites: DataFrame, radius: str, level: str) -> DataFrame:
+def _cells_around(sites: DataFrame, radius: str, level: int | str) -> DataFrame:
     """Each site as ``from_y``, ``from_x``, once per cell that the square around its search circle overlaps."""
 
     def span(axis: str, metres_per_step: float) -> str:
@@ -38,11 +38,11 @@ def _cells_around(sites: DataFrame, radius: str, level: str) -> DataFrame:
     return origins.selectExpr("*", span("y", METRES_PER_STEP_Y)).selectExpr("*", span("x", METRES_PER_STEP_X))
 
 
-def _in_cells(sites: DataFrame, level: str) -> DataFrame:
+def _in_cells(sites: DataFrame, level: int | str) -> DataFrame:
     return sites.withColumns(assigned(cell_y=f"shiftright(y, {level})", cell_x=f"shiftright(x, {level})"))
 
 
-def _to_cell(level: str) -> str:
+def _to_cell(level: int | str) -> str:
     """The squared distance from the searching site to the nearest point of the cell."""
 
     def gap(axis: str) -> str:
@@ -54,46 +54,66 @@ def _to_cell(level: str) -> str:
 
 _TO_SITE = squared_metres("y - from_y", "x - from_x")
 _TO_FAR_CORNER = squared_metres("greatest(from_y - min_y, max_y - from_y)", "greatest(from_x - min_x, max_x - from_x)")
+_EXTENT = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "yx"}
+
+
+def _sums(values: Sequence[str]) -> dict[str, str]:
+    return {name: f"sum({name})" for name in values}
+
+
+def _search_leaves(probes: DataFrame, sites: DataFrame, values: Sequence[str], limit: str) -> DataFrame:
+    """The values within reach in cells that are known to be small, one row per site or one for a cell wholly inside."""
+    listed = ", ".join(values)
+    cells = sites.groupBy(*_CELL).agg(
+        *named(members=f"collect_list(struct(y, x, {listed}))", **_sums(values), **_EXTENT)
+    )
+    as_a_whole = f"array(struct(from_y AS y, from_x AS x, {listed}))"
+    return (
+        salted_join(probes, cells, _CELL, row_key="from_y, from_x")
+        .selectExpr("from_y", "from_x", f"inline(IF({_TO_FAR_CORNER} <= {limit}, {as_a_whole}, members))")
+        .where(f"{_TO_SITE} <= {limit}")
+    )
+
+
+def _child_cells(hits: DataFrame, level: int) -> DataFrame:
+    """Each probe once per cell of the finer ``level`` that the sites of its present cell extend over."""
+    for axis in "yx":
+        children = f"sequence(shiftright(min_{axis}, {level}), shiftright(max_{axis}, {level}))"
+        hits = hits.withColumns(assigned(**{f"cell_{axis}": f"explode({children})"}))
+    return hits.select("from_y", "from_x", *_CELL)
 
 
 def totals_within(sites: DataFrame, metres: float, values: Sequence[str], leaf_sites: int = LEAF_SITES) -> DataFrame:
     """For each of the distinct ``sites``, the sums of ``values`` over the sites within ``metres``, itself included.
 
-    A crowded cell that lies wholly inside a circle contributes its totals in one row. Only crowded cells on the
-    circle's edge are split, so a site with m neighbours costs about sqrt(m) and not m.
+    A cell that lies wholly inside a circle contributes its totals in one row. Only crowded cells on the circle's edge
+    are split, so a site with m neighbours costs about sqrt(m) and not m.
     """
     limit = f"{float(metres) ** 2}D"
-    sums = {name: f"sum({name})" for name in values}
-    extent = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "yx"}
     level = math.ceil(metres / _SHORTEST_STEP).bit_length()
 
+    def per_site(found: DataFrame) -> DataFrame:
+        return found.groupBy("from_y", "from_x").agg(*named(**_sums(values)))
+
     sites = materialize(sites.select("y", "x", *values))
-    probes = _cells_around(sites.select("y", "x"), f"{float(metres)}D", str(level))
-    found: list[DataFrame] = []
+    probes = _cells_around(sites.select("y", "x"), f"{float(metres)}D", level)
+    parts: list[DataFrame] = []
     while True:
-        probes = probes.where(f"{_to_cell(str(level))} <= {limit}")
-        sites = _in_cells(sites, str(level))
-        crowded = materialize(
-            sites.groupBy(*_CELL).agg(*named(_sites="count(*)", **sums, **extent)).where(f"_sites > {leaf_sites}")
-        )
-        last_level = level == 0 or crowded.isEmpty()
-        leaves = sites if last_level else sites.join(crowded, _CELL, "left_anti")
-        found.append(probes.join(leaves, _CELL).where(f"{_TO_SITE} <= {limit}"))
-        if last_level:
+        probes = probes.where(f"{_to_cell(level)} <= {limit}")
+        sites = _in_cells(sites, level)
+        cells = sites.groupBy(*_CELL).agg(*named(_sites="count(*)", **_sums(values), **_EXTENT))
+        crowded = materialize(cells.where(f"_sites > {leaf_sites}"))
+        if level == 0 or crowded.isEmpty():
+            parts.append(_search_leaves(probes, sites, values, limit))
             break
+        parts.append(_search_leaves(probes, sites.join(crowded, _CELL, "left_anti"), values, limit))
+        hits = materialize(probes.join(crowded, _CELL))
+        parts.append(hits.where(f"{_TO_FAR_CORNER} <= {limit}"))
 
         level = max(level - _LEVEL_STEP, 0)
-        hits = materialize(probes.join(crowded, _CELL))
-        found.append(hits.where(f"{_TO_FAR_CORNER} <= {limit}"))
-        probes = hits.where(f"{_TO_FAR_CORNER} > {limit}").drop(*_CELL)
-        for axis in "yx":
-            children = f"sequence(shiftright(min_{axis}, {level}), shiftright(max_{axis}, {level}))"
-            probes = probes.selectExpr("*", f"explode({children}) AS cell_{axis}")
-        probes = probes.select("from_y", "from_x", *_CELL)
+        probes = _child_cells(hits.where(f"{_TO_FAR_CORNER} > {limit}"), level)
         sites = materialize(sites.join(crowded, _CELL, "left_semi"))
-
-    parts = (part.selectExpr("from_y AS y", "from_x AS x", *values) for part in found)
-    return reduce(DataFrame.union, parts).groupBy("y", "x").agg(*named(**sums))
+    return per_site(reduce(DataFrame.union, map(per_site, parts))).toDF("y", "x", *values)
 
 
 def _search_radii(candidates: DataFrame, count: int) -> DataFrame:

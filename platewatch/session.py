@@ -13,6 +13,8 @@ SETTINGS = {
     # One permit can hold a large share of all rows, so a skewed join is worth splitting even at the cost of a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates more than the default hundred classes, and each further batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

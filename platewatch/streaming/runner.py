@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources.file_folder import FileFolder, FileTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass the new or changed rows of each batch to ``handle``, and stop when no input is left.
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them when it starts.
 
-    State grows with the data, so it is kept in RocksDB and not on the heap, unless the session names another store.
+    State grows with the data, so it belongs in RocksDB and not on the heap. Its partitions are never coalesced, so a
+    single machine gets one per core and not Spark's 200.
     """
-    conf = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
     try:
-        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+        yield
     finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
+        for key in left_open:
+            spark.conf.unset(key)
+
+
+def run_available(stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass the new or changed rows of each batch to ``handle``, and stop when no input is left."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
+    with _state_defaults(stream.sparkSession):
+        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
     query.awaitTermination()
 
 

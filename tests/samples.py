@@ -60,7 +60,10 @@ NAMES = [
     "O'VARN'S", "baker's  DOZEN", "L'ÉTÉ", "'s", "S'", "(BAR) re-open", 'Say "hi", all', "back\\slash\\", "two\nlines",
     "小馆",
 ]
-FILES = ["2024-01-01_2024-03-30.csv", "2024-03-31_2024-06-28.csv", "007", "a b=c%20d/e.csv", "{x}[1]*'s.csv", "Z.CSV"]
+FILES = [
+    "2024-01-01_2024-03-30.csv", "2024-03-31_2024-06-28.csv", "007", "été \U0001f35c.csv", "ｚ.csv", "a b=c%20d/e.csv",
+    "{x}[1]*'s.csv", "Z.CSV",
+]
 RAW_CELLS = {
     "camis": ["1"] * 9 + ["2", "3", "4", "5", "600", "601", " 602 ", "1e1", "T-1"],
     "dba": NAMES,
