@@ -143,9 +143,8 @@ def flatten(tables: StoreTables) -> DataFrame:
     """
     visits = tables.inspections.withColumnRenamed("id", "inspection_id")
     links = tables.links.selectExpr("inspection_id", "id AS link_id", "violation_code")
-    unlinked = visits.select("inspection_id").join(
-        links.select("inspection_id").distinct(), "inspection_id", "left_anti"
-    )
+    linked = links.select("inspection_id").distinct()
+    unlinked = visits.select("inspection_id").join(linked, "inspection_id", "left_anti")
     return (
         visits.join(tables.restaurants, "camis")
         .join(links.unionByName(unlinked, allowMissingColumns=True), "inspection_id")
@@ -171,7 +170,8 @@ def reconcile_files(rows: DataFrame, tables: StoreTables) -> DataFrame:
     the cursor, or has a ``null_key`` that can never match.
     """
     key = list(VISIT_KEY)
-    visits = tables.inspections.where(HAS_WHOLE_KEY).selectExpr(*key, "id AS inspection_id")
+    all_visits = tables.inspections.where(HAS_WHOLE_KEY).selectExpr(*key, "id AS inspection_id")
+    visits = salted_join(all_visits, rows.select(*key).distinct(), key, row_key="inspection_id")
     # A stored visit answers for rows without a code, and each of its links for the rows with that code.
     finding = "struct(violation_code) AS finding"
     stored = (

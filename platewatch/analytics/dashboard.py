@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.analytics.totals import restaurant_totals, totals_by
+from platewatch.analytics.totals import SCORED, restaurant_totals, totals_by
 from platewatch.functions.dates import month_start
 from platewatch.functions.geo import IN_MAP_BOX
 from platewatch.functions.grades import AWARDED_GRADES, is_known_grade, normal_grade
@@ -107,10 +107,8 @@ class Dashboard:
 
     def sharing_totals(self) -> Dashboard:
         """A dashboard whose grade, month, borough and cuisine panels come from one pass over the inspections."""
-        return replace(
-            self,
-            shared_totals=materialize(totals_by(self._totals("grade", "month"), "boro", "cuisine", "grade", "month")),
-        )
+        totals = totals_by(self._totals("grade", "month"), "boro", "cuisine", "grade", "month")
+        return replace(self, shared_totals=materialize(totals))
 
     def _totals(self, *dimensions: str, only: str = "true") -> DataFrame:
         """Totals in the date range by ``boro``, ``cuisine`` and the dimensions. ``only`` skips unneeded rows."""
@@ -158,7 +156,7 @@ class Dashboard:
 
     def grade_distribution(self) -> DataFrame:
         """Inspections per grade with each grade's share, most frequent first."""
-        totals = self._in_boroughs(self._totals("grade")).where("grade IS NOT NULL")
+        totals = self._in_boroughs(self._totals("grade", only="grade IS NOT NULL")).where("grade IS NOT NULL")
         counts = totals.groupBy("grade").agg(*named(inspections="sum(visits)"))
         return _numbered(
             counts.selectExpr("*", "inspections / sum(inspections) OVER () AS share"), "inspections DESC, grade"
@@ -166,23 +164,25 @@ class Dashboard:
 
     def score_by_borough(self) -> DataFrame:
         """The average score of each borough, best first."""
-        totals = self._totals(only="score IS NOT NULL").where("boro != ''")
+        totals = self._totals(only=SCORED).where("boro != ''")
         return _numbered(self._average_scores(totals, "boro"), "avg_score, boro")
 
     def monthly_score_trend(self) -> DataFrame:
         """The average score of each month that has scored inspections."""
-        return self._average_scores(
-            self._in_boroughs(self._totals("month", only="score IS NOT NULL")), "month"
-        ).orderBy("month")
+        totals = self._in_boroughs(self._totals("month", only=SCORED))
+        return self._average_scores(totals, "month").orderBy("month")
 
     def score_by_cuisine(self, min_inspections: int = MIN_CUISINE_INSPECTIONS, top: int = TOP_CUISINES) -> DataFrame:
         """The cuisines with the worst average scores, among those inspected often enough to tell."""
-        averages = self._average_scores(self._totals(only="score IS NOT NULL"), "cuisine")
+        averages = self._average_scores(self._totals(only=SCORED), "cuisine")
         worst = averages.where(f"inspections >= {min_inspections:d}").orderBy(F.desc("avg_score"), "cuisine").limit(top)
         return _numbered(worst, "avg_score, cuisine", "chart_position")
 
     def top_violations(self, top: int = TOP_VIOLATIONS) -> DataFrame:
-        """The most cited codes with their chart label and colour. The local edition counts null codes as one code."""
+        """The most cited codes with their chart label and colour. The local edition counts null codes as one code.
+
+        Both joins are semi joins with the rows of a hot permit or visit on the left, which adaptive execution splits.
+        """
         visits = self.tables.inspections.where(self.selection.in_date_range).join(
             self._in_boroughs(self.tables.restaurants), "camis", "left_semi"
         )

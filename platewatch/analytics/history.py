@@ -138,9 +138,8 @@ def reinspection_outcomes(
         .selectExpr("camis", "inspection_date", "needed", f"last(offered, true) OVER ({later_days}) AS followup")
         .where("needed AND followup IS NOT NULL")
     )
-    return salted_join(
-        scored.where(missed_a), followups, ["camis", "inspection_date"], row_key="id", how="left"
-    ).selectExpr(
+    paired = salted_join(scored.where(missed_a), followups, ["camis", "inspection_date"], row_key="id", how="left")
+    return paired.selectExpr(
         "id AS inspection_id", "camis", "inspection_date", "score",
         "followup.id AS followup_id",
         "datediff(followup.inspection_date, inspection_date) AS days_between",

@@ -182,12 +182,13 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command("setup", _setup, "root")
-    command("fetch-history", _fetch_history, "root", "pages").add_argument(
-        "--start", type=date.fromisoformat, default=fetch.HISTORY_START
-    )
+    sub = command("fetch-history", _fetch_history, "root", "pages")
+    sub.add_argument("--start", type=date.fromisoformat, default=fetch.HISTORY_START, help="first day to fetch")
     command("fetch-new", _fetch_new, "root", "pages")
     command("import-csv", _import_csv, "root", "source")
-    command("clean", _clean, "raw", "cleaned").add_argument(
+
+    sub = command("clean", _clean, "raw", "cleaned")
+    sub.add_argument(
         "--files",
         choices=("new", "recent", "all"),
         default="new",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
 from platewatch.functions.sql import named
@@ -89,7 +89,7 @@ def clean_listed_files(
 
     A failed file gets no twin, so the next run tries it again. With ``since``, older files are not considered.
     """
-    decisions = select_raw_files(listing.unionByName(cleaned.listing("cleaned")), since).orderBy("file_name").collect()
+    decisions = sorted(select_raw_files(listing.unionByName(cleaned.listing("cleaned")), since).collect())
     skipped = [FileOutcome(row.file_name, "skipped") for row in decisions if row.decision == "already_cleaned"]
     return skipped + clean_files(
         read, [row.file_name for row in decisions if row.decision == "selected"], cleaned, skip
@@ -126,11 +126,8 @@ def clean_csv_texts(files: DataFrame, output_dir: str, skip: Collection[str] = (
             "first_date", "last_date", "fault AS error",
         )
     )
-    totals = Observation()
-    saved = save_table(
-        report.observe(totals, *named(total="count(*)", failed="count(error)")), output_dir, "file_report"
-    )
-    _log_totals(**totals.get)
+    saved = save_table(report, output_dir, "file_report")
+    _log_totals(*saved.selectExpr("count(*)", "count(error)").first())
     return saved
 
 

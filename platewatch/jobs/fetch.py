@@ -24,7 +24,7 @@ from platewatch.operators.merge import high_water_mark
 from platewatch.operators.skew import number_rows
 from platewatch.runtime import local_frame, materialize, run_together
 from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
-from platewatch.sources.api_pages import distinct_pages, page_records, parse_pages
+from platewatch.sources.api_pages import distinct_pages, page_records, pages_concerning, parse_pages
 from platewatch.sources.file_folder import FileFolder, FileTable
 from platewatch.sources.plain_csv import plain_file_names, read_plain_file
 from platewatch.sources.tables import empty_table
@@ -83,11 +83,10 @@ def fetch_history(pages: DataFrame, workspace: Workspace, start: date, end: date
     if names["written"]:
         targets = F.broadcast(outcomes.where("status = 'written'").select("file_name", *_WINDOW))
         in_order = pages.join(targets, _WINDOW).distinct().repartitionByRange("file_name", "page_id")
-        records = page_records(parse_pages(in_order), "file_name", "page_id")
         workspace.raw.write_arranged(
-            records.sortWithinPartitions("file_name", "page_id", "record_no").selectExpr(
-                "monotonically_increasing_id() AS row_id", "file_name", *FIELDS
-            )
+            page_records(parse_pages(in_order), "file_name", "page_id")
+            .sortWithinPartitions("file_name", "page_id", "record_no")
+            .selectExpr("monotonically_increasing_id() AS row_id", "file_name", *FIELDS)
         )
     _finish(workspace, names["written"], names["empty"])
     for name in names["failed"]:
@@ -110,19 +109,23 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     if not pending:
         return empty_table(workspace.spark, RAW_ROWS)
 
+    # The sort samples its input first, which would otherwise parse every page twice.
+    parsed = materialize(parse_pages(distinct_pages(pages_concerning(pages, start, end))).drop("body"))
     records = (
-        page_records(parse_pages(distinct_pages(pages)), "page_id")
+        page_records(parsed, "page_id")
         .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")
         .selectExpr("*", f"concat({window_of('day', start, end, days)}, '.csv') AS file_name")
+        .transform(where_computed, f"file_name IN ({literals(pending)})")
     )
-    # Sorting samples its input first, which would parse every page twice.
-    wanted = materialize(where_computed(records, f"file_name IN ({literals(pending)})"))
-    rows = number_rows(wanted, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
-    _, filled = run_together(
+    rows = number_rows(records, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
+    _, filled, bad_pages = run_together(
         workspace.spark,
         lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)),
-        FileTable(wanted).names,
+        FileTable(rows).names,
+        parsed.where("fault IS NOT NULL").count,
     )
+    if bad_pages:
+        logger.warning("%d bad pages were passed over; their records may be missing", bad_pages)
     _finish(workspace, filled, sorted(set(pending) - set(filled)))
     return rows.selectExpr(*RAW_ROWS.names)
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from platewatch.functions.dates import month_start
 from platewatch.functions.sql import literal, named
@@ -87,7 +87,6 @@ def load_rows(
     citations = merge.resolve_citations(fresh, visits.unionByName(old_visits, allowMissingColumns=True), null_safe)
     links = load.append(LINKS, merge.with_ids(merge.new_links(citations, old_links), last_link_id))
 
-    totals = Observation()
     counts = _count_per_file(
         judged, names,
         restaurants_added=restaurants,
@@ -95,11 +94,10 @@ def load_rows(
         inspections_added=visits,
         links_added=links,
     )
-    entries = load.append(
-        LOAD_LOG, counts.observe(totals, *named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS}))
-    )
+    entries = load.append(LOAD_LOG, counts)
     load.commit()
-    logger.info("committed load %s: %s", load.id, totals.get)
+    for entry in sorted(entries.drop("created_at").collect()):
+        logger.info("loaded %s", entry.asDict())
     return entries
 
 

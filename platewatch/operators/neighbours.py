@@ -146,15 +146,13 @@ def nearest_neighbours(places: DataFrame, key: str, value: str, k: int) -> DataF
     """Add ``neighbours``: the ``k`` nearest other places at any distance, ties going to the lower unique ``key``.
 
     Each is a struct of ``key``, ``value`` and ``metres``, nearest first. Places at one site share a single search,
-    and only the ``k + 1`` lowest keys there can be anyone's neighbours.
+    and only the ``k + 1`` lowest keys there can be anyone's neighbours. Spark applies both rank limits before their
+    shuffles too, so neither a crowded site nor a far-flung search gathers its rows in one task.
     """
     wanted = k + 1
     places = materialize(places)
-    candidates = materialize(
-        places.selectExpr(key, value, "y", "x", f"row_number() OVER (PARTITION BY y, x ORDER BY {key}) AS _rank").where(
-            f"_rank <= {wanted}"
-        )
-    )
+    ranked = places.selectExpr(key, value, "y", "x", f"row_number() OVER (PARTITION BY y, x ORDER BY {key}) AS _rank")
+    candidates = materialize(ranked.where(f"_rank <= {wanted}"))
     searches = materialize(_search_radii(candidates, wanted))
     levels = ", ".join(str(level) for level in sorted(searches.selectExpr("collect_set(level)").first()[0] or [0]))
 

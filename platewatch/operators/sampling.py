@@ -2,52 +2,49 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from platewatch.runtime import local_frame, materialize
+from platewatch.schemas import layout
+
 
-from platewatch.functions.sql import named
-from platewatch.runtime import materialize
+def _quotas(strata: Mapping[str, int], size: int) -> dict[str, int]:
+    """Whole shares of ``size`` in proportion to the strata, the largest remainders being rounded up."""
+    total = sum(strata.values())
+    size = min(size, total)
+    quotas = {name: count * size // total for name, count in strata.items()}
+    by_remainder = sorted(strata, key=lambda name: (quotas[name] * total - strata[name] * size, name))
+    for name in by_remainder[: size - sum(quotas.values())]:
+        quotas[name] += 1
+    return quotas
 
 
 def proportional_sample(frame: DataFrame, stratum: str, key: str, size: int, seed: int = 0) -> DataFrame:
-    """``size`` rows, or all if there are fewer, with each of a few never-null strata within one row of its share.
+    """``size`` rows, or all if there are fewer, with each of a few never-null text strata within one row of its share.
 
     A stratum's rows with the lowest hashes of the unique ``key`` are taken, so the same input gives the same sample
-    however it is partitioned. Counting the hashes by bit length first tells how long a winning hash can be, and
-    only the rows that short, about twice the quota at most, are sorted.
+    however it is partitioned. Counting the hashes by their 63 possible bit lengths first tells how long a winning
+    hash can be, and only the rows that short, about twice the quota at most, are sorted.
     """
-    tickets = materialize(
-        frame.selectExpr("*", f"shiftrightunsigned(xxhash64({key}, {seed}), 1) AS _ticket").selectExpr(
-            "*", "length(bin(_ticket)) AS _bits"
-        )
-    )
-    total = "sum(n) OVER ()"
-    quotas = (
-        tickets.groupBy(stratum, "_bits")
-        .agg(*named(n="count(*)"))
-        .select(
-            "*",
-            *named(
-                total=total,
-                share=f"sum(n) OVER (PARTITION BY {stratum}) * least({size}, {total})",
-                this_short=f"sum(n) OVER (PARTITION BY {stratum} ORDER BY _bits)",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                spare=f"least({size}, total) - sum(IF(n = this_short, share DIV total, 0)) OVER ()",
-                claim=f"dense_rank() OVER (ORDER BY mod(share, total) DESC, {stratum})",
-            ),
-        )
-        .selectExpr("*", "share DIV total + IF(claim <= spare, 1, 0) AS _quota")
-        .where("this_short >= _quota")
-        .groupBy(stratum, "_quota")
-        .agg(*named(_longest="min(_bits)"))
-    )
+    ticket = f"shiftrightunsigned(xxhash64({key}, {seed}), 1)"
+    tickets = materialize(frame.selectExpr("*", f"{ticket} AS _ticket", f"length(bin({ticket})) AS _bits"))
+    histogram = sorted(tickets.groupBy(stratum, "_bits").count().collect())
+
+    strata: Counter[str] = Counter()
+    shorter: dict[tuple[str, int], int] = {}
+    for name, bits, count in histogram:
+        shorter[name, bits] = strata[name]
+        strata[name] += count
+    quotas = _quotas(strata, size)
+    in_the_running = [(name, bits, quotas[name]) for (name, bits), ahead in shorter.items() if ahead < quotas[name]]
+    schema = layout((stratum, "_bits", "_quota"), _bits=LongType(), _quota=LongType())
     return (
-        tickets.join(F.broadcast(quotas), stratum)
-        .where("_bits <= _longest")
+        tickets.join(F.broadcast(local_frame(frame.sparkSession, in_the_running, schema)), [stratum, "_bits"])
         .selectExpr("*", f"row_number() OVER (PARTITION BY {stratum} ORDER BY _ticket, {key}) AS _place")
         .where("_place <= _quota")
         .select(*frame.columns)

@@ -92,18 +92,18 @@ def load_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
     store = _seeded(_workspace(spark, output_dir).store, data_dir)
     earlier = store.committed_loads()
     load_rows(store, _cleaned(spark, data_dir), "incremental")
-    old, new = store.tables(earlier), store.tables(store.committed_loads() - earlier)
+    added = store.committed_loads() - earlier
 
     def flagged(table: TableSpec) -> DataFrame:
-        return (
-            _old_and_new(old.read(table), new.read(table), table.schema.names)
-            if table in (INSPECTIONS, LINKS)
-            else store.read(table)
-        )
-
-    return describe_visits(StoreTables(flagged), all_links="count(*)", added="count_if(is_new)").selectExpr(
-        *VISIT_KEY, "score", "grade", "record_date", "dba", "is_new",
-        "coalesce(all_links, 0) AS links", "coalesce(added, 0) AS new_links",
+        rows = _old_and_new(store.read(table, earlier), store.read(table, added), table.schema.names)
+        return rows.withColumnRenamed("is_new", f"new_in_{table.name}")
+
+    visits = describe_visits(StoreTables(flagged), cited="count(*)", gained=f"count_if(new_in_{LINKS.name})")
+    return visits.selectExpr(
+        *VISIT_KEY, "score", "grade", "record_date", "dba",
+        f"new_in_{INSPECTIONS.name} AS is_new",
+        "coalesce(cited, 0) AS links",
+        "coalesce(gained, 0) AS new_links",
     )
 
 
@@ -202,9 +202,8 @@ def replicate_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     replica = f"{output_dir or scratch_dir(spark, 'copy')}/replica"
     for _ in range(refreshes):
         replicate.replicate(spark, data_dir, replica)
-    return profile_columns(open_tables(spark, replica)).selectExpr(
-        "*", f"{replicate.is_ready(spark, replica)} AS ready"
-    )
+    ready = replicate.is_ready(spark, replica)
+    return profile_columns(open_tables(spark, replica)).selectExpr("*", f"{ready} AS ready")
 
 
 def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.sql import assigned, literal, literals, named
+from platewatch.functions.text import matches
 from platewatch.schemas import API_PAGES, FIELDS
 
 # Every value is a JSON string, except that location is usually a GeoJSON point.
@@ -32,6 +34,19 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def pages_concerning(pages: DataFrame, start: date, end: date) -> DataFrame:
+    """The pages that were requested for the span or may hold a record inspected in it.
+
+    Searching the text is much cheaper than shuffling and parsing it, which spares a daily run the old pages. A page
+    that writes an ASCII character as an escape could be hiding a date, so it is kept.
+    """
+    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    openings = "|".join(f"{year:04d}-{month + 1:02d}" for year, month in (divmod(number, 12) for number in months))
+    mentioned = matches("body", rf'"inspection_date"\s*:\s*"(?:{openings})')
+    escaped = matches("body", r"\\u00[2-7]")
+    return pages.where(f"window_end >= {literal(start)} AND window_start <= {literal(end)} OR {mentioned} OR {escaped}")
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once. A page that was landed again is an exact copy, so copies merge before the shuffle."""
     return pages.select(*API_PAGES.names).distinct()

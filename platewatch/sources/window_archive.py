@@ -31,12 +31,9 @@ class WindowArchive:
         Parts are sorted by date and permit, so Parquet statistics can skip most of them. Sorting on ``row_id`` too lets
         a busy day or permit be split between tasks.
         """
-        filed = rows.selectExpr("*", f"{self._window} AS window_name").orderBy(
-            "window_name", "inspection_date", "camis", "row_id"
-        )
-        filed.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("window_name").parquet(self._path)
+        filed = rows.selectExpr("*", f"{self._window} AS window_name")
+        writer = filed.orderBy("window_name", "inspection_date", "camis", "row_id").write.partitionBy("window_name")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
     def windows(self) -> list[tuple[date, date]]:
         """The first and last day of each window that holds rows, oldest first."""

@@ -52,6 +52,14 @@ def test_a_page_is_good_exactly_if_it_is_an_array_of_objects(spark, text_fields)
         assert (page.fault, page.n) == expected, page.body
 
 
+def test_old_pages_are_passed_over_only_if_they_cannot_hold_the_span(spark):
+    hidden = "".join(f"\\u{ord(character):04x}" for character in "2024-12-31")
+    days = ["2024-12-31", "2025-01-02T00:00:00", hidden, "2024-11-30", "2025-02-01"]
+    bodies = [f'[{{"record_date":"2025-01-01","inspection_date" :\n"{day}"}}]' for day in days]
+    kept = api_pages.pages_concerning(pages(spark, bodies), date(2024, 12, 30), date(2025, 1, 2))
+    assert tuples(kept, "page_id") == [(0,), (1,), (2,)]
+
+
 def test_pages_saved_as_json_files(spark, tmp_path):
     window = tmp_path / "2020-01-01_2020-03-30"
     window.mkdir()
