@@ -20,7 +20,7 @@ from platewatch.functions.geo import IN_MAP_BOX, grid_cell
 from platewatch.functions.grades import normal_grade
 from platewatch.functions.numbers import compare_means, exact, rounded_ratio
 from platewatch.functions.sql import assigned, named
-from platewatch.functions.text import ALL, label, non_blank, or_all
+from platewatch.functions.text import ALL, label, non_blank
 from platewatch.operators.filters import where_one_of
 from platewatch.operators.ridge import ridge_effects
 from platewatch.runtime import materialize
@@ -146,50 +146,44 @@ def adjusted_strictness(tables: StoreTables, penalty: float = 10.0) -> DataFrame
     )
 
 
+def _also_as_totals(frame: DataFrame, *dimensions: str) -> DataFrame:
+    """Repeat each row under every roll-up of the dimensions. Unlike ``cube``, this keeps the rows' partitioning."""
+    for name in dimensions:
+        frame = frame.withColumns(assigned(**{name: f"explode(array({name}, '{ALL}'))"}))
+    return frame
+
+
 def filter_cube(tables: StoreTables) -> DataFrame:
     """Counts and mean score for every combination of borough, cuisine, inspection type and year, with all roll-ups.
 
     A restaurant has one borough and one cuisine. Rolling type and year up within each permit first therefore makes
-    the number of distinct restaurants a plain sum, and the sixteen-fold cube never sees single inspections.
+    the number of distinct restaurants a plain sum. That roll-up reuses the join's partitioning, so no row is
+    repeated before a large shuffle.
     """
-    counts = {name: f"sum({name})" for name in ("inspections", "scored", "points", "grade_a")}
-    per_permit = (
-        tables.inspections.withColumns(
-            assigned(
-                inspection_type=label("inspection_type"),
-                year=label("lpad(CAST(year(inspection_date) AS STRING), 4, '0')"),
-            )
-        )
-        .groupingSets(
-            [["camis", "inspection_type", "year"], ["camis", "inspection_type"], ["camis", "year"], ["camis"]],
-            "camis", "inspection_type", "year",
-        )
-        .agg(
-            *named(
-                inspections="count(*)",
-                scored="count(score)",
-                points="sum(score)",
-                grade_a=f"count_if({normal_grade('grade')} = 'A')",
-            )
-        )
-    )
+    dimensions = ("boro", "cuisine", "inspection_type", "year")
+    counts = {
+        "inspections": "count(*)",
+        "scored": "count(score)",
+        "points": "sum(score)",
+        "grade_a": f"count_if({normal_grade('grade')} = 'A')",
+    }
+    sums = {name: f"sum({name})" for name in counts}
+    year = label("lpad(CAST(year(inspection_date) AS STRING), 4, '0')")
     places = tables.restaurants.select("camis", *named(boro=label("boro"), cuisine=label("cuisine_description")))
     return (
-        per_permit.join(places, "camis")
-        .groupBy("boro", "cuisine", *named(inspection_type=or_all("inspection_type"), year=or_all("year")))
-        .agg(*named(restaurants="count(*)", **counts))
-        .selectExpr("* EXCEPT (boro)", f"explode(array(boro, '{ALL}')) AS boro")
-        .selectExpr("* EXCEPT (cuisine)", f"explode(array(cuisine, '{ALL}')) AS cuisine")
-        .groupBy("boro", "cuisine", "inspection_type", "year")
-        .agg(
-            *named(
-                inspections="sum(inspections)",
-                restaurants="sum(restaurants)",
-                scored="sum(scored)",
-                avg_score="try_divide(sum(points), sum(scored))",
-                grade_a="sum(grade_a)",
-            )
-        )
+        tables.inspections.groupBy("camis", *named(inspection_type=label("inspection_type"), year=year))
+        .agg(*named(**counts))
+        .repartition("camis")
+        .join(places, "camis")
+        .transform(_also_as_totals, "inspection_type", "year")
+        .groupBy("camis", *dimensions)
+        .agg(*named(**sums))
+        .groupBy(*dimensions)
+        .agg(*named(restaurants="count(*)", **sums))
+        .transform(_also_as_totals, "boro", "cuisine")
+        .groupBy(*dimensions)
+        .agg(*named(restaurants="sum(restaurants)", **sums))
+        .selectExpr(*dimensions, "inspections", "restaurants", "scored", f"{MEAN_SCORE} AS avg_score", "grade_a")
     )
 
 

@@ -19,6 +19,7 @@ from platewatch.sources.store import open_tables
 from platewatch.sources.tables import read_table
 from platewatch.streaming.ingest import PageIngest, clean_arriving_files, load_arriving_files
 from platewatch.streaming.live_tables import LatestGrades, MonthlyScores, ViolationCounts
+from platewatch.streaming.tables import BatchTable
 
 
 def _deliver_files(rows: DataFrame, output_dir: str) -> Iterator[FileFolder]:
@@ -34,10 +35,11 @@ def _deliver_files(rows: DataFrame, output_dir: str) -> Iterator[FileFolder]:
 
 def _deliver_rows(rows: DataFrame, key: str, output_dir: str) -> Iterator[DataFrame]:
     """Put the rows into the inbox in two halves, in no particular order, yielding its stream after each delivery."""
-    inbox = f"{output_dir}/inbox"
+    inbox = BatchTable(rows.sparkSession, f"{output_dir}/inbox", rows.schema)
     for number, side in enumerate(("< 0", ">= 0")):
-        rows.where(f"xxhash64({key}) {side}").write.mode("ignore").parquet(f"{inbox}/delivery-{number}")
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        if number not in inbox.batch_ids():
+            inbox.write(rows.where(f"xxhash64({key}) {side}"), number)
+        yield inbox.read_stream()
 
 
 def stream_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

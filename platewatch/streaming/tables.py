@@ -44,6 +44,10 @@ class BatchTable:
         """All rows, or those of the batches before one, which is what that batch must see even when it is retried."""
         return self.read_batches(self.batch_ids(before)).drop("batch")
 
+    def read_stream(self) -> DataFrame:
+        """The rows as they are written."""
+        return self._spark.readStream.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
 
 class SnapshotTable(BatchTable):
     """A small table that each batch writes anew in full."""

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from platewatch.jobs.load import row_counts
+from platewatch.plans import streams
 from platewatch.schemas import LOADABLE_ROWS
 from platewatch.sources.file_folder import FileFolder
 from platewatch.sources.store import PendingLoad
@@ -159,3 +160,11 @@ def test_upserts_survive_snapshots(spark, tmp_path):
     assert tuples(current.read()) == [("a", 3), ("b", 1), ("c", 2)]
     assert tuples(current.read(before=2)) == [("a", 0), ("b", 1)]
     assert all("batch=2" in path or "batch=3" in path for path in current.read().inputFiles())
+
+
+@pytest.mark.parametrize("backfill", [streams.stream_latest_grade, streams.stream_monthly_scores])
+def test_a_backfill_can_be_run_again(spark, awkward_dir, tmp_path, backfill):
+    first = tuples(backfill(spark, awkward_dir, str(tmp_path)))
+    written = set(tmp_path.rglob("part-*"))
+    assert tuples(backfill(spark, awkward_dir, str(tmp_path))) == first
+    assert set(tmp_path.rglob("part-*")) == written
