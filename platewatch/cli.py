@@ -58,7 +58,10 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the folders and store tables that are absent."""
-    _workspace(spark, args).set_up()
+    workspace = _workspace(spark, args)
+    workspace.set_up()
+    if args.restore:
+        workspace.store.restore(open_tables(spark, args.restore))
 
 
 def _fetch_history(spark: SparkSession, args: Namespace) -> None:
@@ -117,7 +120,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """The scheduled run: fetch, clean and load what is new."""
-    end_to_end.update_store(_pages(spark, args), _workspace(spark, args), args.end, args.days)
+    end_to_end.update_store(_pages(spark, args), _workspace(spark, args), args.end, args.days, args.look_back)
 
 
 def _replicate(spark: SparkSession, args: Namespace) -> None:
@@ -181,7 +184,11 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return sub
 
-    command("setup", _setup, "root")
+    sub = command("setup", _setup, "root")
+    sub.add_argument(
+        "--restore", metavar="PATH", help="fill a new store from a replica or an export of the four tables"
+    )
+
     sub = command("fetch-history", _fetch_history, "root", "pages")
     sub.add_argument("--start", type=date.fromisoformat, default=fetch.HISTORY_START, help="first day to fetch")
     command("fetch-new", _fetch_new, "root", "pages")
@@ -204,7 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--null-safe", action="store_true", help="take null parts of a visit's key for equal")
 
     command("build", _build, "root")
-    command("update", _update, "root", "pages")
+    sub = command("update", _update, "root", "pages")
+    sub.add_argument(
+        "--look-back", type=int, default=0, metavar="DAYS", help="also fetch visits this long before the cursor"
+    )
+
     command("replicate", _replicate, "store", "output")
 
     sub = command("dashboard", _dashboard, "store", "output")

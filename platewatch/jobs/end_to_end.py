@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -38,12 +38,16 @@ def build_store(raw: DataFrame, workspace: Workspace) -> None:
     verify_full_load(workspace.store, workspace.cleaned.read())
 
 
-def update_store(pages: DataFrame, workspace: Workspace, end: date, days: int = WINDOW_DAYS) -> list[str]:
+def update_store(
+    pages: DataFrame, workspace: Workspace, end: date, days: int = WINDOW_DAYS, look_back_days: int = 0
+) -> list[str]:
     """Fetch from the store's cursor to ``end``, clean, and merge what is new. Returns the names of the files loaded.
 
-    Files that an earlier run fetched or cleaned but did not load are taken up too.
+    Files that an earlier run fetched or cleaned but did not load are taken up too. ``look_back_days`` starts the fetch
+    that much earlier, to catch older visits that were published only now.
     """
     workspace.set_up()
-    fetch_from(pages, workspace, fetch_cursor(workspace.store.tables().inspections), end, days)
+    start = fetch_cursor(workspace.store.tables().inspections) - timedelta(look_back_days)
+    fetch_from(pages, workspace, start, end, days)
     require_cleaned(clean_folder(workspace.raw, workspace.cleaned))
     return _load_cleaned(workspace, "incremental")

@@ -114,13 +114,17 @@ def load_files(
 
     A file is committed wholly or not at all, and the result does not depend on ``files_per_commit``. Fewer files per
     commit lose less work in a stop; more of them compare with the store less often. The default is one commit.
+
+    Mode ``all`` also takes up files of which an incremental load left rows out, such as an old window fetched late.
     """
     if files_per_commit is not None and (files_per_commit < 1 or mode == "incremental"):
         raise ValueError(
             "files_per_commit must be positive and needs mode 'all': "
             "a partly committed incremental load would move the cursor past the files that remain"
         )
-    pending = sorted(set(names) - set(FileTable(store.read(LOAD_LOG)).names()))
+    log = store.read(LOAD_LOG)
+    finished = log.where("rows_before_cursor = 0") if mode == "all" else log
+    pending = sorted(set(names) - set(FileTable(finished).names()))
     size = files_per_commit or max(len(pending), 1)
     for first in range(0, len(pending), size):
         batch = pending[first : first + size]

@@ -46,9 +46,8 @@ def _workspace(spark: SparkSession, output_dir: str | None) -> Workspace:
 
 
 def _seeded(store: Store, data_dir: str, tables: Collection[TableSpec] = STORE_TABLES) -> Store:
-    """The store with a copy of the folder's tables, apart from those that an earlier run has filled."""
-    missing = [table for table in tables if not store.is_loaded(table)]
-    return store.import_tables(open_tables(store.spark, data_dir), missing) if missing else store
+    """The store, started from a copy of the folder's tables."""
+    return store.restore(open_tables(store.spark, data_dir), tables)
 
 
 def describe_visits(tables: StoreTables, **link_totals: str) -> DataFrame:

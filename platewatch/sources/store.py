@@ -77,10 +77,6 @@ class Store:
         written = Folder(self.spark, f"{self.root}/{table.name}").children()
         return [self.load_path(table, load_id) for load_id in sorted(loads) if f"load={load_id}" in written]
 
-    def is_loaded(self, table: TableSpec) -> bool:
-        """Whether any committed load has written to the table."""
-        return bool(self._paths(table))
-
     def read(self, table: TableSpec, loads: Collection[str] | None = None) -> DataFrame:
         """The rows that the given loads added to a table; by default, all committed rows."""
         paths = self._paths(table, loads)
@@ -100,6 +96,13 @@ class Store:
         load.commit()
         return self
 
+    def restore(self, source: StoreTables, tables: Collection[TableSpec] = STORE_TABLES) -> Store:
+        """Import those of the tables that no load has written to yet, so that restoring twice doubles nothing."""
+        unloaded = [table for table in tables if not self._paths(table)]
+        if unloaded:
+            self.import_tables(source, unloaded)
+        return self
+
 
 class PendingLoad:
     """Rows on their way into the store. ``before`` is the store as this load found it."""

@@ -11,7 +11,7 @@ from platewatch.cli import main, named_queries
 from platewatch.sources.store import open_tables
 from platewatch.streaming.ingest import PageIngest
 from platewatch.streaming.live_tables import LatestGrades, MonthlyScores
-from tests.samples import table, tuples
+from tests.samples import table, tuples, write_tables
 
 
 @pytest.fixture
@@ -71,6 +71,18 @@ def test_stage_by_stage(spark, tmp_path, run):
     ]
 
 
+def test_a_restored_store_catches_up_on_late_records(spark, tmp_path, run):
+    (tmp_path / "export").mkdir()
+    write_tables(tmp_path / "export", inspections=[{"id": 1, "camis": "9", "record_date": date(2020, 1, 20)}])
+    late = {"camis": "4", "dba": "x", "inspection_date": "2020-01-10", "record_date": "2020-02-20"}
+    page = {"page_id": 3, "http_status": 200, "body": json.dumps([late])}
+    table(spark, "api_pages", [page]).write.mode("append").parquet(f"{tmp_path}/pages")
+    run("setup --root @site --restore @export")
+    run("setup --root @site --restore @export")
+    run("update --root @site --pages @pages --end 2020-02-29 --look-back 30")
+    assert tuples(open_tables(spark, f"{tmp_path}/site/store").inspections, "camis") == [("2",), ("4",), ("9",)]
+
+
 def test_streams(spark, tmp_path, run):
     run("stream-pages --source @pages --output @taken")
     assert PageIngest(spark, f"{tmp_path}/taken").records.read().count() == 2

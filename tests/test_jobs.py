@@ -212,6 +212,15 @@ def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
         load.load_rows(store, cleaned, "newest")
 
 
+def test_a_full_load_takes_up_a_file_that_the_cursor_passed_over(spark, workspace):
+    store = workspace.store.restore(store_tables(spark, inspections=[{"id": 1, "camis": "9", "record_date": END}]))
+    old = {"row_id": 1, "file_name": FIRST, "camis": "1", "record_date": START}
+    files = FileTable(table(spark, "cleaned_inspections", [old]))
+    runs = [load.load_files(store, files.read, [FIRST, SECOND], mode) for mode in ["incremental"] * 2 + ["all"] * 2]
+    assert runs == [[FIRST, SECOND], [], [FIRST], []]
+    assert counts(store) == [1, 0, 2, 0]
+
+
 def test_the_build_sets_rejects_aside_and_verifies_the_store(spark, workspace):
     end_to_end.build_store(
         raw_rows(spark, a=[record("1", latitude="5000"), record("2", score="13.5"), record("3", score="4e4")]),
