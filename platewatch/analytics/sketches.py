@@ -68,7 +68,8 @@ def frequent_values(rows: DataFrame, fields: Sequence[str] = PROFILED_FIELDS, sh
     """Per text field, every value that at least ``share`` of all rows hold, and none that under half as many hold.
 
     One pass fills a frequent-items sketch per field, sized so that a count is off by less than a quarter of ``share``.
-    Sketches merge in two steps, so no task receives one from every other.
+    Sketches merge in two steps, so no task receives one from every other. The second step is grouped too, so that
+    empty input gives no row and no sketch is asked to merge nothing.
     """
     tracked, reported = math.ceil(14 / share), math.ceil(2 / share)
     per_group = {name: f"approx_top_k_accumulate({name}, {tracked})" for name in fields}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.numbers import to_coordinate
 from platewatch.functions.sql import all_present, assigned, literal, named
 from platewatch.operators.skew import first_per_key
-from platewatch.runtime import fits_broadcast, materialize
+from platewatch.runtime import fits_broadcast, materialize, run_together
 from platewatch.schemas import (
     COORDINATE_FIELDS,
     FILE_ORDER,
@@ -39,6 +39,8 @@ HAS_WHOLE_KEY = all_present(VISIT_KEY)
 
 # Each task numbers its rows in a range of 2**33 ids of its own, so 2**52 ids serve half a million tasks.
 _ID_RANGE_BITS = 52
+# A batch with more days than this covers most of any history, and listing them would only slow the planner.
+_MAX_LISTED_DAYS = 1000
 _OTHER_KEY = {f"_other_{name}": name for name in VISIT_KEY}
 
 
@@ -80,10 +82,19 @@ def stored_counterparts(
 ) -> tuple[DataFrame, DataFrame]:
     """Stored visits (id and key) and links that include all with which the rows could conflict.
 
-    For a batch whose keys are measured to be small, the store is filtered by them while it is scanned, so a daily
-    load shuffles none of the history. A larger batch gets the whole tables and meets them in shuffle joins.
+    Only visits on the batch's days are read, which lets Parquet skip most of the history. If the batch's keys are
+    measured to be small, they also filter both tables during the scan, so a daily load shuffles none of the history.
+    A larger batch meets what is left in shuffle joins.
     """
-    if not fits_broadcast(rows.select(*VISIT_KEY)):
+    days, is_small = run_together(
+        rows.sparkSession,
+        lambda: rows.selectExpr("collect_set(unix_date(inspection_date))").first()[0],
+        lambda: fits_broadcast(rows.select(*VISIT_KEY)),
+    )
+    on_those_days = f"inspection_date IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})"
+    if len(days) <= _MAX_LISTED_DAYS:
+        inspections = inspections.where(f"{on_those_days} OR ({null_safe} AND inspection_date IS NULL)")
+    if not is_small:
         return inspections, links
     keys = F.broadcast(rows.select(*named(**_OTHER_KEY)).distinct())
     matching = inspections.join(keys, _same_visit(null_safe), "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.sql import assigned, named, quoted
-from platewatch.runtime import materialize
+from platewatch.runtime import local_frame, materialize
 
 ROWS_PER_SLICE = 250_000
 MAX_HOT_KEYS = 10_000
@@ -40,6 +40,24 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return _pick("max_by", frame, keys, order, totals)
 
 
+def _hot_keys(facts: DataFrame, keys: Sequence[str], row_key: str, rows_per_slice: int) -> DataFrame | None:
+    """The keys that fill more than one slice, with their number of ``_slices``; ``None`` if there are none.
+
+    The sizes are estimated from the rows with the lowest hashes, and at most ``MAX_HOT_KEYS`` keys are listed.
+    """
+    probes = min(_PROBES_PER_SLICE, rows_per_slice)
+    largest = (
+        facts.where(f"shiftrightunsigned(xxhash64({row_key}), 2) < {2**62 * probes // rows_per_slice}L")
+        .groupBy(*keys)
+        .agg(*named(_slices=f"CAST(ceil(count(*) / {probes}) AS INT)"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"))
+        .limit(MAX_HOT_KEYS)
+    )
+    found = largest.collect()
+    return F.broadcast(local_frame(facts.sparkSession, found, largest.schema)) if found else None
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -51,22 +69,16 @@ def salted_join(
     """An inner or left join that cuts the hot keys of ``facts`` into slices by a hash of ``row_key``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which a freshly
-    aggregated ``lookup`` does not. Only the lookup rows of hot keys are repeated. Their broadcast list is estimated
-    from the rows with the lowest hashes and has at most ``MAX_HOT_KEYS`` entries. It only steers the slicing: every
-    row joins, whether or not its key is listed.
+    aggregated ``lookup`` does not. One narrow pass finds the hot keys, and only their lookup rows are repeated. That
+    pass merely steers the slicing: every row joins, whether or not its key was noticed.
     """
     keys = list(keys)
-    probes = min(_PROBES_PER_SLICE, rows_per_slice)
-    hot = F.broadcast(
-        facts.where(f"shiftrightunsigned(xxhash64({row_key}), 2) < {2**62 * probes // rows_per_slice}L")
-        .groupBy(*keys)
-        .agg(*named(_slices=f"CAST(ceil(count(*) / {probes}) AS INT)"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    sliced = facts.join(hot, keys, "left").selectExpr("*", f"pmod(hash({row_key}), coalesce(_slices, 1)) AS _salt")
-    repeated = lookup.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _salt")
+    hot = _hot_keys(facts, keys, row_key, rows_per_slice)
+    if hot is None:
+        return facts.join(lookup, keys, how)
+    slices = "coalesce(_slices, 1)"
+    sliced = facts.join(hot, keys, "left").selectExpr("*", f"pmod(hash({row_key}), {slices}) AS _salt")
+    repeated = lookup.join(hot, keys, "left").selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
     return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
