@@ -26,21 +26,23 @@ def _repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.join(rows.groupBy(*table.unique_key).agg(*named(id="min(id)")).select("id"), "id", "left_anti")
 
 
+def _orphans(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not found in the first column of ``parents``."""
+    return salted_join(rows, parents.selectExpr(f"{parents.columns[0]} AS {key}"), [key], row_key="id", how="left_anti")
+
+
 def _coded(tables: StoreTables) -> DataFrame:
     return tables.links.where("violation_code IS NOT NULL")
 
 
 # Each check by name: the table whose rows it judges, and how it finds the offenders.
 INTEGRITY_CHECKS: dict[str, tuple[TableSpec, Callable[[StoreTables], DataFrame]]] = {
-    "inspection_without_restaurant": (INSPECTIONS, lambda t: t.inspections.join(t.restaurants, "camis", "left_anti")),
+    "inspection_without_restaurant": (INSPECTIONS, lambda t: _orphans(t.inspections, "camis", t.restaurants)),
     "inspection_null_key": (INSPECTIONS, lambda t: t.inspections.where(f"NOT {HAS_WHOLE_KEY}")),
     "inspection_repeated_key": (INSPECTIONS, lambda t: _repeats(t.inspections, INSPECTIONS)),
-    "link_without_inspection": (
-        LINKS,
-        lambda t: t.links.join(t.inspections.selectExpr("id AS inspection_id"), "inspection_id", "left_anti"),
-    ),
+    "link_without_inspection": (LINKS, lambda t: _orphans(t.links, "inspection_id", t.inspections)),
     "link_null_code": (LINKS, lambda t: t.links.where("violation_code IS NULL")),
-    "link_unknown_code": (LINKS, lambda t: _coded(t).join(t.violations, "violation_code", "left_anti")),
+    "link_unknown_code": (LINKS, lambda t: _orphans(_coded(t), "violation_code", t.violations)),
     "link_repeated_pair": (LINKS, lambda t: _repeats(_coded(t), LINKS)),
     "restaurant_without_inspection": (
         RESTAURANTS,
@@ -138,19 +140,21 @@ def profile_columns(tables: StoreTables) -> DataFrame:
 def flatten(tables: StoreTables) -> DataFrame:
     """The store as flat records again: one per link, or one for a visit without links. ``location`` is not stored.
 
-    Visits without links get an empty link first. That makes the wide join an inner one, in which adaptive execution
-    can split a visit with very many links as it splits a permit with very many visits.
+    Visits without links get an empty link first. That makes the wide join an inner one, which can be salted for a
+    visit with very many links just as the other is for a permit with very many visits.
     """
     visits = tables.inspections.withColumnRenamed("id", "inspection_id")
     links = tables.links.selectExpr("inspection_id", "id AS link_id", "violation_code")
     linked = links.select("inspection_id").distinct()
     unlinked = visits.select("inspection_id").join(linked, "inspection_id", "left_anti")
-    return (
-        visits.join(tables.restaurants, "camis")
-        .join(links.unionByName(unlinked, allowMissingColumns=True), "inspection_id")
-        .join(tables.violations, "violation_code", "left")
-        .selectExpr("inspection_id", "link_id", *(name for name in FIELDS if name != "location"))
+    records = salted_join(
+        links.unionByName(unlinked, allowMissingColumns=True),
+        salted_join(visits, tables.restaurants, ["camis"], row_key="inspection_id"),
+        ["inspection_id"],
+        row_key="link_id",
     )
+    described = salted_join(records, tables.violations, ["violation_code"], "inspection_id, link_id", how="left")
+    return described.selectExpr("inspection_id", "link_id", *(name for name in FIELDS if name != "location"))
 
 
 def grade_score_agreement(inspections: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def reconcile_files(rows: DataFrame, tables: StoreTables) -> DataFrame:
     # A stored visit answers for rows without a code, and each of its links for the rows with that code.
     finding = "struct(violation_code) AS finding"
     stored = (
-        visits.join(tables.links.select(*LINKS.unique_key), "inspection_id")
+        salted_join(tables.links, visits, ["inspection_id"], row_key="id")
         .unionByName(visits, allowMissingColumns=True)
         .selectExpr(*key, finding, "true AS is_stored")
         .distinct()

@@ -18,7 +18,7 @@ from platewatch.functions.sql import literal, named
 from platewatch.functions.text import UNKNOWN, non_blank, short_label
 from platewatch.operators.filters import where_one_of
 from platewatch.operators.sampling import proportional_sample
-from platewatch.operators.skew import last_per_key
+from platewatch.operators.skew import last_per_key, salted_join
 from platewatch.runtime import materialize
 from platewatch.sources.tables import StoreTables
 
@@ -179,16 +179,13 @@ class Dashboard:
         return _numbered(worst, "avg_score, cuisine", "chart_position")
 
     def top_violations(self, top: int = TOP_VIOLATIONS) -> DataFrame:
-        """The most cited codes with their chart label and colour. The local edition counts null codes as one code.
-
-        Both joins are semi joins with the rows of a hot permit or visit on the left, which adaptive execution splits.
-        """
-        visits = self.tables.inspections.where(self.selection.in_date_range).join(
-            self._in_boroughs(self.tables.restaurants), "camis", "left_semi"
-        )
+        """The most cited codes with their chart label and colour. The local edition counts null codes as one code."""
+        permits = self._in_boroughs(self.tables.restaurants).select("camis")
+        dated = self.tables.inspections.where(self.selection.in_date_range)
+        visits = salted_join(dated, permits, ["camis"], row_key="id", how="left_semi").selectExpr("id AS inspection_id")
         links = self.tables.links.where("violation_code IS NOT NULL") if self.edition.tidies else self.tables.links
         counts = (
-            links.join(visits.selectExpr("id AS inspection_id"), "inspection_id", "left_semi")
+            salted_join(links, visits, ["inspection_id"], row_key="id", how="left_semi")
             .groupBy("violation_code")
             .agg(*named(citations="count(*)"))
             .orderBy(F.desc("citations"), F.asc_nulls_last("violation_code"))

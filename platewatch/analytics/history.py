@@ -26,9 +26,9 @@ def _dated_grades(inspections: DataFrame) -> DataFrame:
 def restaurant_profiles(tables: StoreTables) -> DataFrame:
     """One row of features per restaurant, inspected or not: counts, mean and worst score, dates and citations."""
     severity = tables.violations.selectExpr("violation_code", "trim(critical_flag) = 'Critical' AS critical")
+    coded = tables.links.where("violation_code IS NOT NULL")
     per_visit = (
-        tables.links.where("violation_code IS NOT NULL")
-        .join(severity, "violation_code", "left")
+        salted_join(coded, severity, ["violation_code"], row_key="id", how="left")
         .groupBy(*named(id="inspection_id"))
         .agg(*named(cited="count(*)", critical="count_if(critical)"))
     )

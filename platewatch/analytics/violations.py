@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewatch.functions.sql import named
 from platewatch.functions.text import label
 from platewatch.operators.merge import HAS_WHOLE_KEY
-from platewatch.operators.skew import with_previous
-from platewatch.runtime import fits_broadcast, materialize
+from platewatch.operators.skew import salted_join, with_previous
+from platewatch.runtime import materialize, materialize_as_table
 from platewatch.sources.tables import StoreTables
 
 
 def _coded_links(tables: StoreTables) -> DataFrame:
-    """The inspection ``id`` and the code of every link that has a code."""
-    return tables.links.where("violation_code IS NOT NULL").selectExpr("inspection_id AS id", "violation_code")
+    """The inspection's ``id``, the ``link_id`` and the code of every link that has a code."""
+    coded = tables.links.where("violation_code IS NOT NULL")
+    return coded.selectExpr("inspection_id AS id", "id AS link_id", "violation_code")
 
 
 def repeat_violations(tables: StoreTables) -> DataFrame:
@@ -24,7 +24,7 @@ def repeat_violations(tables: StoreTables) -> DataFrame:
         tables.inspections.where(HAS_WHOLE_KEY).select("id", "camis", "inspection_date"),
         "camis", "inspection_date", "id", "id",
     )
-    citations = _coded_links(tables).distinct()
+    citations = _coded_links(tables).drop("link_id").distinct()
     earlier = citations.selectExpr("id AS earlier_id", "violation_code", "true AS cited_then")
     # A first inspection looks itself up and is then discounted; a null key would send all of them to a few tasks.
     return (
@@ -53,13 +53,13 @@ def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
     and pairs are summed in the task that forms them.
     """
     links = _coded_links(tables)
-    common = materialize(
+    common = materialize_as_table(
         links.groupBy("violation_code")
         .agg(*named(is_common=f"IF(min(id) = max(id), 1, count(*)) >= {min_together:d}"))
         .where("is_common")
     )
     code_sets = materialize(
-        links.join(F.broadcast(common) if fits_broadcast(common) else common, "violation_code", "left")
+        salted_join(links, common, ["violation_code"], row_key="link_id", how="left")
         .groupBy("id")
         .agg(*named(codes="sort_array(collect_set(IF(is_common, violation_code, NULL)))"))
         .join(tables.inspections, "id", "left_semi")
@@ -83,16 +83,12 @@ def violation_pairs(tables: StoreTables, min_together: int = 5) -> DataFrame:
     )
 
 
-def citations_per_permit(tables: StoreTables) -> DataFrame:
-    """The number ``n`` of links per permit and code. Adaptive execution splits a visit with very many links."""
-    citations = _coded_links(tables).join(tables.inspections, "id")
-    return citations.groupBy("camis", "violation_code").agg(*named(n="count(*)"))
-
-
 def top_violations_by_area(tables: StoreTables, top: int = 3) -> DataFrame:
     """Each neighbourhood's most cited codes, with their share there and in the whole city."""
     counts = materialize(
-        citations_per_permit(tables)
+        salted_join(_coded_links(tables), tables.inspections.select("id", "camis"), ["id"], row_key="link_id")
+        .groupBy("camis", "violation_code")
+        .agg(*named(n="count(*)"))
         .join(tables.restaurants, "camis")
         .groupBy("violation_code", *named(nta=label("nta")))
         .agg(*named(citations="sum(n)"))

@@ -12,6 +12,7 @@ from collections.abc import Hashable, Iterable
 from pyspark.sql import DataFrame
 
 from platewatch.functions.sql import named
+from platewatch.operators.skew import salted_join
 from platewatch.runtime import local_frame, materialize_as_table
 
 # Once no more edges than this are left, settling them directly is cheaper than scheduling further passes.
@@ -21,7 +22,7 @@ SMALL_REMAINDER = 50_000
 def _replace(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the one it was merged into, if any."""
     targets = merges.selectExpr(f"node AS {column}", "component AS _target")
-    return frame.join(targets, column, "left").selectExpr(
+    return salted_join(frame, targets, [column], row_key=", ".join(frame.columns), how="left").selectExpr(
         *(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in frame.columns)
     )
 
@@ -43,8 +44,8 @@ def _union_find(edges: Iterable[tuple[Hashable, Hashable]]) -> list[tuple[Hashab
 def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges ``(a, b)``; a loop just declares its node.
 
-    A component is named after one of its nodes. Neighbours are reduced before the shuffle and every join reads
-    written tables, which lets adaptive execution split a hub that holds most of the edges.
+    A component is named after one of its nodes. Neighbours are reduced before the shuffle and the joins are salted,
+    so a hub may hold most of the edges.
     """
     edges = materialize_as_table(edges.select("a", "b"))
     passes: list[DataFrame] = []
@@ -57,7 +58,9 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
             .agg(*named(component=f"min_by(b, struct({priority}))"))
         )
         passes.append(merges)
-        moved = _replace(_replace(edges, "a", merges), "b", merges)
+        # Once one end is replaced, a hub's edges all look alike, and only this tag still tells them apart for salting.
+        tagged = edges.selectExpr("a", "b", "hash(a, b) AS tag")
+        moved = _replace(_replace(tagged, "a", merges), "b", merges)
         edges = materialize_as_table(
             moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )

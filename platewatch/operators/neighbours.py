@@ -106,13 +106,14 @@ def totals_within(sites: DataFrame, metres: float, values: Sequence[str], leaf_s
         if level == 0 or crowded.isEmpty():
             parts.append(_search_leaves(probes, sites, values, limit))
             break
-        parts.append(_search_leaves(probes, sites.join(crowded, _CELL, "left_anti"), values, limit))
-        hits = materialize(probes.join(crowded, _CELL))
+        sparse = salted_join(sites, crowded, _CELL, row_key="y, x", how="left_anti")
+        parts.append(_search_leaves(probes, sparse, values, limit))
+        hits = materialize(salted_join(probes, crowded, _CELL, row_key="from_y, from_x"))
         parts.append(hits.where(f"{_TO_FAR_CORNER} <= {limit}"))
 
         level = max(level - _LEVEL_STEP, 0)
         probes = _child_cells(hits.where(f"{_TO_FAR_CORNER} > {limit}"), level)
-        sites = materialize(sites.join(crowded, _CELL, "left_semi"))
+        sites = materialize(salted_join(sites, crowded, _CELL, row_key="y, x", how="left_semi"))
     return per_site(reduce(DataFrame.union, map(per_site, parts))).toDF("y", "x", *values)
 
 

@@ -6,20 +6,23 @@ by reducing before the shuffle or by cutting the key into slices.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.sql import assigned, named, quoted
-from platewatch.runtime import local_frame, materialize
+from platewatch.runtime import is_auto_broadcast, materialize
 
-ROWS_PER_SLICE = 250_000
-MAX_HOT_KEYS = 10_000
+# No key is cut into slices smaller than this.
+MIN_SLICE_ROWS = 5000
+MAX_HOT_KEYS = 2000
 MAX_SLICES_PER_DAY = 1024
 
-# Hot keys are recognised from about this many rows per slice.
-_PROBES_PER_SLICE = 100
+# The size of a key is estimated from about this many rows per smallest slice.
+_PROBES_PER_SLICE = 50
 
 
 def _pick(
@@ -40,22 +43,25 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return _pick("max_by", frame, keys, order, totals)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], row_key: str, rows_per_slice: int) -> DataFrame | None:
-    """The keys that fill more than one slice, with their number of ``_slices``; ``None`` if there are none.
+def _slices_per_key(facts: DataFrame, fingerprint: str, min_slice_rows: int) -> str | None:
+    """An expression for the number of slices that a key needs, or ``None`` if no key needs more than one.
 
-    The sizes are estimated from the rows with the lowest hashes, and at most ``MAX_HOT_KEYS`` keys are listed.
+    A slice should fill at most a quarter of an average shuffle partition. Numbers of slices are powers of two, so the
+    expression is a few set lookups. A key too small to be among the ``MAX_HOT_KEYS`` largest stays whole.
     """
-    probes = min(_PROBES_PER_SLICE, rows_per_slice)
-    largest = (
-        facts.where(f"shiftrightunsigned(xxhash64({row_key}), 2) < {2**62 * probes // rows_per_slice}L")
-        .groupBy(*keys)
-        .agg(*named(_slices=f"CAST(ceil(count(*) / {probes}) AS INT)"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
-        .limit(MAX_HOT_KEYS)
-    )
-    found = largest.collect()
-    return F.broadcast(local_frame(facts.sparkSession, found, largest.schema)) if found else None
+    probes = min(_PROBES_PER_SLICE, min_slice_rows)
+    sample = facts.selectExpr(f"{fingerprint} AS key").sample(probes / min_slice_rows, seed=0)
+    largest = sample.rollup("key").count().where(f"count > {probes}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    sizes = dict(largest.collect())
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_size = max(probes, sizes.pop(None, 0) / partitions / 4)
+
+    keys_by_slices = defaultdict(list)
+    for key, size in sizes.items():
+        if size > slice_size:
+            keys_by_slices[2 ** math.ceil(math.log2(size / slice_size))].append(f"{key}L")
+    cases = [f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {slices}" for slices, keys in keys_by_slices.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 
 
 def salted_join(
@@ -64,26 +70,28 @@ def salted_join(
     keys: Sequence[str],
     row_key: str,
     how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
-    """An inner or left join that cuts the hot keys of ``facts`` into slices by a hash of ``row_key``.
+    """An inner, left, semi or anti join that cuts the hot keys of ``facts`` into slices by a hash of ``row_key``.
+
+    One pass over the key columns finds the hot keys, and only their lookup rows are repeated. That pass merely steers
+    the slicing: every row joins, whether or not its key was noticed. It is skipped if Spark broadcasts the lookup.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which a freshly
-    aggregated ``lookup`` does not. One narrow pass finds the hot keys, and only their lookup rows are repeated. That
-    pass merely steers the slicing: every row joins, whether or not its key was noticed.
+    Adaptive execution alone is not enough, because it splits a join only when both sides come straight from a shuffle
+    and nothing relies on the join's partitioning.
     """
-    keys = list(keys)
-    hot = _hot_keys(facts, keys, row_key, rows_per_slice)
-    if hot is None:
+    keys, types = list(keys), dict(facts.dtypes)
+    fingerprint = "xxhash64(" + ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys) + ")"
+    slices = None if is_auto_broadcast(lookup) else _slices_per_key(facts, fingerprint, min_slice_rows)
+    if slices is None:
         return facts.join(lookup, keys, how)
-    slices = "coalesce(_slices, 1)"
-    sliced = facts.join(hot, keys, "left").selectExpr("*", f"pmod(hash({row_key}), {slices}) AS _salt")
-    repeated = lookup.join(hot, keys, "left").selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
-    return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
+    sliced = facts.selectExpr("*", f"pmod(hash({row_key}), {slices}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
+    return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_previous(
-    frame: DataFrame, key: str, day: str, serial: str, value: str, block: int = ROWS_PER_SLICE
+    frame: DataFrame, key: str, day: str, serial: str, value: str, block: int = MIN_SLICE_ROWS
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's preceding row by ``day``, then by the unique integer ``serial``.
 

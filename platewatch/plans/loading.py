@@ -16,6 +16,7 @@ from platewatch.jobs import end_to_end, replicate
 from platewatch.jobs.load import load_files, load_rows, row_counts
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators import merge
+from platewatch.operators.skew import salted_join
 from platewatch.plans.ingestion import HISTORY_END, resumed_workspace
 from platewatch.runtime import materialize, run_together, scratch_dir
 from platewatch.schemas import (
@@ -51,10 +52,11 @@ def _seeded(store: Store, data_dir: str, tables: Collection[TableSpec] = STORE_T
 
 
 def describe_visits(tables: StoreTables, **link_totals: str) -> DataFrame:
-    """Each inspection with its restaurant's columns and ``link_totals`` over its links, null if it has none."""
-    described = tables.links.join(tables.violations, "violation_code", "left")
+    """Each inspection with its restaurant's name and borough, and ``link_totals``, null without links."""
+    described = salted_join(tables.links, tables.violations, ["violation_code"], row_key="id", how="left")
     per_visit = described.groupBy(*named(id="inspection_id")).agg(*named(**link_totals))
-    return tables.inspections.join(tables.restaurants, "camis", "left").join(per_visit, "id", "left")
+    names = tables.restaurants.select("camis", "dba", "boro")
+    return salted_join(tables.inspections, names, ["camis"], row_key="id", how="left").join(per_visit, "id", "left")
 
 
 def _old_and_new(old: DataFrame, new: DataFrame, fields: Collection[str]) -> DataFrame:
@@ -184,11 +186,12 @@ def daily_update(
 
     new = store.tables(store.committed_loads() - earlier)
     visit_keys = store.read(INSPECTIONS).selectExpr("id AS inspection_id", *VISIT_KEY)
+    links = salted_join(new.links, visit_keys, ["inspection_id"], row_key="id")
     shown = {
         RESTAURANTS.name: new.restaurants.select("camis", "dba"),
         VIOLATIONS.name: new.violations.select("violation_code"),
         INSPECTIONS.name: new.inspections.select(*VISIT_KEY, "score", "grade"),
-        LINKS.name: new.links.join(visit_keys, "inspection_id").select(*VISIT_KEY, "violation_code"),
+        LINKS.name: links.select(*VISIT_KEY, "violation_code"),
     }
     parts = (rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in shown.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(

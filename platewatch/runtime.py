@@ -61,6 +61,12 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
+def is_auto_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner's size estimate is under the session's threshold for broadcasting a side of a join."""
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame of text, date and number columns against ``BROADCAST_BYTES``, with hash-table overhead."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]

@@ -19,6 +19,7 @@ from platewatch.operators.ridge import ridge_effects
 from platewatch.operators.sampling import proportional_sample
 from platewatch.operators.skew import first_per_key, last_per_key, number_rows, salted_join, with_previous
 from platewatch.runtime import materialize_as_table
+from tests.comparison import physical_plan
 from tests.samples import frame, table, tuples
 
 
@@ -38,13 +39,14 @@ def test_first_and_last_take_whole_rows(spark):
     assert tuples(last_per_key(rows, ["k"], ["a", "b"]), "v") == [("n",), ("z",)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, rng, how):
-    facts = frame(spark, "k int, id int", [(rng.choice([1] * 6 + [2, 3, 9, None]), n) for n in range(400)])
-    lookup = frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
-    assert tuples(salted_join(facts, lookup, ["k"], "id", how, rows_per_slice=25)) == tuples(
-        facts.join(lookup, "k", how)
-    )
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_join(spark, rng, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = frame(spark, "k int, id int", [(rng.choice([1] * 6 + [2, 3, 9, None, n]), n) for n in range(400)])
+    lookup = frame(spark, "k long, v string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
+    salted = salted_join(facts, lookup, ["k"], "id", how, min_slice_rows=25)
+    assert "_salt" in physical_plan(salted)
+    assert tuples(salted) == tuples(facts.join(lookup, "k", how))
 
 
 @pytest.mark.parametrize("block", [1, 16, 10**6])

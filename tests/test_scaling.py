@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from platewatch import runtime
-from platewatch.analytics import audits, violations
 from platewatch.analytics.dashboard import Dashboard
 from platewatch.operators import cleaning
 from platewatch.operators.skew import salted_join, with_previous
-from platewatch.plans import dashboard, loading, loading_sql
+from platewatch.plans import audits, audits_sql, dashboard, dashboard_sql, history, history_sql, loading, loading_sql
 from platewatch.sources.store import open_tables
-from platewatch.sources.tables import StoreTables, read_table
+from platewatch.sources.tables import read_table
 from tests.comparison import assert_same_table, physical_plan, run_sql
+from tests.samples import write_tables
 
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Nothing is small enough to broadcast or to coalesce, and a few kilobytes count as skew."""
+    """Nothing is small enough to broadcast or to coalesce."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.shuffle.partitions": "16",
         }
     )
@@ -48,7 +45,7 @@ def largest_task_share(result) -> float:
 def test_a_salted_join_spreads_a_hot_key(hot_visits, as_on_a_cluster):
     sizes = hot_visits.groupBy("camis").count()
     assert largest_task_share(hot_visits.join(sizes, "camis")) > 0.5
-    assert largest_task_share(salted_join(hot_visits, sizes, ["camis"], "id", rows_per_slice=100)) < 0.15
+    assert largest_task_share(salted_join(hot_visits, sizes, ["camis"], "id", min_slice_rows=100)) < 0.15
 
 
 @pytest.mark.parametrize("serial", ["id", "xxhash64(id)"])
@@ -57,23 +54,34 @@ def test_looking_back_spreads_a_hot_key(hot_visits, as_on_a_cluster, serial):
     assert largest_task_share(with_previous(visits, "camis", "day", "id", "id", block=200)) < 0.15
 
 
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """A store in which one permit has half the visits, and one visit and one code have half the links."""
+    numbers = range(24_000)
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        restaurants=[{"camis": str(n)} for n in numbers[:9000]],
+        violations=[{"violation_code": "0"}],
+        inspections=[{"id": n, "camis": str(n % 2 * n), "inspection_date": date(2022, 1, 1)} for n in numbers],
+        inspection_violations=[
+            {"id": n, "inspection_id": n % 2 * 3 * n, "violation_code": str(n % 2 * (n % 7))} for n in numbers
+        ],
+    )
+
+
 @pytest.mark.parametrize(
-    "analysis, hot_joins",
-    [(audits.flatten, 2), (violations.citations_per_permit, 1), (lambda tables: Dashboard(tables).top_violations(), 2)],
+    "query, sql, hot_keys",
+    [
+        (audits.flatten_store, audits_sql.FLATTEN_STORE, 3),
+        (dashboard.top_violations, dashboard_sql.TOP_VIOLATIONS, 2),
+        (history.restaurant_inspection_profile, history_sql.RESTAURANT_INSPECTION_PROFILE, 1),
+    ],
+    ids=["flatten", "top", "profile"],
 )
-def test_adaptive_execution_can_split_the_row_level_joins(spark, sample_dir, as_on_a_cluster, analysis, hot_joins):
-    hot_keys = {"inspections": ("camis", "'59990017'"), "inspection_violations": ("inspection_id", "1L")}
-
-    def read(table):
-        rows = read_table(spark, sample_dir, table.name)
-        if table.name not in hot_keys:
-            return rows.hint("broadcast") if table.name == "violations" else rows
-        key, hot = hot_keys[table.name]
-        return rows.repartition(5).selectExpr(f"* EXCEPT ({key})", f"IF(id % 2 = 0, {hot}, {key}) AS {key}")
-
-    result = analysis(StoreTables(read))
-    result.collect()
-    assert physical_plan(result).count("skew=true") >= hot_joins
+def test_row_level_joins_are_salted_and_stay_exact(spark, hot_dir, as_on_a_cluster, query, sql, hot_keys):
+    result = query(spark, hot_dir)
+    assert len(re.findall(r"SortMergeJoin \[\S+ _salt", physical_plan(result))) == hot_keys
+    assert_same_table(result.toArrow(), run_sql(hot_dir, sql))
 
 
 def test_a_batch_too_large_to_broadcast_loads_alike(spark, awkward_dir, monkeypatch):
