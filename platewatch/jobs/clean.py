@@ -14,7 +14,7 @@ from platewatch.functions.sql import named
 from platewatch.jobs.isolation import isolate_failures
 from platewatch.operators import cleaning
 from platewatch.operators.file_selection import select_raw_files
-from platewatch.runtime import materialize, run_together, spread
+from platewatch.runtime import run_together, spread
 from platewatch.schemas import layout
 from platewatch.sources import csv_text
 from platewatch.sources.file_folder import FileFolder
@@ -109,7 +109,7 @@ def clean_csv_texts(files: DataFrame, output_dir: str, skip: Collection[str] = (
     The rows of all readable files go into the one table ``cleaned_rows`` with their ``file_id``, so that many small
     inputs do not become many small outputs. The returned report is saved as ``file_report``.
     """
-    parsed = materialize(csv_text.parse_files(spread(files, "file_id")))
+    parsed = csv_text.parse_files(files)
     records = csv_text.file_records(parsed).selectExpr("* EXCEPT (record_no)", "CAST(record_no AS BIGINT) AS row_id")
     survivors = save_table(cleaning.clean(records, skip), output_dir, "cleaned_rows")
 

@@ -22,9 +22,9 @@ from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_co
 from platewatch.operators.filters import where_computed
 from platewatch.operators.merge import high_water_mark
 from platewatch.operators.skew import number_rows
-from platewatch.runtime import local_frame, materialize, run_together
+from platewatch.runtime import large_texts, local_frame, run_together
 from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
-from platewatch.sources.api_pages import distinct_pages, page_records, pages_concerning, parse_pages
+from platewatch.sources.api_pages import distinct_pages, page_records, pages_concerning, parse_once, parse_pages
 from platewatch.sources.file_folder import FileFolder, FileTable
 from platewatch.sources.plain_csv import plain_file_names, read_plain_file
 from platewatch.sources.tables import empty_table
@@ -69,6 +69,19 @@ def _window_outcomes(pages: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _write_in_page_order(pages: DataFrame, windows: DataFrame, raw: FileFolder) -> None:
+    """Whole pages are sorted across the tasks and parsed afterwards, so records are never shuffled one by one."""
+    wanted = pages.join(F.broadcast(windows.select("file_name", *_WINDOW)), _WINDOW)
+    in_order = wanted.distinct().repartitionByRange("file_name", "page_id")
+    rows = (
+        page_records(parse_pages(in_order), "file_name", "page_id")
+        .sortWithinPartitions("file_name", "page_id", "record_no")
+        .selectExpr("monotonically_increasing_id() AS row_id", "file_name", *FIELDS)
+    )
+    with large_texts(raw.spark):
+        raw.write_arranged(rows)
+
+
 def fetch_history(pages: DataFrame, workspace: Workspace, start: date, end: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Write the records of each window missing from the manifest, in page order, and return one row per window.
 
@@ -76,18 +89,13 @@ def fetch_history(pages: DataFrame, workspace: Workspace, start: date, end: date
     ``status`` is ``failed``: nothing is written for it, the others go on, and the next run tries it again.
     """
     planned = _window_outcomes(pages, _windows(workspace, start, end, days))
-    windows = sorted(planned.collect())
+    with large_texts(workspace.spark):
+        windows = sorted(planned.collect())
     outcomes = local_frame(workspace.spark, windows, planned.schema)
     names = {status: [w.file_name for w in windows if w.status == status] for status in ("written", "empty", "failed")}
 
     if names["written"]:
-        targets = F.broadcast(outcomes.where("status = 'written'").select("file_name", *_WINDOW))
-        in_order = pages.join(targets, _WINDOW).distinct().repartitionByRange("file_name", "page_id")
-        workspace.raw.write_arranged(
-            page_records(parse_pages(in_order), "file_name", "page_id")
-            .sortWithinPartitions("file_name", "page_id", "record_no")
-            .selectExpr("monotonically_increasing_id() AS row_id", "file_name", *FIELDS)
-        )
+        _write_in_page_order(pages, outcomes.where("status = 'written'"), workspace.raw)
     _finish(workspace, names["written"], names["empty"])
     for name in names["failed"]:
         logger.warning("%s has a missing or bad page and will be tried again", name)
@@ -109,8 +117,7 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     if not pending:
         return empty_table(workspace.spark, RAW_ROWS)
 
-    # The sort samples its input first, which would otherwise parse every page twice.
-    parsed = materialize(parse_pages(distinct_pages(pages_concerning(pages, start, end))).drop("body"))
+    parsed = parse_once(distinct_pages(pages_concerning(pages, start, end)))
     records = (
         page_records(parsed, "page_id")
         .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")

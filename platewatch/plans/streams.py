@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.jobs.workspace import Workspace
 from platewatch.plans.loading import describe_visits
-from platewatch.runtime import scratch_dir
+from platewatch.runtime import large_texts, scratch_dir
 from platewatch.schemas import VISIT_KEY
 from platewatch.sources.file_folder import FileFolder, FileTable
 from platewatch.sources.store import open_tables
@@ -46,8 +46,9 @@ def stream_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     """Stream the landed pages into a raw table, and count pages, records and restaurants per window."""
     output_dir = output_dir or scratch_dir(spark, "page-stream")
     ingest = PageIngest(spark, output_dir)
-    for pages in _deliver_rows(read_table(spark, data_dir, "api_pages"), "page_id", output_dir):
-        ingest.run(pages)
+    with large_texts(spark):
+        for pages in _deliver_rows(read_table(spark, data_dir, "api_pages"), "page_id", output_dir):
+            ingest.run(pages)
     return ingest.window_summary()
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -38,6 +39,29 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, fill in those of the settings that the session leaves open."""
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
+def large_texts(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for actions on Parquet rows that hold a whole page or file each.
+
+    By default a task reads 4,096 rows at a time and writes 100 before it checks their size, which here is gigabytes.
+    """
+    return session_defaults(
+        spark, {"spark.sql.parquet.columnarReaderBatchSize": "16", "parquet.page.size.row.check.min": "1"}
+    )
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that reusing it is cheap and survives a lost executor."""
     shared_dir(frame.sparkSession)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.sql import assigned, literal, literals, named
 from platewatch.functions.text import matches
+from platewatch.runtime import large_texts, materialize
 from platewatch.schemas import API_PAGES, FIELDS
 
 # Every value is a JSON string, except that location is usually a GeoJSON point.
@@ -80,6 +81,13 @@ def parse_pages(pages: DataFrame, text_fields: Sequence[str] = _TEXT_FIELDS) ->
     )
 
 
+def parse_once(pages: DataFrame, text_fields: Sequence[str] = _TEXT_FIELDS) -> DataFrame:
+    """``parse_pages``, computed now for several uses. Only bad pages keep their ``body``."""
+    parsed = parse_pages(pages, text_fields).withColumns(assigned(body="IF(fault IS NULL, NULL, body)"))
+    with large_texts(pages.sparkSession):
+        return materialize(parsed)
+
+
 def page_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per record: the ``carried`` page columns, ``record_no`` from 1, and the fields as uncleaned text.
 

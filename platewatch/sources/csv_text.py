@@ -1,7 +1,7 @@
 """Many small CSV files, each with a header of its own, held as one row of text per file.
 
 Spark's CSV reader applies one header to all files and cannot fail one file alone. Here regular expressions cut
-each text into records and cells inside the task that read it, so nothing is shuffled.
+each text into records and cells inside one task, so records are not shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.functions.sql import literal, literals, named
 from platewatch.functions.text import matches, strip
 from platewatch.operators.file_selection import IS_CSV
+from platewatch.runtime import large_texts, materialize, spread
 from platewatch.schemas import FIELDS
 
 # A quote is special only where it opens a cell, and CR only before LF. Possessive repeats keep matching linear.
@@ -49,6 +50,11 @@ def _values(record: str) -> str:
     return f"transform({_cells(record)}, cell -> {_unquote('cell')})"
 
 
+def _computed_now(per_file: DataFrame) -> DataFrame:
+    with large_texts(per_file.sparkSession):
+        return materialize(per_file)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per ``.csv`` file with its ``header`` and ``records``, or the ``fault`` that makes it unreadable.
 
@@ -62,8 +68,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     # Coming out of generators, lines and cells are plain columns that the optimiser cannot copy into later filters.
     lines = f"explode(array(regexp_extract_all(content, {literal(_RECORD)}, 0))) AS lines"
     cells = f"explode(array(transform(lines, line -> {_values('line')}))) AS cells"
-    return (
-        files.where(IS_CSV)
+    return _computed_now(
+        spread(files.where(IS_CSV), "file_id")
         .selectExpr("file_id", "file_name", lines)
         .selectExpr("*", cells)
         .selectExpr("file_id", "file_name", "cells", f"{fault} AS fault")
@@ -92,7 +98,7 @@ def file_records(parsed: DataFrame) -> DataFrame:
 def layout_report(files: DataFrame) -> DataFrame:
     """How each ``.csv`` file's first non-empty line departs from the 27-field layout, whatever follows that line."""
     in_layout = f"array_contains({_FIELD_NAMES}, {{}})".format
-    return (
+    return _computed_now(
         files.where(IS_CSV)
         .selectExpr("file_id", "file_name", f"regexp_extract(content, {literal(_FIRST_LINE)}) AS line")
         .selectExpr("file_id", "file_name", f"IF(line = '', array(), {_values('line')}) AS names")

@@ -12,9 +12,9 @@ from platewatch.jobs.clean import clean_rows
 from platewatch.jobs.load import load_rows
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.coercion import to_storage_types
-from platewatch.runtime import materialize, run_together
+from platewatch.runtime import large_texts, run_together
 from platewatch.schemas import API_PAGES, FIELDS, layout
-from platewatch.sources.api_pages import bad_pages, distinct_pages, page_records, parse_pages
+from platewatch.sources.api_pages import bad_pages, distinct_pages, page_records, parse_once
 from platewatch.sources.file_folder import FileFolder
 from platewatch.sources.store import Store
 from platewatch.streaming.live_tables import MonthlyScores, ViolationCounts
@@ -43,7 +43,7 @@ class PageIngest:
 
     def _take(self, pages: DataFrame, batch_id: int) -> None:
         unseen = distinct_pages(pages).join(self.ledger.read(before=batch_id), "page_id", "left_anti")
-        parsed = materialize(parse_pages(unseen).selectExpr("* EXCEPT (body)", "IF(fault IS NULL, NULL, body) AS body"))
+        parsed = parse_once(unseen)
         run_together(
             pages.sparkSession,
             lambda: self.records.write(page_records(parsed, *_PAGE), batch_id),
@@ -53,7 +53,8 @@ class PageIngest:
 
     def run(self, pages: DataFrame) -> None:
         """Take in the pages that the stream has available."""
-        run_available(pages, self._progress_dir, self._take)
+        with large_texts(pages.sparkSession):
+            run_available(pages, self._progress_dir, self._take)
 
     def window_summary(self) -> DataFrame:
         """Per requested window: good and bad pages, records appended and their distinct permits."""

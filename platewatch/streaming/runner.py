@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.runtime import session_defaults
 from platewatch.sources.file_folder import FileFolder, FileTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep state unless the session says otherwise. A query copies the settings when it starts.
 
     State grows with the data, so it belongs in RocksDB and not on the heap. Its partitions are never coalesced, so a
     single machine gets one per core and not Spark's 200.
@@ -22,20 +21,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
+    return defaults
 
 
 def run_available(stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass the new or changed rows of each batch to ``handle``, and stop when no input is left."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
-    with _state_defaults(stream.sparkSession):
+    with session_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.trigger(availableNow=True).foreachBatch(handle).start()
     query.awaitTermination()
 

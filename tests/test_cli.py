@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -96,5 +98,7 @@ def test_streams(spark, tmp_path, run):
     assert tuples(LatestGrades(spark, f"{tmp_path}/grades").table.read(), "camis", "grade") == [("3", "C")]
 
 
-def test_every_query_says_what_it_does():
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"(?m)^\| `(\w+)`", catalogue)) == set(named_queries())
     assert all(query.__doc__ for query in named_queries().values())

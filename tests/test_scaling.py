@@ -120,3 +120,11 @@ def test_a_cluster_must_name_a_shared_folder():
         runtime.scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "job")
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert runtime.scratch_dir(session, "job").startswith("hdfs:///shared/job-")
+
+
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark, settings):
+    chosen, left_open = "spark.sql.parquet.columnarReaderBatchSize", "parquet.page.size.row.check.min"
+    settings({chosen: "99"})
+    with runtime.large_texts(spark):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("99", "1")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("99", None)
