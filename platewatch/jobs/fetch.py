@@ -7,16 +7,14 @@ next run replaces.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import leading_iso_date
 from platewatch.functions.sql import literal, literals, named
-from platewatch.jobs.isolation import isolate_failures
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_complete, window_of
 from platewatch.operators.filters import where_computed
@@ -26,7 +24,7 @@ from platewatch.runtime import large_texts, local_frame, run_together
 from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
 from platewatch.sources.api_pages import distinct_pages, page_records, pages_concerning, parse_once, parse_pages
 from platewatch.sources.file_folder import FileFolder, FileTable
-from platewatch.sources.plain_csv import plain_file_names, read_plain_file
+from platewatch.sources.plain_csv import plain_file_names, read_plain_files
 from platewatch.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -138,15 +136,15 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
 
 
 def import_plain_files(source_dir: str, raw: FileFolder) -> dict[str, str]:
-    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the error of each unreadable one.
+    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the fault of each unreadable one.
 
-    This is the way in for files that were fetched by other means. Once imported, a large file has many parts.
+    This is the way in for files that were fetched by other means.
     """
-
-    def take(batch: Sequence[str]) -> None:
-        raw.write(reduce(DataFrame.union, (read_plain_file(raw.spark, source_dir, name) for name in batch)))
-
     names = sorted(set(plain_file_names(raw.spark, source_dir)) - set(raw.names()))
-    errors = isolate_failures(names, take)
-    logger.info("%d files imported, %d failed", len(names) - len(errors), len(errors))
-    return errors
+    if not names:
+        return {}
+    rows, unreadable = read_plain_files(raw.spark, source_dir, names)
+    raw.write(rows)
+    faults = dict(unreadable.collect())
+    logger.info("%d files imported; unreadable: %s", len(names) - len(faults), faults or "none")
+    return faults

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from platewatch.runtime import scratch_dir
 from platewatch.schemas import CLEANED_ROWS, RAW_ROWS
 from platewatch.sources.file_folder import FileFolder
 from platewatch.sources.manifest import Manifest
@@ -29,6 +30,11 @@ class Workspace:
         self.rejects = FileFolder(spark, f"{root}/rejects", REJECTED_ROWS)
         self.store = Store(spark, f"{root}/store")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Workspace:
+        """The workspace under ``root``, or without one a new workspace in the shared scratch folder."""
+        return cls(spark, root or scratch_dir(spark, "workspace"))
+
     def set_up(self) -> list[str]:
         """Create the file folders and store tables that are absent, and return the tables present."""
         self.raw.create()

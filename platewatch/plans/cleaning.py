@@ -14,7 +14,7 @@ from platewatch.jobs.workspace import Workspace
 from platewatch.operators import cleaning, coercion
 from platewatch.runtime import local_frame, materialize, scratch_dir, spread
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
-from platewatch.sources.file_folder import FileFolder, FileTable
+from platewatch.sources.file_folder import FileTable
 from platewatch.sources.tables import read_as_stored, read_table, save_table
 
 logger = logging.getLogger(__name__)
@@ -28,25 +28,21 @@ def _raw_fields(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> Da
     return _raw(spark, data_dir).selectExpr("row_id", *fields)
 
 
-def _cleaned_folder(spark: SparkSession, output_dir: str | None) -> FileFolder:
-    return Workspace(spark, output_dir or scratch_dir(spark, "workspace")).cleaned
-
-
 def clean_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: Collection[str] = ()
 ) -> DataFrame:
     """Clean every raw file into a file of the same name, and return the rows written. ``skip`` switches rules off."""
-    cleaned = _cleaned_folder(spark, output_dir)
+    cleaned = Workspace.at(spark, output_dir).cleaned
     return cleaned.read([outcome.file_name for outcome in clean.clean_rows(_raw(spark, data_dir), cleaned, skip)])
 
 
 def clean_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the listed raw files that have no cleaned twin, and show each file's status and where its rows went."""
     listing = read_table(spark, data_dir, "bucket_files")
-    outcomes = clean.clean_listed_files(
-        listing, FileTable(_raw(spark, data_dir)).read, _cleaned_folder(spark, output_dir)
-    )
-    return local_frame(spark, outcomes, clean.FILE_OUTCOMES).drop("error")
+    workspace = Workspace.at(spark, output_dir)
+    outcomes = clean.clean_listed_files(listing, FileTable(_raw(spark, data_dir)).read, workspace.cleaned)
+    report = local_frame(spark, outcomes, clean.FILE_OUTCOMES).coalesce(1)
+    return save_table(report, workspace.root, "cleaning_report").drop("error")
 
 
 def clean_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

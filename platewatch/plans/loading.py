@@ -42,10 +42,6 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cleaned_inspections")
 
 
-def _workspace(spark: SparkSession, output_dir: str | None) -> Workspace:
-    return Workspace(spark, output_dir or scratch_dir(spark, "workspace"))
-
-
 def _seeded(store: Store, data_dir: str, tables: Collection[TableSpec] = STORE_TABLES) -> Store:
     """The store, started from a copy of the folder's tables."""
     return store.restore(open_tables(store.spark, data_dir), tables)
@@ -65,7 +61,7 @@ def _old_and_new(old: DataFrame, new: DataFrame, fields: Collection[str]) -> Dat
 
 def create_store_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up a store, restore the folder's tables into it, set it up again, and describe its columns."""
-    workspace = _workspace(spark, output_dir)
+    workspace = Workspace.at(spark, output_dir)
     workspace.set_up()
     _seeded(workspace.store, data_dir)
     workspace.set_up()
@@ -76,7 +72,7 @@ def load_cleaned_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "all"
 ) -> DataFrame:
     """Load all cleaned files into a new store, and show each inspection with its restaurant and its linked codes."""
-    store = _workspace(spark, output_dir).store.create()
+    store = Workspace.at(spark, output_dir).store.create()
     load_rows(store, _cleaned(spark, data_dir), mode)
     visits = describe_visits(
         store.tables(), codes="collect_set(violation_code)", critical="count_if(critical_flag = 'Critical')"
@@ -90,7 +86,7 @@ def load_cleaned_files(
 
 def load_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the cleaned rows published after the store's cursor, and show each inspection with what it gained."""
-    store = _seeded(_workspace(spark, output_dir).store, data_dir)
+    store = _seeded(Workspace.at(spark, output_dir).store, data_dir)
     earlier = store.committed_loads()
     load_rows(store, _cleaned(spark, data_dir), "incremental")
     added = store.committed_loads() - earlier
@@ -132,7 +128,7 @@ def resume_load_after_stop(
     Half the files are committed. The next one stops after its inspections are written and before its links. The
     restart is given all files and must work out by itself where to go on.
     """
-    store = _seeded(_workspace(spark, output_dir).store, data_dir)
+    store = _seeded(Workspace.at(spark, output_dir).store, data_dir)
     files = FileTable(_cleaned(spark, data_dir))
     names = files.names()
     middle = len(names) // 2
@@ -161,7 +157,7 @@ def reload_same_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def initial_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and verify a store from the raw files, and show each restaurant with the totals of its stored visits."""
-    workspace = _workspace(spark, output_dir)
+    workspace = Workspace.at(spark, output_dir)
     end_to_end.build_store(read_table(spark, data_dir, "raw_inspections"), workspace)
     tables = workspace.store.tables()
     per_visit = tables.links.groupBy(*named(id="inspection_id")).agg(*named(cited="count(*)"))
@@ -210,7 +206,7 @@ def replicate_store(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the permits that only the cleaned files know, and return the restaurant table with the new rows flagged."""
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [RESTAURANTS]).begin()
+    load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [RESTAURANTS]).begin()
     added = load.append(RESTAURANTS, merge.new_restaurants(_cleaned(spark, data_dir), load.before.restaurants))
     load.commit()
     return _old_and_new(load.before.restaurants, added, RESTAURANT_FIELDS)
@@ -219,7 +215,7 @@ def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None
 def merge_violation_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the codes that only the cleaned files know, and return the lookup with their wordings counted."""
     rows = _cleaned(spark, data_dir)
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [VIOLATIONS]).begin()
+    load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [VIOLATIONS]).begin()
     added = load.append(VIOLATIONS, merge.new_violations(rows, load.before.violations))
     load.commit()
     wordings = rows.groupBy("violation_code").agg(*named(wordings="count(DISTINCT violation_description)"))
@@ -232,7 +228,7 @@ def merge_violation_codes(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the visits that only the cleaned files know, and return them with their new ids and source rows."""
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [INSPECTIONS]).begin()
+    load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [INSPECTIONS]).begin()
     last_id, _ = merge.last_ids(load.before.inspections, open_tables(spark, data_dir).links)
     visits = merge.new_inspections(_cleaned(spark, data_dir), load.before.inspections)
     added = load.append(INSPECTIONS, merge.with_ids(visits, last_id))
@@ -244,7 +240,7 @@ def link_violations_to_stored_inspections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the links that the cleaned files hold for visits already stored, and return every pair that resolved."""
-    load = _seeded(_workspace(spark, output_dir).store, data_dir, [LINKS]).begin()
+    load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [LINKS]).begin()
     inspections, links = open_tables(spark, data_dir).inspections, load.before.links
     citations, (_, last_id) = run_together(
         spark,

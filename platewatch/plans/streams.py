@@ -54,7 +54,7 @@ def stream_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_clean_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw files as they arrive, and return the main fields of the rows that survive."""
-    workspace = Workspace(spark, output_dir or scratch_dir(spark, "clean-stream"))
+    workspace = Workspace.at(spark, output_dir)
     for inbox in _deliver_files(read_table(spark, data_dir, "raw_inspections"), workspace.root):
         clean_arriving_files(inbox, workspace.cleaned, f"{workspace.root}/progress")
     return workspace.cleaned.read().select(
@@ -64,7 +64,7 @@ def stream_clean_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_load_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the cleaned files into a new store as they arrive, and show each inspection with its link counts."""
-    workspace = Workspace(spark, output_dir or scratch_dir(spark, "load-stream"))
+    workspace = Workspace.at(spark, output_dir)
     for inbox in _deliver_files(read_table(spark, data_dir, "cleaned_inspections"), workspace.root):
         load_arriving_files(inbox, workspace.store, f"{workspace.root}/progress")
     visits = describe_visits(

@@ -69,12 +69,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """``materialize`` for loops that join a frame with its own descendants.
+    """``materialize`` as a Parquet table, whose real size the planner knows and whose columns it can prune.
 
-    A checkpoint inherits the planner's size estimate, which each join multiplies; after a few dozen passes the number
-    alone would fill the heap. A written table starts again from its real size.
+    Loops that join a frame with its own descendants must use this. A checkpoint inherits the planner's size estimate,
+    which each join multiplies, and after a few dozen passes the number alone would fill the heap.
     """
-    path = scratch_dir(frame.sparkSession, "pass")
+    path = scratch_dir(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -1,55 +1,35 @@
 """Many small CSV files, each with a header of its own, held as one row of text per file.
 
 Spark's CSV reader applies one header to all files and cannot fail one file alone. Here regular expressions cut
-each text into records and cells inside one task, so records are not shuffled.
+each text into records and cells inside one task, so records are not shuffled. For large files see ``plain_csv``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.functions.sql import literal, literals, named
-from platewatch.functions.text import matches, strip
+from platewatch.functions import csv_syntax
+from platewatch.functions.csv_syntax import FIELD_NAMES
+from platewatch.functions.sql import named
+from platewatch.functions.text import strip
 from platewatch.operators.file_selection import IS_CSV
 from platewatch.runtime import large_texts, materialize, spread
-from platewatch.schemas import FIELDS
 
-# A quote is special only where it opens a cell, and CR only before LF. Possessive repeats keep matching linear.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+{_BARE}'
-_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
-_FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
-
-_FIELD_NAMES = f"array({literals(FIELDS)})"
+# The name of the file that a row of a file source was read from. Spark reports it percent-encoded.
+SOURCE_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``.csv`` files of a drop folder as ``file_id``, ``file_name`` and ``content``, without a byte order mark."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        r"trim(LEADING '\ufeff' FROM value) AS content",
+    return spark.read.text(path, wholetext=True, pathGlobFilter="*.csv").select(
+        *named(
+            file_id="xxhash64(_metadata.file_path)",
+            file_name=SOURCE_FILE_NAME,
+            content="trim(LEADING '\N{BYTE ORDER MARK}' FROM value)",
+        )
     )
 
 
-def _cells(record: str) -> str:
-    """The cells of one record, still with their quotes."""
-    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_CELL})')})"
-
-
-def _unquote(cell: str) -> str:
-    parts = literal(rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)')
-    inside = f"""replace(regexp_extract({cell}, {parts}, 1), '""', '"')"""
-    return f"""IF(startswith({cell}, '"'), concat({inside}, regexp_extract({cell}, {parts}, 2)), {cell})"""
-
-
-def _values(record: str) -> str:
-    return f"transform({_cells(record)}, cell -> {_unquote('cell')})"
-
-
 def _computed_now(per_file: DataFrame) -> DataFrame:
     with large_texts(per_file.sparkSession):
         return materialize(per_file)
@@ -62,12 +42,12 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     fault = f"""CASE
         WHEN array_size(lines) = 0 THEN 'no_header'
-        WHEN {matches('element_at(lines, -1)', _ENDS_INSIDE_QUOTES)} THEN 'unclosed_quote'
+        WHEN {csv_syntax.ends_inside_quotes('element_at(lines, -1)')} THEN 'unclosed_quote'
         WHEN exists(cells, record -> array_size(record) > array_size(cells[0])) THEN 'too_many_cells'
     END"""
     # Coming out of generators, lines and cells are plain columns that the optimiser cannot copy into later filters.
-    lines = f"explode(array(regexp_extract_all(content, {literal(_RECORD)}, 0))) AS lines"
-    cells = f"explode(array(transform(lines, line -> {_values('line')}))) AS cells"
+    lines = f"explode(array({csv_syntax.split_records('content')})) AS lines"
+    cells = f"explode(array(transform(lines, line -> {csv_syntax.split_cells('line')}))) AS cells"
     return _computed_now(
         spread(files.where(IS_CSV), "file_id")
         .selectExpr("file_id", "file_name", lines)
@@ -82,31 +62,26 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the readable files: ``file_id``, ``file_name``, ``record_no`` from 1, and the 27 fields.
-
-    A field comes from the first column with exactly its name. It is null if that column or cell is absent or empty.
-    """
-    places = f"transform({_FIELD_NAMES}, name -> CAST(array_position(header, name) AS INT) - 1) AS places"
-    fields = [f"nullif(get(record, places[{index}]), '') AS {name}" for index, name in enumerate(FIELDS)]
+    """One row per record of the readable files: ``file_id``, ``file_name``, ``record_no`` from 1, and the 27 fields."""
     return (
-        parsed.selectExpr("file_id", "file_name", "records", places)
+        parsed.selectExpr("file_id", "file_name", "records", f"{csv_syntax.field_places('header')} AS places")
         .selectExpr("file_id", "file_name", "places", "posexplode(records) AS (place, record)")
-        .selectExpr("file_id", "file_name", "place + 1 AS record_no", *fields)
+        .selectExpr("file_id", "file_name", "place + 1 AS record_no", *csv_syntax.pick_fields("record", "places"))
     )
 
 
 def layout_report(files: DataFrame) -> DataFrame:
     """How each ``.csv`` file's first non-empty line departs from the 27-field layout, whatever follows that line."""
-    in_layout = f"array_contains({_FIELD_NAMES}, {{}})".format
+    in_layout = f"array_contains({FIELD_NAMES}, {{}})".format
     return _computed_now(
         files.where(IS_CSV)
-        .selectExpr("file_id", "file_name", f"regexp_extract(content, {literal(_FIRST_LINE)}) AS line")
-        .selectExpr("file_id", "file_name", f"IF(line = '', array(), {_values('line')}) AS names")
+        .selectExpr("file_id", "file_name", f"{csv_syntax.first_line('content')} AS line")
+        .selectExpr("file_id", "file_name", f"IF(line = '', array(), {csv_syntax.split_cells('line')}) AS names")
         .select(
             "*",
             *named(
                 surplus=f"filter(names, name -> NOT {in_layout('name')})",
-                ranks=f"array_remove(transform(names, name -> array_position({_FIELD_NAMES}, name)), 0L)",
+                ranks=f"array_remove(transform(names, name -> array_position({FIELD_NAMES}, name)), 0L)",
             ),
         )
         .select(
@@ -114,7 +89,7 @@ def layout_report(files: DataFrame) -> DataFrame:
             "file_name",
             *named(
                 column_count="array_size(names)",
-                missing_fields=f"array_join(array_except({_FIELD_NAMES}, names), '|')",
+                missing_fields=f"array_join(array_except({FIELD_NAMES}, names), '|')",
                 surplus_columns="concat_ws('|', surplus)",
                 padded_columns=f"array_size(filter(surplus, name -> {in_layout(strip('name'))}))",
                 in_order="ranks = sort_array(ranks)",

@@ -1,39 +1,114 @@
-"""Plain CSV files that are too large to hold as one text, read by Spark's CSV reader."""
+"""Plain CSV files of any size, each with a header of its own, read in parallel.
+
+Spark's CSV reader gives a file whose cells may hold line breaks to a single task, because a split cannot know whether
+it begins inside a quoted cell. Here each split works out both cases. Chaining the splits' outcomes, one row each,
+then tells which case is true.
+"""
 
 from __future__ import annotations
 
-import csv
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platewatch.schemas import FIELDS, RAW_ROWS, layout
+from platewatch.functions import csv_syntax
+from platewatch.functions.sql import assigned, named
+from platewatch.operators.skew import first_per_key, last_per_key, salted_join
+from platewatch.runtime import materialize, materialize_as_table
+from platewatch.sources.csv_text import SOURCE_FILE_NAME
 from platewatch.sources.storage import Folder
-from platewatch.sources.tables import empty_table
 
-_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_SPLIT = ["file_name", "split"]
 
 
 def plain_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in the folder that end in ``.csv``, in order."""
+    """The visible names in the folder that end in ``.csv``, in order."""
     return sorted(name for name in Folder(spark, folder).children() if name.endswith(".csv") and name[0] not in "._")
 
 
-def read_plain_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One file as raw rows, read by its own header with every cell as text and ``row_id`` rising in file order.
+def _chained(pieces: DataFrame, so_far: str) -> DataFrame:
+    """Restate each piece's outcome as that of all pieces in the window ``so_far``.
+
+    The outcome is whether a quote is open at the end: ``opens`` if none was at the start, ``stays_open`` if one was.
+    A piece keeps the state, flips it or sets it, so the last one to set it and the flips since then decide.
+    """
+    return (
+        pieces.selectExpr("*", f"mod(count_if(opens AND NOT stays_open) {so_far}, 2) = 1 AS flipped")
+        .selectExpr("*", f"last(IF(opens = stays_open, opens != flipped, NULL), true) {so_far} AS set_to")
+        .withColumns(
+            assigned(opens="coalesce(set_to, false) != flipped", stays_open="coalesce(set_to, true) != flipped")
+        )
+        .drop("flipped", "set_to")
+    )
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with the outcome of its split so far, and the records ended by then in either case."""
+    so_far = "OVER (PARTITION BY file_name, split ORDER BY place)"
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        *named(
+            file_name=SOURCE_FILE_NAME,
+            split="_metadata.file_block_start",
+            place="monotonically_increasing_id()",
+            line="value",
+            opens=csv_syntax.ends_inside_quotes("value"),
+            stays_open=csv_syntax.ends_inside_quotes("""concat('"', value)"""),
+        )
+    )
+    ended = assigned(ended=f"count_if(NOT opens) {so_far}", ended_if_open=f"count_if(NOT stays_open) {so_far}")
+    return _chained(lines, so_far).withColumns(ended)
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it ``begins_open``, the records ``ended_before`` it, and whether its file is ``unclosed``."""
+    so_far = "OVER (PARTITION BY file_name ORDER BY split)"
+    return (
+        _chained(last_per_key(lines.drop("line"), _SPLIT, ["place"]), so_far)
+        .selectExpr("*", f"lag(opens, 1, false) {so_far} AS begins_open")
+        .selectExpr("*", "IF(begins_open, ended_if_open, ended) AS own")
+        .select(
+            *_SPLIT,
+            "begins_open",
+            *named(
+                ended_before=f"sum(own) {so_far} - own", unclosed="max_by(opens, split) OVER (PARTITION BY file_name)"
+            ),
+        )
+    )
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """``file_name``, ``row_id`` and ``cells`` of each non-empty record in the given splits."""
+    earlier = "IF(begins_open, ended_if_open - IF(stays_open, 0, 1), ended - IF(opens, 0, 1))"
+    return (
+        lines.join(splits, _SPLIT)
+        .groupBy("file_name", *named(row_id=f"ended_before + {earlier}"))
+        .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n')"))
+        .withColumns(assigned(text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        .where("text != ''")
+        .selectExpr("file_name", "row_id", f"{csv_syntax.split_cells('text')} AS cells")
+    )
+
+
+def read_plain_files(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of the named files, with ``row_id`` rising in file order, and the ``fault`` of each unreadable one.
 
-    Cells may hold line breaks, so a plain file cannot be split and one task streams through it. A record with a
-    value beyond the header's last column fails the read, since its other cells are probably shifted.
+    A file with a quote that never closes, or with a record wider than its header, gives no rows.
     """
-    path = folder + "/" + _GLOB_SYNTAX.sub(r"\\\g<0>", name)
-    first_line = spark.read.text(path).where("value != ''").first()
-    if first_line is None:
-        return empty_table(spark, RAW_ROWS)
-    header = next(csv.reader(first_line))
-    cells = layout([*(f"cell_{place}" for place in range(len(header))), "overflow"])
-    fields = [f"{f'cell_{header.index(field)}' if field in header else 'string(NULL)'} AS {field}" for field in FIELDS]
-    row_id = "IF(overflow IS NULL, monotonically_increasing_id(), raise_error('a record is wider than the header'))"
-    records = spark.read.options(**_OPTIONS).csv(path, schema=cells).withColumn("file_name", F.lit(name))
-    return records.selectExpr(f"{row_id} AS row_id", "file_name", *fields)
+    lines = materialize_as_table(_lines(spark, [folder + "/" + _GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in names]))
+    splits = materialize_as_table(_splits(lines))
+    records = materialize(_records(lines, splits.where("NOT unclosed")))
+    headers = materialize_as_table(
+        first_per_key(records, ["file_name"], ["row_id"], widest="max(array_size(cells))").select(
+            "file_name",
+            *named(header_id="row_id", places=csv_syntax.field_places("cells"), too_wide="widest > array_size(cells)"),
+        )
+    )
+    rows = (
+        salted_join(records, headers.where("NOT too_wide"), ["file_name"], row_key="row_id")
+        .where("row_id > header_id")
+        .selectExpr("row_id", "file_name", *csv_syntax.pick_fields("cells", "places"))
+    )
+    unclosed = splits.where("unclosed").selectExpr("file_name", "'unclosed_quote' AS fault").distinct()
+    return rows, unclosed.union(headers.where("too_wide").selectExpr("file_name", "'too_many_cells'"))

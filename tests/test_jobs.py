@@ -113,10 +113,9 @@ def test_a_malformed_plain_file_is_not_imported(workspace, tmp_path):
         "good.csv": "camis,dba\n2,b\n1\n", "wide.csv": "camis,dba\n3,c\n4,Cakes, Pies\n", "blank.csv": ""
     }.items():
         (tmp_path / name).write_text(text)
-    assert list(fetch.import_plain_files(str(tmp_path), workspace.raw)) == ["wide.csv"]
-    assert tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba") == [
-        ("good.csv", 0, "2", "b"), ("good.csv", 1, "1", None)
-    ]
+    assert fetch.import_plain_files(str(tmp_path), workspace.raw) == {"wide.csv": "too_many_cells"}
+    imported = tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba")
+    assert imported == [("good.csv", 1, "2", "b"), ("good.csv", 2, "1", None)]
 
 
 def test_an_unreadable_file_fails_alone_and_is_tried_again(spark, workspace):

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from platewatch.schemas import INSPECTIONS, LOADABLE_ROWS, RESTAURANTS, STORE_TABLES
 from platewatch.sources import api_pages, csv_text
 from platewatch.sources.file_folder import FileFolder
-from platewatch.sources.plain_csv import plain_file_names, read_plain_file
+from platewatch.sources.plain_csv import plain_file_names, read_plain_files
 from platewatch.sources.store import ConcurrentLoadError, open_tables
 from platewatch.sources.window_archive import WindowArchive
 from tests.samples import store_tables, table, tuples
@@ -80,26 +80,42 @@ def test_bad_pages_get_a_reason(spark):
     ]
 
 
-def test_csv_text_is_cut_as_pythons_reader_cuts_it(spark):
+def random_csv_texts(count: int, longest: int, header: str) -> list[str]:
     rng = random.Random(3)
-    texts = [
-        "a,b,c\n" + "".join(rng.choices(["x", " ", ",", '"', '"', "\n", "\r\n", "\\"], k=rng.randrange(12)))
-        for _ in range(1500)
+    pieces = ["x", " ", ",", '"', '"', "\n", "\r\n", "\\"]
+    return [f"{header}\n" + "".join(rng.choices(pieces, k=rng.randrange(longest))) for _ in range(count)]
+
+
+def read_with_python(text: str) -> tuple[str | None, list | None]:
+    """The text's fault, or its records."""
+    header, *records, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
+    if last != ["end"]:
+        return "unclosed_quote", None
+    return ("too_many_cells", None) if any(len(record) > len(header) for record in records) else (None, records)
+
+
+def test_csv_text_is_cut_as_pythons_reader_cuts_it(spark):
+    texts = random_csv_texts(1500, 12, "a,b,c")
+    files = [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in enumerate(texts)]
+    for file in csv_text.parse_files(table(spark, "csv_files", files)).collect():
+        assert (file.fault, file.records) == read_with_python(texts[file.file_id]), repr(texts[file.file_id])
+
+
+def test_plain_files_are_cut_alike_wherever_the_splits_fall(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.maxPartitionNum": "8"})
+    texts = {f"{n}.csv": text for n, text in enumerate(random_csv_texts(120, 120, "camis,dba,boro,nta"))}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows, faults = read_plain_files(spark, str(tmp_path), list(texts))
+    expected = {name: read_with_python(text) for name, text in sorted(texts.items())}
+    assert dict(faults.collect()) == {name: fault for name, (fault, _) in expected.items() if fault}
+    assert [
+        (name, cells) for name, _, *cells in tuples(rows, "file_name", "row_id", "camis", "dba", "boro", "nta")
+    ] == [
+        (name, [cell or None for cell in [*record, "", "", ""][:4]])
+        for name, (_, records) in expected.items()
+        for record in records or []
     ]
-    files = table(
-        spark, "csv_files", [{"file_id": n, "file_name": "a.csv", "content": text} for n, text in enumerate(texts)]
-    )
-    for file in csv_text.parse_files(files).collect():
-        text = texts[file.file_id]
-        _, *records, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
-        fault = (
-            "unclosed_quote"
-            if last != ["end"]
-            else "too_many_cells"
-            if any(len(record) > 3 for record in records)
-            else None
-        )
-        assert (file.fault, file.records) == (fault, None if fault else records), repr(text)
 
 
 def test_long_cells_and_long_files_are_read_whole(spark):
@@ -122,8 +138,8 @@ def test_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
         csv_text.file_records(csv_text.parse_files(csv_text.read_csv_folder(spark, folder))),
         "file_name", "camis", "dba",
     ) == expected
-    streamed = (read_plain_file(spark, folder, name) for name in plain_file_names(spark, folder))
-    assert [row for rows in streamed for row in tuples(rows, "file_name", "camis", "dba")] == expected
+    rows, _ = read_plain_files(spark, folder, plain_file_names(spark, folder))
+    assert tuples(rows, "file_name", "camis", "dba") == expected
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
