@@ -96,8 +96,9 @@ def load_rows(
     )
     entries = load.append(LOAD_LOG, counts)
     load.commit()
-    for entry in sorted(entries.drop("created_at").collect()):
-        logger.info("loaded %s", entry.asDict())
+    if logger.isEnabledFor(logging.INFO):
+        for entry in sorted(entries.drop("created_at").collect()):
+            logger.info("loaded %s", entry.asDict())
     return entries
 
 

@@ -1,64 +1,42 @@
 """K-means for points in the map box, in a few passes over the data.
 
-MLlib's k-means scans the data dozens of times. Here a weighted grid summary, whose size the map box bounds, gives
-centres that are nearly final, and Lloyd's passes over the real points only have to settle them.
+MLlib's k-means scans its input dozens of times, so it is given a weighted grid summary, whose size the map box bounds.
+Its centres are nearly final. Lloyd's passes over the real points settle them and see that no cluster stays empty.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from platewatch.functions.sql import named
+from platewatch.runtime import materialize
 
 Point = tuple[float, float]
 
-# With cells of this size the map box has fewer than 220,000, which take 9 MB.
+# With cells of this size the map box has fewer than 220,000.
 SUMMARY_CELL_METRES = 125
 
-_SEED_TRIALS = 5
 _MAX_PASSES = 200
 
 
-def _cluster_summary(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[Point]:
-    """Weighted k-means, seeded by greedy k-means++."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return (cells[:, :1] - centres[:, 0]) ** 2 + (cells[:, 1:] - centres[:, 1]) ** 2
-
-    random = np.random.default_rng(seed)
-    centres = cells[[weights.argmax()]]
-    nearest = distances(centres)
-    while len(centres) < k and nearest.any():
-        odds = weights * nearest[:, 0]
-        trials = cells[random.choice(len(cells), _SEED_TRIALS, p=odds / odds.sum())]
-        outcomes = np.minimum(nearest, distances(trials))
-        best = (weights @ outcomes).argmin()
-        centres, nearest = np.vstack([centres, trials[best]]), outcomes[:, [best]]
-    for _ in range(_MAX_PASSES):
-        owner = distances(centres).argmin(axis=1)
-        mass = np.bincount(owner, weights)
-        moments = np.column_stack([np.bincount(owner, weights * axis) for axis in cells.T])
-        centres, before = moments[mass > 0] / mass[mass > 0, None], centres
-        if centres.shape == before.shape and np.abs(centres - before).max() < 1:
-            break
-    return [tuple(centre) for centre in centres.tolist()]
-
-
-def _starting_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    cell = {"cell_y": f"floor(north / {SUMMARY_CELL_METRES})", "cell_x": f"floor(east / {SUMMARY_CELL_METRES})"}
-    grid = points.groupBy(*named(**cell)).agg(*named(n="count(*)", north="avg(north)", east="avg(east)"))
-    summary = grid.toArrow().sort_by([(name, "ascending") for name in cell])
-    if not summary.num_rows:
-        return []
-    return _cluster_summary(np.column_stack([summary["north"], summary["east"]]), summary["n"].to_numpy(), k, seed)
+def _starting_centres(points: DataFrame, k: int, tolerance: float, seed: int) -> list[Point]:
+    cell = named(cell_y=f"floor(north / {SUMMARY_CELL_METRES})", cell_x=f"floor(east / {SUMMARY_CELL_METRES})")
+    grid = points.groupBy(*cell).agg(*named(n="count(*)", mean="array(avg(north), avg(east))"))
+    summary = materialize(grid.select("n", array_to_vector("mean").alias("features")))
+    if k == 1 or summary.count() < k:
+        # Too few cells to cluster: start from any one centre, which the later passes split.
+        return [(0.0, 0.0)]
+    model = KMeans(k=k, weightCol="n", tol=tolerance / 2, maxIter=_MAX_PASSES, seed=seed).fit(summary)
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
 def assign_clusters(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the nearest centre as ``cluster``, ``centre_north`` and ``centre_east``, and its ``squared_distance``."""
-    table = "array(" + ", ".join(f"struct({y}D AS y, {x}D AS x)" for y, x in centres or [(0.0, 0.0)]) + ")"
+    table = "array(" + ", ".join(f"struct({y}D AS y, {x}D AS x)" for y, x in centres) + ")"
     distances = f"transform({table}, c -> (north - c.y) * (north - c.y) + (east - c.x) * (east - c.x))"
     return (
         points.selectExpr("*", f"{distances} AS _distances")
@@ -75,7 +53,7 @@ def fit_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> l
 
     Under ``assign_clusters`` every centre has members and lies within ``tolerance`` metres of their mean.
     """
-    centres = _starting_centres(points, k, seed)
+    centres = _starting_centres(points, k, tolerance, seed)
     members = named(
         n="count(*)",
         mean="struct(avg(north), avg(east))",
@@ -86,14 +64,13 @@ def fit_centres(points: DataFrame, k: int, tolerance: float, seed: int = 0) -> l
         assignment = assign_clusters(points, centres)
         clusters = sorted(assignment.groupBy("cluster").agg(*members).collect())
         if not clusters:
-            return []
+            return centres
         means = [tuple(cluster.mean) for cluster in clusters]
         widest = sorted((cluster for cluster in clusters if cluster.divisible), key=lambda cluster: -cluster.cost)
         to_split = [cluster.cluster for cluster in widest[: k - len(clusters)]]
         if to_split:
-            outliers = dict(
-                assignment.groupBy("cluster").agg(*named(far="max_by(struct(north, east), squared_distance)")).collect()
-            )
+            farthest = named(point="max_by(struct(north, east), squared_distance)")
+            outliers = dict(assignment.groupBy("cluster").agg(*farthest).collect())
             centres = means + [tuple(outliers[number]) for number in to_split]
             continue
         radius = math.sqrt(sum(cluster.cost for cluster in clusters) / sum(cluster.n for cluster in clusters))
