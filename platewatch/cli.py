@@ -89,10 +89,10 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     raw = FileFolder(spark, args.raw, RAW_ROWS, "csv")
     cleaned = FileFolder(spark, args.cleaned, CLEANED_ROWS, args.cleaned_format)
     if args.files == "all":
-        outcomes = clean.clean_files(raw.read, raw.names(), cleaned, args.skip)
+        outcomes = clean.clean_files(raw, raw.names(), cleaned, args.skip, args.files_per_pass)
     else:
         since = datetime.now(timezone.utc) - RECENT if args.files == "recent" else None
-        outcomes = clean.clean_folder(raw, cleaned, since, args.skip)
+        outcomes = clean.clean_listed_files(raw.listing("raw"), raw, cleaned, since, args.skip, args.files_per_pass)
     end_to_end.require_cleaned(outcomes)
 
 
@@ -109,13 +109,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     if args.again:
         load.load_rows(store, files.read(), args.mode, args.null_safe, rejects)
     else:
-        load.load_files(store, files.read, files.names(), args.mode, args.files_per_commit, args.null_safe, rejects)
+        load.load_files(store, files, files.names(), args.mode, args.files_per_commit, args.null_safe, rejects)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Clean all raw files, create the store, load it and verify it."""
     workspace = _workspace(spark, args)
-    end_to_end.build_store(workspace.raw.read(), workspace)
+    end_to_end.build_store(workspace.raw, workspace, args.files_per_pass)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -178,6 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
                 "--end", type=date.fromisoformat, default=date.today(), help="last day to fetch (default: today)"
             )
             sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of a window")
+        if run in (_clean, _build):
+            sub.add_argument("--files-per-pass", type=int, help="clean in steps; up to 4 suits very large files")
         if run in (_clean, _clean_csv):
             sub.add_argument(
                 "--skip", nargs="*", choices=RULE_NAMES, default=[], metavar="RULE", help="rules to switch off"

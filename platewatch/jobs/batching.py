@@ -1,9 +1,10 @@
-"""Keeping one bad file from stopping a job that handles many at once."""
+"""Handling many files at once, without letting one bad file stop the rest."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +14,11 @@ logger = logging.getLogger(__name__)
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
+def in_batches(names: Sequence[str], size: int | None) -> Iterator[Sequence[str]]:
+    """The names in order, ``size`` at a time, or all at once without a size."""
+    return batched(names, max(len(names), 1) if size is None else size)
+
+
 def isolate_failures(names: Sequence[str], action: Callable[[Sequence[str]], object]) -> dict[str, str]:
     """Apply a repeatable ``action`` to the named files, and return the error of each file for which it fails.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
 from platewatch.functions.sql import named
-from platewatch.jobs.isolation import isolate_failures
+from platewatch.jobs.batching import in_batches, isolate_failures
 from platewatch.operators import cleaning
 from platewatch.operators.file_selection import select_raw_files
 from platewatch.runtime import run_together, spread
 from platewatch.schemas import layout
 from platewatch.sources import csv_text
-from platewatch.sources.file_folder import FileFolder
+from platewatch.sources.file_folder import FileFolder, NamedFiles
 from platewatch.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
 
 NO_ROWS = "the file has no rows"
 
+# A task can write a part for each of this many files without the parts getting too small.
+FEW_FILES = 4
+
 
 class FileOutcome(NamedTuple):
     """What became of one file. The counts of a failed file are unknown."""
@@ -45,11 +48,18 @@ def _log_totals(total: int, failed: int) -> None:
     logger.info("files: %d in total, %d succeeded, %d failed", total, total - failed, failed)
 
 
-def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ()) -> list[FileOutcome]:
-    """Clean whole files in one pass and write each in place of an older one. ``skip`` names rules to switch off."""
+def clean_rows(
+    raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = (), few_files: bool = False
+) -> list[FileOutcome]:
+    """Clean whole files together and write each in place of an older one. ``skip`` names rules to switch off.
+
+    Removing duplicates leaves every task with rows of every file. Unless there are ``few_files``, a second shuffle
+    gathers them by file again.
+    """
     survivors = cleaning.clean(spread(raw, "row_id"), skip)
+    write = cleaned.write_arranged if few_files else cleaned.write
     _, losses = run_together(
-        cleaned.spark, lambda: cleaned.write(survivors), lambda: cleaning.invalid_rows_per_file(raw, skip).collect()
+        cleaned.spark, lambda: write(survivors), lambda: cleaning.invalid_rows_per_file(raw, skip).collect()
     )
     valid = {loss.file_name: loss.rows_in - loss.dropped_type - loss.dropped_required for loss in losses}
     for name in (name for name, count in valid.items() if not count):
@@ -67,23 +77,37 @@ def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ())
 
 
 def clean_files(
-    read: Callable[[Sequence[str]], DataFrame], names: Sequence[str], cleaned: FileFolder, skip: Collection[str] = ()
+    raw: NamedFiles,
+    names: Sequence[str],
+    cleaned: FileFolder,
+    skip: Collection[str] = (),
+    files_per_pass: int | None = None,
 ) -> list[FileOutcome]:
-    """Clean the named files, whose rows ``read`` supplies, so that one that fails does not stop the others."""
-    succeeded: list[FileOutcome] = []
-    errors = isolate_failures(names, lambda batch: succeeded.extend(clean_rows(read(batch), cleaned, skip)))
-    by_name = {outcome.file_name: outcome for outcome in succeeded}
-    outcomes = [by_name.get(name) or FileOutcome(name, "failed", error=errors.get(name, NO_ROWS)) for name in names]
-    _log_totals(len(outcomes), sum(outcome.status == "failed" for outcome in outcomes))
-    return outcomes
+    """Clean the named files so that one that fails does not stop the others.
+
+    By default all go in one pass. For very large files, ``files_per_pass`` up to ``FEW_FILES`` is better: the rows are
+    shuffled once and not twice, and what is finished stays so if the run stops.
+    """
+    outcomes = {name: FileOutcome(name, "failed", error=NO_ROWS) for name in names}
+
+    def clean_batch(batch: Sequence[str]) -> None:
+        for outcome in clean_rows(raw.read(batch), cleaned, skip, few_files=len(batch) <= FEW_FILES):
+            outcomes[outcome.file_name] = outcome
+
+    for batch in in_batches(names, files_per_pass):
+        for name, error in isolate_failures(batch, clean_batch).items():
+            outcomes[name] = FileOutcome(name, "failed", error=error)
+    _log_totals(len(outcomes), sum(outcome.status == "failed" for outcome in outcomes.values()))
+    return list(outcomes.values())
 
 
 def clean_listed_files(
     listing: DataFrame,
-    read: Callable[[Sequence[str]], DataFrame],
+    raw: NamedFiles,
     cleaned: FileFolder,
     since: datetime | None = None,
     skip: Collection[str] = (),
+    files_per_pass: int | None = None,
 ) -> list[FileOutcome]:
     """Clean the listing's raw CSV files that have no cleaned twin, there or in ``cleaned``; the rest are ``skipped``.
 
@@ -91,16 +115,8 @@ def clean_listed_files(
     """
     decisions = sorted(select_raw_files(listing.unionByName(cleaned.listing("cleaned")), since).collect())
     skipped = [FileOutcome(row.file_name, "skipped") for row in decisions if row.decision == "already_cleaned"]
-    return skipped + clean_files(
-        read, [row.file_name for row in decisions if row.decision == "selected"], cleaned, skip
-    )
-
-
-def clean_folder(
-    raw: FileFolder, cleaned: FileFolder, since: datetime | None = None, skip: Collection[str] = ()
-) -> list[FileOutcome]:
-    """The scheduled cleaning run: ``clean_listed_files`` for what a raw folder holds now."""
-    return clean_listed_files(raw.listing("raw"), raw.read, cleaned, since, skip)
+    selected = [row.file_name for row in decisions if row.decision == "selected"]
+    return skipped + clean_files(raw, selected, cleaned, skip, files_per_pass)
 
 
 def clean_csv_texts(files: DataFrame, output_dir: str, skip: Collection[str] = ()) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from platewatch.jobs.clean import NO_ROWS, FileOutcome, clean_folder, clean_rows
+from platewatch.jobs.clean import NO_ROWS, FileOutcome, clean_files
 from platewatch.jobs.fetch import fetch_cursor, fetch_from
 from platewatch.jobs.load import load_files, verify_full_load
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS
+from platewatch.sources.file_folder import NamedFiles
 
 
 class CleaningFailedError(RuntimeError):
@@ -25,14 +26,18 @@ def require_cleaned(outcomes: Sequence[FileOutcome]) -> None:
         raise CleaningFailedError(f"could not clean {', '.join(failed)}")
 
 
+def _clean_new(raw: NamedFiles, workspace: Workspace, files_per_pass: int | None = None) -> None:
+    pending = sorted(set(raw.names()) - set(workspace.cleaned.names()))
+    require_cleaned(clean_files(raw, pending, workspace.cleaned, files_per_pass=files_per_pass))
+
+
 def _load_cleaned(workspace: Workspace, mode: str) -> list[str]:
-    cleaned = workspace.cleaned
-    return load_files(workspace.store, cleaned.read, cleaned.names(), mode, rejects=workspace.rejects)
+    return load_files(workspace.store, workspace.cleaned, workspace.cleaned.names(), mode, rejects=workspace.rejects)
 
 
-def build_store(raw: DataFrame, workspace: Workspace) -> None:
-    """From raw rows to a queryable store: clean, create the tables, load everything and verify the row counts."""
-    clean_rows(raw, workspace.cleaned)
+def build_store(raw: NamedFiles, workspace: Workspace, files_per_pass: int | None = None) -> None:
+    """From raw files to a queryable store: clean, create the tables, load everything and verify the row counts."""
+    _clean_new(raw, workspace, files_per_pass)
     workspace.set_up()
     _load_cleaned(workspace, "all")
     verify_full_load(workspace.store, workspace.cleaned.read())
@@ -49,5 +54,5 @@ def update_store(
     workspace.set_up()
     start = fetch_cursor(workspace.store.tables().inspections) - timedelta(look_back_days)
     fetch_from(pages, workspace, start, end, days)
-    require_cleaned(clean_folder(workspace.raw, workspace.cleaned))
+    _clean_new(workspace.raw, workspace)
     return _load_cleaned(workspace, "incremental")

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from platewatch.functions.dates import month_start
 from platewatch.functions.sql import literal, named
+from platewatch.jobs.batching import in_batches
 from platewatch.operators import merge
 from platewatch.operators.coercion import to_storage_types, unstorable_rows
 from platewatch.runtime import local_frame, run_together
 from platewatch.schemas import FILE_NAMES, INSPECTIONS, LINKS, RESTAURANTS, STORE_TABLES, VIOLATIONS, VISIT_KEY
-from platewatch.sources.file_folder import FileFolder, FileTable
+from platewatch.sources.file_folder import FileFolder, FileTable, NamedFiles
 from platewatch.sources.store import LOAD_COUNTS, LOAD_LOG, Store
 from platewatch.sources.tables import StoreTables
 
@@ -104,7 +105,7 @@ def load_rows(
 
 def load_files(
     store: Store,
-    read: Callable[[Sequence[str]], DataFrame],
+    files: NamedFiles,
     names: Sequence[str],
     mode: str = "all",
     files_per_commit: int | None = None,
@@ -118,18 +119,13 @@ def load_files(
 
     Mode ``all`` also takes up files of which an incremental load left rows out, such as an old window fetched late.
     """
-    if files_per_commit is not None and (files_per_commit < 1 or mode == "incremental"):
-        raise ValueError(
-            "files_per_commit must be positive and needs mode 'all': "
-            "a partly committed incremental load would move the cursor past the files that remain"
-        )
+    if files_per_commit is not None and mode == "incremental":
+        raise ValueError("an incremental load commits once, or a stop would leave the cursor past unloaded files")
     log = store.read(LOAD_LOG)
     finished = log.where("rows_before_cursor = 0") if mode == "all" else log
     pending = sorted(set(names) - set(FileTable(finished).names()))
-    size = files_per_commit or max(len(pending), 1)
-    for first in range(0, len(pending), size):
-        batch = pending[first : first + size]
-        load_rows(store, read(batch), mode, null_safe, rejects, batch)
+    for batch in in_batches(pending, files_per_commit):
+        load_rows(store, files.read(batch), mode, null_safe, rejects, batch)
     return pending
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from platewatch.jobs.isolation import SPARK_ERRORS
+from platewatch.jobs.batching import SPARK_ERRORS
 from platewatch.runtime import run_together
 from platewatch.schemas import STORE_TABLES
 from platewatch.sources.storage import Folder

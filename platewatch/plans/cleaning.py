@@ -40,7 +40,7 @@ def clean_new_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Clean the listed raw files that have no cleaned twin, and show each file's status and where its rows went."""
     listing = read_table(spark, data_dir, "bucket_files")
     workspace = Workspace.at(spark, output_dir)
-    outcomes = clean.clean_listed_files(listing, FileTable(_raw(spark, data_dir)).read, workspace.cleaned)
+    outcomes = clean.clean_listed_files(listing, FileTable(_raw(spark, data_dir)), workspace.cleaned)
     report = local_frame(spark, outcomes, clean.FILE_OUTCOMES).coalesce(1)
     return save_table(report, workspace.root, "cleaning_report").drop("error")
 

@@ -132,10 +132,10 @@ def resume_load_after_stop(
     files = FileTable(_cleaned(spark, data_dir))
     names = files.names()
     middle = len(names) // 2
-    load_files(store, files.read, names[:middle], files_per_commit=files_per_commit)
+    load_files(store, files, names[:middle], files_per_commit=files_per_commit)
     with suppress(_Stopped):
-        load_files(_StoreStoppingBeforeLinks(spark, store.root), files.read, names[middle : middle + 1])
-    load_files(store, files.read, names, files_per_commit=files_per_commit)
+        load_files(_StoreStoppingBeforeLinks(spark, store.root), files, names[middle : middle + 1])
+    load_files(store, files, names, files_per_commit=files_per_commit)
     return store.read(LOAD_LOG).drop("rows_rejected", "rows_before_cursor", "created_at")
 
 
@@ -158,7 +158,7 @@ def reload_same_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def initial_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and verify a store from the raw files, and show each restaurant with the totals of its stored visits."""
     workspace = Workspace.at(spark, output_dir)
-    end_to_end.build_store(read_table(spark, data_dir, "raw_inspections"), workspace)
+    end_to_end.build_store(FileTable(read_table(spark, data_dir, "raw_inspections")), workspace)
     tables = workspace.store.tables()
     per_visit = tables.links.groupBy(*named(id="inspection_id")).agg(*named(cited="count(*)"))
     totals = named(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 from datetime import datetime, timezone
+from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,6 +35,7 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "500000",
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_FORMAT_MARKER = "_stored_as_"
 
 # How Spark names a partition folder: the characters it percent-encodes, and its stand-in for empty text.
 _PREFIX = "file_name="
@@ -50,6 +52,16 @@ def _name_of(folder: str) -> str:
     return "" if encoded == _NO_NAME else unquote(encoded)
 
 
+class NamedFiles(Protocol):
+    """Where a stage gets its input files."""
+
+    def names(self) -> list[str]:
+        """The names of the files, in order."""
+
+    def read(self, names: Collection[str]) -> DataFrame:
+        """The rows of the named files."""
+
+
 class FileTable:
     """Named files whose rows are held in one table with a ``file_name`` column."""
 
@@ -76,6 +88,7 @@ class FileFolder:
         self._options = FORMAT_OPTIONS[file_format]
         self._part_schema = StructType([field for field in schema if field.name != "file_name"])
         self._folder = Folder(spark, path)
+        self._require_format()
 
     def create(self) -> None:
         """Make the folder if it is absent."""
@@ -96,6 +109,12 @@ class FileFolder:
         ]
         return local_frame(self.spark, entries, FILE_LISTING)
 
+    def _require_format(self) -> None:
+        """Raise if the folder was first written in another format, whose files would be read as having no rows."""
+        for other in FORMAT_OPTIONS:
+            if other != self._format and self._folder.has_text(_FORMAT_MARKER + other):
+                raise ValueError(f"{self.path} holds {other} files, not {self._format}")
+
     def _read_options(self) -> dict:
         stored = StructType([*self._part_schema, self.schema["file_name"]])
         return {"format": self._format, "schema": stored, "pathGlobFilter": f"*.{self._format}", **self._options}
@@ -119,6 +138,8 @@ class FileFolder:
         return self._as_declared(self.spark.readStream.load(self.path, **self._read_options()))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._folder.has_text(_FORMAT_MARKER + self._format):
+            self._folder.write_marker(_FORMAT_MARKER + self._format, self._format)
         return rows.write.format(self._format).options(**self._options).mode("overwrite")
 
     def write(self, rows: DataFrame) -> None:
@@ -129,7 +150,7 @@ class FileFolder:
         self.write_arranged(rows.hint("rebalance", "file_name"))
 
     def write_arranged(self, rows: DataFrame) -> None:
-        """``write`` without the shuffle, for rows that are sorted by ``file_name`` first and must keep their order."""
+        """``write`` without the shuffle, for rows of which each task holds few files. Order by file is kept."""
         writer = self._writer(rows.selectExpr(*self.schema.names))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("file_name").save(self.path)
 

@@ -53,6 +53,10 @@ def counts(store: Store) -> list[int]:
     return [found[spec.name] for spec in STORE_TABLES]
 
 
+def clean_new(workspace) -> list[clean.FileOutcome]:
+    return clean.clean_listed_files(workspace.raw.listing("raw"), workspace.raw, workspace.cleaned)
+
+
 def fail_before(monkeypatch, failing_table) -> None:
     append = PendingLoad.append
 
@@ -124,7 +128,7 @@ def test_an_unreadable_file_fails_alone_and_is_tried_again(spark, workspace):
     broken.mkdir()
     (broken / "part-0.csv").write_text("row_id\nnot a number\n")
 
-    outcomes = clean.clean_folder(workspace.raw, workspace.cleaned)
+    outcomes = clean_new(workspace)
     assert [outcome[:7] for outcome in outcomes] == [
         ("broken.csv", "failed", *[None] * 5),
         ("good.csv", "success", 2, 0, 0, 1, 1),
@@ -136,7 +140,7 @@ def test_an_unreadable_file_fails_alone_and_is_tried_again(spark, workspace):
 
     before = parts(workspace.cleaned.path)
     workspace.raw.write(raw_rows(spark, broken=[record("2")]))
-    statuses = {outcome.file_name: outcome.status for outcome in clean.clean_folder(workspace.raw, workspace.cleaned)}
+    statuses = {outcome.file_name: outcome.status for outcome in clean_new(workspace)}
     assert statuses == {"broken.csv": "success", "good.csv": "skipped", "useless.csv": "skipped"}
     assert before < parts(workspace.cleaned.path)
 
@@ -159,8 +163,8 @@ def test_a_commit_per_file_gives_what_one_commit_gives(spark, awkward_dir, tmp_p
     files = FileTable(read_table(spark, awkward_dir, "cleaned_inspections"))
     names = files.names()[:3]
     together, apart = (Store(spark, str(tmp_path / name)) for name in ("together", "apart"))
-    load.load_files(together, files.read, names)
-    load.load_files(apart, files.read, names, files_per_commit=1)
+    load.load_files(together, files, names)
+    load.load_files(apart, files, names, files_per_commit=1)
     assert (len(together.committed_loads()), len(apart.committed_loads())) == (1, 3)
 
     def contents(store):
@@ -175,7 +179,7 @@ def test_a_commit_per_file_gives_what_one_commit_gives(spark, awkward_dir, tmp_p
     assert set(tuples(integrity_offenders(apart.tables()), "check_name")) <= {
         ("inspection_null_key",), ("inspection_repeated_key",)
     }
-    assert load.load_files(apart, files.read, names) == []
+    assert load.load_files(apart, files, names) == []
 
 
 @pytest.mark.parametrize("link_id", [70, 2**63 - 1])
@@ -206,7 +210,7 @@ def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
         load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added"
     ) == [(3, 3, 0)]
     with pytest.raises(ValueError, match="cursor"):
-        load.load_files(store, FileTable(cleaned).read, ["b.csv"], "incremental", files_per_commit=1)
+        load.load_files(store, FileTable(cleaned), ["b.csv"], "incremental", files_per_commit=1)
     with pytest.raises(ValueError, match="mode"):
         load.load_rows(store, cleaned, "newest")
 
@@ -215,16 +219,17 @@ def test_a_full_load_takes_up_a_file_that_the_cursor_passed_over(spark, workspac
     store = workspace.store.restore(store_tables(spark, inspections=[{"id": 1, "camis": "9", "record_date": END}]))
     old = {"row_id": 1, "file_name": FIRST, "camis": "1", "record_date": START}
     files = FileTable(table(spark, "cleaned_inspections", [old]))
-    runs = [load.load_files(store, files.read, [FIRST, SECOND], mode) for mode in ["incremental"] * 2 + ["all"] * 2]
+    runs = [load.load_files(store, files, [FIRST, SECOND], mode) for mode in ["incremental"] * 2 + ["all"] * 2]
     assert runs == [[FIRST, SECOND], [], [FIRST], []]
     assert counts(store) == [1, 0, 2, 0]
 
 
 def test_the_build_sets_rejects_aside_and_verifies_the_store(spark, workspace):
-    end_to_end.build_store(
-        raw_rows(spark, a=[record("1", latitude="5000"), record("2", score="13.5"), record("3", score="4e4")]),
-        workspace,
-    )
+    raw = raw_rows(spark, a=[record("1", latitude="5000"), record("2", score="13.5")], b=[record("3", score="4e4")])
+    end_to_end.build_store(FileTable(raw), workspace, files_per_pass=1)
+    written = parts(workspace.root)
+    end_to_end.build_store(FileTable(raw), workspace)
+    assert parts(workspace.root) == written
     assert tuples(workspace.rejects.read(), "camis", "score", "reject_reason") == [
         ("2", 13.5, "score_fraction"), ("3", 4e4, "score_range")
     ]

@@ -169,6 +169,12 @@ def test_files_come_back_unchanged_and_are_replaced_by_name(spark, tmp_path, fil
     assert (folder.names(), folder.read([names[-1], "absent"]).count()) == (sorted(names), 0)
 
 
+def test_a_folder_cannot_be_opened_in_the_wrong_format(spark, tmp_path):
+    FileFolder(spark, str(tmp_path), LOADABLE_ROWS, "csv").write_empty("a.csv")
+    with pytest.raises(ValueError, match="holds csv"):
+        FileFolder(spark, str(tmp_path), LOADABLE_ROWS)
+
+
 def test_archive_parts_are_sorted_and_only_written_windows_change(spark, tmp_path):
     rows = [
         {"row_id": n, "camis": str(n * 7 % 10), "inspection_date": date(2024, 1, 1 + n * 11 % 20)} for n in range(60)
