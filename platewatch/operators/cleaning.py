@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,7 @@ REQUIRED_FIELDS = ("camis", "dba")
 
 PHONE_DIGITS = 10
 
+_COLUMNS_PER_METHOD = 7
 _DECISIVE_FIELDS = tuple(name for name in FIELDS if name in (*NUMERIC_FIELDS, *REQUIRED_FIELDS, "grade"))
 
 # Columns that say where a record came from. They travel with it and are never cleaned.
@@ -43,18 +45,15 @@ def _present(frame: DataFrame, names: Sequence[str]) -> list[str]:
 def _rewrite(frame: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
     """Apply an expression to those of the columns that are present as text.
 
-    More than two go through it as one array. A copy of the expression per column would swell the generated method
-    beyond the size that the JVM compiles, and the whole stage would run interpreted at half the speed.
+    Spark would generate one Java method for all rules and columns, too large for the JVM to compile. A generator that
+    yields each row once changes nothing, but makes Spark begin a new method after every few columns.
     """
     targets = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
-    if len(targets) > 2:
-        source = frame.selectExpr(
-            "*", f"transform(array({', '.join(map(quoted, targets))}), cell -> {rule('cell')}) AS _cells"
-        )
-        changes = {name: f"_cells[{index}]" for index, name in enumerate(targets)}
-    else:
-        source, changes = frame, {name: rule(quoted(name)) for name in targets}
-    return source.withColumns(assigned(**changes)).drop("_cells") if changes else frame
+    for group in batched(targets, _COLUMNS_PER_METHOD):
+        frame = frame.withColumns(assigned(**{name: rule(quoted(name)) for name in group}))
+        if len(group) > 2:
+            frame = frame.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
+    return frame
 
 
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -97,6 +97,12 @@ def test_cleaning_shuffles_once_and_reads_each_cell_once(spark, sample_dir):
     assert not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line)
 
 
+def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    cleaning.clean(read_table(spark, sample_dir, "raw_inspections")).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(Dashboard(open_tables(spark, sample_dir), dashboard.FEATURED).score_by_cuisine())
