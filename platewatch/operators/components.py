@@ -7,67 +7,43 @@ choices a pass shrinks any graph by a constant factor on average, so even a long
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable
-
 from pyspark.sql import DataFrame
 
 from platewatch.functions.sql import named
 from platewatch.operators.skew import salted_join
-from platewatch.runtime import local_frame, materialize_as_table
-
-# Once no more edges than this are left, settling them directly is cheaper than scheduling further passes.
-SMALL_REMAINDER = 50_000
+from platewatch.runtime import materialize_as_table
 
 
-def _replace(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by the one it was merged into, if any."""
-    targets = merges.selectExpr(f"node AS {column}", "component AS _target")
-    return salted_join(frame, targets, [column], row_key=", ".join(frame.columns), how="left").selectExpr(
-        *(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in frame.columns)
+def _replace(table: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in ``columns`` by the one it was merged into, if any."""
+    joined = table
+    for column in columns:
+        targets = merges.selectExpr(f"node AS {column}", f"component AS new_{column}")
+        joined = salted_join(joined, targets, [column], row_key=", ".join(table.columns), how="left", probe=table)
+    return joined.selectExpr(
+        *(f"coalesce(new_{name}, {name}) AS {name}" if name in columns else name for name in table.columns)
     )
 
 
-def _union_find(edges: Iterable[tuple[Hashable, Hashable]]) -> list[tuple[Hashable, Hashable]]:
-    parent: dict[Hashable, Hashable] = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return [(node, root(node)) for node in parent]
-
-
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges ``(a, b)``; a loop just declares its node.
 
     A component is named after one of its nodes. Neighbours are reduced before the shuffle and the joins are salted,
-    so a hub may hold most of the edges.
+    so a hub may hold most of the edges. Every pass is a table in the shared folder.
     """
     edges = materialize_as_table(edges.select("a", "b"))
     passes: list[DataFrame] = []
-    while True:
+    while not (passes and edges.isEmpty()):
         # The first pass goes by value, which dissolves a star around its lowest node at once.
-        priority = f"xxhash64(b, {len(passes)}), b" if passes else "b"
-        merges = materialize_as_table(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, b)")
-            .groupBy("node")
-            .agg(*named(component=f"min_by(b, struct({priority}))"))
-        )
-        passes.append(merges)
-        # Once one end is replaced, a hub's edges all look alike, and only this tag still tells them apart for salting.
-        tagged = edges.selectExpr("a", "b", "hash(a, b) AS tag")
-        moved = _replace(_replace(tagged, "a", merges), "b", merges)
+        chosen = f"min_by(b, xxhash64(b, {len(passes)}))" if passes else "min(b)"
+        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, b)")
+        passes.append(materialize_as_table(neighbours.groupBy("node").agg(*named(component=chosen))))
+        moved = _replace(edges, passes[-1], "a", "b")
         edges = materialize_as_table(
             moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        if edges.count() <= small_remainder:
-            break
 
-    components = local_frame(edges.sparkSession, _union_find(edges.collect()), merges.schema)
+    components = passes.pop()
     for merges in reversed(passes):
-        components = materialize_as_table(_replace(merges, "component", components))
+        components = materialize_as_table(_replace(merges, components, "component"))
     return components

@@ -18,7 +18,6 @@ from platewatch.runtime import is_auto_broadcast, materialize
 
 # No key is cut into slices smaller than this.
 MIN_SLICE_ROWS = 5000
-MAX_HOT_KEYS = 2000
 MAX_SLICES_PER_DAY = 1024
 
 # The size of a key is estimated from about this many rows per smallest slice.
@@ -46,15 +45,15 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **
 def _slices_per_key(facts: DataFrame, fingerprint: str, min_slice_rows: int) -> str | None:
     """An expression for the number of slices that a key needs, or ``None`` if no key needs more than one.
 
-    A slice should fill at most a quarter of an average shuffle partition. Numbers of slices are powers of two, so the
-    expression is a few set lookups. A key too small to be among the ``MAX_HOT_KEYS`` largest stays whole.
+    A slice should fill at most a quarter of an average shuffle partition, so fewer than four keys per partition can
+    need cutting. Numbers of slices are powers of two, which makes the expression a few set lookups.
     """
     probes = min(_PROBES_PER_SLICE, min_slice_rows)
+    quarters = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.selectExpr(f"{fingerprint} AS key").sample(probes / min_slice_rows, seed=0)
-    largest = sample.rollup("key").count().where(f"count > {probes}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    largest = sample.rollup("key").count().where(f"count > {probes}").orderBy(F.desc("count")).limit(quarters + 1)
     sizes = dict(largest.collect())
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_size = max(probes, sizes.pop(None, 0) / partitions / 4)
+    slice_size = max(probes, sizes.pop(None, 0) / quarters)
 
     keys_by_slices = defaultdict(list)
     for key, size in sizes.items():
@@ -71,18 +70,21 @@ def salted_join(
     row_key: str,
     how: str = "inner",
     min_slice_rows: int = MIN_SLICE_ROWS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that cuts the hot keys of ``facts`` into slices by a hash of ``row_key``.
 
     One pass over the key columns finds the hot keys, and only their lookup rows are repeated. That pass merely steers
     the slicing: every row joins, whether or not its key was noticed. It is skipped if Spark broadcasts the lookup.
+    If ``facts`` is costly to compute, give the table that its keys come from as ``probe``, and the pass reads that.
 
     Adaptive execution alone is not enough, because it splits a join only when both sides come straight from a shuffle
     and nothing relies on the join's partitioning.
     """
     keys, types = list(keys), dict(facts.dtypes)
     fingerprint = "xxhash64(" + ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys) + ")"
-    slices = None if is_auto_broadcast(lookup) else _slices_per_key(facts, fingerprint, min_slice_rows)
+    probed = facts if probe is None else probe
+    slices = None if is_auto_broadcast(lookup) else _slices_per_key(probed, fingerprint, min_slice_rows)
     if slices is None:
         return facts.join(lookup, keys, how)
     sliced = facts.selectExpr("*", f"pmod(hash({row_key}), {slices}) AS _salt")

@@ -30,14 +30,18 @@ class Folder:
         entries = self._files.listStatus(self._folder) if self.exists() else ()
         return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
 
-    def write_marker(self, name: str, text: str = "") -> None:
-        """Write a tiny file, replacing its former text."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file, replacing its former content."""
         stream = self._files.create(self._hadoop_path(self._folder, name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_marker(self, name: str, text: str = "") -> None:
+        """Write a tiny file, replacing its former text."""
+        self.write_bytes(name, text.encode())
+
     def has_text(self, name: str) -> bool:
         """Whether the marker exists and is not empty."""
         marker = self._hadoop_path(self._folder, name)

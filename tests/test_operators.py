@@ -72,8 +72,7 @@ def test_numbering_across_tasks_equals_row_number(spark, rng, settings):
     assert len(set(tuples(numbered.where("g = 'a'"), "spark_partition_id()"))) > 3
 
 
-@pytest.mark.parametrize("small_remainder", [0, 20, 10_000])
-def test_components_of_chains_stars_and_loops(spark, rng, small_remainder):
+def test_components_of_chains_stars_and_loops(spark, rng):
     chain = rng.sample(range(100), 100)
     edges = [
         *zip(chain, chain[1:], strict=False),
@@ -83,7 +82,7 @@ def test_components_of_chains_stars_and_loops(spark, rng, small_remainder):
         (401, 400),
     ]
     members = {}
-    for node, component in connected_components(frame(spark, "a int, b int", edges), small_remainder).collect():
+    for node, component in connected_components(frame(spark, "a int, b int", edges)).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(range(100)), list(range(200, 251)), [300], [400, 401]]
 
