@@ -50,13 +50,16 @@ class Reference:
 
 @dataclass(frozen=True)
 class Rules:
-    """Distances run from 0 to 1. Common words are judged only from ``min_words_for_common_words`` on."""
+    """Distances run from 0 to 1. Each maximum holds if the other distance is 0, and an ellipse joins the two.
+
+    Common words are judged only from ``min_words_for_common_words`` on.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.4
-    min_words_for_common_words: int = 50
+    max_class_distance: float = 0.3
+    max_word_distance: float = 0.27
+    min_words_for_common_words: int = 30
 
 
 DEFAULT_RULES = Rules()
@@ -192,7 +195,7 @@ def _judge(texts: pa.Array, references: Mapping[str, Reference], rules: Rules) -
         by_word[row] = js_distance(common, reference.word_shares)
 
     guarded = by_word * (n_words >= rules.min_words_for_common_words)
-    fits = (by_class <= rules.max_class_distance) & (guarded <= rules.max_word_distance)
+    fits = np.hypot(by_class / rules.max_class_distance, guarded / rules.max_word_distance) <= 1
     nearest, docs = np.argmin(by_class + by_word - 2 * fits, axis=0), np.arange(len(texts))
     described = np.array(list(references), object)[nearest], by_class[nearest, docs], by_word[nearest, docs]
     return *base, ~base_failed & fits.any(axis=0), *(pa.array(values, mask=n_words == 0) for values in described)
@@ -205,7 +208,7 @@ def judge_quality(
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``: characters of ``SYMBOLS``; ``n_dup_lines``: lines
     with a word that equal an earlier one; ``n_repeat_words``: words in windows of ``REPEAT_WINDOW`` that occur twice or
-    more. ``base_failed``: too few words, or too many repeated. ``kept``: not failed, and within both distances of some
+    more. ``base_failed``: too few words, or too many repeated. ``kept``: not failed, and near enough to some
     language. ``nearest_lang``, ``class_distance`` and ``word_distance`` give the reason.
 
     A null text counts as empty: it fails and has null distances. Without references, only the base rules apply.
