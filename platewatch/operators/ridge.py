@@ -1,87 +1,67 @@
 """Ridge regression on categorical factors, fitted from counts and not from rows.
 
-One pass reduces the data to the normal equations: for each two levels, the number of rows that have both.
+One pass reduces the data to the normal equations: for each two levels, the number of rows that have both. Conjugate
+gradients solve them with every vector held as a column. The variant of Chronopoulos and Gear (1989) needs its inner
+products at one point only, so an iteration is a single write that measures them on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType
+from pyspark.sql import DataFrame, Observation
 
 from platewatch.functions.sql import assigned, named
-from platewatch.runtime import local_frame, materialize, materialize_as_table
-from platewatch.schemas import layout
+from platewatch.runtime import materialize_as_table
 
-# Up to this many levels the equations fit in 8 MB and are solved directly; beyond it, by iterating in Spark.
-DIRECT_LEVELS = 1000
-
-_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 1000
+_TOLERANCE = 1e-11
 _TERM = ["factor", "level"]
-_EFFECTS = layout((*_TERM, "effect"), effect=DoubleType())
-
-
-def _solve_directly(equations: DataFrame, penalty: float) -> DataFrame:
-    entries = equations.collect()
-    targets = {(entry.factor, entry.level): entry.residual for entry in entries if entry.factor == entry.other_factor}
-    position = {term: index for index, term in enumerate(targets)}
-    matrix = penalty * np.eye(len(targets))
-    for entry in entries:
-        matrix[position[entry.factor, entry.level], position[entry.other_factor, entry.other_level]] += entry.n
-    effects = np.linalg.solve(matrix, np.array(list(targets.values()), dtype=float))
-    return local_frame(
-        equations.sparkSession, [(*term, float(effects[index])) for term, index in position.items()], _EFFECTS
+# Per level: the penalised diagonal, the solution so far, what it leaves unexplained, the search direction, and the
+# matrix times that direction.
+_STATE = ("diagonal", "effect", "gap", "direction", "pull")
+
+
+def _multiplied(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
+    """Add ``image``, the matrix times the preconditioned gap, and give that gap's products with ``gap`` and ``image``."""
+    guesses = state.selectExpr("factor AS other_factor", "level AS other_level", "gap / diagonal AS guess")
+    off_diagonal = links.join(guesses, ["other_factor", "other_level"]).selectExpr(*_TERM, "n * guess AS image")
+    products = Observation()
+    state = materialize_as_table(
+        state.selectExpr(*_TERM, *_STATE, "gap AS image")
+        .unionByName(off_diagonal, allowMissingColumns=True)
+        .groupBy(*_TERM)
+        .agg(*named(**{name: f"sum({name})" for name in (*_STATE, "image")}))
+        .observe(products, *named(error="sum(gap * gap / diagonal)", curvature="sum(image * gap / diagonal)"))
     )
+    return state, products.get.get("error") or 0.0, products.get.get("curvature") or 0.0
 
 
-def _with_pull(state: DataFrame, equations: DataFrame, penalty: float) -> DataFrame:
-    """Add ``pull``: the penalised matrix of the equations times the vector in the column ``direction``."""
-    others = state.selectExpr("factor AS other_factor", "level AS other_level", "direction")
-    terms = equations.join(others, ["other_factor", "other_level"])
-    products = terms.groupBy(*_TERM).agg(*named(pull="sum(n * direction)"))
-    return state.join(products, _TERM).withColumns(assigned(pull=f"pull + {penalty}D * direction"))
-
-
-def _solve_iteratively(equations: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with every vector held as a column."""
-    state = equations.where("factor = other_factor").select(
-        *_TERM, *named(diagonal=f"n + {penalty}D", effect="0D", gap="residual", direction="0D")
-    )
-    first_error = last_error = None
-    for _ in range(_MAX_ITERATIONS):
-        error = state.selectExpr("sum(gap * gap / diagonal)").first()[0]
-        first_error = first_error or error
-        if error <= _TOLERANCE**2 * first_error:
-            return state.select(*_TERM, "effect")
-        momentum = error / last_error if last_error else 0.0
-        last_error = error
-
-        state = state.withColumns(assigned(direction=f"gap / diagonal + {momentum}D * direction"))
-        state = materialize_as_table(_with_pull(state, equations, penalty))
-        step = error / state.selectExpr("sum(direction * pull)").first()[0]
-        moved = assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")
-        state = state.withColumns(moved).drop("pull")
-    raise RuntimeError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
-
-
-def ridge_effects(
-    groups: DataFrame, factors: Sequence[str], penalty: float, direct_levels: int = DIRECT_LEVELS
-) -> DataFrame:
+def ridge_effects(groups: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
     """``factor``, ``level`` and ``effect`` that minimise the squared errors plus ``penalty`` times the squared effects.
 
     ``groups`` has a never-null text column per factor, the number of rows ``n`` with that combination, and
-    ``residual``, the sum of what their effects are to explain.
+    ``residual``, the sum of what their effects are to explain. The penalty must be positive.
     """
+    if not penalty > 0:
+        raise ValueError("without a positive penalty the effects are not unique")
     terms = "array(" + ", ".join(f"struct('{name}' AS factor, {name} AS level)" for name in factors) + ")"
-    equations = materialize(
+    equations = materialize_as_table(
         groups.selectExpr("n", "residual", f"{terms} AS terms")
         .selectExpr("*", "inline(terms)")
         .selectExpr("*", "inline(terms) AS (other_factor, other_level)")
         .groupBy(*_TERM, "other_factor", "other_level")
         .agg(*named(n="sum(n)", residual="sum(residual)"))
     )
-    few_levels = equations.where("factor = other_factor").count() <= direct_levels
-    return (_solve_directly if few_levels else _solve_iteratively)(equations, float(penalty))
+    links = equations.where("factor != other_factor")
+    start = named(diagonal=f"n + {float(penalty)}D", effect="0D", gap="residual", direction="0D", pull="0D")
+    state, error, curvature = _multiplied(equations.where("factor = other_factor").select(*_TERM, *start), links)
+
+    good_enough, momentum, step = _TOLERANCE**2 * error, 0.0, 1.0
+    while error > good_enough:
+        step = error / (curvature - momentum * error / step)
+        turned = assigned(direction=f"gap / diagonal + {momentum}D * direction", pull=f"image + {momentum}D * pull")
+        moved = assigned(effect=f"effect + {step}D * direction", gap=f"gap - {step}D * pull")
+        last_error = error
+        state, error, curvature = _multiplied(state.withColumns(turned).withColumns(moved), links)
+        momentum = error / last_error
+    return state.select(*_TERM, "effect")

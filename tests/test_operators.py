@@ -133,11 +133,10 @@ def test_nearest_neighbours(spark, rng, points, settings, count):
         assert [n.metres for n in row.neighbours] == pytest.approx([math.sqrt(gap) / 1e7 for gap, _ in expected])
 
 
-@pytest.mark.parametrize("direct_levels", [0, 100])
-def test_ridge_effects_equal_least_squares_on_the_rows(spark, rng, direct_levels):
+def test_ridge_effects_equal_least_squares_on_the_rows(spark, rng):
     rows = [(rng.choice("pqr"), rng.choice("pq"), "only", 1, rng.gauss(0, 9)) for _ in range(200)]
     groups = frame(spark, "a string, b string, c string, n long, residual double", rows)
-    found = tuples(ridge_effects(groups, "abc", 10, direct_levels))
+    found = tuples(ridge_effects(groups, "abc", 10))
     design = np.array([[row["abc".index(factor)] == level for factor, level, _ in found] for row in rows], dtype=float)
     expected = np.linalg.lstsq(np.vstack([design, math.sqrt(10) * np.eye(6)]), [row[-1] for row in rows] + [0] * 6)[0]
     assert [effect for *_, effect in found] == pytest.approx(expected, abs=1e-8)
