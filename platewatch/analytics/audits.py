@@ -152,8 +152,11 @@ def flatten(tables: StoreTables) -> DataFrame:
         salted_join(visits, tables.restaurants, ["camis"], row_key="inspection_id"),
         ["inspection_id"],
         row_key="link_id",
+        probe=links,
+    )
+    described = salted_join(
+        records, tables.violations, ["violation_code"], row_key="inspection_id, link_id", how="left", probe=links
     )
-    described = salted_join(records, tables.violations, ["violation_code"], "inspection_id, link_id", how="left")
     return described.selectExpr("inspection_id", "link_id", *(name for name in FIELDS if name != "location"))
 
 

@@ -40,6 +40,7 @@ class Selection:
     start: date | None = None
     end: date | None = None
     map_grades: Sequence[str] = AWARDED_GRADES
+    cuisines: Sequence[str] = ()
 
     @property
     def in_date_range(self) -> str:
@@ -66,6 +67,10 @@ class Edition:
             return column
         return non_blank(column) if default is None else f"coalesce({non_blank(column)}, {literal(default)})"
 
+    @property
+    def cuisine(self) -> str:
+        return self.text("cuisine_description", "Other")
+
     @property
     def grade(self) -> str:
         return f"nullif({normal_grade('grade')}, '')" if self.tidies else "grade"
@@ -91,6 +96,12 @@ def describe_codes(counts: DataFrame, violations: DataFrame, edition: Edition =
     )
 
 
+def average_scores(totals: DataFrame, dimension: str, *within: str) -> DataFrame:
+    """``avg_score`` and the number of scored ``inspections`` for each value of the dimension that has any."""
+    averages = named(avg_score=rounded_ratio("sum(points)", "sum(scored)"), inspections="sum(scored)")
+    return totals.where(f"scored > 0 AND {dimension} IS NOT NULL").groupBy(*within, dimension).agg(*averages)
+
+
 def _numbered(panel: DataFrame, order: str, name: str = "position") -> DataFrame:
     """Number the few rows of a finished panel in the order in which they are drawn."""
     return panel.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS {name}")
@@ -98,13 +109,22 @@ def _numbered(panel: DataFrame, order: str, name: str = "position") -> DataFrame
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The panels for one selection. The borough filter leaves the borough and cuisine comparisons alone."""
+    """The panels for one selection.
+
+    The borough filter leaves the borough and cuisine comparisons alone. The cuisine filter applies to every chart and
+    to the map. No filter touches the headline figures or the lists of choices.
+    """
 
     tables: StoreTables
     selection: Selection = Selection()
     edition: Edition = HOSTED
     shared_totals: DataFrame | None = None
 
+    @property
+    def restaurants(self) -> DataFrame:
+        """The restaurants of the selected cuisines."""
+        return where_one_of(self.tables.restaurants, self.edition.cuisine, self.selection.cuisines)
+
     def sharing_totals(self) -> Dashboard:
         """A dashboard whose grade, month, borough and cuisine panels come from one pass over the inspections."""
         totals = totals_by(self._totals("grade", "month"), "boro", "cuisine", "grade", "month")
@@ -118,7 +138,7 @@ class Dashboard:
         known = {"grade": f"IF({edition.is_graded}, {edition.grade}, NULL)", "month": month_start("inspection_date")}
         return restaurant_totals(
             self.tables.inspections.where(f"{self.selection.in_date_range} AND {only}"),
-            self.tables.restaurants.select(
+            self.restaurants.select(
                 "camis", *named(boro=edition.text("boro"), cuisine=edition.text("cuisine_description"))
             ),
             **{name: known[name] for name in dimensions},
@@ -127,11 +147,6 @@ class Dashboard:
     def _in_boroughs(self, frame: DataFrame) -> DataFrame:
         return where_one_of(frame, self.edition.text("boro"), self.selection.boroughs)
 
-    @staticmethod
-    def _average_scores(totals: DataFrame, dimension: str) -> DataFrame:
-        averages = named(avg_score=rounded_ratio("sum(points)", "sum(scored)"), inspections="sum(scored)")
-        return totals.where(f"scored > 0 AND {dimension} IS NOT NULL").groupBy(dimension).agg(*averages)
-
     def summary_metrics(self) -> DataFrame:
         """One row of headline figures for the whole store."""
         grade = self.edition.grade
@@ -154,6 +169,11 @@ class Dashboard:
         boroughs = self.tables.restaurants.select(*named(boro=self.edition.text("boro")))
         return _numbered(boroughs.where("boro IS NOT NULL").distinct(), "boro")
 
+    def cuisine_list(self) -> DataFrame:
+        """The choices of the cuisine filter."""
+        cuisines = self.tables.restaurants.select(*named(cuisine=self.edition.cuisine))
+        return _numbered(cuisines.where("cuisine IS NOT NULL").distinct(), "cuisine")
+
     def grade_distribution(self) -> DataFrame:
         """Inspections per grade with each grade's share, most frequent first."""
         totals = self._in_boroughs(self._totals("grade", only="grade IS NOT NULL")).where("grade IS NOT NULL")
@@ -165,22 +185,22 @@ class Dashboard:
     def score_by_borough(self) -> DataFrame:
         """The average score of each borough, best first."""
         totals = self._totals(only=SCORED).where("boro != ''")
-        return _numbered(self._average_scores(totals, "boro"), "avg_score, boro")
+        return _numbered(average_scores(totals, "boro"), "avg_score, boro")
 
     def monthly_score_trend(self) -> DataFrame:
         """The average score of each month that has scored inspections."""
         totals = self._in_boroughs(self._totals("month", only=SCORED))
-        return self._average_scores(totals, "month").orderBy("month")
+        return average_scores(totals, "month").orderBy("month")
 
     def score_by_cuisine(self, min_inspections: int = MIN_CUISINE_INSPECTIONS, top: int = TOP_CUISINES) -> DataFrame:
         """The cuisines with the worst average scores, among those inspected often enough to tell."""
-        averages = self._average_scores(self._totals(only=SCORED), "cuisine")
+        averages = average_scores(self._totals(only=SCORED), "cuisine")
         worst = averages.where(f"inspections >= {min_inspections:d}").orderBy(F.desc("avg_score"), "cuisine").limit(top)
         return _numbered(worst, "avg_score, cuisine", "chart_position")
 
     def top_violations(self, top: int = TOP_VIOLATIONS) -> DataFrame:
         """The most cited codes with their chart label and colour. The local edition counts null codes as one code."""
-        permits = self._in_boroughs(self.tables.restaurants).select("camis")
+        permits = self._in_boroughs(self.restaurants).select("camis")
         dated = self.tables.inspections.where(self.selection.in_date_range)
         visits = salted_join(dated, permits, ["camis"], row_key="id", how="left_semi").selectExpr("id AS inspection_id")
         links = self.tables.links.where("violation_code IS NOT NULL") if self.edition.tidies else self.tables.links
@@ -210,13 +230,13 @@ class Dashboard:
         )
         recency = ["inspection_date IS NULL"] if edition.undated_is_newest else []
         latest = last_per_key(graded, ["camis"], [*recency, "inspection_date", "id"])
-        located = self._in_boroughs(self.tables.restaurants.where(IN_MAP_BOX))
+        located = self._in_boroughs(self.restaurants.where(IN_MAP_BOX))
         return located.join(where_one_of(latest, "grade", self.selection.map_grades), "camis").select(
             "camis",
             *named(
                 dba=edition.text("dba", UNKNOWN),
                 boro=edition.text("boro", UNKNOWN),
-                cuisine=edition.text("cuisine_description", "Other"),
+                cuisine=edition.cuisine,
             ),
             "latitude", "longitude", "grade", "score", "inspection_date",
         )

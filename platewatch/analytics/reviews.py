@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from platewatch.analytics.totals import MEAN_SCORE, SCORED, restaurant_totals
+from platewatch.analytics.totals import MEAN_SCORE, SCORED, SCORED_AND_DATED, restaurant_totals
 from platewatch.functions.sql import named
 from platewatch.functions.statistics import correlation, slope
 from platewatch.functions.text import ALL, label
+from platewatch.operators.skew import salted_join
 from platewatch.sources.tables import StoreTables
 
 
+def star_ratings(reviews: DataFrame) -> DataFrame:
+    """Each review of one to five stars once. A review that was collected twice is an exact copy."""
+    return reviews.where("rating BETWEEN 1 AND 5").distinct()
+
+
 def score_vs_reviews(tables: StoreTables, reviews: DataFrame, min_reviews: int = 1) -> DataFrame:
     """Relate mean inspection score to mean rating, city-wide and per borough, each restaurant weighing the same.
 
@@ -39,3 +45,27 @@ def score_vs_reviews(tables: StoreTables, reviews: DataFrame, min_reviews: int =
             )
         )
     )
+
+
+def rating_changes(inspections: DataFrame, reviews: DataFrame, days: int = 90) -> DataFrame:
+    """For each scored and dated inspection, its restaurant's ratings in the ``days`` before and after, and the change.
+
+    A review on the day itself counts on neither side. Reviews and visits are first reduced to one row per permit and
+    day, and the spans are windows over those, so no review is ever paired with an inspection.
+    """
+    visits = inspections.where(SCORED_AND_DATED).selectExpr("id AS inspection_id", "camis", "inspection_date", "score")
+    calendar = (
+        reviews.where("review_date IS NOT NULL")
+        .selectExpr("camis", "review_date AS inspection_date", "rating", "false AS visited")
+        .union(visits.selectExpr("camis", "inspection_date", "NULL", "true"))
+        .groupBy("camis", "inspection_date")
+        .agg(*named(n="count(rating)", stars="sum(rating)", visited="bool_or(visited)"))
+    )
+    over = "OVER (PARTITION BY camis ORDER BY unix_date(inspection_date) RANGE BETWEEN {})".format
+    spans = {"before": over(f"{days:d} PRECEDING AND 1 PRECEDING"), "after": over(f"1 FOLLOWING AND {days:d} FOLLOWING")}
+    figures = {f"reviews_{side}": f"coalesce(sum(n) {span}, 0)" for side, span in spans.items()}
+    figures |= {f"rating_{side}": f"try_divide(sum(stars) {span}, sum(n) {span})" for side, span in spans.items()}
+    around = calendar.select("camis", "inspection_date", "visited", *named(**figures)).where("visited")
+    return salted_join(visits, around, ["camis", "inspection_date"], row_key="inspection_id").selectExpr(
+        *visits.columns, *figures, "rating_after - rating_before AS rating_change"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.analytics.dashboard import HOSTED, LOCAL, Dashboard, Selection
 from platewatch.functions.grades import AWARDED_GRADES
-from platewatch.jobs import clean, end_to_end, fetch, load, publish, replicate
+from platewatch.jobs import clean, compact, end_to_end, fetch, load, publish, repair, replicate
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.cleaning import RULE_NAMES
 from platewatch.operators.date_windows import WINDOW_DAYS
@@ -24,7 +24,7 @@ from platewatch.session import build_session
 from platewatch.sources.api_pages import read_page_files
 from platewatch.sources.csv_text import read_csv_folder
 from platewatch.sources.file_folder import FORMAT_OPTIONS, FileFolder
-from platewatch.sources.store import open_tables
+from platewatch.sources.store import Store, open_tables
 from platewatch.sources.tables import save_table
 from platewatch.streaming import ingest, live_tables
 
@@ -72,13 +72,11 @@ def _fetch_history(spark: SparkSession, args: Namespace) -> None:
 def _fetch_new(spark: SparkSession, args: Namespace) -> None:
     """Write the records from the store's cursor on to raw files."""
     workspace = _workspace(spark, args)
-    fetch.fetch_from(
-        _pages(spark, args), workspace, fetch.fetch_cursor(workspace.store.tables().inspections), args.end, args.days
-    )
+    fetch.fetch_from(_pages(spark, args), workspace, fetch.store_cursor(workspace.store), args.end, args.days)
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
-    """Take plain CSV files of any size and header into the raw folder."""
+    """Take plain CSV files, each by its own header, into the raw folder."""
     errors = fetch.import_plain_files(args.source, _workspace(spark, args).raw)
     if errors:
         raise SystemExit(f"could not import {', '.join(errors)}")
@@ -109,7 +107,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     if args.again:
         load.load_rows(store, files.read(), args.mode, args.null_safe, rejects)
     else:
-        load.load_files(store, files, files.names(), args.mode, args.files_per_commit, args.null_safe, rejects)
+        load.load_files(store, files, files.names(), args.mode, args.files_per_pass, args.null_safe, rejects)
+
+
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load any folder of plain cleaned CSV files into the store, without cleaning them again."""
+    workspace = _workspace(spark, args)
+    workspace.set_up()
+    load.load_plain_files(workspace.store, args.source, rejects=workspace.rejects)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -128,10 +133,32 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
     replicate.replicate(spark, args.store, args.output)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite all loads of a store as one, laid out by visit month."""
+    store = Store(spark, args.store)
+    if not store.commits.exists():
+        raise SystemExit(f"{args.store} is not a store")
+    compact.compact_store(store)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the store whose keys and references hold, and quarantine what had to go."""
+    repair.repair_store(open_tables(spark, args.store), args.output).groupBy("table_name", "outcome").count().show()
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.boroughs, args.start, args.end, args.grades, args.cuisines)
+
+
+def _cuisine_dashboards(spark: SparkSession, args: Namespace) -> None:
+    """Save the panels and the map of each cuisine."""
+    publish.publish_cuisine_dashboards(Dashboard(open_tables(spark, args.store), _selection(args)), args.output)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Save all dashboard panels for one selection."""
-    selection = Selection(args.boroughs, args.start, args.end, args.grades)
-    publish.publish_dashboard(Dashboard(open_tables(spark, args.store), selection, EDITIONS[args.edition]), args.output)
+    panels = Dashboard(open_tables(spark, args.store), _selection(args), EDITIONS[args.edition])
+    publish.publish_dashboard(panels, args.output)
 
 
 def _stream_pages(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
             )
             sub.add_argument("--days", type=int, default=WINDOW_DAYS, help="length of a window")
         if run in (_clean, _build):
-            sub.add_argument("--files-per-pass", type=int, help="clean in steps; up to 4 suits very large files")
+            sub.add_argument("--files-per-pass", type=int, help="clean in steps; fewer files give larger parts")
         if run in (_clean, _clean_csv):
             sub.add_argument(
                 "--skip", nargs="*", choices=RULE_NAMES, default=[], metavar="RULE", help="rules to switch off"
@@ -208,9 +235,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("load", _load, "root")
     sub.add_argument("--mode", choices=load.MODES, default="incremental")
     scope = sub.add_mutually_exclusive_group()
-    scope.add_argument("--files-per-commit", type=int, help="commit in steps (mode 'all' only)")
+    scope.add_argument("--files-per-pass", type=int, help="merge in steps (mode 'all' only)")
     scope.add_argument("--again", action="store_true", help="also merge the files that the load log has already")
     sub.add_argument("--null-safe", action="store_true", help="take null parts of a visit's key for equal")
+    command("load-csv", _load_csv, "root", "source")
 
     command("build", _build, "root")
     sub = command("update", _update, "root", "pages")
@@ -219,13 +247,17 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     command("replicate", _replicate, "store", "output")
+    command("compact", _compact, "store")
+    command("repair", _repair, "store", "output")
 
     sub = command("dashboard", _dashboard, "store", "output")
-    sub.add_argument("--boroughs", nargs="*", default=[], help="none means all")
-    sub.add_argument("--grades", nargs="*", default=AWARDED_GRADES, help="grades on the map; none means all")
-    sub.add_argument("--start", type=date.fromisoformat)
-    sub.add_argument("--end", type=date.fromisoformat)
     sub.add_argument("--edition", choices=EDITIONS, default=HOSTED.name)
+    for filtered in (sub, command("cuisine-dashboards", _cuisine_dashboards, "store", "output")):
+        filtered.add_argument("--boroughs", nargs="*", default=[], help="none means all")
+        filtered.add_argument("--cuisines", nargs="*", default=[], help="none means all")
+        filtered.add_argument("--grades", nargs="*", default=AWARDED_GRADES, help="grades on the map; none means all")
+        filtered.add_argument("--start", type=date.fromisoformat)
+        filtered.add_argument("--end", type=date.fromisoformat)
 
     command("stream-pages", _stream_pages, "source", "output")
     command("stream-files", _stream_files, "root")

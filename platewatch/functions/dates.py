@@ -16,6 +16,8 @@ _ISO = _ISO_DAY + r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)?\z"
 _SLASHED = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
 _SPELLED = rf"\A(?i:{'|'.join(MONTH_NAMES)}) \d\d?, {_YEAR}\z"
 
+NO_MONTH = "none"
+
 
 def parse_date(text: str) -> str:
     """Read ``2024-03-04`` (with or without a time), ``3/4/2024`` or ``March 4, 2024``.
@@ -44,3 +46,8 @@ def month_start(day: str) -> str:
 def month_label(day: str) -> str:
     """The month as ``yyyy-MM``."""
     return f"substring_index(CAST({day} AS STRING), '-', 2)"
+
+
+def visit_month(day: str) -> str:
+    """The label of the month under which a visit is stored; ``NO_MONTH`` if it has no date."""
+    return f"coalesce({month_label(day)}, '{NO_MONTH}')"

@@ -9,6 +9,8 @@ from itertools import batched
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from platewatch.sources.plain_csv import UnreadableFileError
+
 logger = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -28,7 +30,7 @@ def isolate_failures(names: Sequence[str], action: Callable[[Sequence[str]], obj
         if names:
             action(names)
         return {}
-    except SPARK_ERRORS as error:
+    except (*SPARK_ERRORS, UnreadableFileError) as error:
         if len(names) == 1:
             logger.warning("%s failed", names[0], exc_info=True)
             return {names[0]: str(error)}

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import LongType
 
 from platewatch.functions.sql import named
 from platewatch.jobs.batching import in_batches, isolate_failures
 from platewatch.operators import cleaning
 from platewatch.operators.file_selection import select_raw_files
-from platewatch.runtime import run_together, spread
+from platewatch.runtime import spread
 from platewatch.schemas import layout
 from platewatch.sources import csv_text
 from platewatch.sources.file_folder import FileFolder, NamedFiles
@@ -24,8 +25,8 @@ logger = logging.getLogger(__name__)
 
 NO_ROWS = "the file has no rows"
 
-# A task can write a part for each of this many files without the parts getting too small.
-FEW_FILES = 4
+# Every task of a pass writes a part of each of its files, so more files would make the parts too small.
+FILES_PER_PASS = 50
 
 
 class FileOutcome(NamedTuple):
@@ -48,30 +49,28 @@ def _log_totals(total: int, failed: int) -> None:
     logger.info("files: %d in total, %d succeeded, %d failed", total, total - failed, failed)
 
 
-def clean_rows(
-    raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = (), few_files: bool = False
-) -> list[FileOutcome]:
+def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ()) -> list[FileOutcome]:
     """Clean whole files together and write each in place of an older one. ``skip`` names rules to switch off.
 
-    Removing duplicates leaves every task with rows of every file. Unless there are ``few_files``, a second shuffle
-    gathers them by file again.
+    The rows are scanned once and shuffled once, by the whole record, and are written from there. A huge file is
+    therefore spread over all tasks.
     """
-    survivors = cleaning.clean(spread(raw, "row_id"), skip)
-    write = cleaned.write_arranged if few_files else cleaned.write
-    _, losses = run_together(
-        cleaned.spark, lambda: write(survivors), lambda: cleaning.invalid_rows_per_file(raw, skip).collect()
-    )
-    valid = {loss.file_name: loss.rows_in - loss.dropped_type - loss.dropped_required for loss in losses}
-    for name in (name for name, count in valid.items() if not count):
+    seen = Observation()
+    tallies = named(tallies="collect_list(IF(tally IS NULL, NULL, struct(file_name, verdict, tally)))")
+    rows = cleaning.clean_and_tally(spread(raw, "row_id"), skip).observe(seen, *tallies)
+    cleaned.write_arranged(rows.where("tally IS NULL"))
+    verdicts = defaultdict(Counter)
+    for name, verdict, tally in seen.get.get("tallies", ()):
+        verdicts[name][verdict] = tally
+    for name in (name for name, counts in verdicts.items() if not counts["valid"]):
         cleaned.write_empty(name)
-    written = dict(cleaned.read(valid).groupBy("file_name").count().collect())
+    written = dict(cleaned.read(verdicts).groupBy("file_name").count().collect())
 
     outcomes = []
-    for name, rows_in, dropped_type, dropped_required in sorted(losses):
-        rows_out = written.get(name, 0)
-        outcomes.append(
-            FileOutcome(name, "success", rows_in, dropped_type, dropped_required, valid[name] - rows_out, rows_out)
-        )
+    for name, counts in sorted(verdicts.items()):
+        rows_in, rows_out = counts.total(), written.get(name, 0)
+        dropped = counts["type"], counts["required"], counts["valid"] - rows_out
+        outcomes.append(FileOutcome(name, "success", rows_in, *dropped, rows_out))
         logger.info("%s: %d rows before cleaning, %d after", name, rows_in, rows_out)
     return outcomes
 
@@ -85,16 +84,15 @@ def clean_files(
 ) -> list[FileOutcome]:
     """Clean the named files so that one that fails does not stop the others.
 
-    By default all go in one pass. For very large files, ``files_per_pass`` up to ``FEW_FILES`` is better: the rows are
-    shuffled once and not twice, and what is finished stays so if the run stops.
+    A pass takes ``FILES_PER_PASS`` files by default. Fewer give larger parts, and lose less work if the run stops.
     """
     outcomes = {name: FileOutcome(name, "failed", error=NO_ROWS) for name in names}
 
     def clean_batch(batch: Sequence[str]) -> None:
-        for outcome in clean_rows(raw.read(batch), cleaned, skip, few_files=len(batch) <= FEW_FILES):
+        for outcome in clean_rows(raw.read(batch), cleaned, skip):
             outcomes[outcome.file_name] = outcome
 
-    for batch in in_batches(names, files_per_pass):
+    for batch in in_batches(names, files_per_pass or FILES_PER_PASS):
         for name, error in isolate_failures(batch, clean_batch).items():
             outcomes[name] = FileOutcome(name, "failed", error=error)
     _log_totals(len(outcomes), sum(outcome.status == "failed" for outcome in outcomes.values()))

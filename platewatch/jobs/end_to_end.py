@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from platewatch.jobs.clean import NO_ROWS, FileOutcome, clean_files
-from platewatch.jobs.fetch import fetch_cursor, fetch_from
+from platewatch.jobs.fetch import fetch_from, store_cursor
 from platewatch.jobs.load import load_files, verify_full_load
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS
@@ -52,7 +52,7 @@ def update_store(
     that much earlier, to catch older visits that were published only now.
     """
     workspace.set_up()
-    start = fetch_cursor(workspace.store.tables().inspections) - timedelta(look_back_days)
+    start = store_cursor(workspace.store) - timedelta(look_back_days)
     fetch_from(pages, workspace, start, end, days)
     _clean_new(workspace.raw, workspace)
     return _load_cleaned(workspace, "incremental")

@@ -7,25 +7,34 @@ next run replaces.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import leading_iso_date
 from platewatch.functions.sql import literal, literals, named
+from platewatch.jobs.batching import isolate_failures
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_complete, window_of
 from platewatch.operators.filters import where_computed
 from platewatch.operators.merge import high_water_mark
 from platewatch.operators.skew import number_rows
-from platewatch.runtime import large_texts, local_frame, run_together
+from platewatch.runtime import local_frame, run_together
 from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
-from platewatch.sources.api_pages import distinct_pages, page_records, pages_concerning, parse_once, parse_pages
+from platewatch.sources.api_pages import (
+    bad_pages,
+    distinct_pages,
+    page_records,
+    pages_concerning,
+    parse_once,
+    parse_pages,
+    parsing_pages,
+)
 from platewatch.sources.file_folder import FileFolder, FileTable
-from platewatch.sources.plain_csv import plain_file_names, read_plain_files
-from platewatch.sources.tables import empty_table
+from platewatch.sources.store import Store
+from platewatch.sources.tables import empty_table, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +46,8 @@ _WINDOW = ["window_start", "window_end"]
 
 def _windows(workspace: Workspace, start: date, end: date, days: int) -> DataFrame:
     """The windows with their ``complete`` flag. The calendar keeps them few enough to collect or broadcast."""
+    if days > 0 and start <= end and (end - start).days % days == 0:
+        logger.warning("no window opens on the last day, %s; fetch to a later day to get its records", end)
     starts = workspace.spark.sql(f"SELECT {literal(start)} AS start")
     return mark_complete(date_windows(starts, end, days), workspace.manifest.read())
 
@@ -70,13 +81,14 @@ def _window_outcomes(pages: DataFrame, windows: DataFrame) -> DataFrame:
 def _write_in_page_order(pages: DataFrame, windows: DataFrame, raw: FileFolder) -> None:
     """Whole pages are sorted across the tasks and parsed afterwards, so records are never shuffled one by one."""
     wanted = pages.join(F.broadcast(windows.select("file_name", *_WINDOW)), _WINDOW)
-    in_order = wanted.distinct().repartitionByRange("file_name", "page_id")
+    # Copies of a page meet in the same range, so dropping them needs no shuffle of its own.
+    in_order = wanted.repartitionByRange("file_name", "page_id").distinct()
     rows = (
         page_records(parse_pages(in_order), "file_name", "page_id")
         .sortWithinPartitions("file_name", "page_id", "record_no")
         .selectExpr("monotonically_increasing_id() AS row_id", "file_name", *FIELDS)
     )
-    with large_texts(raw.spark):
+    with parsing_pages(raw.spark):
         raw.write_arranged(rows)
 
 
@@ -87,7 +99,7 @@ def fetch_history(pages: DataFrame, workspace: Workspace, start: date, end: date
     ``status`` is ``failed``: nothing is written for it, the others go on, and the next run tries it again.
     """
     planned = _window_outcomes(pages, _windows(workspace, start, end, days))
-    with large_texts(workspace.spark):
+    with parsing_pages(workspace.spark):
         windows = sorted(planned.collect())
     outcomes = local_frame(workspace.spark, windows, planned.schema)
     names = {status: [w.file_name for w in windows if w.status == status] for status in ("written", "empty", "failed")}
@@ -105,17 +117,40 @@ def fetch_cursor(inspections: DataFrame) -> date:
     return high_water_mark(inspections, HISTORY_START).first().cursor
 
 
+def store_cursor(store: Store) -> date:
+    """``fetch_cursor`` as saved with the store's last commit."""
+    return store.snapshot().cursor or HISTORY_START
+
+
+def _failed_windows(parsed: DataFrame, windows: Sequence[Row], workspace: Workspace) -> list[str]:
+    """The windows that share a day with a bad page. These pages are saved by window as ``failed_pages``."""
+    spans = ", ".join(f"({literal(w.file_name)}, {literal(w.window_start)}, {literal(w.window_end)})" for w in windows)
+    failures = (
+        bad_pages(parsed)
+        .selectExpr(f"inline(array({spans})) AS (file_name, first_day, last_day)", "* EXCEPT (body)")
+        .where("window_start <= window_end AND window_start <= last_day AND first_day <= window_end")
+    )
+    failed = FileTable(save_table(failures.drop("first_day", "last_day"), workspace.root, "failed_pages")).names()
+    for name in failed:
+        logger.warning("%s has a bad page and will be tried again", name)
+    return failed
+
+
 def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Write the records inspected from ``start`` to ``end`` into the windows missing from the manifest.
 
     Records count by their own date, whichever good page holds them. Each file is ordered as the source orders it, by
-    date and permit, and ``row_id`` numbers it from 1. Returns the rows written.
+    date and permit, and ``row_id`` numbers it from 1. A window that shares a day with a bad page fails: nothing is
+    written for it, the others go on, and it stays out of the manifest. Returns the rows written.
     """
-    pending = [row.file_name for row in _windows(workspace, start, end, days).where("NOT complete").collect()]
+    windows = _windows(workspace, start, end, days).where("NOT complete").collect()
+    if not windows:
+        return empty_table(workspace.spark, RAW_ROWS)
+    parsed = parse_once(distinct_pages(pages_concerning(pages, start, end)))
+    pending = sorted({window.file_name for window in windows} - set(_failed_windows(parsed, windows, workspace)))
     if not pending:
         return empty_table(workspace.spark, RAW_ROWS)
 
-    parsed = parse_once(distinct_pages(pages_concerning(pages, start, end)))
     records = (
         page_records(parsed, "page_id")
         .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")
@@ -123,28 +158,22 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
         .transform(where_computed, f"file_name IN ({literals(pending)})")
     )
     rows = number_rows(records, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
-    _, filled, bad_pages = run_together(
+    _, filled = run_together(
         workspace.spark,
         lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)),
         FileTable(rows).names,
-        parsed.where("fault IS NOT NULL").count,
     )
-    if bad_pages:
-        logger.warning("%d bad pages were passed over; their records may be missing", bad_pages)
     _finish(workspace, filled, sorted(set(pending) - set(filled)))
     return rows.selectExpr(*RAW_ROWS.names)
 
 
 def import_plain_files(source_dir: str, raw: FileFolder) -> dict[str, str]:
-    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the fault of each unreadable one.
+    """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the error of each unreadable one.
 
     This is the way in for files that were fetched by other means.
     """
-    names = sorted(set(plain_file_names(raw.spark, source_dir)) - set(raw.names()))
-    if not names:
-        return {}
-    rows, unreadable = read_plain_files(raw.spark, source_dir, names)
-    raw.write(rows)
-    faults = dict(unreadable.collect())
-    logger.info("%d files imported; unreadable: %s", len(names) - len(faults), faults or "none")
-    return faults
+    source = FileFolder(raw.spark, source_dir, RAW_ROWS, "csv")
+    names = sorted(set(source.names()) - set(raw.names()))
+    errors = isolate_failures(names, lambda batch: raw.write(source.read(batch)))
+    logger.info("%d files imported; unreadable: %s", len(names) - len(errors), ", ".join(errors) or "none")
+    return errors

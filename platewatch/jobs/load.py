@@ -1,4 +1,8 @@
-"""Merge cleaned files into the store."""
+"""Merge cleaned files into the store.
+
+The input is scanned twice, to reduce it to one row per visit and file and to one per citation. All four tables are
+derived from those, and compared only with the stored rows of the batch's months.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +10,71 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from platewatch.functions.dates import month_start
+from platewatch.functions.dates import visit_month
 from platewatch.functions.sql import literal, named
-from platewatch.jobs.batching import in_batches
+from platewatch.jobs.batching import in_batches, isolate_failures
 from platewatch.operators import merge
 from platewatch.operators.coercion import to_storage_types, unstorable_rows
-from platewatch.runtime import local_frame, run_together
-from platewatch.schemas import FILE_NAMES, INSPECTIONS, LINKS, RESTAURANTS, STORE_TABLES, VIOLATIONS, VISIT_KEY
+from platewatch.operators.skew import first_per_key
+from platewatch.runtime import local_frame, materialize_as_table, run_together
+from platewatch.schemas import (
+    CLEANED_ROWS,
+    FILE_NAMES,
+    FILE_ORDER,
+    INSPECTIONS,
+    LINKS,
+    RESTAURANT_FIELDS,
+    RESTAURANTS,
+    STORE_TABLES,
+    VIOLATIONS,
+    VISIT_FIELDS,
+    VISIT_KEY,
+)
 from platewatch.sources.file_folder import FileFolder, FileTable, NamedFiles
+from platewatch.sources.plain_csv import UnreadableFileError
+from platewatch.sources.storage import Folder
 from platewatch.sources.store import LOAD_COUNTS, LOAD_LOG, Store
-from platewatch.sources.tables import StoreTables
+from platewatch.sources.tables import StoreTables, empty_table
 
 logger = logging.getLogger(__name__)
 
 MODES = ("all", "incremental")
 
+_STORABLE = "reject_reason IS NULL AND camis IS NOT NULL"
+
 
 class VerificationError(RuntimeError):
-    """The store does not hold what the cleaned files should have given."""
+    """The store does not hold what it should."""
+
+
+def _deliveries(judged: DataFrame) -> tuple[DataFrame, list[str], int]:
+    """The first row per visit, file and fate with its ``n_rows``; the months to merge; and the rows rejected."""
+    fields = dict.fromkeys((*RESTAURANT_FIELDS, *VISIT_FIELDS, *FILE_ORDER, "fate"))
+    firsts = first_per_key(judged.select(*fields), [*VISIT_KEY, "file_name", "fate"], ["row_id"], n_rows="count(*)")
+    seen = Observation()
+    months = f"collect_set(IF(fate = 'merged', {visit_month('inspection_date')}, NULL))"
+    saved = materialize_as_table(firsts.observe(seen, *named(months=months, rejected="count_if(fate = 'rejected')")))
+    return saved, seen.get.get("months", []), seen.get.get("rejected", 0)
 
 
-def _in_date_order(visits: DataFrame) -> DataFrame:
-    """Keep a month's visits together, so that Parquet statistics let a date filter skip the other months."""
-    by_month = visits.selectExpr("*", f"{month_start('inspection_date')} AS month").hint("rebalance", "month")
-    return by_month.sortWithinPartitions("inspection_date").drop("month")
+def _rejected_rows(rows: DataFrame) -> DataFrame:
+    nameless = rows.where("camis IS NULL").selectExpr("*", "'no_camis' AS reject_reason")
+    return unstorable_rows(rows.where("camis IS NOT NULL")).unionByName(nameless)
 
 
-def _count_per_file(judged: DataFrame, names: Collection[str], **added: DataFrame) -> DataFrame:
-    read = judged.selectExpr(
+def _count_per_file(deliveries: DataFrame, names: Collection[str], **added: DataFrame) -> DataFrame:
+    read = deliveries.selectExpr(
         "file_name",
-        "1 AS rows_read",
-        "IF(reject_reason IS NULL, NULL, 1) AS rows_rejected",
-        "IF(reject_reason IS NULL AND before_cursor, 1, NULL) AS rows_before_cursor",
+        "n_rows AS rows_read",
+        "IF(fate = 'rejected', n_rows, 0) AS rows_rejected",
+        "IF(fate = 'before_cursor', n_rows, 0) AS rows_before_cursor",
     )
-    listed = local_frame(judged.sparkSession, [(name,) for name in names], FILE_NAMES)
+    listed = local_frame(deliveries.sparkSession, [(name,) for name in names], FILE_NAMES)
     marks = [read, listed, *(rows.selectExpr("file_name", f"1 AS {name}") for name, rows in added.items())]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
-    return stacked.groupBy("file_name").agg(*named(**{name: f"count({name})" for name in LOAD_COUNTS}))
+    return stacked.groupBy("file_name").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS}))
 
 
 def load_rows(
@@ -53,49 +83,59 @@ def load_rows(
     mode: str = "all",
     null_safe: bool = False,
     rejects: FileFolder | None = None,
-    names: Collection[str] = (),
+    names: Sequence[str] = (),
+    resuming: bool = False,
 ) -> DataFrame:
-    """Merge whole cleaned files into the four tables in one commit, and return the load log's row for each file.
+    """Merge whole cleaned files into the four tables in one pass, and return the load log's row for each file.
 
-    Mode ``incremental`` takes only rows published after the store's latest ``record_date``. Rows whose score does not
-    fit the store are counted, and written to ``rejects`` if that is given. Files in ``names`` are logged even if
-    they have no rows.
+    If the ``names`` of all the files are given, they are committed one by one in that order, and logged even if they
+    have no rows. Otherwise there is one commit. Mode ``incremental`` takes only rows published after the store's latest
+    ``record_date``. Rows without a permit or with a score that does not fit the store are counted, and written to
+    ``rejects`` if that is given. ``resuming`` says that an earlier load took some rows of these files.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
-    load = store.begin()
-    stored = load.before
-    history = (stored.inspections, stored.links)
+    load = store.begin(names)
+    base, stored = load.base, load.before
 
-    before_cursor = "false"
+    wanted = "true"
     if mode == "incremental":
-        cursor = merge.high_water_mark(stored.inspections).first().cursor
-        before_cursor = f"(record_date > {literal(cursor)}) IS NOT TRUE"
+        cursor = base.cursor or merge.EMPTY_STORE_CURSOR
+        wanted = f"record_date > {literal(cursor)}"
         logger.info("loading rows published after %s", cursor)
-    judged = to_storage_types(rows).selectExpr("*", f"{before_cursor} AS before_cursor")
-    fresh = judged.where("reject_reason IS NULL AND NOT before_cursor")
+    fate = f"CASE WHEN NOT ({_STORABLE}) THEN 'rejected' WHEN {wanted} THEN 'merged' ELSE 'before_cursor' END"
+    judged = to_storage_types(rows).selectExpr("*", f"{fate} AS fate")
+    (deliveries, months, n_rejected), citations = run_together(
+        store.spark,
+        lambda: _deliveries(judged),
+        lambda: materialize_as_table(merge.first_citations(judged.where("fate = 'merged'"))),
+    )
 
-    restaurants, violations, (last_visit_id, last_link_id), (old_visits, old_links), _ = run_together(
+    fresh = deliveries.where("fate = 'merged'")
+    old_visits, old_links = (store.read_traced(table, base.loads, months) for table in (INSPECTIONS, LINKS))
+    new_visits = merge.new_inspections(fresh, old_visits, null_safe)
+    if resuming:
+        new_visits = merge.not_loaded_before(new_visits, old_visits)
+    last_visit_id = merge.start_of_free_ids(merge.used_visit_ids(stored.inspections, stored.links), base.last_visit_id)
+    restaurants, violations, visits, _ = run_together(
         store.spark,
         lambda: load.append(RESTAURANTS, merge.new_restaurants(fresh, stored.restaurants)),
-        lambda: load.append(VIOLATIONS, merge.new_violations(fresh, stored.violations)),
-        lambda: (0, 0) if load.is_first else merge.last_ids(*history),
-        lambda: history if load.is_first else merge.stored_counterparts(fresh, *history, null_safe),
-        lambda: rejects and rejects.write(unstorable_rows(rows)),
+        lambda: load.append(VIOLATIONS, merge.new_violations(citations, stored.violations)),
+        lambda: load.append(INSPECTIONS, new_visits, ids_after=last_visit_id),
+        lambda: rejects and n_rejected and rejects.write(_rejected_rows(rows)),
     )
-    new_visits = _in_date_order(merge.new_inspections(fresh, old_visits, null_safe))
-    visits = load.append(INSPECTIONS, merge.with_ids(new_visits, last_visit_id))
-    citations = merge.resolve_citations(fresh, visits.unionByName(old_visits, allowMissingColumns=True), null_safe)
-    links = load.append(LINKS, merge.with_ids(merge.new_links(citations, old_links), last_link_id))
+    resolved = merge.resolve_citations(citations, visits.unionByName(old_visits), null_safe)
+    last_link_id = merge.start_of_free_ids(stored.links.select("id"), base.last_link_id)
+    links = load.append(LINKS, merge.new_links(resolved, old_links), ids_after=last_link_id)
 
     counts = _count_per_file(
-        judged, names,
+        deliveries, names,
         restaurants_added=restaurants,
         violations_added=violations,
         inspections_added=visits,
         links_added=links,
     )
-    entries = load.append(LOAD_LOG, counts)
+    entries = load.append(LOAD_LOG, counts).select(*LOAD_LOG.schema.names)
     load.commit()
     if logger.isEnabledFor(logging.INFO):
         for entry in sorted(entries.drop("created_at").collect()):
@@ -103,32 +143,62 @@ def load_rows(
     return entries
 
 
+def _unloaded(store: Store, names: Collection[str], mode: str) -> tuple[list[str], bool]:
+    """The files that a load in this mode has yet to take, in order, and whether any of them is partly loaded."""
+    log = FileTable(store.read(LOAD_LOG)).read(names)
+    whole = dict(log.groupBy("file_name").agg(*named(whole="min(rows_before_cursor) = 0")).collect())
+    pending = sorted(name for name in set(names) if name not in whole or (mode == "all" and not whole[name]))
+    return pending, any(name in whole for name in pending)
+
+
 def load_files(
     store: Store,
     files: NamedFiles,
     names: Sequence[str],
     mode: str = "all",
-    files_per_commit: int | None = None,
+    files_per_pass: int | None = None,
     null_safe: bool = False,
     rejects: FileFolder | None = None,
 ) -> list[str]:
-    """Load, in name order, those of the named files that no earlier run has committed, and return their names.
+    """Load those of the named files that no earlier run has committed, and return their names.
 
-    A file is committed wholly or not at all, and the result does not depend on ``files_per_commit``. Fewer files per
-    commit lose less work in a stop; more of them compare with the store less often. The default is one commit.
+    Each file is committed on its own, in name order. They are merged in passes, by default all in one, and the result
+    does not depend on that. Smaller passes lose less work in a stop; larger ones compare with the store less often.
 
     Mode ``all`` also takes up files of which an incremental load left rows out, such as an old window fetched late.
     """
-    if files_per_commit is not None and mode == "incremental":
-        raise ValueError("an incremental load commits once, or a stop would leave the cursor past unloaded files")
-    log = store.read(LOAD_LOG)
-    finished = log.where("rows_before_cursor = 0") if mode == "all" else log
-    pending = sorted(set(names) - set(FileTable(finished).names()))
-    for batch in in_batches(pending, files_per_commit):
-        load_rows(store, files.read(batch), mode, null_safe, rejects, batch)
+    if files_per_pass is not None and mode == "incremental":
+        raise ValueError("an incremental load takes one pass, or the first would move the cursor past later files")
+    pending, resuming = _unloaded(store, names, mode)
+    for batch in in_batches(pending, files_per_pass):
+        load_rows(store, files.read(batch), mode, null_safe, rejects, batch, resuming)
     return pending
 
 
+def load_plain_files(store: Store, folder: str, mode: str = "all", rejects: FileFolder | None = None) -> DataFrame:
+    """Load a folder's cleaned 27-column ``*.csv`` files without cleaning them again, and return the records read.
+
+    If any cannot be read, they are all named and nothing is loaded, since the order of the files decides which row wins.
+    """
+    if not Folder(store.spark, folder).exists():
+        raise FileNotFoundError(folder)
+    files = FileFolder(store.spark, folder, CLEANED_ROWS)
+    found = files.names()
+    logger.info("%d files found: %s", len(found), ", ".join(found))
+    pending, _ = _unloaded(store, found, mode)
+    records = [empty_table(store.spark, CLEANED_ROWS)]
+    if failures := isolate_failures(pending, lambda names: records.append(files.read(names))):
+        raise UnreadableFileError(f"could not read {', '.join(failures)}")
+    load_files(store, FileTable(records[-1]), pending, mode, rejects=rejects)
+    return records[-1]
+
+
+def trace_added_rows(store: Store, records: DataFrame) -> DataFrame:
+    """Each of the records once per row that it gave the store, with that row's ``table_name``."""
+    added = (store.read_traced(table).selectExpr(f"'{table.name}' AS table_name", *FILE_ORDER) for table in STORE_TABLES)
+    return reduce(DataFrame.union, added).join(records, list(FILE_ORDER))
+
+
 def row_counts(tables: StoreTables) -> DataFrame:
     """``table_name`` and ``row_count`` for the four tables."""
     counts = (
@@ -149,7 +219,7 @@ def verify_full_load(store: Store, rows: DataFrame) -> None:
     }
     expected, found = run_together(
         store.spark,
-        lambda: to_storage_types(rows).where("reject_reason IS NULL").agg(*named(**distinct)).first().asDict(),
+        lambda: to_storage_types(rows).where(_STORABLE).agg(*named(**distinct)).first().asDict(),
         lambda: dict(row_counts(store.tables()).collect()),
     )
     if found != expected:

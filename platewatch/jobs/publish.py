@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from platewatch.analytics import cuisines
 from platewatch.analytics.dashboard import Dashboard
 from platewatch.runtime import run_together
 from platewatch.sources.tables import save_table
@@ -31,3 +32,23 @@ def publish_dashboard(dashboard: Dashboard, output_dir: str) -> dict[str, DataFr
     others = (dashboard.summary_metrics, dashboard.borough_list, dashboard.top_violations, dashboard.map_points)
     charts, rest = run_together(spark, save_charts, partial(save_all, *others))
     return charts | rest
+
+
+def publish_cuisine_dashboards(dashboard: Dashboard, output_dir: str) -> dict[str, DataFrame]:
+    """Write the panels, the map points and the list of choices by ``cuisine``, and return the saved tables by name.
+
+    Each table is clustered by cuisine, so that a reader of one cuisine skips the others.
+    """
+    spark = dashboard.tables.inspections.sparkSession
+    panels = {
+        **cuisines.score_panels(dashboard),
+        "top_violations": cuisines.top_violations(dashboard),
+        "map_points": dashboard.map_points(),
+        "cuisine_list": dashboard.cuisine_list(),
+    }
+
+    def save(name: str) -> tuple[str, DataFrame]:
+        clustered = panels[name].hint("rebalance", "cuisine").sortWithinPartitions("cuisine")
+        return name, save_table(clustered, output_dir, name)
+
+    return dict(run_together(spark, *(partial(save, name) for name in panels)))

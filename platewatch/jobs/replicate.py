@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import SparkSession
 from platewatch.jobs.batching import SPARK_ERRORS
 from platewatch.runtime import run_together
 from platewatch.schemas import STORE_TABLES
+from platewatch.sources.replica import ReadyFlag
 from platewatch.sources.storage import Folder
 from platewatch.sources.store import open_tables
 from platewatch.sources.tables import save_table
@@ -22,21 +22,18 @@ logger = logging.getLogger(__name__)
 MAX_ATTEMPTS = 5
 RETRY_SECONDS = 5.0
 
-# Holds the time at which the copy was completed, and nothing while a copy is under way or after one has failed.
-_READY_FLAG = "_ready_since"
-
 
 def is_ready(spark: SparkSession, replica: str) -> bool:
     """Whether the replica holds one complete copy."""
-    return Folder(spark, replica).has_text(_READY_FLAG)
+    return ReadyFlag(spark, replica).is_set()
 
 
 def _copy(spark: SparkSession, source: str, replica: str) -> None:
-    folder = Folder(spark, replica)
-    folder.write_marker(_READY_FLAG)
+    flag = ReadyFlag(spark, replica)
+    flag.withdraw()
     tables = open_tables(spark, source)
     run_together(spark, *(partial(save_table, tables.read(table), replica, table.name) for table in STORE_TABLES))
-    folder.write_marker(_READY_FLAG, datetime.now(timezone.utc).isoformat())
+    flag.set()
 
 
 def replicate(spark: SparkSession, source: str, replica: str, pause: Callable[[float], None] = time.sleep) -> None:

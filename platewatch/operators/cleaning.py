@@ -217,38 +217,46 @@ def _cell_rules(skip: Collection[str]) -> tuple[Rule, ...]:
     return _CELL_RULES if any(rule.__name__ in skip for rule in _CELL_RULES) else (tidy_cells,)
 
 
-def clean(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Apply the rules in order, except those named in ``skip``. The result has the cleaned types either way."""
+def _require_known(skip: Collection[str]) -> None:
     unknown = set(skip) - set(RULE_NAMES)
     if unknown:
         raise ValueError(f"no such cleaning rule: {', '.join(sorted(unknown))}")
-    cleaned = _apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES, *_ROW_RULES), skip)
+
+
+def _with_cleaned_types(frame: DataFrame) -> DataFrame:
     casts = {
         field.name: f"try_cast({field.name} AS {field.dataType.simpleString()})"
         for field in CLEANED_ROWS
-        if field.name in cleaned.columns and cleaned.schema[field.name].dataType != field.dataType
+        if field.name in frame.columns and frame.schema[field.name].dataType != field.dataType
     }
-    return cleaned.withColumns(assigned(**casts)) if casts else cleaned
+    return frame.withColumns(assigned(**casts)) if casts else frame
+
+
+def clean(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """Apply the rules in order, except those named in ``skip``. The result has the cleaned types either way."""
+    _require_known(skip)
+    return _with_cleaned_types(_apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES, *_ROW_RULES), skip))
 
 
-def invalid_rows_per_file(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
-    """Per file: ``rows_in``, and how many of them ``clean`` drops as ``dropped_type``, else as ``dropped_required``.
+def clean_and_tally(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """The rows that ``clean`` gives, with a null ``tally``, and beside them up to three rows per file that count.
 
-    Only the ten fields that can cost a row are read.
+    Their ``tally`` is the number of raw rows whose ``verdict`` was ``valid``, or else a bad ``type``, or else a missing
+    ``required`` field. The counts ride along with the removal of duplicates, so all takes one scan and one shuffle.
     """
-    repaired = _apply(enforce_column_layout(raw).selectExpr("file_name", *_DECISIVE_FIELDS), _cell_rules(skip), skip)
+    _require_known(skip)
+    repaired = _apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES), skip)
     faulty = "false" if validate_types.__name__ in skip else " OR ".join(_type_faults(repaired).values())
     complete = "true" if drop_nulls.__name__ in skip else all_present(REQUIRED_FIELDS)
+    # Every row is counted under its verdict, and a valid one goes on as a record too.
+    uses = f"CASE WHEN {faulty} THEN array('type') WHEN {complete} THEN array('valid', NULL) ELSE array('required') END"
+    used = _with_cleaned_types(repaired.selectExpr("*", f"explode({uses}) AS verdict"))
+    compared = [*FIELDS, "row_id"] if remove_duplicates.__name__ in skip else FIELDS
+    records = used.withColumns(assigned(**{name: f"IF(verdict IS NULL, {name}, NULL)" for name in compared}))
     return (
-        repaired.select("file_name", *named(faulty=faulty, complete=complete))
-        .groupBy("file_name")
-        .agg(
-            *named(
-                rows_in="count(*)",
-                dropped_type="count_if(faulty)",
-                dropped_required="count_if(NOT faulty AND NOT complete)",
-            )
-        )
+        records.groupBy("file_name", "verdict", *compared)
+        .agg(*named(first_row="min(row_id)", tally="IF(verdict IS NULL, NULL, count(*))"))
+        .selectExpr("first_row AS row_id", "file_name", *FIELDS, "verdict", "tally")
     )
 
 

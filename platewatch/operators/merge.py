@@ -15,10 +15,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.functions.dates import visit_month
 from platewatch.functions.numbers import to_coordinate
 from platewatch.functions.sql import all_present, assigned, literal, named
 from platewatch.operators.skew import first_per_key
-from platewatch.runtime import fits_broadcast, materialize, run_together
 from platewatch.schemas import (
     COORDINATE_FIELDS,
     FILE_ORDER,
@@ -39,8 +39,6 @@ HAS_WHOLE_KEY = all_present(VISIT_KEY)
 
 # Each task numbers its rows in a range of 2**33 ids of its own, so 2**52 ids serve half a million tasks.
 _ID_RANGE_BITS = 52
-# A batch with more days than this covers most of any history, and listing them would only slow the planner.
-_MAX_LISTED_DAYS = 1000
 _OTHER_KEY = {f"_other_{name}": name for name in VISIT_KEY}
 
 
@@ -77,29 +75,10 @@ def _join_visit_ids(frame: DataFrame, inspections: DataFrame, how: str, null_saf
     return frame.join(ids, _same_visit(null_safe), how).drop(*_OTHER_KEY)
 
 
-def stored_counterparts(
-    rows: DataFrame, inspections: DataFrame, links: DataFrame, null_safe: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Stored visits (id and key) and links that include all with which the rows could conflict.
-
-    Only visits on the batch's days are read, which lets Parquet skip most of the history. If the batch's keys are
-    measured to be small, they also filter both tables during the scan, so a daily load shuffles none of the history.
-    A larger batch meets what is left in shuffle joins.
-    """
-    days, is_small = run_together(
-        rows.sparkSession,
-        lambda: rows.selectExpr("collect_set(unix_date(inspection_date))").first()[0],
-        lambda: fits_broadcast(rows.select(*VISIT_KEY)),
-    )
-    on_those_days = f"inspection_date IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})"
-    if len(days) <= _MAX_LISTED_DAYS:
-        inspections = inspections.where(f"{on_those_days} OR ({null_safe} AND inspection_date IS NULL)")
-    if not is_small:
-        return inspections, links
-    keys = F.broadcast(rows.select(*named(**_OTHER_KEY)).distinct())
-    matching = inspections.join(keys, _same_visit(null_safe), "left_semi")
-    visits = materialize(matching.groupBy(*VISIT_KEY).agg(*named(id="min(id)")))
-    return visits, links.join(F.broadcast(visits.selectExpr("id AS inspection_id")), "inspection_id", "left_semi")
+def not_loaded_before(visits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The visits that an earlier load has not already stored from the same file. Here nulls in the key are equal."""
+    loaded = stored.select(*named(**_OTHER_KEY, _other_file="file_name")).distinct()
+    return visits.join(loaded, _same_visit(null_safe=True) & F.expr("file_name = _other_file"), "left_anti")
 
 
 def new_inspections(rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
@@ -110,17 +89,17 @@ def new_inspections(rows: DataFrame, stored: DataFrame, null_safe: bool = False)
     return _join_visit_ids(firsts, stored, "left_anti", null_safe)
 
 
-def resolve_citations(rows: DataFrame, inspections: DataFrame, null_safe: bool = False) -> DataFrame:
-    """One row per visit and code cited, with the visit's ``inspection_id``, which is null if the visit is not stored.
+def first_citations(rows: DataFrame) -> DataFrame:
+    """The first row that cites each code at each visit, with the number of ``source_rows`` that do."""
+    cited = rows.where("violation_code IS NOT NULL").select(*VISIT_KEY, *VIOLATION_FIELDS, *FILE_ORDER)
+    return first_per_key(cited, [*VISIT_KEY, "violation_code"], FILE_ORDER, source_rows="count(*)")
 
-    ``source_rows`` counts the rows that cite it, and ``file_name`` is the first file that does.
-    """
-    citations = (
-        rows.where("violation_code IS NOT NULL")
-        .groupBy(*VISIT_KEY, "violation_code")
-        .agg(*named(source_rows="count(*)", file_name="min(file_name)"))
+
+def resolve_citations(citations: DataFrame, inspections: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Replace the visit's key by its ``visit_month`` and ``inspection_id``, which is null if it is not stored."""
+    return _join_visit_ids(citations, inspections, "left", null_safe).select(
+        "inspection_id", "violation_code", "source_rows", *FILE_ORDER, *named(visit_month=visit_month("inspection_date"))
     )
-    return _join_visit_ids(citations, inspections, "left", null_safe).drop(*VISIT_KEY)
 
 
 def new_links(citations: DataFrame, stored: DataFrame) -> DataFrame:
@@ -129,7 +108,7 @@ def new_links(citations: DataFrame, stored: DataFrame) -> DataFrame:
     return citations.where("inspection_id IS NOT NULL").join(stored.select(*key).distinct(), key, "left_anti")
 
 
-def _start_of_free_ids(used: DataFrame, highest: int) -> int:
+def start_of_free_ids(used: DataFrame, highest: int) -> int:
     """``highest`` if a load has room above it, else the start of a range that none of the ``used`` ids lies in."""
     if highest < 2**63 - 2**_ID_RANGE_BITS:
         return highest
@@ -138,19 +117,6 @@ def _start_of_free_ids(used: DataFrame, highest: int) -> int:
     return min(free) << _ID_RANGE_BITS if free else highest
 
 
-def last_ids(inspections: DataFrame, links: DataFrame) -> tuple[int, int]:
-    """The inspection id and the link id after which a load may number its rows, normally the highest in use.
-
-    An id that only a dangling link mentions counts as used, or a new visit would inherit that link.
-    """
-    used = links.selectExpr("inspection_id", "id").union(inspections.selectExpr("id", "NULL"))
-    visit_id, link_id = used.selectExpr("greatest(max(inspection_id), 0)", "greatest(max(id), 0)").first()
-    return _start_of_free_ids(used.select("inspection_id"), visit_id), _start_of_free_ids(used.select("id"), link_id)
-
-
-def with_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Add a unique ``id`` above ``after``, without a shuffle and with gaps.
-
-    The ids are settled only once the rows are written, so children must take them from the written rows.
-    """
-    return rows.selectExpr(f"try_add({after}L, monotonically_increasing_id() + 1) AS id", "*")
+def used_visit_ids(inspections: DataFrame, links: DataFrame) -> DataFrame:
+    """An id that only a dangling link mentions counts as used, or a new visit would inherit that link."""
+    return inspections.select("id").union(links.select("inspection_id"))

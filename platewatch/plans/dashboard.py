@@ -17,7 +17,7 @@ from platewatch.analytics.dashboard import (
     Selection,
 )
 from platewatch.functions.dates import month_label
-from platewatch.jobs.publish import publish_dashboard
+from platewatch.jobs.publish import publish_cuisine_dashboards, publish_dashboard
 from platewatch.runtime import scratch_dir
 from platewatch.sources.store import open_tables
 
@@ -139,3 +139,21 @@ def dashboard_refresh(
         saved["top_violations"].selectExpr("'violation'", "violation_code", "citations", "NULL"),
     )
     return reduce(DataFrame.union, charts)
+
+
+def cuisine_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Save the panels and the map of each selected cuisine, and return their figures in one table."""
+    saved = publish_cuisine_dashboards(
+        Dashboard(open_tables(spark, data_dir), selection), output_dir or scratch_dir(spark, "cuisines")
+    )
+    scores = ("inspections AS n", "avg_score")
+    charts = (
+        saved["score_by_borough"].selectExpr("cuisine", "'borough' AS panel", "boro AS label", *scores),
+        saved["monthly_score_trend"].selectExpr("cuisine", "'month'", month_label("month"), *scores),
+        saved["grade_distribution"].selectExpr("cuisine", "'grade'", "grade", "inspections", "NULL"),
+        saved["top_violations"].selectExpr("cuisine", "'violation'", "violation_code", "citations", "NULL"),
+        saved["map_points"].groupBy("cuisine", "grade").count().selectExpr("cuisine", "'map'", "grade", "count", "NULL"),
+    )
+    return reduce(DataFrame.union, charts)

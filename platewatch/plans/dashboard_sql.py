@@ -125,3 +125,20 @@ UNION ALL SELECT 'grade', {GRADE}, count(*), NULL FROM {VISITS} WHERE {_HOSTED_C
 UNION ALL SELECT 'violation', violation_code, citations, NULL
 FROM {_top_codes(f"{_HOSTED_CHOICE} AND violation_code IS NOT NULL")}
 """
+
+_CUISINE_OR_OTHER = shown("cuisine_description", "'Other'")
+
+CUISINE_DASHBOARDS = f"""
+SELECT {_CUISINE_OR_OTHER} AS cuisine, 'month' AS panel, {_MONTH} AS label, count(*) AS n, {tenths()} AS avg_score
+FROM {SCORED_VISITS} WHERE {_DATED} GROUP BY ALL
+UNION ALL SELECT {_CUISINE_OR_OTHER}, 'borough', {_BORO}, count(*), {tenths()}
+FROM {SCORED_VISITS} WHERE {_DATED} AND {_BORO} IS NOT NULL GROUP BY ALL
+UNION ALL SELECT {_CUISINE_OR_OTHER}, 'grade', {GRADE}, count(*), NULL
+FROM {VISITS} WHERE {_DATED} AND {KNOWN_GRADE} GROUP BY ALL
+UNION ALL SELECT cuisine, 'map', grade, count(*), NULL FROM ({LATEST_GRADE_MAP}) GROUP BY ALL
+UNION ALL SELECT cuisine, 'violation', violation_code, n, NULL FROM (
+    SELECT {_CUISINE_OR_OTHER} AS cuisine, violation_code, count(*) AS n
+    FROM inspection_violations JOIN {VISITS} v ON v.id = inspection_id
+    WHERE {_DATED} AND violation_code IS NOT NULL GROUP BY ALL
+) QUALIFY row_number() OVER (PARTITION BY cuisine ORDER BY n DESC, violation_code) <= 10
+"""

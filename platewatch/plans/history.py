@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.analytics import history, models, violations
+from platewatch.analytics import history, models, reviews, violations
+from platewatch.analytics.versions import restaurant_versions
 from platewatch.functions.sql import literal
 from platewatch.runtime import materialize, scratch_dir
 from platewatch.sources.store import open_tables
+from platewatch.sources.tables import read_table, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,3 +74,23 @@ def predict_missed_a_grade(
     predictions = materialize(models.predict_risk(PipelineModel.load(model_path), held_out))
     logger.info("quality from %s on: %s", held_out_from, models.risk_quality(predictions).first().asDict())
     return predictions
+
+
+def restaurant_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each restaurant's names, addresses, phones and cuisines as dated versions, saved as ``restaurant_versions``."""
+    versions = restaurant_versions(read_table(spark, data_dir, "cleaned_inspections"))
+    return save_table(versions, output_dir or scratch_dir(spark, "versions"), "restaurant_versions")
+
+
+def _star_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.star_ratings(read_table(spark, data_dir, "customer_reviews"))
+
+
+def score_vs_customer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How restaurants' mean inspection scores go with their mean customer ratings, city-wide and per borough."""
+    return reviews.score_vs_reviews(open_tables(spark, data_dir), _star_ratings(spark, data_dir))
+
+
+def rating_change_after_inspection(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """The customer ratings in the 90 days before and after each scored inspection, and their difference."""
+    return reviews.rating_changes(open_tables(spark, data_dir).inspections, _star_ratings(spark, data_dir), days)

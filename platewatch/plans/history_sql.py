@@ -94,3 +94,50 @@ SELECT nta, row_number() OVER (PARTITION BY nta ORDER BY citations DESC, violati
     sum(citations) OVER (PARTITION BY violation_code) / sum(citations) OVER () AS city_share
 FROM counts QUALIFY position <= 3
 """
+
+_TRACKED = ("dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description")
+
+RESTAURANT_VERSION_HISTORY = f"""
+WITH days AS (
+    SELECT DISTINCT ON (camis, inspection_date) * FROM cleaned_inspections WHERE inspection_date IS NOT NULL
+    ORDER BY camis, inspection_date, record_date DESC NULLS LAST, file_name DESC, row_id DESC
+), filled AS (
+    SELECT camis, inspection_date, row_number() OVER w AS day_no, count(*) OVER (PARTITION BY camis) AS n_days,
+        {", ".join(f"last_value({name} IGNORE NULLS) OVER w AS {name}" for name in _TRACKED)}
+    FROM days WINDOW w AS (PARTITION BY camis ORDER BY inspection_date)
+), starts AS (
+    FROM filled WINDOW w AS (PARTITION BY camis ORDER BY day_no)
+    QUALIFY day_no = 1 OR {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER w" for name in _TRACKED)}
+)
+SELECT camis, (row_number() OVER w)::INT AS version, {", ".join(_TRACKED)}, inspection_date AS valid_from,
+    lead(inspection_date) OVER w AS valid_to, coalesce(lead(day_no) OVER w, n_days + 1) - day_no AS visit_days
+FROM starts WINDOW w AS (PARTITION BY camis ORDER BY day_no)
+"""
+
+_STAR_RATINGS = "(SELECT DISTINCT * FROM customer_reviews WHERE rating BETWEEN 1 AND 5)"
+
+RATING_CHANGE_AFTER_INSPECTION = f"""
+SELECT *, rating_after - rating_before AS rating_change FROM (
+    SELECT id AS inspection_id, camis, inspection_date, score,
+        count(*) FILTER (gap BETWEEN -90 AND -1) AS reviews_before,
+        count(*) FILTER (gap BETWEEN 1 AND 90) AS reviews_after,
+        avg(rating) FILTER (gap BETWEEN -90 AND -1) AS rating_before,
+        avg(rating) FILTER (gap BETWEEN 1 AND 90) AS rating_after
+    FROM (SELECT *, review_date - inspection_date AS gap FROM inspections LEFT JOIN {_STAR_RATINGS} USING (camis))
+    WHERE inspection_date IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+)
+"""
+
+SCORE_VS_CUSTOMER_REVIEWS = f"""
+WITH scores AS (SELECT camis, avg(score) AS score FROM inspections WHERE score IS NOT NULL GROUP BY camis),
+ratings AS (SELECT camis, count(*) AS reviews, avg(rating) AS rating FROM {_STAR_RATINGS} GROUP BY camis),
+scoped AS (
+    SELECT unnest(['(all)', coalesce(nullif(trim(boro, ' '), ''), 'Unknown')]) AS scope, score, reviews, rating
+    FROM scores JOIN ratings USING (camis) JOIN restaurants USING (camis)
+)
+SELECT scope, count(*) AS restaurants, sum(reviews)::BIGINT AS reviews, avg(score) AS mean_score,
+    avg(rating) AS mean_rating,
+    CASE WHEN min(score) < max(score) AND min(rating) < max(rating) THEN corr(score, rating) END AS correlation,
+    CASE WHEN min(score) < max(score) THEN regr_slope(rating, score) END AS rating_per_point
+FROM scoped GROUP BY scope
+"""

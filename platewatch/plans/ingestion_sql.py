@@ -56,8 +56,10 @@ FETCHED_ROWS = f"""(
     SELECT row_number() OVER (PARTITION BY file_name ORDER BY visited, camis NULLS LAST, page_id, record_no) AS row_id,
         file_name, visited, {FIELD_LIST}
     FROM (SELECT *, {_VISITED} AS visited FROM ({PAGE_RECORDS}))
-    JOIN {_windows(_CURSOR)} ON visited BETWEEN window_start AND window_end
-    WHERE file_name NOT IN (SELECT file_name FROM fetch_progress)
+    JOIN {_windows(_CURSOR)} w ON visited BETWEEN window_start AND window_end
+    WHERE file_name NOT IN (SELECT file_name FROM fetch_progress) AND NOT EXISTS (
+        FROM {PAGES} p WHERE NOT good AND greatest(p.window_start, w.window_start) <= least(p.window_end, w.window_end)
+    )
 )"""
 
 FETCH_SINCE_CURSOR = f"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from datetime import date
 from functools import partial, reduce
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.analytics.audits import describe_columns, profile_columns
 from platewatch.functions.sql import named
-from platewatch.jobs import end_to_end, replicate
+from platewatch.jobs import end_to_end, repair, replicate
 from platewatch.jobs.load import load_files, load_rows, row_counts
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators import merge
@@ -109,33 +109,33 @@ class _Stopped(Exception):
 
 
 class _LoadStoppingBeforeLinks(PendingLoad):
-    def append(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+    def append(self, table: TableSpec, rows: DataFrame, ids_after: int | None = None) -> DataFrame:
         if table is LINKS:
             raise _Stopped
-        return super().append(table, rows)
+        return super().append(table, rows, ids_after)
 
 
 class _StoreStoppingBeforeLinks(Store):
-    def begin(self) -> PendingLoad:
-        return _LoadStoppingBeforeLinks(self)
+    def begin(self, files: Sequence[str] = ()) -> PendingLoad:
+        return _LoadStoppingBeforeLinks(self, files)
 
 
 def resume_load_after_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_commit: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_pass: int | None = None
 ) -> DataFrame:
     """A recovery drill: stop a load in mid-file, restart it, and return the load log of what each file added.
 
-    Half the files are committed. The next one stops after its inspections are written and before its links. The
-    restart is given all files and must work out by itself where to go on.
+    Half the files are committed, one by one. The next stops after its inspections are written and before its links.
+    The restart is given all files and must work out by itself where to go on.
     """
     store = _seeded(Workspace.at(spark, output_dir).store, data_dir)
     files = FileTable(_cleaned(spark, data_dir))
     names = files.names()
     middle = len(names) // 2
-    load_files(store, files, names[:middle], files_per_commit=files_per_commit)
+    load_files(store, files, names[:middle], files_per_pass=files_per_pass)
     with suppress(_Stopped):
         load_files(_StoreStoppingBeforeLinks(spark, store.root), files, names[middle : middle + 1])
-    load_files(store, files, names, files_per_commit=files_per_commit)
+    load_files(store, files, names, files_per_pass=files_per_pass)
     return store.read(LOAD_LOG).drop("rows_rejected", "rows_before_cursor", "created_at")
 
 
@@ -204,6 +204,11 @@ def replicate_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     return profile_columns(open_tables(spark, replica)).selectExpr("*", f"{ready} AS ready")
 
 
+def repair_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the store whose keys and references hold, and show what became of each inspection and link."""
+    return repair.repair_store(open_tables(spark, data_dir), output_dir or scratch_dir(spark, "repair"))
+
+
 def merge_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the permits that only the cleaned files know, and return the restaurant table with the new rows flagged."""
     load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [RESTAURANTS]).begin()
@@ -229,9 +234,10 @@ def merge_violation_codes(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_inspections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the visits that only the cleaned files know, and return them with their new ids and source rows."""
     load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [INSPECTIONS]).begin()
-    last_id, _ = merge.last_ids(load.before.inspections, open_tables(spark, data_dir).links)
+    used = merge.used_visit_ids(load.before.inspections, open_tables(spark, data_dir).links)
+    last_id = merge.start_of_free_ids(used, used.selectExpr("greatest(max(id), 0)").first()[0])
     visits = merge.new_inspections(_cleaned(spark, data_dir), load.before.inspections)
-    added = load.append(INSPECTIONS, merge.with_ids(visits, last_id))
+    added = load.append(INSPECTIONS, visits, ids_after=last_id)
     load.commit()
     return added.selectExpr("row_id AS source_row_id", "id", *VISIT_FIELDS)
 
@@ -242,14 +248,11 @@ def link_violations_to_stored_inspections(
     """Add the links that the cleaned files hold for visits already stored, and return every pair that resolved."""
     load = _seeded(Workspace.at(spark, output_dir).store, data_dir, [LINKS]).begin()
     inspections, links = open_tables(spark, data_dir).inspections, load.before.links
-    citations, (_, last_id) = run_together(
-        spark,
-        lambda: materialize(merge.resolve_citations(_cleaned(spark, data_dir), inspections)),
-        lambda: merge.last_ids(inspections, links),
-    )
+    citations = materialize(merge.resolve_citations(merge.first_citations(_cleaned(spark, data_dir)), inspections))
+    last_id = merge.start_of_free_ids(links.select("id"), load.base.last_link_id)
     added, unresolved = run_together(
         spark,
-        lambda: load.append(LINKS, merge.with_ids(merge.new_links(citations, links), last_id)),
+        lambda: load.append(LINKS, merge.new_links(citations, links), ids_after=last_id),
         lambda: citations.where("inspection_id IS NULL").selectExpr("coalesce(sum(source_rows), 0)").first()[0],
     )
     load.commit()

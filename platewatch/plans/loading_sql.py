@@ -17,7 +17,7 @@ def first_rows(source: str, key: str) -> str:
     return f"(SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_name, row_id) = 1)"
 
 
-def _merged(rows: str, onto_store: bool) -> str:
+def merged(rows: str, onto_store: bool) -> str:
     """Common table expressions for what a load of ``rows`` adds to the given store or to an empty one."""
     return f"""
     WITH delivered AS MATERIALIZED ({rows}),
@@ -54,7 +54,7 @@ JOIN information_schema.columns USING (table_name, column_name)
 """
 
 LOAD_CLEANED_FILES = f"""
-{_merged("FROM cleaned_inspections", onto_store=False)},
+{merged("FROM cleaned_inspections", onto_store=False)},
 cited AS (
     SELECT l.camis, l.inspection_date, l.inspection_type,
         string_agg(violation_code, ',' ORDER BY violation_code) AS codes,
@@ -67,7 +67,7 @@ FROM new_visits JOIN (SELECT camis, dba, boro FROM new_restaurants) r USING (cam
 """
 
 LOAD_INCREMENTAL = f"""
-{_merged(f"FROM cleaned_inspections WHERE {AFTER_CURSOR}", onto_store=True)},
+{merged(f"FROM cleaned_inspections WHERE {AFTER_CURSOR}", onto_store=True)},
 visits AS (
     SELECT {VISIT}, score, grade, record_date, false AS is_new,
         (SELECT count(*) FROM inspection_violations l WHERE l.inspection_id = i.id) AS kept,
@@ -83,7 +83,7 @@ FROM visits LEFT JOIN (SELECT camis, dba FROM restaurants UNION ALL SELECT camis
 """
 
 RESUME_LOAD_AFTER_STOP = f"""
-{_merged("FROM cleaned_inspections", onto_store=True)}
+{merged("FROM cleaned_inspections", onto_store=True)}
 SELECT *,
     (SELECT count(*) FROM new_restaurants n WHERE n.file_name = f.file_name) AS restaurants_added,
     (SELECT count(*) FROM new_violations n WHERE n.file_name = f.file_name) AS violations_added,
@@ -112,7 +112,7 @@ FROM (VALUES
 """
 
 INITIAL_BUILD = f"""
-{_merged(f"FROM {cleaned('raw_inspections')} WHERE {_STORABLE}", onto_store=False)}
+{merged(f"FROM {cleaned('raw_inspections')} WHERE {_STORABLE}", onto_store=False)}
 SELECT camis, dba, boro, phone, cuisine_description,
     (SELECT count(*) FROM new_visits v WHERE v.camis = r.camis) AS inspections,
     (SELECT count(*) FROM new_links l WHERE l.camis = r.camis) AS links,
@@ -122,7 +122,7 @@ FROM new_restaurants r
 """
 
 DAILY_UPDATE = f"""
-{_merged(f"FROM {cleaned(FETCHED_ROWS)} WHERE {_STORABLE} AND {AFTER_CURSOR}", onto_store=True)}
+{merged(f"FROM {cleaned(FETCHED_ROWS)} WHERE {_STORABLE} AND {AFTER_CURSOR}", onto_store=True)}
 SELECT table_name, camis, dba, inspection_date, inspection_type, violation_code, score::SMALLINT AS score, grade FROM (
     SELECT 'restaurants' AS table_name, camis, dba FROM new_restaurants
     UNION ALL BY NAME SELECT 'violations' AS table_name, violation_code FROM new_violations
@@ -142,13 +142,13 @@ REPLICATE_STORE = " UNION ALL ".join(
 )
 
 MERGE_RESTAURANTS = f"""
-{_merged(f"SELECT * REPLACE ({each(coordinate, COORDINATE_FIELDS)}) FROM cleaned_inspections", onto_store=True)}
+{merged(f"SELECT * REPLACE ({each(coordinate, COORDINATE_FIELDS)}) FROM cleaned_inspections", onto_store=True)}
 SELECT {", ".join(RESTAURANT_FIELDS)}, false AS is_new FROM restaurants
 UNION ALL SELECT {", ".join(RESTAURANT_FIELDS)}, true FROM new_restaurants
 """
 
 MERGE_VIOLATION_CODES = f"""
-{_merged("FROM cleaned_inspections", onto_store=True)}
+{merged("FROM cleaned_inspections", onto_store=True)}
 SELECT *, (SELECT count(DISTINCT violation_description) FROM delivered d
     WHERE d.violation_code = v.violation_code) AS wordings
 FROM (
@@ -159,7 +159,7 @@ FROM (
 
 # The new ids are open, so this states every other column.
 MERGED_INSPECTIONS_WITHOUT_IDS = f"""
-{_merged("FROM cleaned_inspections", onto_store=True)}
+{merged("FROM cleaned_inspections", onto_store=True)}
 SELECT row_id AS source_row_id, {VISIT}, action, score, grade, grade_date, record_date FROM new_visits
 """
 
@@ -174,3 +174,23 @@ FROM (
     WHERE violation_code IS NOT NULL GROUP BY ALL
 ) p
 """
+
+REPAIR_STORE = f"""
+WITH visits AS (
+    SELECT id, if(camis IN (SELECT camis FROM restaurants), min(id) OVER (PARTITION BY {VISIT}), NULL) AS survivor
+    FROM inspections
+), links AS (
+    SELECT l.id, violation_code, survivor, CASE WHEN survivor IS NULL THEN 'orphan'
+        WHEN violation_code IS NULL THEN 'null_code'
+        WHEN l.id > min(l.id) OVER (PARTITION BY survivor, violation_code) THEN 'merged'
+        WHEN survivor < inspection_id THEN 'moved' ELSE 'kept' END AS outcome
+    FROM inspection_violations l LEFT JOIN visits v ON v.id = inspection_id
+)
+SELECT 'inspections' AS table_name, id,
+    CASE WHEN survivor IS NULL THEN 'orphan' WHEN survivor = id THEN 'kept' ELSE 'merged' END AS outcome,
+    survivor AS survivor_id, false AS code_added
+FROM visits
+UNION ALL SELECT 'inspection_violations', id, outcome, if(outcome = 'null_code', NULL, survivor),
+    outcome IN ('kept', 'moved') AND violation_code NOT IN (SELECT violation_code FROM violations)
+FROM links
+"""

@@ -74,6 +74,9 @@ FILE_LISTING = layout(
     updated_at=TimestampType(),
 )
 FILE_NAMES = layout(("file_name",))
+CUSTOMER_REVIEWS = layout(
+    ("review_id", "camis", "review_date", "rating"), review_id=LongType(), review_date=DateType(), rating=ShortType()
+)
 
 
 @dataclass(frozen=True)

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.functions.sql import assigned, literal, literals, named
 from platewatch.functions.text import matches
-from platewatch.runtime import large_texts, materialize
+from platewatch.runtime import large_texts, materialize, session_defaults
 from platewatch.schemas import API_PAGES, FIELDS
 
+logger = logging.getLogger(__name__)
+
 # Every value is a JSON string, except that location is usually a GeoJSON point.
 _TEXT_FIELDS = tuple(name for name in FIELDS if name != "location")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# Text that no page can hold, since it is drawn only now.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_PAGE_PATH = r"/(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)/(\d{1,18})\.json$"
+
+
+@contextmanager
+def parsing_pages(spark: SparkSession) -> Iterator[None]:
+    """A block for actions that parse pages. These are large, and JSON allows an object to repeat a key."""
+    with large_texts(spark), session_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        yield
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Pages that a downloader saved as ``<window start>_<window end>/<page number>.json`` after a successful request.
 
-    Page numbers must run across the windows, since they give the order of the requests.
+    Page numbers must run across the windows, since they give the order of the requests. Other JSON files are reported
+    and left out.
     """
-    place = literal(r"/([\d-]+)_([\d-]+)/(\d+)\.json\z")
-    start, end, number = (f"regexp_extract(_metadata.file_path, {place}, {group})" for group in (1, 2, 3))
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    if strays := sorted(name for name in files.inputFiles() if not re.search(_PAGE_PATH, name)):
+        logger.warning("these files are not pages: %s", ", ".join(strays))
+    start, end, number = (f"regexp_extract(_metadata.file_path, {literal(_PAGE_PATH)}, {part})" for part in (1, 2, 3))
+    return files.where(matches("_metadata.file_path", _PAGE_PATH)).select(
         *named(
             page_id=f"bigint({number})",
             window_start=f"date({start})",
@@ -57,15 +76,16 @@ def parse_pages(pages: DataFrame, text_fields: Sequence[str] = _TEXT_FIELDS) ->
     """Add the ``records`` of each good page, or the ``fault`` of a bad one, which yields no records at all.
 
     A good page has status 200 and a body that is exactly one JSON array of objects. ``from_json`` alone would accept
-    a lone object and ignore text after the array, so the body is parsed inside an envelope that both would break.
-    Naming fewer ``text_fields`` makes parsing cheaper and judges pages alike.
+    a lone object and ignore text after the array, so the body is parsed inside a sealed envelope that both would break.
+    Run actions in ``parsing_pages``. Naming fewer ``text_fields`` makes parsing cheaper and judges pages alike.
     """
     record = ", ".join([*(f"{name}: STRING" for name in text_fields), "location: VARIANT"])
-    schema = f"arrays ARRAY<ARRAY<STRUCT<{record}>>>, closed BOOLEAN, corrupt STRING"
+    schema = f"{_SEAL} ARRAY<ARRAY<STRUCT<{record}>>>, corrupt STRING"
     options = literals(part for option in _STRICT_JSON.items() for part in option)
-    envelope = """concat('{"arrays":[', IF(http_status = 200, body, NULL), '],"closed":true}')"""
-    well_formed = """_json.corrupt IS NULL AND _json.closed AND array_size(_json.arrays) = 1
-        AND forall(get(_json.arrays, 0), record -> record IS NOT NULL)"""
+    opening, closing = literal(f'{{"{_SEAL}":['), literal(f',[{{"location":"{_SEAL}"}}]]}}')
+    envelope = f"concat({opening}, IF(http_status = 200, body, NULL), {closing})"
+    well_formed = f"""_json.corrupt IS NULL AND CAST(get(get(_json.{_SEAL}, 1), 0).location AS STRING) = '{_SEAL}'
+        AND forall(get(_json.{_SEAL}, 0), record -> record IS NOT NULL)"""
     fault = f"""CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN http_status != 200 THEN concat('http_', CAST(http_status AS STRING))
@@ -77,14 +97,14 @@ def parse_pages(pages: DataFrame, text_fields: Sequence[str] = _TEXT_FIELDS) ->
     return (
         pages.selectExpr("*", parsed)
         .selectExpr("*", f"{fault} AS fault")
-        .selectExpr("* EXCEPT (_json)", "IF(fault IS NULL, get(_json.arrays, 0), NULL) AS records")
+        .selectExpr("* EXCEPT (_json)", f"IF(fault IS NULL, get(_json.{_SEAL}, 0), NULL) AS records")
     )
 
 
 def parse_once(pages: DataFrame, text_fields: Sequence[str] = _TEXT_FIELDS) -> DataFrame:
     """``parse_pages``, computed now for several uses. Only bad pages keep their ``body``."""
     parsed = parse_pages(pages, text_fields).withColumns(assigned(body="IF(fault IS NULL, NULL, body)"))
-    with large_texts(pages.sparkSession):
+    with parsing_pages(pages.sparkSession):
         return materialize(parsed)
 
 

@@ -1,7 +1,7 @@
 """Folders of named files, through which the fetch, clean and load stages hand over.
 
 A file can be far larger than one task should write, so each is a sub-folder ``file_name=<name>/`` of parts. The
-``row_id`` column carries the order of its records.
+``row_id`` column carries the order of its records. Plain ``*.csv`` files that others put in the folder are read too.
 """
 
 from __future__ import annotations
@@ -16,25 +16,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from platewatch.runtime import local_frame
-from platewatch.schemas import FILE_LISTING
+from platewatch.schemas import FIELDS, FILE_LISTING, RAW_ROWS
+from platewatch.sources.plain_csv import CSV_OPTIONS, UnreadableFileError, read_plain_files
 from platewatch.sources.storage import Folder
 from platewatch.sources.tables import empty_table
 
-# Doubled quotes, line breaks inside cells, and no trimming, so that text survives a write and a read unchanged.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    # A CSV part with multi-line cells is read by a single task.
-    "maxRecordsPerFile": "500000",
+FORMAT_OPTIONS = {
+    "parquet": {},
+    # A part whose header differs is an error. A part with multi-line cells is read by a single task.
+    "csv": {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST", "maxRecordsPerFile": "500000"},
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _FORMAT_MARKER = "_stored_as_"
 
 # How Spark names a partition folder: the characters it percent-encodes, and its stand-in for empty text.
@@ -94,18 +85,22 @@ class FileFolder:
         """Make the folder if it is absent."""
         self._folder.create()
 
-    def _modified(self) -> dict[str, int]:
-        return {_name_of(child): time for child, time in self._folder.children().items() if child.startswith(_PREFIX)}
+    def _entries(self) -> dict[str, tuple[str, int]]:
+        """Each file's entry in the folder, with its modification time. A written file hides a plain one of its name."""
+        children = self._folder.children()
+        written = {_name_of(child): child for child in children if child.startswith(_PREFIX)}
+        plain = {child: child for child in children if child.endswith(".csv") and not child.startswith(_PREFIX)}
+        return {name: (child, children[child]) for name, child in (plain | written).items()}
 
     def names(self) -> list[str]:
         """The names of the files, in order."""
-        return sorted(self._modified())
+        return sorted(self._entries())
 
     def listing(self, bucket: str) -> DataFrame:
         """The files as rows of a storage listing."""
         entries = [
-            (f"{self.path}/{_folder_of(name)}", bucket, name, None, datetime.fromtimestamp(time / 1000, timezone.utc))
-            for name, time in self._modified().items()
+            (f"{self.path}/{child}", bucket, name, None, datetime.fromtimestamp(time / 1000, timezone.utc))
+            for name, (child, time) in self._entries().items()
         ]
         return local_frame(self.spark, entries, FILE_LISTING)
 
@@ -126,16 +121,23 @@ class FileFolder:
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The rows of the named files, or of all. Other files are not even listed; absent ones have no rows."""
-        wanted = set(self.names()) if names is None else set(self.names()) & set(names)
-        if not wanted:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{_folder_of(name)}".replace("}", r"\}") for name in sorted(wanted)]
-        return self._as_declared(self.spark.read.load(paths, basePath=self.path, **self._read_options()))
-
-    def read_stream(self) -> DataFrame:
-        """The rows of the files as they arrive."""
+        wanted = {name: child for name, (child, _) in self._entries().items() if names is None or name in names}
+        paths = sorted(f"{self.path}/{child}".replace("}", r"\}") for name, child in wanted.items() if name != child)
+        rows = empty_table(self.spark, self.schema)
+        if paths:
+            rows = self._as_declared(self.spark.read.load(paths, basePath=self.path, **self._read_options()))
+        if plain := [name for name, child in wanted.items() if name == child]:
+            # Cleaning adds the columns that a raw file lacks. Any later file must have them all.
+            required = () if self.schema == RAW_ROWS else FIELDS
+            rows = rows.union(read_plain_files(self.spark, self.path, plain, self.schema, required))
+        return rows
+
+    def read_stream(self, **options: int) -> DataFrame:
+        """The rows of the files as they arrive. A stream cannot follow plain files, so they are refused."""
         self.create()
-        return self._as_declared(self.spark.readStream.load(self.path, **self._read_options()))
+        if plain := sorted(name for name, (child, _) in self._entries().items() if name == child):
+            raise UnreadableFileError(f"import these files from another folder to stream them: {', '.join(plain)}")
+        return self._as_declared(self.spark.readStream.load(self.path, **self._read_options(), **options))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self._folder.has_text(_FORMAT_MARKER + self._format):

@@ -1,114 +1,99 @@
-"""Plain CSV files of any size, each with a header of its own, read in parallel.
+"""Plain CSV files, each with a header of its own. Spark's CSV reader takes all files with the same header together.
 
-Spark's CSV reader gives a file whose cells may hold line breaks to a single task, because a split cannot know whether
-it begins inside a quoted cell. Here each split works out both cases. Chaining the splits' outcomes, one row each,
-then tells which case is true.
+Cells may hold line breaks, so a file is parsed by one task. It is parsed only once: the records go to a table in the
+shared folder, which any number of tasks can then read.
 """
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from platewatch.functions import csv_syntax
 from platewatch.functions.sql import assigned, named
-from platewatch.operators.skew import first_per_key, last_per_key, salted_join
-from platewatch.runtime import materialize, materialize_as_table
+from platewatch.operators.filters import where_computed
+from platewatch.runtime import materialize_as_table
+from platewatch.schemas import FILE_ORDER, layout
 from platewatch.sources.csv_text import SOURCE_FILE_NAME
 from platewatch.sources.storage import Folder
 
-_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
-_SPLIT = ["file_name", "split"]
-
-
-def plain_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The visible names in the folder that end in ``.csv``, in order."""
-    return sorted(name for name in Folder(spark, folder).children() if name.endswith(".csv") and name[0] not in "._")
+# Doubled quotes, line breaks inside cells, and no trimming, so that text survives a write and a read unchanged.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
-def _chained(pieces: DataFrame, so_far: str) -> DataFrame:
-    """Restate each piece's outcome as that of all pieces in the window ``so_far``.
 
-    The outcome is whether a quote is open at the end: ``opens`` if none was at the start, ``stays_open`` if one was.
-    A piece keeps the state, flips it or sets it, so the last one to set it and the flips since then decide.
-    """
-    return (
-        pieces.selectExpr("*", f"mod(count_if(opens AND NOT stays_open) {so_far}, 2) = 1 AS flipped")
-        .selectExpr("*", f"last(IF(opens = stays_open, opens != flipped, NULL), true) {so_far} AS set_to")
-        .withColumns(
-            assigned(opens="coalesce(set_to, false) != flipped", stays_open="coalesce(set_to, true) != flipped")
-        )
-        .drop("flipped", "set_to")
-    )
+class UnreadableFileError(ValueError):
+    """A file's name or header rules out reading it."""
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with the outcome of its split so far, and the records ended by then in either case."""
-    so_far = "OVER (PARTITION BY file_name, split ORDER BY place)"
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        *named(
-            file_name=SOURCE_FILE_NAME,
-            split="_metadata.file_block_start",
-            place="monotonically_increasing_id()",
-            line="value",
-            opens=csv_syntax.ends_inside_quotes("value"),
-            stays_open=csv_syntax.ends_inside_quotes("""concat('"', value)"""),
-        )
+def _read_alike(spark: SparkSession, paths: Sequence[str], header: Sequence[str], crlf: bool) -> DataFrame:
+    """``file_name``, a rising ``row_id`` and the ``cells`` of each record. A wrong number of cells is an error."""
+    cells = [f"cell_{place}" for place in range(len(header))]
+    records = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="misfit").csv(
+        list(paths), layout([*cells, "misfit"])
     )
-    ended = assigned(ended=f"count_if(NOT opens) {so_far}", ended_if_open=f"count_if(NOT stays_open) {so_far}")
-    return _chained(lines, so_far).withColumns(ended)
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``begins_open``, the records ``ended_before`` it, and whether its file is ``unclosed``."""
-    so_far = "OVER (PARTITION BY file_name ORDER BY split)"
+    if crlf:
+        # Told of CRLF, the reader would also rewrite the line breaks inside cells.
+        cells[-1] = rf"nullif(regexp_replace({cells[-1]}, '\r\\z', ''), '')"
+    failure = f"raise_error({SOURCE_FILE_NAME} || ' has a record with more or fewer cells than its header')"
+    checked = rf"CASE WHEN misfit IS NULL THEN array({', '.join(cells)}) WHEN misfit RLIKE '\\S' THEN {failure} END"
     return (
-        _chained(last_per_key(lines.drop("line"), _SPLIT, ["place"]), so_far)
-        .selectExpr("*", f"lag(opens, 1, false) {so_far} AS begins_open")
-        .selectExpr("*", "IF(begins_open, ended_if_open, ended) AS own")
-        .select(
-            *_SPLIT,
-            "begins_open",
-            *named(
-                ended_before=f"sum(own) {so_far} - own", unclosed="max_by(opens, split) OVER (PARTITION BY file_name)"
-            ),
-        )
+        records.select(*named(file_name=SOURCE_FILE_NAME, cells=checked))
+        .transform(where_computed, "cells IS NOT NULL")
+        .selectExpr("*", "monotonically_increasing_id() AS row_id")
     )
 
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """``file_name``, ``row_id`` and ``cells`` of each non-empty record in the given splits."""
-    earlier = "IF(begins_open, ended_if_open - IF(stays_open, 0, 1), ended - IF(opens, 0, 1))"
-    return (
-        lines.join(splits, _SPLIT)
-        .groupBy("file_name", *named(row_id=f"ended_before + {earlier}"))
-        .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n')"))
-        .withColumns(assigned(text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        .where("text != ''")
-        .selectExpr("file_name", "row_id", f"{csv_syntax.split_cells('text')} AS cells")
-    )
+def _typed(field: StructField, header: Sequence[str]) -> str:
+    if field.name in FILE_ORDER:
+        return field.name
+    text = f"nullif(cells[{header.index(field.name)}], '')" if field.name in header else "NULL"
+    value = f"try_cast({text} AS {field.dataType.simpleString()})"
+    if field.dataType != StringType():
+        failure = f"raise_error(file_name || ' has an unreadable {field.name}: ' || {text})"
+        value = f"IF({text} IS NULL, NULL, coalesce({value}, {failure}))"
+    return f"{value} AS {field.name}"
 
 
-def read_plain_files(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The raw rows of the named files, with ``row_id`` rising in file order, and the ``fault`` of each unreadable one.
+def read_plain_files(
+    spark: SparkSession, folder: str, names: Collection[str], schema: StructType, required: Collection[str] = ()
+) -> DataFrame:
+    """The records of one or more files in the given schema, where ``row_id`` numbers each file's records from 1.
 
-    A file with a quote that never closes, or with a record wider than its header, gives no rows.
+    Columns are found by their exact names. Empty cells and absent columns are null, unless those are ``required``.
+    A record that does not fit its header or its types raises an error that names the file.
     """
-    lines = materialize_as_table(_lines(spark, [folder + "/" + _GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in names]))
-    splits = materialize_as_table(_splits(lines))
-    records = materialize(_records(lines, splits.where("NOT unclosed")))
-    headers = materialize_as_table(
-        first_per_key(records, ["file_name"], ["row_id"], widest="max(array_size(cells))").select(
-            "file_name",
-            *named(header_id="row_id", places=csv_syntax.field_places("cells"), too_wide="widest > array_size(cells)"),
-        )
-    )
-    rows = (
-        salted_join(records, headers.where("NOT too_wide"), ["file_name"], row_key="row_id")
-        .where("row_id > header_id")
-        .selectExpr("row_id", "file_name", *csv_syntax.pick_fields("cells", "places"))
+    files, by_header = Folder(spark, folder), defaultdict(list)
+    for name in names:
+        if name.startswith(("_", ".")):
+            raise UnreadableFileError(f"{name} has a name that Spark treats as hidden")
+        line = files.first_line(name).removeprefix("\N{BYTE ORDER MARK}")
+        header = tuple(next(csv.reader([line.removesuffix("\r").replace("\r", " ")]))) or ("",)
+        if missing := [field for field in required if field not in header]:
+            raise UnreadableFileError(f"{name} lacks the columns {', '.join(missing)}")
+        by_header[header, line.endswith("\r")].append(folder + "/" + _GLOB_SYNTAX.sub(r"\\\g<0>", name))
+
+    groups = (
+        _read_alike(spark, paths, header, crlf).selectExpr(*(_typed(field, header) for field in schema))
+        for (header, crlf), paths in by_header.items()
     )
-    unclosed = splits.where("unclosed").selectExpr("file_name", "'unclosed_quote' AS fault").distinct()
-    return rows, unclosed.union(headers.where("too_wide").selectExpr("file_name", "'too_many_cells'"))
+    records = materialize_as_table(reduce(DataFrame.union, groups))
+    # One row for each of the names, which the caller holds already.
+    openings = F.broadcast(records.groupBy("file_name").agg(*named(opening="min(row_id)")))
+    return records.join(openings, "file_name").withColumns(assigned(row_id="row_id - opening + 1")).select(*schema.names)

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What this run has brought into being, by URI. Nothing else may be removed.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
-    """Metadata operations on one folder. Data never passes through here, and nothing is ever deleted."""
+    """Metadata operations on one folder. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._hadoop_path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _entry(self, name: str) -> JavaObject:
+        return self._hadoop_path(self._folder, name)
+
     def uri(self) -> str:
         """The absolute form of the path, by which two spellings of one folder can be recognised."""
         return self._files.makeQualified(self._folder).toString()
@@ -20,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._folder)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         if not self.exists():
@@ -32,17 +46,45 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file, replacing its former content."""
-        stream = self._files.create(self._hadoop_path(self._folder, name), True)
-        try:
+        with closing(self._files.create(self._entry(name), True)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def write_marker(self, name: str, text: str = "") -> None:
         """Write a tiny file, replacing its former text."""
         self.write_bytes(name, text.encode())
 
+    def write_new_marker(self, name: str, text: str) -> None:
+        """Write a tiny file, or raise ``FileExistsError`` if someone else was first."""
+        try:
+            stream = self._files.create(self._entry(name), False)
+        except Py4JJavaError as error:
+            if self.has(name):
+                raise FileExistsError(name) from error
+            raise
+        with closing(stream):
+            stream.write(text.encode())
+
+    def first_line(self, name: str) -> str:
+        """A UTF-8 file's text up to its first line feed. A carriage return before that is kept."""
+        with closing(getattr(self._jvm, "java.util.Scanner")(self._files.open(self._entry(name)), "UTF-8")) as scanner:
+            line = scanner.findWithinHorizon(r"\A[^\n]*+", 0)
+            if failure := scanner.ioException():
+                raise OSError(failure.toString())
+            return line or ""
+
     def has_text(self, name: str) -> bool:
         """Whether the marker exists and is not empty."""
-        marker = self._hadoop_path(self._folder, name)
-        return self._files.exists(marker) and self._files.getFileStatus(marker).getLen() > 0
+        return self.has(name) and self._files.getFileStatus(self._entry(name)).getLen() > 0
+
+    def claim(self, name: str) -> None:
+        """Note that this run is about to make the entry, if it is absent. Only such entries can be removed."""
+        if not self.has(name):
+            _made_in_this_run.add(f"{self.uri()}/{name}")
+
+    def remove_own(self, name: str) -> bool:
+        """Remove the entry if this run made it, and say whether it did. What earlier runs made always stays."""
+        uri = f"{self.uri()}/{name}"
+        if uri not in _made_in_this_run:
+            return False
+        _made_in_this_run.discard(uri)
+        return self._files.delete(self._entry(name), True)

@@ -1,22 +1,33 @@
 """The writable store: four append-only Parquet tables that change together or not at all.
 
-A load writes its rows to ``<table>/load=<id>/`` and finally the empty marker ``_commits/<id>``. Readers take only the
-folders that have a marker, so a load that stopped halfway is never seen and needs no clean-up. The store expects
-one writer at a time.
+A load writes its rows to ``<table>/load=<id>/`` and then the next numbered marker in ``_commits/``, which only one
+writer can create. The latest marker lists all committed folders, so a load that stopped halfway is never seen. It also
+holds the cursor and the highest ids, so the next load need not scan for them. A load of many files can write them to
+one ``part=<n>/`` each and commit these one by one.
+
+Inspections and their links carry the ``visit_month`` and are clustered by it, so that a scan for some months skips the
+others. After a compaction, each month is a ``part=<month>/`` of its own.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Collection
-from datetime import datetime, timezone
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, TimestampType
-
+from collections.abc import Collection, Sequence
+from contextlib import suppress
+from datetime import date, datetime, timezone
+from functools import cache, partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+from platewatch.functions.dates import NO_MONTH, visit_month
+from platewatch.functions.sql import literals, named
+from platewatch.operators.skew import salted_join
 from platewatch.runtime import run_together
-from platewatch.schemas import FILE_ORDER, STORE_TABLES, TableSpec, layout
+from platewatch.schemas import FILE_ORDER, INSPECTIONS, LINKS, STORE_TABLES, TableSpec, layout
+from platewatch.sources.replica import ReadyFlag
 from platewatch.sources.storage import Folder
 from platewatch.sources.tables import StoreTables, empty_table, read_table, table_path
 
@@ -35,13 +46,45 @@ LOAD_LOG = TableSpec(
     required=("file_name",),
 )
 
+# Stored beside the declared columns: the record that gave a row, the commit that added it, and its month.
+TRACE = layout((*FILE_ORDER, "commit_no", "visit_month"), row_id=LongType(), commit_no=LongType())
+
 _LOAD_TIMES = ("created_at", "updated_at")
+# What writing each table can raise in a snapshot. An id that only a dangling link mentions counts as used, or a new
+# visit would inherit that link.
+_HIGHEST = {
+    INSPECTIONS.name: {"cursor": "max(record_date)", "last_visit_id": "max(id)"},
+    LINKS.name: {"last_visit_id": "max(inspection_id)", "last_link_id": "max(id)"},
+}
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another load committed first, so this one's conflict checks and ids are out of date."""
 
 
+class Snapshot(NamedTuple):
+    """What a marker says: the committed folders, the latest ``record_date`` and the highest ids."""
+
+    loads: Sequence[str] = ()
+    cursor: date | None = None
+    last_visit_id: int = 0
+    last_link_id: int = 0
+
+    def to_json(self) -> str:
+        return json.dumps(self._asdict(), default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> Snapshot:
+        snapshot = cls(**json.loads(text))
+        return snapshot._replace(cursor=snapshot.cursor and date.fromisoformat(snapshot.cursor))
+
+
+def with_visit_months(links: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Give each link the ``visit_month`` of its inspection; null if that is absent."""
+    months = inspections.select(*named(inspection_id="id", visit_month=visit_month("inspection_date")))
+    return salted_join(links.drop("visit_month"), months, ["inspection_id"], row_key="id", how="left")
+
+
 class Store:
     """The store under ``root``. Until something is committed, its tables read as empty."""
 
@@ -53,6 +96,9 @@ class Store:
     def load_path(self, table: TableSpec, load_id: str) -> str:
         return f"{self.root}/{table.name}/load={load_id}"
 
+    def table_folder(self, table: TableSpec) -> Folder:
+        return Folder(self.spark, f"{self.root}/{table.name}")
+
     def present_tables(self) -> list[str]:
         """The names of the store tables that exist."""
         found = Folder(self.spark, self.root).children()
@@ -69,30 +115,64 @@ class Store:
         self.commits.create()
         return self
 
+    def head(self) -> tuple[int, Snapshot]:
+        """The highest marker number and the current snapshot. A marker that was cut off commits nothing."""
+        markers = sorted(self.commits.children(), key=int, reverse=True)
+        last_number = int(markers[0]) if markers else 0
+        for marker in markers:
+            with suppress(json.JSONDecodeError):
+                return last_number, Snapshot.from_json(self.commits.first_line(marker))
+        return last_number, Snapshot()
+
+    def snapshot(self) -> Snapshot:
+        return self.head()[1]
+
     def committed_loads(self) -> frozenset[str]:
-        return frozenset(self.commits.children())
+        return frozenset(self.snapshot().loads)
 
     def _paths(self, table: TableSpec, loads: Collection[str] | None = None) -> list[str]:
-        loads = self.committed_loads() if loads is None else loads
-        written = Folder(self.spark, f"{self.root}/{table.name}").children()
-        return [self.load_path(table, load_id) for load_id in sorted(loads) if f"load={load_id}" in written]
+        """The folders of those loads that wrote to the table."""
+        listing = cache(lambda folder: Folder(self.spark, folder).children())
+        paths = (self.load_path(table, load_id) for load_id in (self.committed_loads() if loads is None else loads))
+        return sorted(path for path in paths if path.rpartition("/")[2] in listing(path.rpartition("/")[0]))
+
+    def _read(self, table: TableSpec, schema: StructType, loads: Collection[str] | None) -> DataFrame:
+        paths = self._paths(table, loads)
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def read(self, table: TableSpec, loads: Collection[str] | None = None) -> DataFrame:
         """The rows that the given loads added to a table; by default, all committed rows."""
-        paths = self._paths(table, loads)
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else empty_table(self.spark, table.schema)
+        return self._read(table, table.schema, loads)
+
+    def read_traced(
+        self, table: TableSpec, loads: Collection[str] | None = None, months: Collection[str] | None = None
+    ) -> DataFrame:
+        """``read`` with the ``TRACE`` columns, and if ``months`` are given, only their rows."""
+        trace = [field for field in TRACE if field.name not in table.schema.names]
+        rows = self._read(table, StructType([*table.schema, *trace]), loads)
+        return rows if months is None else rows.where(rows["visit_month"].isin(list(months)))
 
     def tables(self, loads: Collection[str] | None = None) -> StoreTables:
         """All four tables as of one moment, however many loads commit while they are in use."""
         return StoreTables(partial(self.read, loads=self.committed_loads() if loads is None else loads))
 
-    def begin(self) -> PendingLoad:
-        return PendingLoad(self)
+    def begin(self, files: Sequence[str] = ()) -> PendingLoad:
+        """Start a load. If ``files`` are named, each gets a commit of its own, in that order."""
+        return PendingLoad(self, files)
+
+    def import_tables(
+        self, source: StoreTables, tables: Collection[TableSpec] = STORE_TABLES, files: Sequence[str] = ()
+    ) -> Store:
+        """Append whole tables as they are, ids and load times included: in one commit, or in one per ``file_name``."""
+        load = self.begin(files)
 
-    def import_tables(self, source: StoreTables, tables: Collection[TableSpec] = STORE_TABLES) -> Store:
-        """Append whole tables as they are, ids and load times included, in one commit."""
-        load = self.begin()
-        run_together(self.spark, *(partial(load.append, table, source.read(table)) for table in tables))
+        def append(table: TableSpec) -> None:
+            rows = source.read(table)
+            load.append(table, with_visit_months(rows, source.inspections) if table is LINKS else rows)
+
+        run_together(self.spark, *(partial(append, table) for table in tables))
         load.commit()
         return self
 
@@ -105,47 +185,100 @@ class Store:
 
 
 class PendingLoad:
-    """Rows on their way into the store. ``before`` is the store as this load found it."""
+    """Rows on their way into the store. ``base`` and ``before`` are the snapshot and the tables that it found."""
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, files: Sequence[str] = ()) -> None:
+        self.id = uuid.uuid4().hex[:16]
         self._store = store
-        self._earlier = store.committed_loads()
+        self._files = list(files)
         self._time = datetime.now(timezone.utc)
-        self.id = f"{len(self._earlier) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        self.before = store.tables(self._earlier)
-        self.is_first = not self._earlier
-
-    def append(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Write this load's rows for one table and return them as written.
-
-        They get the declared types and, unless they bring their own, the load time. A null in a required column
-        fails the write. ``file_name`` and ``row_id`` are kept for tracing, though readers of the table do not see them.
-        """
+        self._highest: list[tuple[str, int | date]] = []
+        self._last_marker, self.base = store.head()
+        self.before = store.tables(self.base.loads)
 
+    def _typed(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         def column(field: StructField) -> str:
             name = field.name
             if name in _LOAD_TIMES and name not in rows.columns:
-                return f"TIMESTAMP'{self._time.isoformat()}' AS {name}"
+                return f"TIMESTAMP'{self._time.isoformat()}'"
             value = f"CAST({name} AS {field.dataType.simpleString()})"
             if name in table.required:
-                value = f"coalesce({value}, raise_error('{table.name}.{name} must not be null'))"
-            return f"{value} AS {name}"
+                return f"coalesce({value}, raise_error('{table.name}.{name} must not be null'))"
+            return value
+
+        step = f"array_position(array({literals(self._files)}), file_name)" if self._files else "1L"
+        trace = {"commit_no": f"{self._last_marker} + {step}"} | {n: n for n in TRACE.names if n in rows.columns}
+        month = visit_month("inspection_date") if table is INSPECTIONS else trace.get("visit_month", "NULL")
+        trace["visit_month"] = f"coalesce({month}, '{NO_MONTH}')"
+        columns = {field.name: column(field) for field in table.schema}
+        columns |= {name: value for name, value in trace.items() if name not in columns}
+        return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
-        origin = [name for name in FILE_ORDER if name in rows.columns and name not in table.schema.names]
-        typed = rows.selectExpr(*map(column, table.schema), *origin)
+    @property
+    def _part(self) -> str | None:
+        """What names the sub-folders of this load, if it has any."""
+        return "commit_no" if self._files else None
+
+    def append(self, table: TableSpec, rows: DataFrame, ids_after: int | None = None) -> DataFrame:
+        """Write this load's rows for one table and return them as written, with the ``TRACE`` columns that they have.
+
+        They get the declared types and, unless they bring their own, the load time. A null in a required column
+        fails the write. Links must bring their ``visit_month``. With ``ids_after``, each row gets a unique higher
+        ``id``, with gaps; these are settled only by the write, so children must take them from the returned rows.
+        """
+        typed = self._typed(table, rows if ids_after is None else rows.selectExpr("0 AS id", "*"))
+        folders = ["part"] if self._part else []
+        clusters = [*folders, "visit_month"] if table.name in _HIGHEST else folders
+        stored = typed.selectExpr("*", f"{self._part} AS part") if folders else typed
+        if clusters:
+            stored = stored.hint("rebalance", *clusters).sortWithinPartitions(*clusters)
+        if ids_after is not None:
+            new_id = f"try_add({ids_after}L, monotonically_increasing_id() + 1)"
+            stored = stored.selectExpr(f"coalesce({new_id}, raise_error('no id is left')) AS id", "* EXCEPT (id)")
+
+        highest = Observation()
+        stored = stored.observe(highest, *named(rows="count(*)", **_HIGHEST.get(table.name, {})))
         path = self._store.load_path(table, self.id)
-        typed.write.parquet(path)
-        return self._store.spark.read.schema(typed.schema).parquet(path)
+        self._store.table_folder(table).claim(f"load={self.id}")
+        stored.write.partitionBy(*folders).parquet(path)
+        self._highest += [(name, value) for name, value in highest.get.items() if name in Snapshot._fields and value]
+        return self._store.spark.read.schema(typed.schema).parquet(path, recursiveFileLookup=True)
+
+    def _snapshots(self) -> list[Snapshot]:
+        """One per commit. The cursor moves only with the last, or a stop would leave it past files still to load."""
+        final = self.base
+        for name, value in self._highest:
+            final = final._replace(**{name: max(value, getattr(final, name) or value)})
+        numbers = range(self._last_marker + 1, self._last_marker + 1 + len(self._files))
+        added = [f"{self.id}/part={number}" for number in numbers] or [self.id]
+        steps = [final._replace(loads=[*self.base.loads, *added[: count + 1]]) for count in range(len(added))]
+        return [*(step._replace(cursor=self.base.cursor) for step in steps[:-1]), steps[-1]]
 
     def commit(self) -> None:
-        """Make everything appended visible at once."""
-        if self._store.committed_loads() != self._earlier:
-            raise ConcurrentLoadError(f"{self._store.root} changed during load {self.id}; run the load again")
-        self._store.commits.write_marker(self.id)
+        """Make everything appended visible: at once, or file by file."""
+        conflict = ConcurrentLoadError(f"{self._store.root} changed during load {self.id}; run the load again")
+        if self._store.snapshot() != self.base:
+            raise conflict
+        try:
+            for number, snapshot in enumerate(self._snapshots(), self._last_marker + 1):
+                self._store.commits.write_new_marker(f"{number:010d}", snapshot.to_json())
+        except FileExistsError as error:
+            raise conflict from error
+
+
+class Rewrite(PendingLoad):
+    """A load with one folder per visit month, whose commit replaces all earlier loads."""
+
+    @property
+    def _part(self) -> str:
+        return "visit_month"
+
+    def _snapshots(self) -> list[Snapshot]:
+        return [self.base._replace(loads=[self.id])]
 
 
 def open_tables(spark: SparkSession, location: str, missing_ok: bool = False) -> StoreTables:
-    """The four tables for reading, from a store or from a folder of ``<name>.parquet`` tables.
+    """The four tables for reading, from a store, a ready replica or a folder of ``<name>.parquet`` tables.
 
     A table that the folder lacks is an error, so that a mistyped path is not taken for an empty store, unless
     ``missing_ok`` asks for just that.
@@ -157,4 +290,7 @@ def open_tables(spark: SparkSession, location: str, missing_ok: bool = False) ->
         return read_table(spark, location, table.name)
 
     store = Store(spark, location)
-    return store.tables() if store.commits.exists() else StoreTables(read_exported)
+    if store.commits.exists():
+        return store.tables()
+    ReadyFlag(spark, location).require()
+    return StoreTables(read_exported)

@@ -18,6 +18,7 @@ SCHEMAS = {
     "cleaned_inspections": schemas.LOADABLE_ROWS,
     "bucket_files": schemas.FILE_LISTING,
     "fetch_progress": schemas.FILE_NAMES,
+    "customer_reviews": schemas.CUSTOMER_REVIEWS,
     **{table.name: table.schema for table in schemas.STORE_TABLES},
 }
 

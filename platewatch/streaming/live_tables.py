@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, ShortType
 
 from platewatch.analytics.dashboard import describe_codes
-from platewatch.functions.dates import month_start
+from platewatch.functions.dates import month_start, visit_month
 from platewatch.functions.grades import is_known_grade, normal_grade
 from platewatch.functions.numbers import rounded_ratio
 from platewatch.functions.sql import all_present, named
@@ -16,30 +17,29 @@ from platewatch.functions.text import label
 from platewatch.operators.skew import last_per_key
 from platewatch.schemas import FILE_ORDER, VISIT_KEY, layout
 from platewatch.streaming.runner import run_available
-from platewatch.streaming.tables import SnapshotTable, UpsertTable
+from platewatch.streaming.tables import BatchTable, SnapshotTable, UpsertTable
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
-    """Each null-free key once, in the batch that first brings it, with aggregate ``values`` over that batch's rows.
+def first_arrivals(batch: DataFrame, batch_id: int, ledger_dir: str, keys: Sequence[str], **values: str) -> DataFrame:
+    """The null-free keys of visits that no earlier batch brought, with aggregate ``values`` over this batch's rows.
 
-    Unlike ``dropDuplicates`` this merges a key's rows before the shuffle and lets the caller say which one counts.
-    ``current_timestamp`` is the same throughout a batch, so a key is new while its first and last sighting coincide.
+    Each batch files its new keys under its id, by month. It looks only at lower ids and at its own months, so a retry
+    gives the same answer and the cost follows the batch.
     """
-    return (
-        stream.where(all_present(keys))
-        .selectExpr("*", "current_timestamp() AS _batch_time")
-        .groupBy(*keys)
-        .agg(*named(_is_new="min(_batch_time) = max(_batch_time)", **values))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    keyed = batch.where(all_present(keys)).selectExpr("*", f"{visit_month('inspection_date')} AS visit_month")
+    arrivals = keyed.groupBy(*keys, "visit_month").agg(*named(n_rows="count(*)", **values))
+    ledger = BatchTable(batch.sparkSession, ledger_dir, arrivals.schema)
+    months = keyed.selectExpr("collect_set(visit_month)").first()[0]
+    seen = ledger.read(before=batch_id).where(F.col("visit_month").isin(months))
+    new = arrivals.join(seen, list(keys), "left_anti")
+    return ledger.write(new.hint("rebalance", "visit_month").sortWithinPartitions("visit_month"), batch_id)
 
 
 class MonthlyScores:
     """The mean score per borough and month from cleaned rows, each visit counting once with its first row."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._progress_dir = f"{output_dir}/progress"
+        self._progress_dir, self._ledger_dir = f"{output_dir}/progress", f"{output_dir}/visits"
         schema = layout(
             ("boro", "month", "inspections", "avg_score", "points"),
             month=DateType(),
@@ -49,7 +49,9 @@ class MonthlyScores:
         )
         self.table = SnapshotTable(spark, f"{output_dir}/monthly_scores", schema)
 
-    def _add(self, visits: DataFrame, batch_id: int) -> None:
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        opening = f"min(struct({', '.join(FILE_ORDER)}, score, boro))"
+        visits = first_arrivals(rows, batch_id, self._ledger_dir, VISIT_KEY, opening=opening)
         scored = visits.where("opening.score IS NOT NULL").select(
             *named(
                 boro=label("opening.boro"),
@@ -69,8 +71,7 @@ class MonthlyScores:
 
     def run(self, rows: DataFrame) -> None:
         """Take in the available files, which must arrive whole and in name order."""
-        visits = first_arrivals(rows, VISIT_KEY, opening=f"min(struct({', '.join(FILE_ORDER)}, score, boro))")
-        run_available(visits, self._progress_dir, self._add)
+        run_available(rows.select(*VISIT_KEY, *FILE_ORDER, "score", "boro"), self._progress_dir, self._add)
 
 
 class ViolationCounts:
@@ -78,7 +79,7 @@ class ViolationCounts:
 
     def __init__(self, violations: DataFrame, output_dir: str) -> None:
         self._violations = violations
-        self._progress_dir = f"{output_dir}/progress"
+        self._progress_dir, self._ledger_dir = f"{output_dir}/progress", f"{output_dir}/citations"
         schema = layout(
             ("violation_code", "description", "critical_flag", "citations", "first_date", "last_date"),
             citations=LongType(),
@@ -87,7 +88,8 @@ class ViolationCounts:
         )
         self.table = SnapshotTable(violations.sparkSession, f"{output_dir}/violation_counts", schema)
 
-    def _add(self, citations: DataFrame, batch_id: int) -> None:
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        citations = first_arrivals(rows, batch_id, self._ledger_dir, rows.columns)
         added = citations.select(
             "violation_code", *named(citations="1L", first_date="inspection_date", last_date="inspection_date")
         )
@@ -102,7 +104,7 @@ class ViolationCounts:
 
     def run(self, rows: DataFrame) -> None:
         """Take in the available rows, in any order."""
-        run_available(first_arrivals(rows, [*VISIT_KEY, "violation_code"]), self._progress_dir, self._add)
+        run_available(rows.select(*VISIT_KEY, "violation_code"), self._progress_dir, self._add)
 
 
 class LatestGrades:

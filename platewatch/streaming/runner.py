@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,10 @@ from platewatch.sources.file_folder import FileFolder, FileTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A backlog is taken in batches of about this much input, so that a failure repeats one batch and not all of it.
+BYTES_PER_BATCH = 2**38
+FILES_PER_CALL = 50
+
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """How to keep state unless the session says otherwise. A query copies the settings when it starts.
@@ -32,15 +37,16 @@ def run_available(stream: DataFrame, progress_dir: str, handle: Callable[[DataFr
     query.awaitTermination()
 
 
-def for_arriving_files(folder: FileFolder, progress_dir: str, handle: Callable[[DataFrame], object]) -> None:
-    """Pass the rows of newly arrived files to ``handle``, many files at a time.
+def for_arriving_files(
+    folder: FileFolder, progress_dir: str, handle: Callable[[DataFrame], object], bytes_per_batch: int = BYTES_PER_BATCH
+) -> None:
+    """Pass the rows of newly arrived files to ``handle``, many files at a time. It must not mind seeing one again.
 
     The stream only says which files are new. They are then read whole, so a file is never judged by some of its parts.
     """
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        names = FileTable(batch).names()
-        if names:
+        for names in batched(FileTable(batch).names(), FILES_PER_CALL):
             handle(folder.read(names))
 
-    run_available(folder.read_stream().select("file_name"), progress_dir, handle_batch)
+    run_available(folder.read_stream(maxBytesPerTrigger=bytes_per_batch).select("file_name"), progress_dir, handle_batch)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.sources.tables import SCHEMAS, table_path
 
@@ -27,6 +30,34 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Node(NamedTuple):
+    """An operator that ran, with the rows that it gave or shuffled."""
+
+    name: str
+    text: str
+    rows: int
+
+
+@contextmanager
+def executed_nodes(spark: SparkSession) -> Iterator[list[Node]]:
+    """A list that holds, after the block, the operators of all queries and writes that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(history.executionsList())}
+
+    earlier, nodes = executions(), []
+    yield nodes
+    for execution in sorted(executions() - earlier):
+        values = {pair._1(): pair._2() for pair in as_java(history.executionMetrics(execution).toSeq())}
+        for node in as_java(history.planGraph(execution).allNodes()):
+            metrics = {metric.name(): values.get(metric.accumulatorId()) for metric in as_java(node.metrics())}
+            rows = metrics.get("number of output rows") or metrics.get("shuffle records written") or "0"
+            nodes.append(Node(node.name(), node.desc(), int(rows.replace(",", ""))))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that rounding noise cannot upset: by the exact columns first, then by the floats."""
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema.types[index]))

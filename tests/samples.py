@@ -246,6 +246,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
             for name in names
         ],
+        "customer_reviews": [
+            {
+                "review_id": number,
+                "camis": pick(["1", "1", " 1", None, str(rng.randrange(130))]),
+                "review_date": day and day + timedelta(pick([-91, -90, -1, 0, 1, 90, 91])),
+                "rating": pick([*range(-1, 7), None]),
+            }
+            for number, day in enumerate(rng.choices(days, k=600))
+        ] * 2,
         "fetch_progress": [
             {"file_name": name} for name in ("2020-01-01_2020-03-30.csv", "2024-09-28_2024-12-26.csv", "stale.csv")
         ],

@@ -9,7 +9,7 @@ import pytest
 
 from platewatch.analytics.dashboard import LOCAL, Dashboard, Selection
 from platewatch.analytics.regions import quarterly_scores
-from platewatch.jobs.publish import publish_dashboard
+from platewatch.jobs.publish import publish_cuisine_dashboards, publish_dashboard
 from tests.samples import store_tables, tuples
 
 MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
@@ -17,14 +17,15 @@ MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
 
 @pytest.fixture
 def tables(spark):
-    place = {"latitude": Decimal("40.4"), "longitude": Decimal("-73.7"), "cuisine_description": "Pizza"}
+    place = {"latitude": Decimal("40.4"), "longitude": Decimal("-73.7")}
     visits = [
         ("1", MAY, "A"), ("1", JUNE, "Z"), ("1", None, "B"), ("2", MAY, " a "), ("3", JUNE, ""), ("3", JUNE, None)
     ]
     return store_tables(
         spark,
         restaurants=[
-            {"camis": camis, "boro": boro, **place} for camis, boro in (("1", "O'Hara"), ("2", " O'Hara "), ("3", None))
+            {"camis": camis, "boro": boro, "cuisine_description": cuisine, **place}
+            for camis, boro, cuisine in (("1", "O'Hara", "Pizza"), ("2", " O'Hara ", " "), ("3", None, "Pizza"))
         ],
         inspections=[
             {"id": n, "camis": camis, "inspection_date": day, "grade": grade, "score": n}
@@ -45,9 +46,11 @@ def test_grade_a_rate_depends_on_the_edition(tables):
         (Selection(start=JUNE), [("A", 2), ("Z", 1)]),
         (Selection(start=MAY, end=MAY, boroughs=["O'Hara"]), [("A", 2)]),
         (Selection(boroughs=["o'hara"]), []),
+        (Selection(cuisines=["Other"]), [("A", 1)]),
+        (Selection(cuisines=["Pizza", "Bakery"]), [("A", 1), ("Z", 1)]),
     ],
 )
-def test_boroughs_and_dates_narrow_the_panels(tables, selection, expected):
+def test_boroughs_dates_and_cuisines_narrow_the_panels(tables, selection, expected):
     assert tuples(Dashboard(tables, selection).grade_distribution(), "grade", "inspections") == expected
 
 
@@ -78,3 +81,12 @@ def test_saved_panels_equal_the_live_ones_even_when_empty(spark, tables, tmp_pat
     for name in panels:
         saved, live = spark.read.parquet(f"{tmp_path}/{name}.parquet"), getattr(dashboard, name)()
         assert (saved.dtypes, tuples(saved)) == (live.dtypes, tuples(live))
+
+
+def test_only_the_selected_cuisines_are_published_but_all_stay_on_offer(tables, tmp_path):
+    saved = publish_cuisine_dashboards(Dashboard(tables, Selection(cuisines=["Other"])), str(tmp_path))
+    assert {path.stem for path in tmp_path.iterdir()} == set(saved)
+    assert tuples(saved["grade_distribution"]) == [("Other", "A", 1)]
+    assert tuples(saved["map_points"], "camis") == [("2",)]
+    assert tuples(saved["cuisine_list"]) == [("Other", 1), ("Pizza", 2)]
+    assert "description" in saved["top_violations"].columns

@@ -11,10 +11,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from platewatch.analytics.audits import integrity_offenders
-from platewatch.jobs import clean, end_to_end, fetch, load, replicate
+from platewatch.jobs import clean, compact, end_to_end, fetch, load, repair, replicate
 from platewatch.plans.cleaning import quarantine_invalid_rows
-from platewatch.schemas import INSPECTIONS, LINKS, STORE_TABLES
+from platewatch.schemas import FIELDS, INSPECTIONS, LINKS, STORE_TABLES
 from platewatch.sources.file_folder import FileTable
+from platewatch.sources.plain_csv import UnreadableFileError
+from platewatch.sources.replica import READY_FLAG, ReadyFlag, ReplicaNotReadyError
+from platewatch.sources.storage import Folder
 from platewatch.sources.store import LOAD_LOG, PendingLoad, Store, open_tables
 from platewatch.sources.tables import read_table, save_table
 from tests.samples import store_tables, table, tuples
@@ -53,6 +56,16 @@ def counts(store: Store) -> list[int]:
     return [found[spec.name] for spec in STORE_TABLES]
 
 
+def contents(store: Store, *ignored: str) -> list[list[tuple]]:
+    return [tuples(store.read(spec).drop(*ignored)) for spec in (*STORE_TABLES, LOAD_LOG)]
+
+
+def write_plain(path: Path, records: list[dict], header=FIELDS) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([header, *([row.get(name) for name in header] for row in records)])
+
+
 def clean_new(workspace) -> list[clean.FileOutcome]:
     return clean.clean_listed_files(workspace.raw.listing("raw"), workspace.raw, workspace.cleaned)
 
@@ -60,10 +73,10 @@ def clean_new(workspace) -> list[clean.FileOutcome]:
 def fail_before(monkeypatch, failing_table) -> None:
     append = PendingLoad.append
 
-    def guarded(self, spec, rows):
+    def guarded(self, spec, rows, **options):
         if spec is failing_table:
             raise OSError("lost the cluster")
-        return append(self, spec, rows)
+        return append(self, spec, rows, **options)
 
     monkeypatch.setattr(PendingLoad, "append", guarded)
 
@@ -112,12 +125,50 @@ def test_fetching_from_the_same_cursor_again_writes_nothing(spark, workspace):
     assert parts(workspace.root) == before
 
 
+def test_a_window_with_a_bad_page_is_reported_and_fetched_again(spark, workspace, caplog):
+    landed = [page(1, 0, [record("1"), record("2", inspection_date="2020-01-12")])]
+    fetch.fetch_from(table(spark, "api_pages", [*landed, page(2, 1, [], status=503)]), workspace, START, END, 10)
+    assert tuples(workspace.manifest.read()) == [(FIRST,), (THIRD,)] and workspace.raw.names() == [FIRST]
+    failed = spark.read.parquet(f"{workspace.root}/failed_pages.parquet")
+    assert tuples(failed, "file_name", "page_id", "reason") == [(SECOND, 2, "http_503")] and SECOND in caplog.text
+
+    landed.append(page(2, 1, [record("3", inspection_date="2020-01-11")]))
+    again = fetch.fetch_from(table(spark, "api_pages", landed), workspace, START, END, 10)
+    assert tuples(again, "file_name", "row_id", "camis") == [(SECOND, 1, "3"), (SECOND, 2, "2")]
+
+
+def test_a_last_day_that_no_window_covers_is_reported(spark, workspace, caplog):
+    fetch.fetch_history(table(spark, "api_pages", []), workspace, START, date(2020, 1, 11), 10)
+    assert "last day, 2020-01-11" in caplog.text
+
+
+def test_the_build_takes_folders_that_hold_only_plain_files(workspace):
+    write_plain(Path(workspace.raw.path, FIRST), [record("1", boro="MIDHOLM")], header=FIELDS[::-1])
+    write_plain(Path(workspace.cleaned.path, SECOND), [record("002")])
+    end_to_end.build_store(workspace.raw, workspace)
+    restaurants = workspace.store.tables().restaurants
+    assert tuples(restaurants, "camis", "dba", "boro") == [("002", "DINER", None), ("1", "Diner", "Midholm")]
+
+
+def test_plain_files_load_only_if_all_can_be_read(workspace, tmp_path):
+    write_plain(tmp_path / "a.csv", [record("1"), record("")])
+    write_plain(tmp_path / "b.csv", [record("2", inspection_date="soon")])
+    with pytest.raises(UnreadableFileError, match="could not read b.csv"):
+        load.load_plain_files(workspace.store, str(tmp_path))
+    assert not workspace.store.committed_loads()
+    write_plain(tmp_path / "b.csv", [])
+    load.load_plain_files(workspace.store, str(tmp_path), rejects=workspace.rejects)
+    log = workspace.store.read(LOAD_LOG)
+    assert tuples(log, "file_name", "rows_read", "rows_rejected") == [("a.csv", 2, 1), ("b.csv", 0, 0)]
+    assert tuples(workspace.rejects.read(), "row_id", "reject_reason") == [(2, "no_camis")]
+
+
 def test_a_malformed_plain_file_is_not_imported(workspace, tmp_path):
     for name, text in {
-        "good.csv": "camis,dba\n2,b\n1\n", "wide.csv": "camis,dba\n3,c\n4,Cakes, Pies\n", "blank.csv": ""
+        "good.csv": "camis,dba\n2,b\n1,\n", "wide.csv": "camis,dba\n3,c\n4,Cakes, Pies\n", "blank.csv": ""
     }.items():
         (tmp_path / name).write_text(text)
-    assert fetch.import_plain_files(str(tmp_path), workspace.raw) == {"wide.csv": "too_many_cells"}
+    assert list(fetch.import_plain_files(str(tmp_path), workspace.raw)) == ["wide.csv"]
     imported = tuples(workspace.raw.read(), "file_name", "row_id", "camis", "dba")
     assert imported == [("good.csv", 1, "2", "b"), ("good.csv", 2, "1", None)]
 
@@ -159,21 +210,31 @@ def test_quarantine_refuses_a_table_without_the_layout(spark, tmp_path):
         quarantine_invalid_rows(spark, str(tmp_path))
 
 
-def test_a_commit_per_file_gives_what_one_commit_gives(spark, awkward_dir, tmp_path):
+def test_a_load_stopped_at_any_file_keeps_the_earlier_ones_and_resumes(spark, awkward_dir, tmp_path, monkeypatch):
     files = FileTable(read_table(spark, awkward_dir, "cleaned_inspections"))
-    names = files.names()[:3]
+    names = files.names()[:4]
     together, apart = (Store(spark, str(tmp_path / name)) for name in ("together", "apart"))
-    load.load_files(together, files, names)
-    load.load_files(apart, files, names, files_per_commit=1)
-    assert (len(together.committed_loads()), len(apart.committed_loads())) == (1, 3)
+    load.load_rows(together, files.read(names))
+    write_marker = Folder.write_new_marker
 
-    def contents(store):
-        return [
-            tuples(store.read(spec).drop("id", "inspection_id", "created_at", "updated_at"))
-            for spec in (*STORE_TABLES, LOAD_LOG)
-        ]
+    def stop_at_the_third(folder, name, text):
+        if int(name) == 3:
+            raise OSError("lost the cluster")
+        write_marker(folder, name, text)
 
-    assert contents(together) == contents(apart)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_new_marker", stop_at_the_third)
+        load.load_files(apart, files, names)
+    added = [f"sum({name}_added)" for name in ("restaurants", "violations", "inspections", "links")]
+    assert FileTable(apart.read(LOAD_LOG)).names() == names[:2]
+    assert [tuple(counts(apart))] == tuples(FileTable(together.read(LOAD_LOG)).read(names[:2]), *added)
+    assert apart.snapshot().cursor is None
+
+    assert load.load_files(apart, files, names, files_per_pass=1) == names[2:]
+    assert (len(together.committed_loads()), len(apart.committed_loads())) == (1, 4)
+    assert apart.snapshot().cursor == together.snapshot().cursor == date(2025, 1, 1)
+    ignored = ("id", "inspection_id", "created_at", "updated_at")
+    assert contents(together, *ignored) == contents(apart, *ignored)
     for spec in (INSPECTIONS, LINKS):
         assert tuples(apart.read(spec), "count(*) - count(DISTINCT id)", "count(*) - count(created_at)") == [(0, 0)]
     assert set(tuples(integrity_offenders(apart.tables()), "check_name")) <= {
@@ -210,7 +271,7 @@ def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
         load.load_rows(store, cleaned, "incremental"), "rows_read", "rows_before_cursor", "inspections_added"
     ) == [(3, 3, 0)]
     with pytest.raises(ValueError, match="cursor"):
-        load.load_files(store, FileTable(cleaned), ["b.csv"], "incremental", files_per_commit=1)
+        load.load_files(store, FileTable(cleaned), ["b.csv"], "incremental", files_per_pass=1)
     with pytest.raises(ValueError, match="mode"):
         load.load_rows(store, cleaned, "newest")
 
@@ -218,10 +279,11 @@ def test_an_incremental_load_reports_what_the_cursor_left_out(spark, workspace):
 def test_a_full_load_takes_up_a_file_that_the_cursor_passed_over(spark, workspace):
     store = workspace.store.restore(store_tables(spark, inspections=[{"id": 1, "camis": "9", "record_date": END}]))
     old = {"row_id": 1, "file_name": FIRST, "camis": "1", "record_date": START}
-    files = FileTable(table(spark, "cleaned_inspections", [old]))
+    undated = [{**old, "row_id": n, "camis": "2", "record_date": day} for n, day in ((2, START), (3, date(2021, 1, 1)))]
+    files = FileTable(table(spark, "cleaned_inspections", [old, *undated]))
     runs = [load.load_files(store, files, [FIRST, SECOND], mode) for mode in ["incremental"] * 2 + ["all"] * 2]
     assert runs == [[FIRST, SECOND], [], [FIRST], []]
-    assert counts(store) == [1, 0, 2, 0]
+    assert counts(store) == [2, 0, 3, 0]
 
 
 def test_the_build_sets_rejects_aside_and_verifies_the_store(spark, workspace):
@@ -259,3 +321,70 @@ def test_a_replica_is_ready_only_after_a_complete_copy(spark, awkward_dir, tmp_p
         replicate.replicate(spark, str(tmp_path / "absent"), replica, pauses.append)
     assert pauses == [5, 10, 15, 20]
     assert not replicate.is_ready(spark, replica)
+
+
+def test_a_copy_that_fails_at_the_third_table_leaves_no_flag(spark, empty_dir, tmp_path, monkeypatch):
+    replica, flag_seen = str(tmp_path), []
+    replicate.replicate(spark, empty_dir, replica)
+
+    def save(rows, folder, name):
+        flag_seen.append((tmp_path / READY_FLAG).exists())
+        if name == STORE_TABLES[2].name:
+            raise AnalysisException("disk full")
+
+    monkeypatch.setattr(replicate, "save_table", save)
+    with pytest.raises(AnalysisException):
+        replicate.replicate(spark, empty_dir, replica, pause=lambda seconds: None)
+    assert flag_seen == [False] * 20 and not (tmp_path / READY_FLAG).exists()
+    with pytest.raises(ReplicaNotReadyError):
+        open_tables(spark, replica)
+
+
+def test_the_flag_of_an_earlier_run_is_emptied(spark, tmp_path):
+    (tmp_path / READY_FLAG).write_text("2020-01-01T00:00:00+00:00")
+    ReadyFlag(spark, str(tmp_path)).withdraw()
+    assert (tmp_path / READY_FLAG).read_text() == ""
+    with pytest.raises(ReplicaNotReadyError):
+        open_tables(spark, str(tmp_path))
+
+
+def test_compaction_changes_no_row_and_survives_a_stop(spark, awkward_dir, workspace, monkeypatch):
+    store = workspace.store.restore(open_tables(spark, awkward_dir))
+    (restored,) = store.committed_loads()
+    monkeypatch.setattr("platewatch.sources.storage._made_in_this_run", set())
+    files = FileTable(read_table(spark, awkward_dir, "cleaned_inspections"))
+    names = load.load_files(store, files, files.names())
+    before, snapshot = contents(store), store.snapshot()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_before(patch, LINKS)
+        compact.compact_store(store)
+    assert contents(store) == before
+
+    restaurants, *_ = compact.compact_store(store)
+    assert contents(store) == before and store.snapshot()[1:] == snapshot[1:]
+    assert restaurants.files_before > restaurants.files_after == 1
+    assert [path.rpartition("=")[2] for path in restaurants.leftovers] == [restored]
+    assert not Path(store.load_path(LINKS, snapshot.loads[1])).exists()
+    assert load.load_files(store, files, names) == []
+
+    (compacted,) = store.committed_loads()
+    july = [f"{compacted}/part=2024-07"]
+    in_july = store.read(INSPECTIONS).where("inspection_date BETWEEN '2024-07-01' AND '2024-07-31'")
+    assert tuples(store.read(INSPECTIONS, july)) == tuples(in_july) != []
+    links = store.read(LINKS).join(in_july.selectExpr("id AS inspection_id"), "inspection_id")
+    assert tuples(store.read(LINKS, july), "id") == tuples(links, "id")
+
+
+def test_a_repair_quarantines_what_it_removes_and_a_second_changes_nothing(spark, awkward_dir, tmp_path):
+    given = open_tables(spark, awkward_dir)
+    repair.repair_store(given, f"{tmp_path}/once")
+    once = open_tables(spark, f"{tmp_path}/once/store")
+    for spec in (INSPECTIONS, LINKS):
+        removed = spark.read.parquet(f"{tmp_path}/once/quarantine/{spec.name}.parquet")
+        gone = given.read(spec).join(once.read(spec), "id", "left_anti")
+        assert tuples(removed, *spec.schema.names) == tuples(gone) != []
+    assert set(tuples(repair.repair_store(once, f"{tmp_path}/twice"), "outcome", "code_added")) == {("kept", False)}
+    assert contents(Store(spark, f"{tmp_path}/twice/store")) == contents(Store(spark, f"{tmp_path}/once/store"))
+    with pytest.raises(load.VerificationError, match="link_without_inspection"):
+        repair.verify_integrity(given)

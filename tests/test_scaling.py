@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch import runtime
 from platewatch.analytics.dashboard import Dashboard
+from platewatch.jobs.clean import clean_rows
+from platewatch.jobs.load import load_rows
 from platewatch.operators import cleaning
 from platewatch.operators.skew import salted_join, with_previous
-from platewatch.plans import audits, audits_sql, dashboard, dashboard_sql, history, history_sql, loading, loading_sql
+from platewatch.plans import audits, audits_sql, dashboard, dashboard_sql, history, history_sql, regions
 from platewatch.sources.store import open_tables
-from platewatch.sources.tables import read_table
-from tests.comparison import assert_same_table, physical_plan, run_sql
-from tests.samples import write_tables
+from platewatch.sources.tables import read_table, save_table
+from tests.comparison import assert_same_table, executed_nodes, physical_plan, run_sql
+from tests.samples import store_tables, write_tables
 
 
 @pytest.fixture
@@ -27,6 +32,7 @@ def as_on_a_cluster(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "16",
+            "spark.sql.maxMetadataStringLength": "1000",
         }
     )
 
@@ -84,22 +90,44 @@ def test_row_level_joins_are_salted_and_stay_exact(spark, hot_dir, as_on_a_clust
     assert_same_table(result.toArrow(), run_sql(hot_dir, sql))
 
 
-def test_a_batch_too_large_to_broadcast_loads_alike(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    assert_same_table(
-        loading.load_incremental(spark, awkward_dir).toArrow(), run_sql(awkward_dir, loading_sql.LOAD_INCREMENTAL)
+def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace, tmp_path, as_on_a_cluster):
+    numbers = range(3000)
+    store = workspace.store.restore(
+        store_tables(
+            spark,
+            inspections=[{"id": n, "camis": str(n), "inspection_date": date(2022, 1 + n % 3, 1)} for n in numbers],
+            inspection_violations=[{"id": n, "inspection_id": n, "violation_code": "A1"} for n in numbers],
+        )
     )
+    visit = {"camis": "1", "inspection_date": date(2022, 2, 9), "inspection_type": "x", "record_date": date(2023, 1, 1)}
+    write_tables(tmp_path, cleaned_inspections=[{**visit, "row_id": 1, "file_name": "a.csv", "violation_code": "A1"}])
+    with executed_nodes(spark) as nodes:
+        load_rows(store, read_table(spark, str(tmp_path), "cleaned_inspections"), "incremental", rejects=workspace.rejects)
 
+    def rows_scanned(folder: str) -> list[int]:
+        return [node.rows for node in nodes if node.name.startswith("Scan") and folder in node.text]
 
-def test_cleaning_shuffles_once_and_reads_each_cell_once(spark, sample_dir):
-    plan = physical_plan(cleaning.clean(read_table(spark, sample_dir, "raw_inspections")))
-    assert plan.count("Exchange") == plan.count("FileScan") == 1
-    assert not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line)
+    (restored, _) = store.snapshot().loads
+    assert rows_scanned("cleaned_inspections") == [1, 1]
+    assert set(rows_scanned(f"inspection_violations/load={restored}")) == {1000}
+    assert set(rows_scanned(f"inspections/load={restored}")) == {1000}
 
 
-def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, settings, capsys):
+def test_cleaning_scans_and_shuffles_once_and_spreads_a_hot_file(spark, sample_dir, workspace, as_on_a_cluster):
+    raw = read_table(spark, sample_dir, "raw_inspections").withColumn("file_name", F.expr("IF(row_id % 9 = 0, 'a', 'b')"))
+    raw = save_table(raw.repartition(spark.sparkContext.defaultParallelism), workspace.root, "raw_inspections")
+    with executed_nodes(spark) as nodes:
+        clean_rows(raw, workspace.cleaned)
+    assert sum(node.name.startswith("Scan") and "raw_inspections" in node.text for node in nodes) == 1
+    assert sum(node.name == "Exchange" and node.rows > 100 for node in nodes) == 1
+    assert not any("RLIKE" in node.text for node in nodes if node.name == "Filter")
+    assert len(workspace.cleaned.read(["b"]).inputFiles()) == 16
+
+
+@pytest.mark.parametrize("clean", [cleaning.clean, cleaning.clean_and_tally])
+def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, settings, capsys, clean):
     settings({"spark.sql.adaptive.enabled": "false"})
-    cleaning.clean(read_table(spark, sample_dir, "raw_inspections")).explain("codegen")
+    clean(read_table(spark, sample_dir, "raw_inspections")).explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
@@ -134,3 +162,28 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark, set
     with runtime.large_texts(spark):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("99", "1")
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("99", None)
+
+
+def test_strictness_is_exact_with_more_than_a_thousand_levels(spark, tmp_path):
+    rng = random.Random(0)
+    places = [{"camis": str(n), "nta": f"n{n % 1200}", "cuisine_description": rng.choice("abcde")} for n in range(3000)]
+    visits = [{**rng.choice(places), "inspection_type": rng.choice("xy"), "score": rng.randrange(50)} for _ in range(6000)]
+    found = regions.adjusted_area_strictness(spark, write_tables(tmp_path, restaurants=places, inspections=visits)).collect()
+
+    levels, scores = np.array([row.level for row in found]), np.array([visit["score"] for visit in visits])
+    factors = ("nta", "cuisine_description", "inspection_type")
+    design = sum(np.array([visit[name] for visit in visits])[:, None] == levels for name in factors).astype(float)
+    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (scores - scores.mean()))
+    assert len(found) > 1000
+    assert [row.adjusted_mean for row in found] == pytest.approx(scores.mean() + effects, abs=1e-8)
+
+
+def test_identities_are_linked_along_a_long_chain(spark, tmp_path):
+    # Made-up permits, of which each shares a phone with one neighbour and a name and address with the other.
+    chain = [
+        {"camis": str(permit), "phone": f"290555{n // 2:04d}", "dba": f"N{(n + 1) // 2}", "building": "1", "street": "A"}
+        for n, permit in enumerate(random.Random(0).sample(range(10_000), 600))
+    ]
+    data_dir = write_tables(tmp_path, restaurants=[{**row, "boro": "B", "zipcode": "21001"} for row in chain])
+    linked = audits.link_restaurant_identities(spark, data_dir).drop("camis").collect()
+    assert len(linked) == 600 and len(set(linked)) == 1

@@ -11,10 +11,10 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from platewatch.schemas import INSPECTIONS, LOADABLE_ROWS, RESTAURANTS, STORE_TABLES
+from platewatch.schemas import FIELDS, INSPECTIONS, LOADABLE_ROWS, RAW_ROWS, RESTAURANTS, STORE_TABLES
 from platewatch.sources import api_pages, csv_text
 from platewatch.sources.file_folder import FileFolder
-from platewatch.sources.plain_csv import plain_file_names, read_plain_files
+from platewatch.sources.plain_csv import UnreadableFileError, read_plain_files
 from platewatch.sources.store import ConcurrentLoadError, open_tables
 from platewatch.sources.window_archive import WindowArchive
 from tests.samples import store_tables, table, tuples
@@ -43,11 +43,13 @@ def test_a_page_is_good_exactly_if_it_is_an_array_of_objects(spark, text_fields)
     bodies = [whole[:n] for n in range(len(whole) + 1)] + [whole[:n] + whole[n + 1 :] for n in range(len(whole))]
     bodies += [
         "[null]", "[{},2]", "[[]]", "null", "[],[]", "[]]", "[{}] x", "[{},]", "[{'dba':'x'}]", '[{"x":NaN}]',
-        '[{"dba":"\t"}]',
+        '[{"dba":"\t"}]', '[{}]],"x":[1', '[{}]],"closed":true} junk', '[{}],[{}]],"x":[1', '[{}],[{}]]}',
+        '[{"location":{"type":"Point","type":"Point"}}]',
     ]
-    for page in api_pages.parse_pages(pages(spark, bodies), text_fields).selectExpr(
-        "body", "fault", "array_size(records) AS n"
-    ).collect():
+    parsed = api_pages.parse_pages(pages(spark, bodies), text_fields)
+    with api_pages.parsing_pages(spark):
+        judged = parsed.selectExpr("body", "fault", "array_size(records) AS n").collect()
+    for page in judged:
         expected = (None, len(json.loads(page.body))) if is_array_of_objects(page.body) else ("malformed_json", None)
         assert (page.fault, page.n) == expected, page.body
 
@@ -60,12 +62,14 @@ def test_old_pages_are_passed_over_only_if_they_cannot_hold_the_span(spark):
     assert tuples(kept, "page_id") == [(0,), (1,), (2,)]
 
 
-def test_pages_saved_as_json_files(spark, tmp_path):
+def test_pages_saved_as_json_files(spark, tmp_path, caplog):
     window = tmp_path / "2020-01-01_2020-03-30"
     window.mkdir()
     (window / "007.json").write_text('[\n{"camis": "1"}\n]')
     (window / "notes.txt").write_text("not a page")
+    (tmp_path / "progress.json").write_text("{}")
     landed = api_pages.read_page_files(spark, str(tmp_path))
+    assert "progress.json" in caplog.text
     assert landed.dtypes == pages(spark, []).dtypes
     assert tuples(landed) == [(7, date(2020, 1, 1), date(2020, 3, 30), 200, '[\n{"camis": "1"}\n]')]
 
@@ -101,21 +105,39 @@ def test_csv_text_is_cut_as_pythons_reader_cuts_it(spark):
         assert (file.fault, file.records) == read_with_python(texts[file.file_id]), repr(texts[file.file_id])
 
 
-def test_plain_files_are_cut_alike_wherever_the_splits_fall(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.maxPartitionNum": "8"})
-    texts = {f"{n}.csv": text for n, text in enumerate(random_csv_texts(120, 120, "camis,dba,boro,nta"))}
-    for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
-    rows, faults = read_plain_files(spark, str(tmp_path), list(texts))
-    expected = {name: read_with_python(text) for name, text in sorted(texts.items())}
-    assert dict(faults.collect()) == {name: fault for name, (fault, _) in expected.items() if fault}
-    assert [
-        (name, cells) for name, _, *cells in tuples(rows, "file_name", "row_id", "camis", "dba", "boro", "nta")
-    ] == [
-        (name, [cell or None for cell in [*record, "", "", ""][:4]])
-        for name, (_, records) in expected.items()
-        for record in records or []
-    ]
+def test_plain_files_come_back_unchanged_whatever_their_columns_and_line_ends(spark, tmp_path):
+    rng, expected = random.Random(4), []
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "#", "é", "007"]
+    for number, ending in enumerate(["\n", "\r\n", "\n", "\r\n\r\n"]):
+        header = ["camis", "dba", "extra"] if number < 3 else ["extra", "dba", "camis"]
+        records = [{name: "".join(rng.choices(pieces, k=rng.randrange(5))) for name in header} for _ in range(300)]
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows([header, *(record.values() for record in records)])
+        expected += [(f"{number}.csv", n, r["camis"] or None, r["dba"] or None) for n, r in enumerate(records, 1)]
+    rows = FileFolder(spark, str(tmp_path), RAW_ROWS, "csv").read()
+    assert tuples(rows, "file_name", "row_id", "camis", "dba") == expected
+
+
+@pytest.mark.parametrize("record", ["1,2,3", "1", '"open,2\n3,4', "1,twelve"])
+def test_a_plain_file_that_cannot_be_read_is_named(spark, tmp_path, record):
+    (tmp_path / "bad.csv").write_text(f"camis,score\n{record}\n")
+    with pytest.raises(Exception, match="bad.csv has a"):
+        read_plain_files(spark, str(tmp_path), ["bad.csv"], LOADABLE_ROWS)
+
+
+def test_a_cleaned_file_needs_all_columns_and_a_stream_refuses_plain_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("camis\n1\n")
+    folder = FileFolder(spark, str(tmp_path), LOADABLE_ROWS)
+    for read in (folder.read, folder.read_stream):
+        with pytest.raises(UnreadableFileError, match="a.csv"):
+            read()
+
+
+def test_a_part_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "file_name=a.csv").mkdir()
+    (tmp_path / "file_name=a.csv" / "part.csv").write_text(f"row_id,{','.join(reversed(FIELDS))}\n1{',x' * 27}\n")
+    with pytest.raises(Exception, match="header"):
+        FileFolder(spark, str(tmp_path), RAW_ROWS, "csv").read().collect()
 
 
 def test_long_cells_and_long_files_are_read_whole(spark):
@@ -138,7 +160,7 @@ def test_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
         csv_text.file_records(csv_text.parse_files(csv_text.read_csv_folder(spark, folder))),
         "file_name", "camis", "dba",
     ) == expected
-    rows, _ = read_plain_files(spark, folder, plain_file_names(spark, folder))
+    rows = FileFolder(spark, folder, RAW_ROWS, "csv").read()
     assert tuples(rows, "file_name", "camis", "dba") == expected
 
 
@@ -215,6 +237,24 @@ def test_rows_appear_only_with_their_commit(spark, workspace):
     assert (opened_before.restaurants.count(), open_tables(spark, store.root).restaurants.count()) == (0, 1)
 
 
+def test_only_one_of_two_racing_loads_gets_the_marker(workspace, monkeypatch):
+    store = workspace.store
+    load, rival = store.begin(), store.begin()
+    monkeypatch.setattr(store, "snapshot", lambda: rival.base)
+    load.commit()
+    with pytest.raises(ConcurrentLoadError):
+        rival.commit()
+    assert store.head()[1].loads == [load.id]
+
+
+def test_a_marker_that_was_cut_off_commits_nothing(workspace):
+    store = workspace.store
+    store.commits.write_marker("0000000001", '{"loads": ["ab')
+    load = store.begin()
+    load.commit()
+    assert store.committed_loads() == {load.id}
+
+
 def test_a_null_in_a_required_column_fails_the_whole_load(spark, workspace):
     with pytest.raises(Exception, match="inspections.camis must not be null"):
         workspace.store.import_tables(store_tables(spark, restaurants=[{"camis": "1"}], inspections=[{"id": 1}]))
