@@ -62,7 +62,10 @@ def rating_changes(inspections: DataFrame, reviews: DataFrame, days: int = 90) -
         .agg(*named(n="count(rating)", stars="sum(rating)", visited="bool_or(visited)"))
     )
     over = "OVER (PARTITION BY camis ORDER BY unix_date(inspection_date) RANGE BETWEEN {})".format
-    spans = {"before": over(f"{days:d} PRECEDING AND 1 PRECEDING"), "after": over(f"1 FOLLOWING AND {days:d} FOLLOWING")}
+    spans = {
+        "before": over(f"{days:d} PRECEDING AND 1 PRECEDING"),
+        "after": over(f"1 FOLLOWING AND {days:d} FOLLOWING"),
+    }
     figures = {f"reviews_{side}": f"coalesce(sum(n) {span}, 0)" for side, span in spans.items()}
     figures |= {f"rating_{side}": f"try_divide(sum(stars) {span}, sum(n) {span})" for side, span in spans.items()}
     around = calendar.select("camis", "inspection_date", "visited", *named(**figures)).where("visited")

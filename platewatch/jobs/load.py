@@ -178,7 +178,7 @@ def load_files(
 def load_plain_files(store: Store, folder: str, mode: str = "all", rejects: FileFolder | None = None) -> DataFrame:
     """Load a folder's cleaned 27-column ``*.csv`` files without cleaning them again, and return the records read.
 
-    If any cannot be read, they are all named and nothing is loaded, since the order of the files decides which row wins.
+    If any cannot be read, they are all named and nothing is loaded, since the files' order decides which row wins.
     """
     if not Folder(store.spark, folder).exists():
         raise FileNotFoundError(folder)
@@ -195,7 +195,9 @@ def load_plain_files(store: Store, folder: str, mode: str = "all", rejects: File
 
 def trace_added_rows(store: Store, records: DataFrame) -> DataFrame:
     """Each of the records once per row that it gave the store, with that row's ``table_name``."""
-    added = (store.read_traced(table).selectExpr(f"'{table.name}' AS table_name", *FILE_ORDER) for table in STORE_TABLES)
+    added = (
+        store.read_traced(table).selectExpr(f"'{table.name}' AS table_name", *FILE_ORDER) for table in STORE_TABLES
+    )
     return reduce(DataFrame.union, added).join(records, list(FILE_ORDER))
 
 

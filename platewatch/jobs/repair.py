@@ -91,7 +91,8 @@ def repair_store(tables: StoreTables, output_dir: str) -> DataFrame:
         LINKS.name: links.where(_STAYS).withColumns(assigned(inspection_id="survivor_id")),
     }
     removed = {name: rows.where(f"NOT {_STAYS}").drop("code_added") for name, rows in judged.items()}
-    run_together(spark, *(partial(save_table, rows, f"{output_dir}/quarantine", name) for name, rows in removed.items()))
+    quarantine = f"{output_dir}/quarantine"
+    run_together(spark, *(partial(save_table, rows, quarantine, name) for name, rows in removed.items()))
     verify_integrity(store.import_tables(StoreTables(lambda table: repaired[table.name])).tables())
 
     shown = ("id", "outcome", "survivor_id", "code_added")

@@ -235,7 +235,8 @@ def _with_cleaned_types(frame: DataFrame) -> DataFrame:
 def clean(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Apply the rules in order, except those named in ``skip``. The result has the cleaned types either way."""
     _require_known(skip)
-    return _with_cleaned_types(_apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES, *_ROW_RULES), skip))
+    rules = (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES, *_ROW_RULES)
+    return _with_cleaned_types(_apply(raw, rules, skip))
 
 
 def clean_and_tally(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:

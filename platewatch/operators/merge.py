@@ -98,7 +98,7 @@ def first_citations(rows: DataFrame) -> DataFrame:
 def resolve_citations(citations: DataFrame, inspections: DataFrame, null_safe: bool = False) -> DataFrame:
     """Replace the visit's key by its ``visit_month`` and ``inspection_id``, which is null if it is not stored."""
     return _join_visit_ids(citations, inspections, "left", null_safe).select(
-        "inspection_id", "violation_code", "source_rows", *FILE_ORDER, *named(visit_month=visit_month("inspection_date"))
+        *LINKS.unique_key, "source_rows", *FILE_ORDER, *named(visit_month=visit_month("inspection_date"))
     )
 
 

@@ -22,7 +22,7 @@ _STATE = ("diagonal", "effect", "gap", "direction", "pull")
 
 
 def _multiplied(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float, float]:
-    """Add ``image``, the matrix times the preconditioned gap, and give that gap's products with ``gap`` and ``image``."""
+    """Add ``image``, the matrix times ``gap / diagonal``, and give the two inner products that steer the step."""
     guesses = state.selectExpr("factor AS other_factor", "level AS other_level", "gap / diagonal AS guess")
     off_diagonal = links.join(guesses, ["other_factor", "other_level"]).selectExpr(*_TERM, "n * guess AS image")
     products = Observation()

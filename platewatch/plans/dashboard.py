@@ -148,12 +148,13 @@ def cuisine_dashboards(
     saved = publish_cuisine_dashboards(
         Dashboard(open_tables(spark, data_dir), selection), output_dir or scratch_dir(spark, "cuisines")
     )
+    points = saved["map_points"].groupBy("cuisine", "grade").count()
     scores = ("inspections AS n", "avg_score")
     charts = (
         saved["score_by_borough"].selectExpr("cuisine", "'borough' AS panel", "boro AS label", *scores),
         saved["monthly_score_trend"].selectExpr("cuisine", "'month'", month_label("month"), *scores),
         saved["grade_distribution"].selectExpr("cuisine", "'grade'", "grade", "inspections", "NULL"),
         saved["top_violations"].selectExpr("cuisine", "'violation'", "violation_code", "citations", "NULL"),
-        saved["map_points"].groupBy("cuisine", "grade").count().selectExpr("cuisine", "'map'", "grade", "count", "NULL"),
+        points.selectExpr("cuisine", "'map'", "grade", "count", "NULL"),
     )
     return reduce(DataFrame.union, charts)

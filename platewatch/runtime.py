@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach and which outlives any of them.
@@ -91,13 +89,6 @@ def is_auto_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of text, date and number columns against ``BROADCAST_BYTES``, with hash-table overhead."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(24 + 16 * len(frame.columns)), *texts])
-    return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A small frame from Python values. Going through Arrow tells the planner its size and needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

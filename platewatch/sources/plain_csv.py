@@ -96,4 +96,5 @@ def read_plain_files(
     records = materialize_as_table(reduce(DataFrame.union, groups))
     # One row for each of the names, which the caller holds already.
     openings = F.broadcast(records.groupBy("file_name").agg(*named(opening="min(row_id)")))
-    return records.join(openings, "file_name").withColumns(assigned(row_id="row_id - opening + 1")).select(*schema.names)
+    numbered = records.join(openings, "file_name").withColumns(assigned(row_id="row_id - opening + 1"))
+    return numbered.select(*schema.names)

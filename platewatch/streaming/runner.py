@@ -49,4 +49,5 @@ def for_arriving_files(
         for names in batched(FileTable(batch).names(), FILES_PER_CALL):
             handle(folder.read(names))
 
-    run_available(folder.read_stream(maxBytesPerTrigger=bytes_per_batch).select("file_name"), progress_dir, handle_batch)
+    arrivals = folder.read_stream(maxBytesPerTrigger=bytes_per_batch).select("file_name")
+    run_available(arrivals, progress_dir, handle_batch)

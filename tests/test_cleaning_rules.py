@@ -145,7 +145,11 @@ def test_rows_are_dropped_for_types_then_for_missing_fields(spark):
         *({"zipcode": "2100A"}, {"grade": "AB", "score": "1d", "dba": None}, {"dba": " n/a"}),
     )
     assert tuples(cleaning.clean(rows), "row_id") == [(0,), (1,)]
-    assert tuples(cleaning.invalid_rows_per_file(rows)) == [("a.csv", 5, 2, 1)]
+    tallies = cleaning.clean_and_tally(rows).where("tally IS NOT NULL")
+    assert tuples(tallies, "verdict", "tally") == [("required", 1), ("type", 2), ("valid", 2)]
+    for skip in ([], ["validate_types", "remove_duplicates"], ["drop_nulls", "parse_dates"]):
+        kept = cleaning.clean(rows, skip)
+        assert tuples(cleaning.clean_and_tally(rows, skip).where("tally IS NULL"), *kept.columns) == tuples(kept)
     assert tuples(
         cleaning.explain_invalid(rows).where("reason IS NOT NULL"),
         "row_id", "dba", "reason", "bad_types", "missing_required",

@@ -101,8 +101,9 @@ def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace,
     )
     visit = {"camis": "1", "inspection_date": date(2022, 2, 9), "inspection_type": "x", "record_date": date(2023, 1, 1)}
     write_tables(tmp_path, cleaned_inspections=[{**visit, "row_id": 1, "file_name": "a.csv", "violation_code": "A1"}])
+    batch = read_table(spark, str(tmp_path), "cleaned_inspections")
     with executed_nodes(spark) as nodes:
-        load_rows(store, read_table(spark, str(tmp_path), "cleaned_inspections"), "incremental", rejects=workspace.rejects)
+        load_rows(store, batch, "incremental", rejects=workspace.rejects)
 
     def rows_scanned(folder: str) -> list[int]:
         return [node.rows for node in nodes if node.name.startswith("Scan") and folder in node.text]
@@ -114,7 +115,8 @@ def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace,
 
 
 def test_cleaning_scans_and_shuffles_once_and_spreads_a_hot_file(spark, sample_dir, workspace, as_on_a_cluster):
-    raw = read_table(spark, sample_dir, "raw_inspections").withColumn("file_name", F.expr("IF(row_id % 9 = 0, 'a', 'b')"))
+    raw = read_table(spark, sample_dir, "raw_inspections")
+    raw = raw.withColumn("file_name", F.expr("IF(row_id % 9 = 0, 'a', 'b')"))
     raw = save_table(raw.repartition(spark.sparkContext.defaultParallelism), workspace.root, "raw_inspections")
     with executed_nodes(spark) as nodes:
         clean_rows(raw, workspace.cleaned)
@@ -167,8 +169,9 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark, set
 def test_strictness_is_exact_with_more_than_a_thousand_levels(spark, tmp_path):
     rng = random.Random(0)
     places = [{"camis": str(n), "nta": f"n{n % 1200}", "cuisine_description": rng.choice("abcde")} for n in range(3000)]
-    visits = [{**rng.choice(places), "inspection_type": rng.choice("xy"), "score": rng.randrange(50)} for _ in range(6000)]
-    found = regions.adjusted_area_strictness(spark, write_tables(tmp_path, restaurants=places, inspections=visits)).collect()
+    visits = [{**place, "inspection_type": rng.choice("xy"), "score": rng.randrange(50)} for place in places * 2]
+    data_dir = write_tables(tmp_path, restaurants=places, inspections=visits)
+    found = regions.adjusted_area_strictness(spark, data_dir).collect()
 
     levels, scores = np.array([row.level for row in found]), np.array([visit["score"] for visit in visits])
     factors = ("nta", "cuisine_description", "inspection_type")
@@ -181,9 +184,10 @@ def test_strictness_is_exact_with_more_than_a_thousand_levels(spark, tmp_path):
 def test_identities_are_linked_along_a_long_chain(spark, tmp_path):
     # Made-up permits, of which each shares a phone with one neighbour and a name and address with the other.
     chain = [
-        {"camis": str(permit), "phone": f"290555{n // 2:04d}", "dba": f"N{(n + 1) // 2}", "building": "1", "street": "A"}
+        {"camis": str(permit), "phone": f"290555{n // 2:04d}", "dba": f"N{(n + 1) // 2}"}
         for n, permit in enumerate(random.Random(0).sample(range(10_000), 600))
     ]
-    data_dir = write_tables(tmp_path, restaurants=[{**row, "boro": "B", "zipcode": "21001"} for row in chain])
+    address = {"building": "1", "street": "A", "boro": "B", "zipcode": "21001"}
+    data_dir = write_tables(tmp_path, restaurants=[row | address for row in chain])
     linked = audits.link_restaurant_identities(spark, data_dir).drop("camis").collect()
     assert len(linked) == 600 and len(set(linked)) == 1
