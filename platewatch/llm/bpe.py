@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from platewatch.llm.chunks import ChunkMemo
+from platewatch.llm.chunks import ChunkMemo, word_cuts
 from platewatch.llm.ragged import Ragged
 from platewatch.llm.tasks import Columns, add_columns, column, whole_text
 from platewatch.llm.vocabularies import ByteVocabulary, share_file
@@ -81,12 +81,15 @@ class PrefixEncoder:
             end -= length[last_token[end]]
         return ids[::-1]
 
-    def encode(self, chunk: str) -> list[int]:
+    def _encode_chunk(self, chunk: str) -> list[int]:
         ids = []
         for word in self._pre_tokens(chunk):
             ids += [word] if isinstance(word, int) else self._encode_word(word)
         return ids
 
+    def encode(self, chunks: list[str]) -> Ragged:
+        return Ragged.from_lists([self._encode_chunk(chunk) for chunk in chunks])
+
 
 def _byte_of_character() -> dict[int, int]:
     """Byte-level vocabularies spell a printable Latin-1 byte as itself, and the other bytes in order from U+0100."""
@@ -120,13 +123,10 @@ class Decoder:
 
 
 @lru_cache(maxsize=1)
-def _codec(content: bytes) -> tuple[PrefixEncoder, Decoder]:
+def _codec(content: bytes) -> tuple[ChunkMemo, Decoder]:
+    """What encodes texts and what decodes ids. A worker keeps them from task to task."""
     vocabulary = ByteVocabulary(content)
-    return PrefixEncoder(vocabulary), Decoder(vocabulary)
-
-
-def _text_encoder(encoder: PrefixEncoder) -> ChunkMemo:
-    return ChunkMemo(lambda chunks: Ragged.from_lists([encoder.encode(chunk) for chunk in chunks.to_pylist()]))
+    return ChunkMemo(word_cuts, PrefixEncoder(vocabulary).encode), Decoder(vocabulary)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -137,8 +137,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     tokenizer = share_file(docs.sparkSession, tokenizer_path)
 
     def start() -> Callable[[pa.Array], Columns]:
-        encoder, _ = _codec(tokenizer.value)
-        encode_texts = _text_encoder(encoder)
+        encode_texts, _ = _codec(tokenizer.value)
         return lambda texts: [encode_texts(texts).to_lists()]
 
     return add_columns(docs, whole_text(text), start, "token_ids array<int>")
@@ -164,8 +163,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
     tokenizer = share_file(docs.sparkSession, tokenizer_path)
 
     def start() -> Callable[[pa.Array], Columns]:
-        encoder, decoder = _codec(tokenizer.value)
-        encode_texts = _text_encoder(encoder)
+        encode_texts, decoder = _codec(tokenizer.value)
 
         def both_ways(texts: pa.Array) -> Columns:
             ids = encode_texts(texts)

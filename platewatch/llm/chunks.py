@@ -1,65 +1,95 @@
-"""Cutting texts where no token can cross, so that a task tokenises each distinct chunk only once."""
+"""Cutting texts where no token can cross, so that a worker tokenises each distinct chunk only once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
 from platewatch.llm.ragged import Ragged
 
-# A memo starts afresh when its chunks outgrow this.
-MEMO_BYTES = 8 * 2**20
+# A memo starts afresh when it takes about this much memory.
+MEMO_BYTES = 96 * 2**20
+_BYTES_PER_ENTRY = 120
 
-_SPACE = ord(" ")
+# Marks the UTF-8 bytes before which a text can be cut. The result has one more entry, for the end.
+type CutRule = Callable[[np.ndarray], np.ndarray]
 
+_WHITE, _VISIBLE, _LETTER, _NEVER = range(4)
 
-def _white_space_endings() -> np.ndarray:
-    """For any two bytes, whether they may be the end of a white-space character in some version of Unicode."""
-    endings = np.zeros((256, 256), bool)
-    endings[:, : _SPACE + 1] = True
-    for character in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "᠎"]:
-        endings[tuple(character.encode()[-2:])] = True
-    return endings
 
+def _kinds_of_ending() -> np.ndarray:
+    """For the last two bytes of a character, what it is sure to be in every version of Unicode."""
+    kinds = np.full((256, 256), _VISIBLE, np.uint8)
+    kinds[:, : ord(" ") + 1] = _WHITE
+    kinds[:, [byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
+    for latin_letter in filter(str.isalpha, map(chr, range(0xC0, 0x180))):
+        kinds[tuple(latin_letter.encode())] = _LETTER
+    for space in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]:
+        kinds[tuple(space.encode()[-2:])] = _WHITE
+    return kinds
 
-_ENDS_WHITE_SPACE = _white_space_endings()
 
+_ENDING = _kinds_of_ending()
+# What must come before each byte for a word to end there.
+_CUTS_AFTER = np.full(256, _NEVER, np.uint8)
+_CUTS_AFTER[list(b" \n")] = _VISIBLE
+_CUTS_AFTER[list(b'.,;:!?()"#$%&*+=-')] = _LETTER
+# First bytes of characters that are certainly visible.
+_OPENS_WORD = np.array([chr(byte).isalpha() if byte < 0x80 else 0xC3 <= byte < 0xE0 for byte in range(256)])
 
-def cut_points(data: np.ndarray) -> np.ndarray:
-    """Marks the UTF-8 bytes that are a space right after a visible character. It has one more entry, for the end."""
-    spaces = np.flatnonzero(data[1:] == _SPACE) + 1
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """The cut rule of byte-level tokenizers: before white space, before punctuation and after a lone line break."""
+    at = np.flatnonzero(_CUTS_AFTER.take(data[1:]) != _NEVER) + 1
+    at = at[_ENDING[data[at - 2], data[at - 1]] >= _CUTS_AFTER[data[at]]]
+    line_starts = at[(data[at] == ord("\n")) & (at + 1 < len(data))] + 1
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces] = ~_ENDS_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]
+    cuts[at] = cuts[line_starts[_OPENS_WORD[data[line_starts]]]] = True
     return cuts
 
 
+def cut(texts: Ragged, rule: CutRule) -> Ragged:
+    """The same bytes as rows of chunks."""
+    cuts = rule(texts.values)
+    cuts[texts.offsets] = True
+    return Ragged(texts.values, np.flatnonzero(cuts))
+
+
 class ChunkMemo:
     """Applies a function from chunks to rows of integers to whole texts, and remembers its answers."""
 
-    def __init__(self, compute: Callable[[pa.Array], Ragged]) -> None:
+    def __init__(self, rule: CutRule, compute: Callable[[list[str]], Ragged]) -> None:
+        self._rule = rule
         self._compute = compute
         self._forget()
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.string())
+        self._row_of_chunk: dict[str, int] = {}
         self._answers = Ragged.from_lists([])
+        self._size = 0
+
+    def _rows(self, distinct: pa.Array) -> np.ndarray:
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._row_of_chunk.get, chunks, repeat(-1)), np.int64, len(chunks))
+        if len(unseen := np.flatnonzero(rows < 0)):
+            asked = chunks[unseen].tolist()
+            answers = self._compute(asked)
+            rows[unseen] = len(self._answers) + np.arange(len(unseen))
+            self._answers = self._answers.followed_by(answers)
+            self._row_of_chunk.update(zip(asked, rows[unseen].tolist(), strict=True))
+            self._size += sum(map(len, asked)) + answers.values.nbytes + _BYTES_PER_ENTRY * len(unseen)
+        return rows
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the answers for its chunks one after another."""
-        if self._chunks.nbytes > MEMO_BYTES:
+        if self._size > MEMO_BYTES:
             self._forget()
         data = Ragged.from_strings(texts)
-        cuts = cut_points(data.values)
-        cuts[data.offsets] = True
-        chunks = Ragged(data.values, np.flatnonzero(cuts))
-
-        # Numbers are given in order of first appearance, so the known chunks keep theirs.
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks.to_strings()]).dictionary_encode()
-        self._chunks = coded.dictionary
-        if len(self._chunks) > known:
-            self._answers = self._answers.followed_by(self._compute(self._chunks[known:]))
-        answers = self._answers.take(coded.indices.to_numpy()[known:])
+        chunks = cut(data, self._rule)
+        coded = chunks.to_strings().dictionary_encode()
+        rows = self._rows(coded.dictionary)
+        answers = self._answers.take(rows).take(coded.indices.to_numpy())
         return Ragged(answers.values, answers.offsets[np.searchsorted(chunks.offsets, data.offsets)])

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from platewatch.llm.chunks import ChunkMemo
+from platewatch.llm.chunks import ChunkMemo, word_cuts
 from platewatch.llm.ragged import Ragged
 from platewatch.llm.tasks import Columns, add_columns, whole_text
 from platewatch.llm.vocabularies import ByteVocabulary, Merge, PieceVocabulary, share_file
@@ -92,40 +92,35 @@ class MergeTable:
         return merged
 
 
-class _PieceCounter:
-    """Counts for a SentencePiece model, where a chunk of the normalised text is one pre-token."""
+def _one_each(counts: np.ndarray) -> Ragged:
+    return Ragged(counts, np.arange(len(counts) + 1))
 
-    def __init__(self, content: bytes) -> None:
-        self._vocabulary = PieceVocabulary(content)
-        self._table = MergeTable(self._vocabulary.merges(), self._vocabulary.size)
 
-    def prepare(self, texts: pa.Array) -> pa.Array:
-        return self._vocabulary.normalize(texts)
+def _piece_counter(vocabulary: PieceVocabulary) -> Callable[[pa.Array], Ragged]:
+    """Here a chunk of the normalised text is one pre-token."""
+    table = MergeTable(vocabulary.merges(), vocabulary.size)
+    memo = ChunkMemo(vocabulary.cuts, lambda chunks: _one_each(table.survivors(vocabulary.symbols(chunks))))
+    return lambda texts: memo(vocabulary.normalize(texts))
 
-    def count(self, chunks: pa.Array) -> np.ndarray:
-        return self._table.survivors(self._vocabulary.symbols(chunks))
 
+def _byte_counter(vocabulary: ByteVocabulary) -> Callable[[pa.Array], Ragged]:
+    """Here a chunk is split further into words and special tokens."""
+    table = MergeTable(vocabulary.merges(), vocabulary.size)
 
-class _ByteCounter:
-    """Counts for a ``tokenizer.json``, which splits a chunk further into words and special tokens."""
+    def count(chunks: list[str]) -> Ragged:
+        split = [list(vocabulary.pre_tokens(chunk)) for chunk in chunks]
+        words = [[word] if isinstance(word, int) else vocabulary.symbols(word) for row in split for word in row]
+        counts = table.survivors(Ragged.from_lists(words))
+        return _one_each(Ragged.from_lengths(counts, [len(row) for row in split]).sums(counts))
 
-    def __init__(self, content: bytes) -> None:
-        self._vocabulary = ByteVocabulary(content)
-        self._table = MergeTable(self._vocabulary.merges(), self._vocabulary.size)
-
-    def prepare(self, texts: pa.Array) -> pa.Array:
-        return texts
-
-    def count(self, chunks: pa.Array) -> np.ndarray:
-        split = [list(self._vocabulary.pre_tokens(chunk)) for chunk in chunks.to_pylist()]
-        words = [[word] if isinstance(word, int) else self._vocabulary.symbols(word) for row in split for word in row]
-        counts = self._table.survivors(Ragged.from_lists(words))
-        return Ragged.from_lengths(counts, [len(row) for row in split]).sums(counts)
+    return ChunkMemo(word_cuts, count)
 
 
 @lru_cache(maxsize=1)
-def _counter(content: bytes) -> _PieceCounter | _ByteCounter:
-    return _ByteCounter(content) if content.startswith(b"{") else _PieceCounter(content)
+def _counter(content: bytes) -> Callable[[pa.Array], Ragged]:
+    """Gives the counts of each text's chunks. A worker keeps it from task to task."""
+    is_json = content.startswith(b"{")
+    return _byte_counter(ByteVocabulary(content)) if is_json else _piece_counter(PieceVocabulary(content))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -138,10 +133,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 
     def start() -> Callable[[pa.Array], Columns]:
         counter = _counter(tokenizer.value)
-        memo = ChunkMemo(lambda chunks: Ragged(counter.count(chunks), np.arange(len(chunks) + 1)))
 
         def count(texts: pa.Array) -> Columns:
-            per_chunk = memo(counter.prepare(texts))
+            per_chunk = counter(texts)
             return pc.binary_length(texts), per_chunk.sums(per_chunk.values)
 
         return count

@@ -15,10 +15,11 @@ is unfinished.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Collection, Iterator
-from functools import lru_cache
+import re
+from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewatch.functions.sql import named
-from platewatch.llm.chunks import ChunkMemo, cut_points
+from platewatch.llm.chunks import ChunkMemo, word_cuts
 from platewatch.llm.elias_fano import EliasFano
 from platewatch.llm.ragged import Ragged
 from platewatch.llm.tasks import Columns, column, map_batches, whole_text
-from platewatch.llm.vocabularies import share_file
+from platewatch.llm.vocabularies import ByteVocabulary, share_file
 
 SEGMENTS = (
     "part int, start_in_part bigint, n_ids bigint, first_doc bigint, last_doc bigint, doc_ids array<bigint>, "
@@ -48,11 +50,17 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": "false",
 }
-_CHUNKS_PER_CALL = 1000
+_CHUNKS_PER_CALL = 200
+# Chunks that the tokenizer would not split any further.
+_LONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
 
 class _LibraryEncoder:
-    """Encodes chunks with the ``tokenizers`` library, many to a call, and tells their ids apart by counting bytes."""
+    """Encodes chunks with the ``tokenizers`` library.
+
+    Most of the library's time goes into splitting a text. Lone words are therefore sent past its splitter, many as one
+    text, with a separator that is part of no merge.
+    """
 
     def __init__(self, content: bytes) -> None:
         # Spark gives a task one core.
@@ -60,37 +68,32 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        self._byte_lengths = np.zeros(self.size, np.int32)
-        self._byte_lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token, added in self._tokenizer.get_added_tokens_decoder().items():
-            self._byte_lengths[token] = len(added.content.encode())
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def __call__(self, chunks: pa.Array) -> Ragged:
-        data = Ragged.from_strings(chunks)
-        # Chunks can share a call only if their seam is again a place where no token can cross.
-        new_call = ~cut_points(data.values)[data.offsets]
-        new_call[::_CHUNKS_PER_CALL] = True
-        calls = Ragged(data.values, data.offsets[new_call]).to_strings()
-        ids = np.concatenate([self._ids(text) for text in calls.to_pylist()])
-        return Ragged(ids, np.searchsorted(np.cumsum(self._byte_lengths[ids]), data.offsets, side="right"))
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        merged = set("".join(token for token in self._unsplit.get_vocab() if len(token) > 1))
+        self._separator = next(c for c in map(chr, range(32)) if self._unsplit.encode(c).tokens[0] not in merged)
+        (self._separator_id,) = self._unsplit.encode(self._separator).ids
 
+    def _lone_words(self, words: Iterable[str]) -> Ragged:
+        texts = (self._separator.join((*batch, "")) for batch in batched(words, _CHUNKS_PER_CALL))
+        ids = Ragged.from_lists([self._unsplit.encode_batch_fast([text])[0].ids for text in texts]).values
+        ends = ids == self._separator_id
+        return Ragged.from_lengths(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
-@lru_cache(maxsize=1)
-def _encoder(content: bytes) -> _LibraryEncoder:
-    return _LibraryEncoder(content)
+    def _other_chunks(self, chunks: Iterable[str]) -> Ragged:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return Ragged.from_lists([coded.ids for batch in batched(chunks, _CHUNKS_PER_CALL) for coded in encode(batch)])
 
+    def __call__(self, chunks: list[str]) -> Ragged:
+        lone = np.fromiter(map(_LONE_WORD.fullmatch, chunks), bool, len(chunks))
+        words, others = self._lone_words(compress(chunks, lone)), self._other_chunks(compress(chunks, ~lone))
+        return words.followed_by(others).take(np.where(lone, lone.cumsum(), len(words) + (~lone).cumsum()) - 1)
 
-def _require_lossless(content: bytes) -> None:
-    spec = json.loads(content)
-    splitter = spec["pre_tokenizer"] or {}
-    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if spec["normalizer"] or not splits_plainly or splitter["add_prefix_space"]:
-        raise ValueError("token files need a byte-level tokenizer that leaves the text as it is")
+
+@lru_cache(maxsize=1)
+def _encoder(content: bytes) -> ChunkMemo:
+    """Encodes texts. A worker keeps it from task to task."""
+    return ChunkMemo(word_cuts, _LibraryEncoder(content))
 
 
 def write_token_files(
@@ -103,14 +106,15 @@ def write_token_files(
     """
     spark = docs.sparkSession
     tokenizer = share_file(spark, tokenizer_path)
-    _require_lossless(tokenizer.value)
+    vocabulary = ByteVocabulary(tokenizer.value)
+    if not vocabulary.is_lossless:
+        raise ValueError("token files need a byte-level tokenizer that leaves the text as it is")
     if not 0 <= end_id < 2**31:
         raise ValueError(f"{end_id} is no token id")
+    id_bytes = 2 if max(vocabulary.size - 1, end_id) < 2**16 else 4
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _encoder(tokenizer.value)
-        encode_texts = ChunkMemo(encoder)
-        id_bytes = 2 if max(encoder.size - 1, end_id) < 2**16 else 4
+        encode_texts = _encoder(tokenizer.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             encoded, doc_ids = encode_texts(batch["text"]), batch["doc_id"]
@@ -133,7 +137,7 @@ def _documents(segment: dict, first: int, stop: int, packed: bool) -> Columns:
     """Documents ``first`` to ``stop - 1`` of a segment."""
     offsets = EliasFano.from_bytes(segment["boundaries"]).select(first, stop + 1)
     values = np.frombuffer(segment["ids"], f"<u{segment['id_bytes']}")[offsets[0] : offsets[-1]]
-    ids = Ragged(values.astype(np.int32), offsets - offsets[0])
+    ids = Ragged(values.astype("<u4" if packed else np.int32), offsets - offsets[0])
     starts = segment["part_start"] + segment["start_in_part"] + offsets[:-1]
     return segment["doc_ids"][first:stop], starts, ids.lengths, ids.to_binary("<u4") if packed else ids.to_lists()
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,11 +19,14 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from platewatch.llm.chunks import cut, word_cuts
 from platewatch.llm.ragged import Ragged
 
 _SPACE_MARK = "▁"
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
+# Holds every kind of place at which ``word_cuts`` cuts.
+_CUT_PROBE = "It's one, two.three;4 five:\nsix\nSeven  é?!\n\n (8) f(x)=a-b end "
 
 
 class Merge(NamedTuple):
@@ -40,12 +44,11 @@ def share_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 
 class PieceVocabulary:
-    """A SentencePiece BPE model whose pieces do not reach across words."""
+    """A SentencePiece BPE model with byte fallback."""
 
     def __init__(self, content: bytes) -> None:
         model = self._model = SentencePieceProcessor(model_proto=content)
         self.size = model.get_piece_size()
-        self._byte_fallback = any(map(model.is_byte, range(self.size)))
         self._pieces = {
             model.id_to_piece(token).replace(_SPACE_MARK, " "): token
             for token in range(self.size)
@@ -53,11 +56,22 @@ class PieceVocabulary:
         }
         self._unknown = model.unk_id()
         self._token_of_point = np.full(0x110000, self._unknown, np.int32)
+        # For two adjacent bytes as one number, whether a token can hold both.
+        self._joinable = np.tile(np.arange(256) >> 6 == 0b10, 256)
         for piece, token in self._pieces.items():
             if len(piece) == 1:
                 self._token_of_point[ord(piece)] = token
-        if any(" " in piece.lstrip(" ") or model.get_score(token) % 1 for piece, token in self._pieces.items()):
-            raise ValueError("expected a BPE model, scored by rank, whose pieces stay within words")
+            for first, second in pairwise(piece.encode()):
+                self._joinable[first << 8 | second] = True
+        ranked = all(model.get_score(token).is_integer() for token in self._pieces.values())
+        if not (ranked and any(map(model.is_byte, range(self.size)))):
+            raise ValueError("expected a BPE model with byte fallback")
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """The cut rule for normalised text: between characters that are adjacent in no piece."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cuts
 
     def merges(self) -> Iterator[Merge]:
         """Any two pieces merge if their concatenation is a piece, in the order of that piece's score."""
@@ -73,21 +87,16 @@ class PieceVocabulary:
         """Whole texts as the model sees them, but with plain spaces."""
         return pa.array([self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()])
 
-    def symbols(self, chunks: pa.Array) -> Ragged:
-        """Each chunk's tokens before any merge. What the model lacks becomes unknown tokens, which never merge."""
-        points = Ragged.from_code_points(chunks.to_pylist())
+    def symbols(self, chunks: list[str]) -> Ragged:
+        """Each chunk's tokens before any merge. A character that the model lacks is one unknown token per byte."""
+        points = Ragged.from_code_points(chunks)
         tokens = self._token_of_point[points.values]
-        unknown = tokens == self._unknown
-        if self._byte_fallback:
-            repeats = 1 + unknown * np.searchsorted(_UTF8_STEPS, points.values, side="right")
-        else:
-            repeats = 1 - (unknown & np.roll(unknown, 1))
-            repeats[points.offsets[:-1]] = 1
+        repeats = 1 + (tokens == self._unknown) * np.searchsorted(_UTF8_STEPS, points.values, side="right")
         return Ragged.from_lengths(np.repeat(tokens, repeats), points.sums(repeats))
 
 
 class ByteVocabulary:
-    """A byte-level BPE ``tokenizer.json``, with or without a mark for word ends, that splits before spaces."""
+    """A byte-level BPE ``tokenizer.json``, with or without a mark for word ends."""
 
     def __init__(self, content: bytes) -> None:
         spec = json.loads(content)
@@ -97,7 +106,7 @@ class ByteVocabulary:
             or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
             or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-            or any(" " in token["content"] or (token["normalized"] and spec["normalizer"]) for token in added)
+            or any(token["normalized"] and spec["normalizer"] for token in added)
         ):
             raise ValueError("expected a plain byte-level BPE tokenizer")
         self.tokens: dict[str, int] = model["vocab"]
@@ -113,6 +122,11 @@ class ByteVocabulary:
         self._pre_tokenize = front_end.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(self.special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        probe = _CUT_PROBE + " ".join(self.special)
+        chunks = cut(Ragged.from_strings(pa.array([probe])), word_cuts).to_strings().to_pylist()
+        if [word for chunk in chunks for word in self.pre_tokens(chunk)] != list(self.pre_tokens(probe)):
+            raise ValueError("expected a tokenizer that splits at white space and before punctuation")
+        self.is_lossless = not (spec["normalizer"] or self.word_end) and spec["pre_tokenizer"]["type"] == "ByteLevel"
 
     def merges(self) -> Iterator[Merge]:
         return (Merge(left, right, rank, result) for rank, (left, right, result) in enumerate(self._merges.tolist()))

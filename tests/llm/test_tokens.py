@@ -77,8 +77,8 @@ def test_round_trip_of_the_corpus(spark, sample_dir, sample_texts):
 
 
 def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(chunks, "MEMO_BYTES", 2000)
-    memo = chunks.ChunkMemo(Ragged.from_strings)
+    monkeypatch.setattr(chunks, "MEMO_BYTES", 50_000)
+    memo = chunks.ChunkMemo(chunks.word_cuts, Ragged.from_strings)
     for seed in range(20):
         texts = noise(30, seed)
         assert memo(pa.array(texts)).to_strings().to_pylist() == texts
