@@ -158,8 +158,8 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> Data
     return add_columns(docs, column(ids), start, "decoded string")
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """``encode`` and ``decode`` in one pass. Adds ``packed_ids`` (little-endian 32-bit integers) and ``decoded``."""
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text", packed: bool = False) -> DataFrame:
+    """``encode`` and ``decode`` in one pass. With ``packed``, the ids are bytes of little-endian 32-bit integers."""
     tokenizer = share_file(docs.sparkSession, tokenizer_path)
 
     def start() -> Callable[[pa.Array], Columns]:
@@ -167,8 +167,9 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
 
         def both_ways(texts: pa.Array) -> Columns:
             ids = encode_texts(texts)
-            return ids.to_binary("<u4"), decoder.decode(ids.to_lists())
+            return ids.to_binary("<u4") if packed else ids.to_lists(), decoder.decode(ids.to_lists())
 
         return both_ways
 
-    return add_columns(docs, whole_text(text), start, "packed_ids binary, decoded string")
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return add_columns(docs, whole_text(text), start, fields)

@@ -217,16 +217,15 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """``docs`` with one row of each component, that with the smallest id. Rows with a null id all stay."""
-        firsts = self.components().where("doc_id = component_id").selectExpr("doc_id AS id", "true AS stays").distinct()
+        firsts = self.components().where("doc_id = component_id").selectExpr("doc_id AS id")
         rows = self.docs.select(
             F.struct("*").alias("row"),
             column(self.doc_id).cast("bigint").alias("id"),
             F.xxhash64(column(self.text)).alias("tie"),
         )
-        return (
-            rows.join(firsts, "id", "left")
-            .where("stays OR id IS NULL")
-            .selectExpr("row", "id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY tie) = 1 AS stays")
-            .where("stays")
-            .select("row.*")
+        kept = (
+            rows.join(firsts, "id", "left_semi")
+            .selectExpr("row", "row_number() OVER (PARTITION BY id ORDER BY tie) AS copy")
+            .where("copy = 1")
         )
+        return kept.select("row.*").union(rows.where("id IS NULL").select("row.*"))

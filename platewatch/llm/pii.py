@@ -78,13 +78,14 @@ def _spans(text: str, model: SpanModel) -> str:
     score = let(boosted_trees.to_sql(model.trees, "x"), x="span.features")
     threshold = f"array({', '.join(f'{value}D' for value in model.thresholds)})[span.kind]"
     widest_first = "struct(span.start, -span.stop AS tie, NOT span.base AS added, span.kind, span.stop)"
+    by_kind = "struct(span.start, span.kind, span.stop, NOT span.added AS base)"
     return let(
         f"transform(listed, span -> struct({_KIND_NAMES}[span.kind] AS kind, span.start, span.stop, span.base))",
         selected=f"filter({candidates(text)}, span -> span.base OR {score} >= {threshold})",
         ordered=f"sort_array(transform(selected, span -> {widest_first}))",
         reach=_reach("ordered"),
         needed="filter(ordered, (span, i) -> NOT span.added OR i = 0 OR span.stop > reach[i - 1])",
-        listed="sort_array(transform(needed, span -> struct(span.start, span.kind, span.stop, NOT span.added AS base)))",
+        listed=f"sort_array(transform(needed, span -> {by_kind}))",
     )
 
 
@@ -115,5 +116,6 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
         wide="encode(original, 'UTF-32')",
         reach=_reach("spans"),
     )
-    redacted = let(f"IF(size(spans) = 0, original, {rewritten})", original=quoted(text), spans=_spans("original", model))
+    spans = _spans("original", model)
+    redacted = let(f"IF(size(spans) = 0, original, {rewritten})", original=quoted(text), spans=spans)
     return with_fields(docs, F.expr(f"struct({redacted} AS {quoted(text)})"), [text]).select(*map(quoted, docs.columns))

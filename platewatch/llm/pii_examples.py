@@ -36,10 +36,14 @@ _CARDS = ("################", "#### #### #### ####", "####-####-####-####", "###
 
 # Shapes that are personal data wherever they stand.
 _EVIDENT = {
-    "email": ("é~~~.##@~~~~.~~~", "~~~ñ~~@~~~~~.~~", "~~~~ [at] ~~~~ [dot] com", "~~~(at)~~~~.org", "~~ at ~~~ dot net"),
+    "email": (
+        "é~~~.##@~~~~.~~~", "~~~ñ~~@~~~~~.~~", "~~~~ [at] ~~~~ [dot] com", "~~~(at)~~~~.org", "~~ at ~~~ dot net",
+    ),
     "ip": ("2%%%:%%%:%%%%:%%:%%%%:%%%%:%:%%%%", "2%%%:%%%::%%:%%%%", "fe80::%%%%"),
     "card": _CARDS,
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "+# (###) ###-####", "+## ### ######"),
+    "phone": (
+        "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "+# (###) ###-####", "+## ### ######",
+    ),
     "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 ```` #### #### #### ##"),
     "ssn": ("^##-^#-^###",),
     "secret": ("AKIA#```````````````", "ghp_#***********************************", "sk-#***************************"),

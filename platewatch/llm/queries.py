@@ -56,11 +56,11 @@ def token_file_index(
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded text."""
-    coded = bpe.round_trip(_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    return coded.selectExpr(
+    tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    return bpe.round_trip(_documents(spark, data_dir), tokenizer, packed=True).selectExpr(
         "doc_id",
-        "octet_length(packed_ids) DIV 4 AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 

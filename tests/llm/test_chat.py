@@ -9,11 +9,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewatch.llm.chat import DEFAULT_TEMPLATE, Message, Template, as_events, digest_conversations, format_conversations
+from platewatch.llm.chat import (
+    DEFAULT_TEMPLATE,
+    Message,
+    Template,
+    as_events,
+    digest_conversations,
+    format_conversations,
+)
 from tests.llm.samples import frame
 
 LOG = "conv_id bigint, turn int, seq int, kind string, role string, text string"
-TRICKY = st.lists(st.sampled_from(["<turn>", "</turn>", "<says>", "<\\turn>", "\\", "<", "turn>", "\n", "🙂"])).map("".join)
+PIECES = ["<turn>", "</turn>", "<says>", "<\\turn>", "\\", "<", "turn>", "\n", "🙂"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 def messages_by_conversation(formatted) -> dict:
@@ -83,3 +91,7 @@ def test_digests_of_odd_rows_and_of_a_conversation_in_many_parts(spark):
         trained = "".join(text for _, role, text in turns if role == "assistant")
         assert found.pop(conv_id) == (len(turns), sha(whole), len(trained), sha(trained))
     assert not found
+
+
+def test_an_empty_log_gives_no_rows(spark):
+    assert digest_conversations(format_conversations(frame(spark, LOG, []))).collect() == []

@@ -53,7 +53,8 @@ def test_odd_rows_and_a_hot_source_are_mixed_as_planned(spark):
     rng = random.Random(0)
     sources = ["hot"] * 8 + ["", "Z", "é", "\U0001f642", "�", None]
     rows = [(doc_id, rng.choice(sources), "w " * rng.randrange(40)) for doc_id in range(9000)]
-    rows += [(None, "Z", "no id"), (1, "mute", None), (2, "mute", ""), (3, "Z", "long " * 50_000), *[(4, "é", "a b")] * 9]
+    rows += [(None, "Z", "no id"), (1, "mute", None), (2, "mute", ""), (3, "Z", "long " * 50_000)]
+    rows += [(4, "é", "a b")] * 9
     docs = frame(spark, SCHEMA, rows).selectExpr("*", "'x' AS copies", "'y' AS row", "'z' AS `finger.print`")
 
     plan = plan_mix(docs, **queries.MIX).collect()

@@ -56,6 +56,7 @@ def test_recall_over_many_shards_with_unequal_lengths_and_a_common_vector(spark)
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, 7]), (1, [-1, 0])]
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("-inf"), 1], [1, 2, 3]]
-    rows = frame(spark, SCHEMA, [*usable, *enumerate(unusable, 10), (None, [1, 1])]).selectExpr("*", "1 AS id", "2 AS code")
+    rows = frame(spark, SCHEMA, [*usable, *enumerate(unusable, 10), (None, [1, 1])])
+    rows = rows.selectExpr("*", "1 AS id", "2 AS code")
     found = HashIndex.build(rows).search(rows.where("vec_id NOT IN (1, 2, 3)"), 20)
     assert sorted(found.collect()) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
