@@ -44,9 +44,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its ``token_ids`` and ``n_tokens``. A null text has none."""
-    encoded = bpe.encode(docs, tokenizer_path("word_bpe_49k.json"))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each row's text by its ``token_ids``, their number and the digest of what they decode to.
+
+    A null text has no tokens.
+    """
+    coded = bpe.round_trip(docs, tokenizer_path("word_bpe_49k.json"))
+    summary = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
+    return coded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
