@@ -90,16 +90,18 @@ def test_row_level_joins_are_salted_and_stay_exact(spark, hot_dir, as_on_a_clust
     assert_same_table(result.toArrow(), run_sql(hot_dir, sql))
 
 
-def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace, tmp_path, as_on_a_cluster):
+def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace, tmp_path, as_on_a_cluster, settings):
+    settings({"parquet.page.row.count.limit": "100"})
     numbers = range(3000)
+    visit = {"camis": "1", "inspection_date": date(2022, 2, 9), "inspection_type": "x"}
     store = workspace.store.restore(
         store_tables(
             spark,
-            inspections=[{"id": n, "camis": str(n), "inspection_date": date(2022, 1 + n % 3, 1)} for n in numbers],
+            inspections=[{**visit, "id": n, "inspection_date": date(2022, 1 + n % 3, 1)} for n in numbers],
             inspection_violations=[{"id": n, "inspection_id": n, "violation_code": "A1"} for n in numbers],
         )
     )
-    visit = {"camis": "1", "inspection_date": date(2022, 2, 9), "inspection_type": "x", "record_date": date(2023, 1, 1)}
+    visit["record_date"] = date(2023, 1, 1)
     write_tables(tmp_path, cleaned_inspections=[{**visit, "row_id": 1, "file_name": "a.csv", "violation_code": "A1"}])
     batch = read_table(spark, str(tmp_path), "cleaned_inspections")
     with executed_nodes(spark) as nodes:
