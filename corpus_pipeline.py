@@ -6,6 +6,8 @@ before it kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from platewatch.llm.mixing import mix_sources
 from platewatch.llm.quality import fit_references, judge_quality
 from platewatch.llm.queries import MIX, tokenizer_path
 from platewatch.runtime import materialize_as_table
+from platewatch.session import build_session
 from platewatch.sources.tables import read_as_stored
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into the token ids of a training mix.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
