@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
 They take any frame and the names of the columns to use. Those that add columns keep every input row and replace
-columns of the same names. Nothing else in the library depends on this package.
+columns of the same names. Texts of any length are processed whole, and an empty table gives an empty result.
+Nothing else in the library depends on this package.
 """

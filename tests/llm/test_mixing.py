@@ -49,10 +49,11 @@ def test_the_corpus_meets_its_targets(spark, sample_dir, sample_rows):
     assert_meets_targets(queries.source_mix(spark, sample_dir).collect(), rows)
 
 
-def test_odd_rows_and_a_hot_source_are_mixed_as_planned(spark):
+def test_odd_rows_and_a_hot_source_are_mixed_as_planned(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = random.Random(0)
     sources = ["hot"] * 8 + ["", "Z", "é", "\U0001f642", "�", None]
-    rows = [(doc_id, rng.choice(sources), "w " * rng.randrange(40)) for doc_id in range(9000)]
+    rows = [(doc_id, rng.choice(sources), "w " * rng.randrange(40)) for doc_id in range(12_000)]
     rows += [(None, "Z", "no id"), (1, "mute", None), (2, "mute", ""), (3, "Z", "long " * 50_000)]
     rows += [(4, "é", "a b")] * 9
     docs = frame(spark, SCHEMA, rows).selectExpr("*", "'x' AS copies", "'y' AS row", "'z' AS `finger.print`")
