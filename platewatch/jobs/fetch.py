@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import leading_iso_date
@@ -130,7 +130,10 @@ def _failed_windows(parsed: DataFrame, windows: Sequence[Row], workspace: Worksp
         .selectExpr(f"inline(array({spans})) AS (file_name, first_day, last_day)", "* EXCEPT (body)")
         .where("window_start <= window_end AND window_start <= last_day AND first_day <= window_end")
     )
-    failed = FileTable(save_table(failures.drop("first_day", "last_day"), workspace.root, "failed_pages")).names()
+    seen = Observation()
+    observed = failures.drop("first_day", "last_day").observe(seen, *named(names="collect_set(file_name)"))
+    save_table(observed, workspace.root, "failed_pages")
+    failed = sorted(seen.get.get("names", ()))
     for name in failed:
         logger.warning("%s has a bad page and will be tried again", name)
     return failed

@@ -192,7 +192,7 @@ class PendingLoad:
         self._store = store
         self._files = list(files)
         self._time = datetime.now(timezone.utc)
-        self._highest: list[tuple[str, int | date]] = []
+        self._highest: list[dict] = []
         self._last_marker, self.base = store.head()
         self.before = store.tables(self.base.loads)
 
@@ -241,14 +241,14 @@ class PendingLoad:
         path = self._store.load_path(table, self.id)
         self._store.table_folder(table).claim(f"load={self.id}")
         stored.write.partitionBy(*folders).parquet(path)
-        self._highest += [(name, value) for name, value in highest.get.items() if name in Snapshot._fields and value]
+        self._highest.append(highest.get)
         return self._store.spark.read.schema(typed.schema).parquet(path, recursiveFileLookup=True)
 
     def _snapshots(self) -> list[Snapshot]:
         """One per commit. The cursor moves only with the last, or a stop would leave it past files still to load."""
-        final = self.base
-        for name, value in self._highest:
-            final = final._replace(**{name: max(value, getattr(final, name) or value)})
+        seen = [self.base._asdict(), *self._highest]
+        marks = ([row[name] for row in seen if row.get(name) is not None] for name in Snapshot._fields[1:])
+        final = Snapshot((), *(max(values, default=None) for values in marks))
         numbers = range(self._last_marker + 1, self._last_marker + 1 + len(self._files))
         added = [f"{self.id}/part={number}" for number in numbers] or [self.id]
         steps = [final._replace(loads=[*self.base.loads, *added[: count + 1]]) for count in range(len(added))]

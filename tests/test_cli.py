@@ -51,7 +51,13 @@ def test_from_pages_to_dashboard(spark, tmp_path, run):
     run("import-csv --root @site --source @drop")
     run("build --root @site --cleaned-format csv")
     run("update --root @site --cleaned-format csv --pages @pages --end 2020-02-29")
-    run("replicate --store @site/store --output @replica")
+    run("compact --store @site/store")
+    run("repair --store @site/store --output @repaired")
+    run("replicate --store @repaired/store --output @replica")
+    run("cuisine-dashboards --store @replica --output @cuisines --cuisines Other")
+    assert tuples(spark.read.parquet(f"{tmp_path}/cuisines/grade_distribution.parquet")) == [
+        ("Other", "A", 2), ("Other", "C", 1)
+    ]
     run("dashboard --store @replica --output @panels --start 2020-01-01 --end 2020-12-31")
     assert tuples(spark.read.parquet(f"{tmp_path}/panels/grade_distribution.parquet")) == [("A", 2, 1.0, 1)]
     run("query grade_distribution --data @site/store --output @report")

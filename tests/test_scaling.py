@@ -17,7 +17,17 @@ from platewatch.jobs.clean import clean_rows
 from platewatch.jobs.load import load_rows
 from platewatch.operators import cleaning
 from platewatch.operators.skew import salted_join, with_previous
-from platewatch.plans import audits, audits_sql, dashboard, dashboard_sql, history, history_sql, regions
+from platewatch.plans import (
+    audits,
+    audits_sql,
+    dashboard,
+    dashboard_sql,
+    history,
+    history_sql,
+    loading,
+    loading_sql,
+    regions,
+)
 from platewatch.sources.store import open_tables
 from platewatch.sources.tables import read_table, save_table
 from tests.comparison import assert_same_table, executed_nodes, physical_plan, run_sql
@@ -90,6 +100,10 @@ def test_row_level_joins_are_salted_and_stay_exact(spark, hot_dir, as_on_a_clust
     assert_same_table(result.toArrow(), run_sql(hot_dir, sql))
 
 
+def test_a_repair_stays_exact_with_hot_keys(spark, hot_dir, as_on_a_cluster):
+    assert_same_table(loading.repair_store(spark, hot_dir).toArrow(), run_sql(hot_dir, loading_sql.REPAIR_STORE))
+
+
 def test_a_load_scans_its_input_twice_and_reads_no_other_month(spark, workspace, tmp_path, as_on_a_cluster, settings):
     settings({"parquet.page.row.count.limit": "100"})
     numbers = range(3000)
