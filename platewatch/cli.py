@@ -72,7 +72,8 @@ def _fetch_history(spark: SparkSession, args: Namespace) -> None:
 def _fetch_new(spark: SparkSession, args: Namespace) -> None:
     """Write the records from the store's cursor on to raw files."""
     workspace = _workspace(spark, args)
-    fetch.fetch_from(_pages(spark, args), workspace, fetch.store_cursor(workspace.store), args.end, args.days)
+    start = args.start or fetch.store_cursor(workspace.store)
+    fetch.fetch_from(_pages(spark, args), workspace, start, args.end, args.days)
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -220,7 +221,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("fetch-history", _fetch_history, "root", "pages")
     sub.add_argument("--start", type=date.fromisoformat, default=fetch.HISTORY_START, help="first day to fetch")
-    command("fetch-new", _fetch_new, "root", "pages")
+    sub = command("fetch-new", _fetch_new, "root", "pages")
+    sub.add_argument("--start", type=date.fromisoformat, help="go back to a failed window that the cursor has passed")
     command("import-csv", _import_csv, "root", "source")
 
     sub = command("clean", _clean, "raw", "cleaned")
