@@ -9,6 +9,7 @@ import pytest
 
 from platewatch.analytics.dashboard import LOCAL, Dashboard, Selection
 from platewatch.analytics.regions import quarterly_scores
+from platewatch.functions.sql import assigned
 from platewatch.jobs.publish import publish_cuisine_dashboards, publish_dashboard
 from tests.samples import store_tables, tuples
 
@@ -17,15 +18,14 @@ MAY, JUNE = date(2024, 5, 31), date(2024, 6, 1)
 
 @pytest.fixture
 def tables(spark):
-    place = {"latitude": Decimal("40.4"), "longitude": Decimal("-73.7")}
+    place = {"latitude": Decimal("40.4"), "longitude": Decimal("-73.7"), "cuisine_description": "Pizza"}
     visits = [
         ("1", MAY, "A"), ("1", JUNE, "Z"), ("1", None, "B"), ("2", MAY, " a "), ("3", JUNE, ""), ("3", JUNE, None)
     ]
     return store_tables(
         spark,
         restaurants=[
-            {"camis": camis, "boro": boro, "cuisine_description": cuisine, **place}
-            for camis, boro, cuisine in (("1", "O'Hara", "Pizza"), ("2", " O'Hara ", " "), ("3", None, "Pizza"))
+            {"camis": camis, "boro": boro, **place} for camis, boro in (("1", "O'Hara"), ("2", " O'Hara "), ("3", None))
         ],
         inspections=[
             {"id": n, "camis": camis, "inspection_date": day, "grade": grade, "score": n}
@@ -46,11 +46,9 @@ def test_grade_a_rate_depends_on_the_edition(tables):
         (Selection(start=JUNE), [("A", 2), ("Z", 1)]),
         (Selection(start=MAY, end=MAY, boroughs=["O'Hara"]), [("A", 2)]),
         (Selection(boroughs=["o'hara"]), []),
-        (Selection(cuisines=["Other"]), [("A", 1)]),
-        (Selection(cuisines=["Pizza", "Bakery"]), [("A", 1), ("Z", 1)]),
     ],
 )
-def test_boroughs_dates_and_cuisines_narrow_the_panels(tables, selection, expected):
+def test_boroughs_and_dates_narrow_the_panels(tables, selection, expected):
     assert tuples(Dashboard(tables, selection).grade_distribution(), "grade", "inspections") == expected
 
 
@@ -83,8 +81,20 @@ def test_saved_panels_equal_the_live_ones_even_when_empty(spark, tables, tmp_pat
         assert (saved.dtypes, tuples(saved)) == (live.dtypes, tuples(live))
 
 
-def test_only_the_selected_cuisines_are_published_but_all_stay_on_offer(tables, tmp_path):
-    saved = publish_cuisine_dashboards(Dashboard(tables, Selection(cuisines=["Other"])), str(tmp_path))
+@pytest.fixture
+def two_cuisines(tables):
+    tables.restaurants = tables.restaurants.withColumns(assigned(cuisine_description="IF(camis = '2', ' ', 'Pizza')"))
+    return tables
+
+
+@pytest.mark.parametrize("cuisines, expected", [(["Other"], [("A", 1)]), (["Pizza", "Bakery"], [("A", 1), ("Z", 1)])])
+def test_cuisines_narrow_the_panels(two_cuisines, cuisines, expected):
+    panel = Dashboard(two_cuisines, Selection(cuisines=cuisines)).grade_distribution()
+    assert tuples(panel, "grade", "inspections") == expected
+
+
+def test_only_the_selected_cuisines_are_published_but_all_stay_on_offer(two_cuisines, tmp_path):
+    saved = publish_cuisine_dashboards(Dashboard(two_cuisines, Selection(cuisines=["Other"])), str(tmp_path))
     assert {path.stem for path in tmp_path.iterdir()} == set(saved)
     assert tuples(saved["grade_distribution"]) == [("Other", "A", 1)]
     assert tuples(saved["map_points"], "camis") == [("2",)]
