@@ -24,7 +24,7 @@ from platewatch.llm.vocabularies import ByteVocabulary, share_file
 
 # A byte at the end of a word is a symbol of its own, spelled this far above the byte's usual character.
 _WORD_END_SHIFT = 0x1000
-_REMEMBERED_PAIRS = 2**16
+_REMEMBERED_PAIRS = 2**18
 
 
 class PrefixEncoder:
@@ -35,7 +35,7 @@ class PrefixEncoder:
         self._shift = _WORD_END_SHIFT if vocabulary.word_end else 0
         self._rank_of_pair = {merge.left << 32 | merge.right: merge.rank for merge in vocabulary.merges()}
         self._rank, self._left, self._right = ([-1] * vocabulary.size for _ in range(3))
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._compatible: dict[int, bool] = {}
 
         spellings = {}
         for character in (text for text in vocabulary.tokens if len(text) == 1):
@@ -68,13 +68,20 @@ class PrefixEncoder:
         return False
 
     def _encode_word(self, word: str) -> list[int]:
-        length, compatible = self._length, self._compatible
+        length, size, compatible = self._length, len(self._length), self._compatible
+        if len(compatible) > _REMEMBERED_PAIRS:
+            compatible.clear()
         last_token: list = [None] * len(word)
         for end, token in self._suffixes.iter(word[:-1] + chr(ord(word[-1]) + self._shift)):
             if last_token[end] is None:
                 before = end - length[token]
-                if before < 0 or compatible(last_token[before], token):
-                    last_token[end] = token
+                if before >= 0:
+                    pair = last_token[before] * size + token
+                    if pair not in compatible:
+                        compatible[pair] = self._stay_apart(last_token[before], token)
+                    if not compatible[pair]:
+                        continue
+                last_token[end] = token
         ids, end = [], len(word) - 1
         while end >= 0:
             ids.append(last_token[end])
