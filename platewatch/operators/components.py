@@ -25,25 +25,24 @@ def _replace(table: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, expected_edges: int | None = None) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges ``(a, b)``; a loop just declares its node.
 
     A component is named after one of its nodes. Neighbours are reduced before the shuffle and the joins are salted,
     so a hub may hold most of the edges. Every pass is a table in the shared folder.
     """
-    edges = materialize_as_table(edges.select("a", "b"))
-    passes: list[DataFrame] = []
-    while not (passes and edges.isEmpty()):
+    edges = materialize_as_table(edges.select("a", "b"), expected_edges)
+    passes: list[tuple[DataFrame, int]] = []
+    while (n_edges := edges.count()) or not passes:
         # The first pass goes by value, which dissolves a star around its lowest node at once.
         chosen = f"min_by(b, xxhash64(b, {len(passes)}))" if passes else "min(b)"
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, b)")
-        passes.append(materialize_as_table(neighbours.groupBy("node").agg(*named(component=chosen))))
-        moved = _replace(edges, passes[-1], "a", "b")
-        edges = materialize_as_table(
-            moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-
-    components = passes.pop()
-    for merges in reversed(passes):
-        components = materialize_as_table(_replace(merges, components, "component"))
+        merges = materialize_as_table(neighbours.groupBy("node").agg(*named(component=chosen)), n_edges)
+        passes.append((merges, n_edges))
+        moved = _replace(edges, merges, "a", "b").where("a != b")
+        edges = materialize_as_table(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), n_edges)
+
+    components, _ = passes.pop()
+    for merges, n_edges in reversed(passes):
+        components = materialize_as_table(_replace(merges, components, "component"), n_edges)
     return components

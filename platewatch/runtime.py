@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_PER_FILE = 2**20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach and which outlives any of them.
@@ -66,12 +68,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """``materialize`` as a Parquet table, whose real size the planner knows and whose columns it can prune.
 
     Loops that join a frame with its own descendants must use this. A checkpoint inherits the planner's size estimate,
     which each join multiplies, and after a few dozen passes the number alone would fill the heap.
+
+    The shuffle partitions are set for a job's largest step. ``expected_rows`` keeps a small step from writing a tiny
+    file for each of them.
     """
+    if expected_rows is not None:
+        frame = frame.coalesce(max(expected_rows // ROWS_PER_FILE, frame.sparkSession.sparkContext.defaultParallelism))
     path = scratch_dir(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
