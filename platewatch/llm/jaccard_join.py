@@ -36,10 +36,10 @@ SLICE_SHINGLES = 2**17
 _LEAST_LOAD = 256
 
 
-def _saved(frame: DataFrame) -> DataFrame:
+def _saved(frame: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """A step's result as a table in the shared folder. Its shuffle files are then of no use and are released."""
     with session_defaults(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize_as_table(frame)
+        return materialize_as_table(frame, expected_rows)
 
 
 def _signatures(texts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -77,9 +77,9 @@ def _shared_blocks(texts: DataFrame, width: int, threshold: Threshold) -> DataFr
     )
 
 
-def _neighbourhoods(shared: DataFrame, representatives: DataFrame) -> DataFrame:
+def _neighbourhoods(shared: DataFrame, representatives: DataFrame, n_blocks: int) -> DataFrame:
     """``pivot``, ``id`` and ``load`` of the members of all neighbourhoods. Any linked pair lies within one."""
-    blocks = _saved(shared.join(representatives, "id"))
+    blocks = _saved(shared.join(representatives, "id"), n_blocks)
     spread = blocks.groupBy("key").agg(*named(n_docs="count(*)")).where("n_docs > 1")
     of_band = f"PARTITION BY id, key & {BANDS - 1}"
     # Of the blocks that a linked pair is certain to share, both sets keep at least the rarest.
@@ -92,11 +92,12 @@ def _neighbourhoods(shared: DataFrame, representatives: DataFrame) -> DataFrame:
             f"row_number() OVER ({of_band} ORDER BY n_docs DESC, key) >= certain_matches AS needed",
             f"sum(n_docs) OVER ({of_band}) AS centrality",
         )
-        .where("needed")
+        .where("needed"),
+        n_blocks,
     )
     pivots = buckets.groupBy("key").agg(*named(pivot="max_by(id, (centrality, id))", n_docs="count(*)"))
     members = salted_join(buckets, pivots.where("n_docs > 1"), ["key"], row_key="id")
-    return _saved(members.groupBy("pivot", "id").agg(*named(load=f"greatest(max(size), {_LEAST_LOAD})")))
+    return _saved(members.groupBy("pivot", "id").agg(*named(load=f"greatest(max(size), {_LEAST_LOAD})")), n_blocks)
 
 
 @dataclass(frozen=True)
@@ -123,19 +124,25 @@ class JaccardJoin:
     def _signatures(self) -> DataFrame:
         return _saved(_signatures(self._texts, self.width, Threshold.of(self.similarity)))
 
+    @cached_property
+    def _n_blocks(self) -> int:
+        """About how many blocks all documents offer. No later step has more rows to save."""
+        return self._signatures.selectExpr("coalesce(sum(1 + size DIV 4), 0)").first()[0]
+
     @cached_property
     def _classes(self) -> DataFrame:
         linkable = self._signatures.where("size > 0 AND id IS NOT NULL")
-        return _saved(linkable.groupBy("fingerprint", "size", "certain_matches").agg(*named(id="min(id)")))
+        classes = linkable.groupBy("fingerprint", "size", "certain_matches").agg(*named(id="min(id)"))
+        return _saved(classes, self._n_blocks)
 
     @cached_property
     def _members(self) -> DataFrame:
         shared = _shared_blocks(self._texts, self.width, Threshold.of(self.similarity))
-        return _neighbourhoods(shared, self._classes.drop("fingerprint"))
+        return _neighbourhoods(shared, self._classes.drop("fingerprint"), self._n_blocks)
 
     @cached_property
     def _member_texts(self) -> DataFrame:
-        return _saved(self._texts.join(self._members.select("id").distinct(), "id", "left_semi"))
+        return _saved(self._texts.join(self._members.select("id").distinct(), "id", "left_semi"), self._n_blocks)
 
     def _sliced(self, members: DataFrame, **loads: str) -> DataFrame:
         """Add, for each load, the number of slices that it fills in the member's neighbourhood."""
@@ -180,10 +187,10 @@ class JaccardJoin:
             "explode(CASE WHEN n_slices = 1 THEN array(0L) WHEN id = pivot THEN sequence(1, n_slices) "
             "ELSE array(1 + pmod(xxhash64(id), n_slices)) END) AS tile",
         )
-        within = _saved(self._connect(slices))
+        within = _saved(self._connect(slices), self._n_blocks)
         cut = within.where("tile = 1 OR (tile > 1 AND id != pivot)").drop("tile")
         across = self._connect(self._tiles(cut, is_open="root != pivot"))
-        return within.union(across).where("id != root").selectExpr("id AS a", "root AS b").distinct()
+        return within.union(across).where("id != root").selectExpr("id AS a", "root AS b")
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with words, and its ``representative``: the smallest id with the same set."""
@@ -208,7 +215,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         copies = self.membership().where("doc_id != representative").toDF("a", "b")
-        linked = connected_components(self._spanning_edges().union(copies))
+        linked = connected_components(self._spanning_edges().union(copies).distinct(), self._n_blocks)
         smallest = linked.groupBy("component").agg(*named(component_id="min(node)"))
         labels = salted_join(linked, smallest, ["component"], row_key="node").selectExpr("node AS id", "component_id")
         return self._signatures.join(labels, "id", "left").selectExpr(

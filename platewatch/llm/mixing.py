@@ -137,10 +137,11 @@ def _copies(
         .selectExpr("*", "(rate - floor(rate)) * size * n_rows AS mass")
     )
 
-    levels = [materialize_as_table(_play_level(undecided, 0))]
-    leaves = sources.selectExpr("max(leaves)").first()[0] or 1
+    leaves, n_units = sources.selectExpr("coalesce(max(leaves), 1)", f"coalesce(sum(leaves), 0) * {FAN_IN}").first()
+    levels = [materialize_as_table(_play_level(undecided, 0), n_units)]
     while FAN_IN ** (len(levels) - 1) < leaves:
-        levels.append(materialize_as_table(_play_level(levels[-1].where("extra IS NULL"), len(levels))))
+        residuals = levels[-1].where("extra IS NULL")
+        levels.append(materialize_as_table(_play_level(residuals, len(levels)), n_units // FAN_IN))
     decided = reduce(DataFrame.union, [level.where("extra IS NOT NULL") for level in levels[:-1]], levels[-1])
     extra = "coalesce(extra, 2 * mass > size * n_rows)"
     return decided.selectExpr(*_DOCUMENT, *_SOURCE, f"INT(IF(size = 0, 0, floor(rate) + INT({extra}))) AS copies")
