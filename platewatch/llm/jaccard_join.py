@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.sql import named
 from platewatch.llm.parity_sketches import BANDS, Threshold, block_keys, fingerprint, shingle_sets, verified_links
-from platewatch.llm.tasks import Columns, column, map_batches, whole_text
+from platewatch.llm.tasks import Columns, column, map_batches, per_document, whole_text
 from platewatch.operators.components import connected_components
 from platewatch.operators.skew import salted_join
 from platewatch.runtime import materialize_as_table, session_defaults
@@ -142,7 +142,8 @@ class JaccardJoin:
 
     @cached_property
     def _member_texts(self) -> DataFrame:
-        return _saved(self._texts.join(self._members.select("id").distinct(), "id", "left_semi"), self._n_blocks)
+        wanted = per_document(self._members.select("id").distinct())
+        return _saved(self._texts.join(wanted, "id", "left_semi"), self._n_blocks)
 
     def _sliced(self, members: DataFrame, **loads: str) -> DataFrame:
         """Add, for each load, the number of slices that it fills in the member's neighbourhood."""
@@ -231,7 +232,7 @@ class JaccardJoin:
             F.xxhash64(column(self.text)).alias("tie"),
         )
         kept = (
-            rows.join(firsts, "id", "left_semi")
+            rows.join(per_document(firsts), "id", "left_semi")
             .selectExpr("row", "row_number() OVER (PARTITION BY id ORDER BY tie) AS copy")
             .where("copy = 1")
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.sql import literal, named, quoted
 from platewatch.llm.array_sql import let
+from platewatch.llm.tasks import per_document
 from platewatch.llm.words import WORD
 from platewatch.operators.skew import number_rows, salted_join
 from platewatch.runtime import materialize_as_table
@@ -191,5 +192,5 @@ def mix_sources(
         _fingerprint(doc_id, source, text, seed).alias("row_fingerprint"),
         *named(row_id=quoted(doc_id)),
     )
-    planned = rows.join(plan, F.expr("row_fingerprint = fingerprint AND row_id <=> doc_id"))
+    planned = rows.join(per_document(plan), F.expr("row_fingerprint = fingerprint AND row_id <=> doc_id"))
     return planned.selectExpr("row", "explode(sequence(1, copies))").select("row.*")

@@ -44,6 +44,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder}/{name}")
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, so that a join neither broadcasts it nor sorts the texts."""
+    return table.hint("shuffle_hash")
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
     return F.col(quoted(name))
