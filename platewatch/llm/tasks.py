@@ -24,16 +24,20 @@ from platewatch.sources.storage import Folder
 
 # Working arrays take some dozens of times the size of the texts they describe.
 BATCH_BYTES = 2 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The columns of one batch of results, each anything that Arrow can make an array of.
 type Columns = Sequence[Any]
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session does, and let them import the library."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
     package = Path(__file__).parents[1]
     if not package.is_dir():
+        # It was submitted as an archive already.
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as members:
@@ -72,7 +76,9 @@ def with_fields(frame: DataFrame, struct: Column, names: Iterable[str]) -> DataF
 def _small_slices(values: pa.Array) -> Iterator[slice]:
     """Runs of texts or lists with about ``BATCH_BYTES`` bytes or items together. No value is ever cut."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    batch_of_row = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // BATCH_BYTES
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
+    total = int(ends.max(initial=0)) + 1
+    batch_of_row = ends * max(round(total / BATCH_BYTES), 1) // total
     starts = np.flatnonzero(np.diff(batch_of_row, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
@@ -89,7 +95,7 @@ def add_columns(
 
     Only ``source`` leaves the JVM.
     """
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,7 +111,7 @@ def map_batches(
     frame: DataFrame, process: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """Turn each task's batches into any number of rows. Batches with a ``text`` column are cut to a bounded size."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
     has_text = "text" in frame.columns
 
