@@ -70,10 +70,10 @@ def _fetch_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def _fetch_new(spark: SparkSession, args: Namespace) -> None:
-    """Write the records from the store's cursor on to raw files."""
-    workspace = _workspace(spark, args)
-    start = args.start or fetch.store_cursor(workspace.store)
-    fetch.fetch_from(_pages(spark, args), workspace, start, args.end, args.days)
+    """Write the records of overdue windows, and those from the store's cursor on, to raw files."""
+    workspace, pages = _workspace(spark, args), _pages(spark, args)
+    fetch.fetch_overdue(pages, workspace)
+    fetch.fetch_from(pages, workspace, args.start or fetch.store_cursor(workspace.store), args.end, args.days)
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +108,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     if args.again:
         load.load_rows(store, files.read(), args.mode, args.null_safe, rejects)
     else:
-        load.load_files(store, files, files.names(), args.mode, args.files_per_pass, args.null_safe, rejects)
+        cursors = workspace.failed_windows.cursors()
+        load.load_files(store, files, files.names(), args.mode, args.files_per_pass, args.null_safe, rejects, cursors)
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -222,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("fetch-history", _fetch_history, "root", "pages")
     sub.add_argument("--start", type=date.fromisoformat, default=fetch.HISTORY_START, help="first day to fetch")
     sub = command("fetch-new", _fetch_new, "root", "pages")
-    sub.add_argument("--start", type=date.fromisoformat, help="go back to a failed window that the cursor has passed")
+    sub.add_argument("--start", type=date.fromisoformat, help="the first day to fetch, in place of the cursor")
     command("import-csv", _import_csv, "root", "source")
 
     sub = command("clean", _clean, "raw", "cleaned")

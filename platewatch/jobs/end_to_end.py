@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from platewatch.jobs.clean import NO_ROWS, FileOutcome, clean_files
-from platewatch.jobs.fetch import fetch_from, store_cursor
+from platewatch.jobs.fetch import fetch_from, fetch_overdue, store_cursor
 from platewatch.jobs.load import load_files, verify_full_load
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators.date_windows import WINDOW_DAYS
@@ -32,7 +32,8 @@ def _clean_new(raw: NamedFiles, workspace: Workspace, files_per_pass: int | None
 
 
 def _load_cleaned(workspace: Workspace, mode: str) -> list[str]:
-    return load_files(workspace.store, workspace.cleaned, workspace.cleaned.names(), mode, rejects=workspace.rejects)
+    cleaned, cursors = workspace.cleaned, workspace.failed_windows.cursors()
+    return load_files(workspace.store, cleaned, cleaned.names(), mode, rejects=workspace.rejects, cursors=cursors)
 
 
 def build_store(raw: NamedFiles, workspace: Workspace, files_per_pass: int | None = None) -> None:
@@ -48,10 +49,11 @@ def update_store(
 ) -> list[str]:
     """Fetch from the store's cursor to ``end``, clean, and merge what is new. Returns the names of the files loaded.
 
-    Files that an earlier run fetched or cleaned but did not load are taken up too. ``look_back_days`` starts the fetch
-    that much earlier, to catch older visits that were published only now.
+    Windows that an earlier run failed to fetch are taken up too, as are files that it did not clean or load.
+    ``look_back_days`` starts the fetch that much earlier, to catch older visits that were published only now.
     """
     workspace.set_up()
+    fetch_overdue(pages, workspace)
     start = store_cursor(workspace.store) - timedelta(look_back_days)
     fetch_from(pages, workspace, start, end, days)
     _clean_new(workspace.raw, workspace)

@@ -10,16 +10,24 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import leading_iso_date
 from platewatch.functions.sql import literal, literals, named
 from platewatch.jobs.batching import isolate_failures
 from platewatch.jobs.workspace import Workspace
-from platewatch.operators.date_windows import WINDOW_DAYS, date_windows, mark_complete, window_of
+from platewatch.operators.date_windows import (
+    WINDOW_DAYS,
+    Window,
+    date_windows,
+    mark_complete,
+    named_windows,
+    uncovered_windows,
+    window_of,
+)
 from platewatch.operators.filters import where_computed
-from platewatch.operators.merge import high_water_mark
+from platewatch.operators.merge import EMPTY_STORE_CURSOR, high_water_mark
 from platewatch.operators.skew import number_rows
 from platewatch.runtime import local_frame, run_together
 from platewatch.schemas import FIELDS, FILE_ORDER, RAW_ROWS
@@ -122,7 +130,7 @@ def store_cursor(store: Store) -> date:
     return store.snapshot().cursor or HISTORY_START
 
 
-def _failed_windows(parsed: DataFrame, windows: Sequence[Row], workspace: Workspace) -> list[str]:
+def _failed_windows(parsed: DataFrame, windows: Sequence[Window], workspace: Workspace) -> list[str]:
     """The windows that share a day with a bad page. These pages are saved by window as ``failed_pages``."""
     spans = ", ".join(f"({literal(w.file_name)}, {literal(w.window_start)}, {literal(w.window_end)})" for w in windows)
     failures = (
@@ -135,18 +143,15 @@ def _failed_windows(parsed: DataFrame, windows: Sequence[Row], workspace: Worksp
     save_table(observed, workspace.root, "failed_pages")
     failed = sorted(seen.get.get("names", ()))
     for name in failed:
+        workspace.failed_windows.add(name, workspace.store.snapshot().cursor or EMPTY_STORE_CURSOR)
         logger.warning("%s has a bad page and will be tried again", name)
     return failed
 
 
-def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, days: int = WINDOW_DAYS) -> DataFrame:
-    """Write the records inspected from ``start`` to ``end`` into the windows missing from the manifest.
-
-    Records count by their own date, whichever good page holds them. Each file is ordered as the source orders it, by
-    date and permit, and ``row_id`` numbers it from 1. A window that shares a day with a bad page fails: nothing is
-    written for it, the others go on, and it stays out of the manifest. Returns the rows written.
-    """
-    windows = _windows(workspace, start, end, days).where("NOT complete").collect()
+def _fetch_windows(
+    pages: DataFrame, workspace: Workspace, windows: Sequence[Window], start: date, end: date, days: int
+) -> DataFrame:
+    """Fetch some of the ``days``-long windows from ``start`` to ``end``, and return the rows written."""
     if not windows:
         return empty_table(workspace.spark, RAW_ROWS)
     parsed = parse_once(distinct_pages(pages_concerning(pages, start, end)))
@@ -170,6 +175,31 @@ def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, d
     return rows.selectExpr(*RAW_ROWS.names)
 
 
+def fetch_from(pages: DataFrame, workspace: Workspace, start: date, end: date, days: int = WINDOW_DAYS) -> DataFrame:
+    """Write the records inspected from ``start`` to ``end`` into the windows missing from the manifest.
+
+    Records count by their own date, whichever good page holds them. Each file is ordered as the source orders it, by
+    date and permit, and ``row_id`` numbers it from 1. A window that shares a day with a bad page fails: nothing is
+    written for it, the others go on, and it stays out of the manifest. Returns the rows written.
+    """
+    missing = _windows(workspace, start, end, days).where("NOT complete").select(*Window._fields)
+    return _fetch_windows(pages, workspace, [Window(*row) for row in missing.collect()], start, end, days)
+
+
+def fetch_overdue(pages: DataFrame, workspace: Workspace) -> None:
+    """Try again the failed windows that the store's cursor has since reached, and that no other fetch has made up for.
+
+    A fetch from the cursor would never come back to them.
+    """
+    failed, cursor = workspace.failed_windows.cursors(), workspace.store.snapshot().cursor or EMPTY_STORE_CURSOR
+    reached = [w for w in named_windows(failed) if failed[w.file_name] < cursor and w.window_start <= cursor]
+    if not reached:
+        return
+    finished = named_windows(row.file_name for row in workspace.manifest.read().distinct().collect())
+    for window in uncovered_windows(reached, finished):
+        _fetch_windows(pages, workspace, [window], window.window_start, window.window_end, len(window.days))
+
+
 def import_plain_files(source_dir: str, raw: FileFolder) -> dict[str, str]:
     """Take the plain CSV files of a folder that ``raw`` lacks into it, and return the error of each unreadable one.
 

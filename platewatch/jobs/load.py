@@ -7,7 +7,8 @@ derived from those, and compared only with the stored rows of the batch's months
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -59,6 +60,11 @@ def _deliveries(judged: DataFrame) -> tuple[DataFrame, list[str], int]:
     return saved, seen.get.get("months", []), seen.get.get("rejected", 0)
 
 
+def _published_after(cursor: date, own_cursors: Mapping[str, date]) -> str:
+    own = [f"IF(file_name = {literal(name)}, {literal(day)}, NULL)" for name, day in own_cursors.items()]
+    return f"record_date > coalesce({', '.join([*own, literal(cursor)])})"
+
+
 def _rejected_rows(rows: DataFrame) -> DataFrame:
     nameless = rows.where("camis IS NULL").selectExpr("*", "'no_camis' AS reject_reason")
     return unstorable_rows(rows.where("camis IS NOT NULL")).unionByName(nameless)
@@ -85,13 +91,15 @@ def load_rows(
     rejects: FileFolder | None = None,
     names: Sequence[str] = (),
     resuming: bool = False,
+    cursors: Mapping[str, date] | None = None,
 ) -> DataFrame:
     """Merge whole cleaned files into the four tables in one pass, and return the load log's row for each file.
 
     If the ``names`` of all the files are given, they are committed one by one in that order, and logged even if they
     have no rows. Otherwise there is one commit. Mode ``incremental`` takes only rows published after the store's latest
-    ``record_date``. Rows without a permit or with a score that does not fit the store are counted, and written to
-    ``rejects`` if that is given. ``resuming`` says that an earlier load took some rows of these files.
+    ``record_date``, or for a named file that comes late, after its own day in ``cursors``. Rows without a permit or
+    with a score that does not fit the store are counted, and written to ``rejects`` if that is given. ``resuming`` says
+    that an earlier load took some rows of these files.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -101,7 +109,7 @@ def load_rows(
     wanted = "true"
     if mode == "incremental":
         cursor = base.cursor or merge.EMPTY_STORE_CURSOR
-        wanted = f"record_date > {literal(cursor)}"
+        wanted = _published_after(cursor, {name: day for name, day in (cursors or {}).items() if name in names})
         logger.info("loading rows published after %s", cursor)
     fate = f"CASE WHEN NOT ({_STORABLE}) THEN 'rejected' WHEN {wanted} THEN 'merged' ELSE 'before_cursor' END"
     judged = to_storage_types(rows).selectExpr("*", f"{fate} AS fate")
@@ -159,6 +167,7 @@ def load_files(
     files_per_pass: int | None = None,
     null_safe: bool = False,
     rejects: FileFolder | None = None,
+    cursors: Mapping[str, date] | None = None,
 ) -> list[str]:
     """Load those of the named files that no earlier run has committed, and return their names.
 
@@ -171,7 +180,7 @@ def load_files(
         raise ValueError("an incremental load takes one pass, or the first would move the cursor past later files")
     pending, resuming = _unloaded(store, names, mode)
     for batch in in_batches(pending, files_per_pass):
-        load_rows(store, files.read(batch), mode, null_safe, rejects, batch, resuming)
+        load_rows(store, files.read(batch), mode, null_safe, rejects, batch, resuming, cursors)
     return pending
 
 

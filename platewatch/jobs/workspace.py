@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from platewatch.runtime import scratch_dir
 from platewatch.schemas import CLEANED_ROWS, RAW_ROWS
 from platewatch.sources.file_folder import FileFolder
-from platewatch.sources.manifest import Manifest
+from platewatch.sources.manifest import FailedWindows, Manifest
 from platewatch.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ class Workspace:
         self.spark = spark
         self.root = root
         self.manifest = Manifest(spark, f"{root}/fetch_progress")
+        self.failed_windows = FailedWindows(spark, f"{root}/failed_windows")
         self.raw = FileFolder(spark, f"{root}/raw", RAW_ROWS, "csv")
         self.cleaned = FileFolder(spark, f"{root}/cleaned", CLEANED_ROWS, cleaned_format)
         self.rejects = FileFolder(spark, f"{root}/rejects", REJECTED_ROWS)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +14,36 @@ from platewatch.functions.sql import assigned, literal
 WINDOW_DAYS = 90
 
 
+class Window(NamedTuple):
+    """A run of days with inclusive ends, and the name of its file."""
+
+    file_name: str
+    window_start: date
+    window_end: date
+
+    @property
+    def days(self) -> range:
+        return range(self.window_start.toordinal(), self.window_end.toordinal() + 1)
+
+
+def named_windows(file_names: Iterable[str | None]) -> Iterator[Window]:
+    """The windows that names of the form ``START_END.csv`` stand for. Other names stand for none."""
+    for name in filter(None, file_names):
+        with suppress(ValueError):
+            start, end = map(date.fromisoformat, name.removesuffix(".csv").split("_"))
+            if name == f"{start}_{end}.csv":
+                yield Window(name, start, end)
+
+
+def uncovered_windows(windows: Iterable[Window], finished: Iterable[Window]) -> Iterator[Window]:
+    """Those windows, earliest and then longest first, with a day that no finished or preceding one holds."""
+    covered = {day for window in finished for day in window.days}
+    for window in sorted(windows, key=lambda window: (window.window_start, -len(window.days))):
+        if not covered.issuperset(window.days):
+            covered.update(window.days)
+            yield window
+
+
 def _check_length(days: int) -> None:
     if days < 1:
         raise ValueError(f"a window must be at least one day long, not {days}")

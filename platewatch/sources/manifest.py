@@ -1,8 +1,9 @@
-"""The fetch job's memory of finished windows."""
+"""The fetch job's memory of finished and failed windows."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,22 @@ class Manifest:
         """Mark windows as complete. They go into one part, so that all of them appear or none."""
         if names:
             self.extend(local_frame(self._spark, [(name,) for name in names], FILE_NAMES).coalesce(1))
+
+
+class FailedWindows:
+    """One marker per window that has ever failed, holding the load cursor at its first failure.
+
+    Loading later windows moves the store's cursor on. The marker keeps the one that this window's rows must be held to.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def add(self, name: str, cursor: date) -> None:
+        if not self._folder.has_text(name):
+            self._folder.write_marker(name, cursor.isoformat())
+
+    def cursors(self) -> dict[str, date]:
+        """Each window's file name with its cursor."""
+        texts = {name: self._folder.first_line(name) for name in self._folder.children()}
+        return {name: date.fromisoformat(text) for name, text in texts.items() if text}

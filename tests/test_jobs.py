@@ -310,6 +310,23 @@ def test_the_next_update_loads_what_a_failed_one_fetched(spark, workspace, monke
     assert counts(workspace.store) == [2, 1, 2, 2]
 
 
+def test_updates_go_back_to_a_failed_window_that_the_cursor_has_passed(spark, workspace):
+    def update(*pages: dict) -> list[str]:
+        return end_to_end.update_store(table(spark, "api_pages", list(pages)), workspace, END, 10)
+
+    good = page(1, 0, [record("1")]), page(3, 2, [record("3", inspection_date="2020-01-22", record_date="2020-01-25")])
+    bad = page(2, 1, [], status=503)
+    late = record("2", inspection_date="2020-01-12", record_date="2020-01-13")
+    mended = page(2, 1, [late, {**late, "inspection_type": None}, {**late, "camis": "4", "record_date": "1999-12-31"}])
+
+    assert update(*good, bad) == [FIRST, THIRD]
+    assert update(*good, bad) == []
+    assert update(*good, mended) == [SECOND]
+    assert update(*good, mended) == []
+    visits = workspace.store.read(INSPECTIONS).selectExpr("camis", "inspection_type IS NULL")
+    assert tuples(visits) == [("1", False), ("2", False), ("2", True), ("3", False)]
+
+
 def test_a_replica_is_ready_only_after_a_complete_copy(spark, awkward_dir, tmp_path):
     replica, pauses = str(tmp_path / "replica"), []
     replicate.replicate(spark, awkward_dir, replica)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from platewatch.operators.components import connected_components
-from platewatch.operators.date_windows import date_windows, window_of
+from platewatch.operators.date_windows import date_windows, named_windows, uncovered_windows, window_of
 from platewatch.operators.file_selection import select_raw_files
 from platewatch.operators.kmeans import assign_clusters, fit_centres
 from platewatch.operators.neighbours import nearest_neighbours, totals_within
@@ -188,6 +188,15 @@ def test_days_are_assigned_to_windows(spark):
     assert names == [None, *["2024-01-02_2024-01-11"] * 2, *["2024-01-12_2024-01-15"] * 2, None, None]
 
 
+def test_a_window_is_uncovered_only_while_one_of_its_days_is():
+    def names(*spans: tuple[int, int]) -> list[str]:
+        return [f"{date(2024, 1, start)}_{date(2024, 1, end)}.csv" for start, end in spans]
+
+    finished = named_windows([*names((1, 5), (6, 9)), None, "", "notes.csv", "2024-01-01_2024-01-31"])
+    failed = named_windows(names((3, 8), (9, 12), (9, 14), (20, 20)))
+    assert [window.file_name for window in uncovered_windows(failed, finished)] == names((9, 14), (20, 20))
+
+
 def test_a_cutoff_without_time_zone_is_refused(spark):
     with pytest.raises(ValueError, match="time zone"):
         select_raw_files(table(spark, "bucket_files", []), datetime(2025, 1, 1))
