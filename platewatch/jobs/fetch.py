@@ -148,6 +148,17 @@ def _failed_windows(parsed: DataFrame, windows: Sequence[Window], workspace: Wor
     return failed
 
 
+def _numbered_records(parsed: DataFrame, window_of_day: str, names: Collection[str]) -> DataFrame:
+    """The records of the named windows, with a ``row_id`` from 1 in each."""
+    records = (
+        page_records(parsed, "page_id")
+        .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")
+        .selectExpr("*", f"concat({window_of_day}, '.csv') AS file_name")
+        .transform(where_computed, f"file_name IN ({literals(names)})")
+    )
+    return number_rows(records, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
+
+
 def _fetch_windows(
     pages: DataFrame, workspace: Workspace, windows: Sequence[Window], start: date, end: date, days: int
 ) -> DataFrame:
@@ -155,23 +166,23 @@ def _fetch_windows(
     if not windows:
         return empty_table(workspace.spark, RAW_ROWS)
     parsed = parse_once(distinct_pages(pages_concerning(pages, start, end)))
-    pending = sorted({window.file_name for window in windows} - set(_failed_windows(parsed, windows, workspace)))
+    names = [window.file_name for window in windows]
+    numbered, failed = run_together(
+        workspace.spark,
+        lambda: _numbered_records(parsed, window_of("day", start, end, days), names),
+        lambda: _failed_windows(parsed, windows, workspace),
+    )
+    pending = set(names) - set(failed)
     if not pending:
         return empty_table(workspace.spark, RAW_ROWS)
 
-    records = (
-        page_records(parsed, "page_id")
-        .selectExpr("page_id", "record_no", *FIELDS, f"{leading_iso_date('inspection_date')} AS day")
-        .selectExpr("*", f"concat({window_of('day', start, end, days)}, '.csv') AS file_name")
-        .transform(where_computed, f"file_name IN ({literals(pending)})")
-    )
-    rows = number_rows(records, "file_name", ["day", "camis IS NULL", "camis", "page_id", "record_no"], "row_id")
+    rows = FileTable(numbered).read(pending)
     _, filled = run_together(
         workspace.spark,
         lambda: workspace.raw.write_arranged(rows.sortWithinPartitions(*FILE_ORDER)),
         FileTable(rows).names,
     )
-    _finish(workspace, filled, sorted(set(pending) - set(filled)))
+    _finish(workspace, filled, pending - set(filled))
     return rows.selectExpr(*RAW_ROWS.names)
 
 

@@ -36,7 +36,7 @@ from platewatch.schemas import (
 from platewatch.sources.file_folder import FileFolder, FileTable, NamedFiles
 from platewatch.sources.plain_csv import UnreadableFileError
 from platewatch.sources.storage import Folder
-from platewatch.sources.store import LOAD_COUNTS, LOAD_LOG, Store
+from platewatch.sources.store import LOAD_COUNTS, LOAD_LOG, PendingLoad, Store
 from platewatch.sources.tables import StoreTables, empty_table
 
 logger = logging.getLogger(__name__)
@@ -83,6 +83,23 @@ def _count_per_file(deliveries: DataFrame, names: Collection[str], **added: Data
     return stacked.groupBy("file_name").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in LOAD_COUNTS}))
 
 
+def _append_visits_and_links(
+    load: PendingLoad, fresh: DataFrame, citations: DataFrame, months: Collection[str], null_safe: bool, resuming: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Write the new visits of these months, and then the new links, which need the visits' ids."""
+    base, stored = load.base, load.before
+    old_visits, old_links = (load.stored_in(table, months) for table in (INSPECTIONS, LINKS))
+    new_visits = merge.new_inspections(fresh, old_visits, null_safe)
+    if resuming:
+        new_visits = merge.not_loaded_before(new_visits, old_visits)
+    last_visit_id = merge.start_of_free_ids(merge.used_visit_ids(stored.inspections, stored.links), base.last_visit_id)
+    visits = load.append(INSPECTIONS, new_visits, ids_after=last_visit_id)
+
+    resolved = merge.resolve_citations(citations, visits.unionByName(old_visits), null_safe)
+    last_link_id = merge.start_of_free_ids(stored.links.select("id"), base.last_link_id)
+    return visits, load.append(LINKS, merge.new_links(resolved, old_links), ids_after=last_link_id)
+
+
 def load_rows(
     store: Store,
     rows: DataFrame,
@@ -104,11 +121,10 @@ def load_rows(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     load = store.begin(names)
-    base, stored = load.base, load.before
 
     wanted = "true"
     if mode == "incremental":
-        cursor = base.cursor or merge.EMPTY_STORE_CURSOR
+        cursor = load.base.cursor or merge.EMPTY_STORE_CURSOR
         wanted = _published_after(cursor, {name: day for name, day in (cursors or {}).items() if name in names})
         logger.info("loading rows published after %s", cursor)
     fate = f"CASE WHEN NOT ({_STORABLE}) THEN 'rejected' WHEN {wanted} THEN 'merged' ELSE 'before_cursor' END"
@@ -120,21 +136,13 @@ def load_rows(
     )
 
     fresh = deliveries.where("fate = 'merged'")
-    old_visits, old_links = (store.read_traced(table, base.loads, months) for table in (INSPECTIONS, LINKS))
-    new_visits = merge.new_inspections(fresh, old_visits, null_safe)
-    if resuming:
-        new_visits = merge.not_loaded_before(new_visits, old_visits)
-    last_visit_id = merge.start_of_free_ids(merge.used_visit_ids(stored.inspections, stored.links), base.last_visit_id)
-    restaurants, violations, visits, _ = run_together(
+    (visits, links), restaurants, violations, _ = run_together(
         store.spark,
-        lambda: load.append(RESTAURANTS, merge.new_restaurants(fresh, stored.restaurants)),
-        lambda: load.append(VIOLATIONS, merge.new_violations(citations, stored.violations)),
-        lambda: load.append(INSPECTIONS, new_visits, ids_after=last_visit_id),
+        lambda: _append_visits_and_links(load, fresh, citations, months, null_safe, resuming),
+        lambda: load.append(RESTAURANTS, merge.new_restaurants(fresh, load.before.restaurants)),
+        lambda: load.append(VIOLATIONS, merge.new_violations(citations, load.before.violations)),
         lambda: rejects and n_rejected and rejects.write(_rejected_rows(rows)),
     )
-    resolved = merge.resolve_citations(citations, visits.unionByName(old_visits), null_safe)
-    last_link_id = merge.start_of_free_ids(stored.links.select("id"), base.last_link_id)
-    links = load.append(LINKS, merge.new_links(resolved, old_links), ids_after=last_link_id)
 
     counts = _count_per_file(
         deliveries, names,

@@ -196,6 +196,10 @@ class PendingLoad:
         self._last_marker, self.base = store.head()
         self.before = store.tables(self.base.loads)
 
+    def stored_in(self, table: TableSpec, months: Collection[str]) -> DataFrame:
+        """The rows of some visit months that this load found, with the ``TRACE`` columns."""
+        return self._store.read_traced(table, self.base.loads, months)
+
     def _typed(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         def column(field: StructField) -> str:
             name = field.name
@@ -230,7 +234,8 @@ class PendingLoad:
         folders = ["part"] if self._part else []
         clusters = [*folders, "visit_month"] if table.name in _HIGHEST else folders
         stored = typed.selectExpr("*", f"{self._part} AS part") if folders else typed
-        if clusters:
+        # The log has one row per file, which needs no gathering.
+        if clusters and table is not LOAD_LOG:
             stored = stored.hint("rebalance", *clusters).sortWithinPartitions(*clusters)
         if ids_after is not None:
             new_id = f"try_add({ids_after}L, monotonically_increasing_id() + 1)"
