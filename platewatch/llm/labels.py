@@ -21,10 +21,11 @@ def by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]
             yield label.as_py(), batch["text"].filter(pc.equal(batch["label"], label))
 
 
-def top_per_label(counts: DataFrame, k: int, *kind: str, n_kinds: int = 1) -> list[Row]:
+def top_per_label(counts: DataFrame, k: int, *kind: str, rows_per_label: int | None = None) -> list[Row]:
     """The ``k`` items with the highest total ``n`` per ``label`` and kind, in that order, ties to the smaller item.
 
     Counts are summed by item, and each task keeps its own ``k`` best, so a dominant label passes through no one task.
+    With kinds, ``rows_per_label`` says how many rows all those of one label can give.
     """
     group = ["label", *kind]
     ranked = (
@@ -33,7 +34,7 @@ def top_per_label(counts: DataFrame, k: int, *kind: str, n_kinds: int = 1) -> li
         .where("n > 0")
         .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY n DESC, item) AS rank")
     )
-    rows = ranked.where(f"rank <= {k}").limit(MAX_LABELS * n_kinds * k + 1).collect()
+    rows = ranked.where(f"rank <= {k}").limit(MAX_LABELS * (rows_per_label or k) + 1).collect()
     if len({row.label for row in rows}) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct labels")
     return sorted(rows, key=lambda row: (row.label, row.rank))

@@ -135,8 +135,11 @@ def fit_references(
 
     labelled = docs.select(column(lang).cast("string").alias("label"), whole_text(text).alias("text"))
     counts = map_batches(labelled.where("label IS NOT NULL"), tally, "label string, kind string, item string, n bigint")
+    # Only words compete for a place. Every other tally is a cell of its own, and so is always kept.
+    cells = counts.selectExpr("*", "IF(kind = 'word', NULL, item) AS cell")
+    n_tallies = COMMON_WORDS + 1 + len(CHARACTER_CLASSES) * (_SHARE_STEPS + 1)
     found = defaultdict(lambda: defaultdict(dict))
-    for row in top_per_label(counts, _SHARE_STEPS + 1, "kind", n_kinds=len(CHARACTER_CLASSES) + 2):
+    for row in top_per_label(cells, COMMON_WORDS, "kind", "cell", rows_per_label=n_tallies):
         found[row.label][row.kind][row.item] = row.n
 
     def reference(tallies: Mapping[str, dict[str, int]]) -> Reference:

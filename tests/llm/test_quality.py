@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from platewatch.llm.quality import fit_references, js_distance, judge_quality
+from platewatch.llm.quality import CHARACTER_CLASSES, COMMON_WORDS, fit_references, js_distance, judge_quality
 from tests.llm.samples import ODD_TEXTS, frame, in_order, noise, numbered, words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -44,6 +44,21 @@ def test_junk_goes_and_clean_documents_stay(documents, references, sample_dir):
     assert np.mean([kept for good, kept in judged if not good]) <= 0.05
 
 
+def test_a_reference_holds_the_commonest_words_and_the_median_shares(spark):
+    # 101 texts with 101 different shares of capitals, which is more than there are common words.
+    common = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    texts = [" ".join([*common[: 20 + number % 45], "X" * (5 + 3 * number)]) for number in range(101)]
+    docs = frame(spark, "text string, lang string", [(text, "xx") for text in texts]).repartition(5)
+    reference = fit_references(docs)["xx"]
+
+    seen = Counter(word.lower() for text in texts for word in words(text))
+    assert reference.words == common[:COMMON_WORDS]
+    assert reference.word_shares[:-1] == pytest.approx([seen[word] / seen.total() for word in reference.words])
+    shares = dict(zip(CHARACTER_CLASSES, reference.class_shares))
+    capitals, spaces = (np.median([text.count(character) / len(text) for text in texts]) for character in "X ")
+    assert shares["upper"] / shares["space"] == pytest.approx(capitals / spaces, rel=0.01)
+
+
 def test_distances_of_equal_and_of_disjoint_distributions():
     counts = np.array([[10**9, 10**9, 0], [0, 0, 10**9], [0, 0, 0]])
     assert js_distance(counts, np.array([0.5, 0.5, 0]))[:2] == pytest.approx([0, 1], abs=1e-6)
