@@ -78,7 +78,7 @@ def test_round_trip_of_the_corpus(spark, sample_dir, sample_texts):
 
 def test_a_full_memo_starts_afresh(monkeypatch):
     monkeypatch.setattr(chunks, "MEMO_BYTES", 50_000)
-    memo = chunks.ChunkMemo(chunks.word_cuts, Ragged.from_strings)
+    memo = chunks.ChunkMemo(chunks.word_cuts, lambda asked: Ragged.from_strings(pa.array(asked)))
     for seed in range(20):
         texts = noise(30, seed)
         assert memo(pa.array(texts)).to_strings().to_pylist() == texts
