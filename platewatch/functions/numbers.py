@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from platewatch.functions.sql import literal
 from platewatch.functions.text import matches
 from platewatch.schemas import COORDINATE_TYPE
@@ -15,6 +17,12 @@ def is_number(text: str) -> str:
     return matches(text, _DECIMAL_LITERAL)
 
 
+def are_digits(cells: Sequence[str]) -> str:
+    """Whether each cell is null or a run of ASCII digits, at the price of one match for them all. Never null."""
+    only_digits = matches("concat_ws(" + ", ".join(["''", *cells]) + ")", r"\A[0-9]*\z")
+    return "(" + " AND ".join([only_digits, *(f"NOT {cell} <=> ''" for cell in cells)]) + ")"
+
+
 def to_number(text: str) -> str:
     """The value of an unpadded decimal literal as a double; null for any other text."""
     return f"CASE WHEN {is_number(text)} THEN CAST({text} AS DOUBLE) END"

@@ -15,7 +15,7 @@ from platewatch.functions.sql import named
 from platewatch.jobs.batching import in_batches, isolate_failures
 from platewatch.operators import cleaning
 from platewatch.operators.file_selection import select_raw_files
-from platewatch.runtime import spread
+from platewatch.runtime import bounded_tasks, spread
 from platewatch.schemas import layout
 from platewatch.sources import csv_text
 from platewatch.sources.file_folder import FileFolder, NamedFiles
@@ -57,8 +57,12 @@ def clean_rows(raw: DataFrame, cleaned: FileFolder, skip: Collection[str] = ())
     """
     seen = Observation()
     tallies = named(tallies="collect_list(IF(tally IS NULL, NULL, struct(file_name, verdict, tally)))")
-    rows = cleaning.clean_and_tally(spread(raw, "row_id"), skip).observe(seen, *tallies)
-    cleaned.write_arranged(rows.where("tally IS NULL"))
+
+    def records_by_file(rows: DataFrame) -> DataFrame:
+        return rows.observe(seen, *tallies).where("tally IS NULL").sortWithinPartitions("file_name")
+
+    with bounded_tasks(raw):
+        cleaned.write_arranged(cleaning.clean_and_tally(spread(raw, "row_id"), skip, records_by_file))
     verdicts = defaultdict(Counter)
     for name, verdict, tally in seen.get.get("tallies", ()):
         verdicts[name][verdict] = tally

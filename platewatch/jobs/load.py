@@ -17,7 +17,7 @@ from platewatch.functions.dates import visit_month
 from platewatch.functions.sql import literal, named
 from platewatch.jobs.batching import in_batches, isolate_failures
 from platewatch.operators import merge
-from platewatch.operators.coercion import to_storage_types, unstorable_rows
+from platewatch.operators.coercion import unstorable_rows, with_stored_score
 from platewatch.operators.skew import first_per_key
 from platewatch.runtime import local_frame, materialize_as_table, run_together
 from platewatch.schemas import (
@@ -128,7 +128,7 @@ def load_rows(
         wanted = _published_after(cursor, {name: day for name, day in (cursors or {}).items() if name in names})
         logger.info("loading rows published after %s", cursor)
     fate = f"CASE WHEN NOT ({_STORABLE}) THEN 'rejected' WHEN {wanted} THEN 'merged' ELSE 'before_cursor' END"
-    judged = to_storage_types(rows).selectExpr("*", f"{fate} AS fate")
+    judged = with_stored_score(rows).selectExpr("*", f"{fate} AS fate")
     (deliveries, months, n_rejected), citations = run_together(
         store.spark,
         lambda: _deliveries(judged),
@@ -238,7 +238,7 @@ def verify_full_load(store: Store, rows: DataFrame) -> None:
     }
     expected, found = run_together(
         store.spark,
-        lambda: to_storage_types(rows).where(_STORABLE).agg(*named(**distinct)).first().asDict(),
+        lambda: with_stored_score(rows).where(_STORABLE).agg(*named(**distinct)).first().asDict(),
         lambda: dict(row_counts(store.tables()).collect()),
     )
     if found != expected:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from platewatch.functions import text
 from platewatch.functions.dates import parse_date
 from platewatch.functions.grades import grade_for_score
-from platewatch.functions.numbers import is_number, to_number
+from platewatch.functions.numbers import are_digits, is_number, to_number
 from platewatch.functions.sql import all_present, assigned, literals, named, quoted
 from platewatch.operators.filters import where_computed
 from platewatch.operators.skew import first_per_key
@@ -42,14 +42,17 @@ def _present(frame: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in frame.columns]
 
 
+def _textual(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name, kind in frame.dtypes if name in names and kind == "string"]
+
+
 def _rewrite(frame: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
     """Apply an expression to those of the columns that are present as text.
 
     Spark would generate one Java method for all rules and columns, too large for the JVM to compile. A generator that
     yields each row once changes nothing, but makes Spark begin a new method after every few columns.
     """
-    targets = [name for name, kind in frame.dtypes if name in columns and kind == "string"]
-    for group in batched(targets, _COLUMNS_PER_METHOD):
+    for group in batched(_textual(frame, columns), _COLUMNS_PER_METHOD):
         frame = frame.withColumns(assigned(**{name: rule(quoted(name)) for name in group}))
         if len(group) > 2:
             frame = frame.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
@@ -58,7 +61,7 @@ def _rewrite(frame: DataFrame, columns: Sequence[str], rule: Callable[[str], str
 
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text columns as doubles, ignoring padding. Anything but a decimal literal becomes null."""
-    return _rewrite(_rewrite(frame, columns, text.strip), columns, to_number)
+    return _rewrite(frame, columns, lambda cell: f"coalesce({to_number(cell)}, {to_number(text.strip(cell))})")
 
 
 def enforce_column_layout(frame: DataFrame) -> DataFrame:
@@ -90,8 +93,12 @@ def normalize_whitespace(frame: DataFrame, columns: Sequence[str] = FIELDS) -> D
 
 
 def tidy_cells(frame: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
-    """The three rules for null words and white space in one pass over each cell."""
-    return _rewrite(strip_column_names(frame), columns, text.tidy)
+    """The three rules for null words and white space in one pass, which tests several cells at a time."""
+    frame = strip_column_names(frame)
+    for group in batched(_textual(frame, columns), _COLUMNS_PER_METHOD):
+        tested = frame.selectExpr("*", f"{text.are_collapsed([quoted(name) for name in group])} AS _collapsed")
+        frame = _rewrite(tested, group, lambda cell: text.tidy(cell, "_collapsed")).drop("_collapsed")
+    return frame
 
 
 def normalize_caps(frame: DataFrame, columns: Sequence[str] = NAME_FIELDS) -> DataFrame:
@@ -163,10 +170,17 @@ def _type_faults(frame: DataFrame) -> dict[str, str]:
     return {name: f"({valid[name]} IS FALSE)" for name in FIELDS if name in valid}
 
 
+def _any_type_fault(frame: DataFrame) -> str:
+    """Whether a row has one of the ``_type_faults``. Its numbers are matched one by one only if not all are digits."""
+    faults = _type_faults(frame)
+    bad_grade = faults.pop("grade")
+    return f"{bad_grade} OR NOT {are_digits(list(faults))} AND ({' OR '.join(faults.values()) or 'false'})"
+
+
 def validate_types(frame: DataFrame) -> DataFrame:
     """Drop rows with text in a numeric field or a grade of several characters, and read the score as a number."""
     require_layout(frame)
-    faulty = " OR ".join(_type_faults(frame).values())
+    faulty = _any_type_fault(frame)
     return _rewrite(where_computed(frame, f"NOT ({faulty})"), ["score"], lambda score: f"CAST({score} AS DOUBLE)")
 
 
@@ -239,25 +253,32 @@ def clean(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return _with_cleaned_types(_apply(raw, rules, skip))
 
 
-def clean_and_tally(raw: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+def clean_and_tally(raw: DataFrame, skip: Collection[str] = (), arrange: Rule = lambda rows: rows) -> DataFrame:
     """The rows that ``clean`` gives, with a null ``tally``, and beside them up to three rows per file that count.
 
     Their ``tally`` is the number of raw rows whose ``verdict`` was ``valid``, or else a bad ``type``, or else a missing
     ``required`` field. The counts ride along with the removal of duplicates, so all takes one scan and one shuffle.
+    A record's text cells make that trip as one line, which is far cheaper to hash, hold and send than each on its own.
+    ``arrange`` may filter or sort the rows by ``file_name``, ``verdict`` and ``tally`` before that line is split again.
     """
     _require_known(skip)
     repaired = _apply(raw, (enforce_column_layout, *_cell_rules(skip), *_FIELD_RULES), skip)
-    faulty = "false" if validate_types.__name__ in skip else " OR ".join(_type_faults(repaired).values())
+    faulty = "false" if validate_types.__name__ in skip else _any_type_fault(repaired)
     complete = "true" if drop_nulls.__name__ in skip else all_present(REQUIRED_FIELDS)
     # Every row is counted under its verdict, and a valid one goes on as a record too.
     uses = f"CASE WHEN {faulty} THEN array('type') WHEN {complete} THEN array('valid', NULL) ELSE array('required') END"
     used = _with_cleaned_types(repaired.selectExpr("*", f"explode({uses}) AS verdict"))
     compared = [*FIELDS, "row_id"] if remove_duplicates.__name__ in skip else FIELDS
-    records = used.withColumns(assigned(**{name: f"IF(verdict IS NULL, {name}, NULL)" for name in compared}))
+    collapsed = [] if normalize_whitespace.__name__ in skip else _textual(used, _textual(repaired, FIELDS))
+    keys = {name: name for name in compared if name not in collapsed} | {"_line": text.join_collapsed(collapsed)}
+    cells = {name: f"{text.collapsed_cell('_pieces', place)} AS {name}" for place, name in enumerate(collapsed)}
     return (
-        records.groupBy("file_name", "verdict", *compared)
+        used.withColumns(assigned(**{name: f"IF(verdict IS NULL, {key}, NULL)" for name, key in keys.items()}))
+        .groupBy("file_name", "verdict", *keys)
         .agg(*named(first_row="min(row_id)", tally="IF(verdict IS NULL, NULL, count(*))"))
-        .selectExpr("first_row AS row_id", "file_name", *FIELDS, "verdict", "tally")
+        .transform(arrange)
+        .selectExpr("*", f"{text.split_collapsed('_line')} AS _pieces")
+        .selectExpr("first_row AS row_id", "file_name", *(cells.get(name, name) for name in FIELDS), "verdict", "tally")
     )
 
 

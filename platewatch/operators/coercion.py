@@ -30,18 +30,28 @@ def _judge_score(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_score(rows: DataFrame) -> DataFrame:
+    """The half of ``to_storage_types`` that converts ``score`` and adds ``reject_reason``."""
+    score = "CAST(IF(reject_reason IS NULL, _points, NULL) AS SMALLINT)"
+    return _judge_score(rows).withColumns(assigned(score=score)).drop("_points")
+
+
+def with_stored_coordinates(rows: DataFrame) -> DataFrame:
+    """The half of ``to_storage_types`` that converts the coordinates. It rejects no row, so it can be left to last."""
+    textual = [name for name, kind in rows.dtypes if name in COORDINATE_FIELDS and kind == "string"]
+    if textual:
+        rows = rows.withColumns(assigned(**{name: strip(name) for name in textual}))
+    coordinates = {name: (text_to_coordinate if name in textual else to_coordinate)(name) for name in COORDINATE_FIELDS}
+    return rows.withColumns(assigned(**coordinates))
+
+
 def to_storage_types(rows: DataFrame) -> DataFrame:
     """Convert ``score`` and the coordinates, given as text or as numbers, and add ``reject_reason``.
 
     A fractional or oversized score becomes null and gives a reason. Text that is no number and coordinates that do
     not fit just become null.
     """
-    textual = [name for name, kind in rows.dtypes if name in COORDINATE_FIELDS and kind == "string"]
-    if textual:
-        rows = rows.withColumns(assigned(**{name: strip(name) for name in textual}))
-    coordinates = {name: (text_to_coordinate if name in textual else to_coordinate)(name) for name in COORDINATE_FIELDS}
-    score = "CAST(IF(reject_reason IS NULL, _points, NULL) AS SMALLINT)"
-    return _judge_score(rows).withColumns(assigned(score=score, **coordinates)).drop("_points")
+    return with_stored_score(with_stored_coordinates(rows))
 
 
 def unstorable_rows(rows: DataFrame) -> DataFrame:

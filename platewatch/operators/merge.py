@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import visit_month
-from platewatch.functions.numbers import to_coordinate
-from platewatch.functions.sql import all_present, assigned, literal, named
+from platewatch.functions.sql import all_present, literal, named
+from platewatch.operators.coercion import with_stored_coordinates
 from platewatch.operators.skew import first_per_key
 from platewatch.schemas import (
-    COORDINATE_FIELDS,
     FILE_ORDER,
     LINKS,
     RESTAURANT_FIELDS,
@@ -55,13 +54,14 @@ def _first_unstored(rows: DataFrame, stored: DataFrame, table: TableSpec, fields
 
 def new_restaurants(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The first row of each permit that is not stored. Its nulls are not filled from later rows."""
-    firsts = _first_unstored(rows, stored, RESTAURANTS, RESTAURANT_FIELDS)
-    return firsts.withColumns(assigned(**{name: to_coordinate(name) for name in COORDINATE_FIELDS}))
+    return with_stored_coordinates(_first_unstored(rows, stored, RESTAURANTS, RESTAURANT_FIELDS))
 
 
 def new_violations(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first wording of each violation code that is not stored."""
-    return _first_unstored(rows, stored, VIOLATIONS, VIOLATION_FIELDS)
+    """The first wording of each violation code that is not stored. Repeats are merged first, so few rows are sorted."""
+    first_row = "IF(bool_or(row_id IS NULL), NULL, min(row_id))"
+    wordings = rows.groupBy(*VIOLATION_FIELDS, "file_name").agg(*named(row_id=first_row))
+    return _first_unstored(wordings, stored, VIOLATIONS, VIOLATION_FIELDS)
 
 
 def _same_visit(null_safe: bool) -> Column:

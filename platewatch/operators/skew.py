@@ -28,8 +28,10 @@ def _pick(
     chooser: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]
 ) -> DataFrame:
     values = ", ".join(quoted(name) for name in frame.columns if name not in keys)
-    chosen = f"{chooser}(struct({values}), struct({', '.join(order)}))"
-    return frame.groupBy(*keys).agg(*named(_chosen=chosen, **totals)).select(*keys, "_chosen.*", *totals)
+    # Structs built ahead of the aggregate are copied as one block of bytes. Built inside, they go field by field.
+    packed = frame.selectExpr("*", f"struct({values}) AS _candidate", f"struct({', '.join(order)}) AS _standing")
+    chosen = f"{chooser}(_candidate, _standing)"
+    return packed.groupBy(*keys).agg(*named(_chosen=chosen, **totals)).select(*keys, "_chosen.*", *totals)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:

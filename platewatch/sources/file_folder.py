@@ -21,8 +21,11 @@ from platewatch.sources.plain_csv import CSV_OPTIONS, UnreadableFileError, read_
 from platewatch.sources.storage import Folder
 from platewatch.sources.tables import empty_table
 
+# These differ from restaurant to restaurant, so Parquet would build a dictionary for each part only to discard it.
+_RARELY_REPEATED = ("camis", "dba", "building", "street", "phone", "latitude", "longitude", "bin", "bbl", "location")
+
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {f"parquet.enable.dictionary#{name}": "false" for name in _RARELY_REPEATED},
     # A part whose header differs is an error. A part with multi-line cells is read by a single task.
     "csv": {**CSV_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST", "maxRecordsPerFile": "500000"},
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -188,6 +189,32 @@ def test_cleaning_equals_the_rules_applied_one_by_one(spark, awkward_dir):
     assert tuples(cleaning.clean(rows)) == tuples(stepwise) != []
 
 
+def test_cells_tested_together_are_judged_as_each_alone(spark):
+    values = [None, "", " ", "a", " a", "a ", "a  b", "a\tb", "5 °C", "°\N{EM SPACE}C", "NaN", "un\N{KELVIN SIGN}nown"]
+
+    def tidied(value):
+        words = " ".join((value or "").split())
+        return None if words.isascii() and words.lower() in text.NULL_TOKENS else words
+
+    examples = [(row, tuple(map(tidied, row))) for row in product(values, repeat=3)]
+    check(spark, cleaning.tidy_cells, "dba boro street", examples)
+
+
+def test_an_empty_or_spaced_number_is_a_bad_type_among_good_ones(spark):
+    rows = raw(spark, {"bin": "12"}, {"bin": ""}, {"bin": "1 2"}, {"bin": "-1.5"}, {"bin": "１２"})
+    assert tuples(cleaning.validate_types(rows), "row_id") == [(0,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "skip", [[], ["normalize_nulls"], ["normalize_nulls", "strip_whitespace", "normalize_whitespace"]]
+)
+def test_records_sent_as_one_line_keep_their_cells_apart(spark, skip):
+    values = [None, "", "a", "\n", "a\t", "\ta"]
+    rows = raw(spark, *({"nta": nta, "location": location} for nta, location in product(values, values * 2)))
+    kept = cleaning.clean(rows, skip)
+    assert tuples(cleaning.clean_and_tally(rows, skip).where("tally IS NULL"), *kept.columns) == tuples(kept)
+
+
 def test_rules_can_be_switched_off(spark):
     rows = raw(spark, {"dba": "A  B", "boro": "n/a", "zipcode": "x"}, {"dba": "A  B", "boro": "n/a", "zipcode": "x"})
     skip = ["normalize_caps", "normalize_nulls", "validate_types", "remove_duplicates"]

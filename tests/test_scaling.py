@@ -31,7 +31,7 @@ from platewatch.plans import (
 from platewatch.sources.store import open_tables
 from platewatch.sources.tables import read_table, save_table
 from tests.comparison import assert_same_table, executed_nodes, physical_plan, run_sql
-from tests.samples import store_tables, write_tables
+from tests.samples import store_tables, tuples, write_tables
 
 
 @pytest.fixture
@@ -142,6 +142,60 @@ def test_cleaning_scans_and_shuffles_once_and_spreads_a_hot_file(spark, sample_d
     assert len(workspace.cleaned.read(["b"]).inputFiles()) == 16
 
 
+def test_cleaning_shuffles_the_text_of_a_record_as_one_value(spark, awkward_dir, as_on_a_cluster):
+    plan = physical_plan(cleaning.clean_and_tally(read_table(spark, awkward_dir, "raw_inspections")))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert "_line" in keys and "violation_description" not in keys
+
+
+def test_a_load_converts_coordinates_only_for_the_restaurants_that_it_keeps(spark, awkward_dir, workspace, settings):
+    settings({"spark.sql.debug.maxToStringFields": "100"})
+    with executed_nodes(spark) as nodes:
+        load_rows(workspace.store, read_table(spark, awkward_dir, "cleaned_inspections"))
+    converting = [node.text for node in nodes if "as decimal(10,7)" in node.text]
+    assert converting and not any("inspection_date" in text for text in converting)
+
+
+@pytest.fixture
+def forty_shares_dir(spark, tmp_path, monkeypatch, settings):
+    """Raw rows, each twice in a row, that are forty times what one task may take, in a session with two partitions."""
+    rows = spark.range(0, 8000, 1, 80).selectExpr(
+        "id AS row_id", "'a.csv' AS file_name", "string(id DIV 2) AS camis", "'x' AS dba"
+    )
+    save_table(rows, str(tmp_path), "raw_inspections")
+    size = sum(part.stat().st_size for part in tmp_path.glob("raw_inspections.parquet/*.parquet"))
+    monkeypatch.setattr(runtime, "BYTES_PER_TASK", size // 40, raising=False)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
+    return str(tmp_path)
+
+
+def tasks_per_stage(spark, action) -> list[int]:
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    action()
+    stages = sorted({stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds})
+    return [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
+def test_cleaning_takes_more_tasks_for_a_larger_input(spark, forty_shares_dir, workspace):
+    raw = read_table(spark, forty_shares_dir, "raw_inspections")
+    scanning, writing, *_ = tasks_per_stage(spark, lambda: clean_rows(raw, workspace.cleaned))
+    assert scanning >= 40 and writing >= 40
+    assert tuples(workspace.cleaned.read(), "row_id") == [(n,) for n in range(0, 8000, 2)]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 @pytest.mark.parametrize("clean", [cleaning.clean, cleaning.clean_and_tally])
 def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, settings, capsys, clean):
     settings({"spark.sql.adaptive.enabled": "false"})
