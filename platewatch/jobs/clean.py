@@ -127,9 +127,10 @@ def clean_csv_texts(files: DataFrame, output_dir: str, skip: Collection[str] = (
     The rows of all readable files go into the one table ``cleaned_rows`` with their ``file_id``, so that many small
     inputs do not become many small outputs. The returned report is saved as ``file_report``.
     """
-    parsed = csv_text.parse_files(files)
-    records = csv_text.file_records(parsed).selectExpr("* EXCEPT (record_no)", "CAST(record_no AS BIGINT) AS row_id")
-    survivors = save_table(cleaning.clean(records, skip), output_dir, "cleaned_rows")
+    with bounded_tasks(files):
+        parsed = csv_text.parse_files(files)
+        rows = csv_text.file_records(parsed).selectExpr("* EXCEPT (record_no)", "CAST(record_no AS BIGINT) AS row_id")
+        survivors = save_table(cleaning.clean(rows, skip), output_dir, "cleaned_rows")
 
     counts = {"rows_out": "count(*)", "restaurants": "count(DISTINCT camis)", "graded": "count(grade)"}
     figures = survivors.groupBy("file_id").agg(

@@ -192,18 +192,26 @@ def drop_nulls(frame: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> D
     return frame.dropna(how="all", subset=[name for name in frame.columns if name not in ORIGIN_COLUMNS])
 
 
-def count_copies(frame: DataFrame, compared: Sequence[str] = FIELDS) -> DataFrame:
+def count_copies(frame: DataFrame, compared: Sequence[str] = FIELDS, shown: Sequence[str] | None = None) -> DataFrame:
     """The first of each file's rows that are equal in the ``compared`` columns, with their number as ``copies``.
 
     Copies are merged before the shuffle, and the shuffle key is the whole record, so neither a huge file nor a
     record repeated without end lands on one task.
+
+    The result has the ``shown`` columns, by default all. Text that is compared but not shown is compared by its
+    SHA-256, so that tasks hold and send 32 bytes in its place.
     """
+    shown = frame.columns if shown is None else shown
     keys = [*_present(frame, FILE_COLUMNS), *compared]
-    if set(frame.columns) == {"row_id", *keys}:
-        firsts = frame.groupBy(*keys).agg(*named(row_id="min(row_id)", copies="count(*)"))
+    if hidden := [name for name in _textual(frame, keys) if name not in shown]:
+        frame = frame.selectExpr("*", f"{text.digest([quoted(name) for name in hidden])} AS _digest")
+        keys = [*(name for name in keys if name not in hidden), "_digest"]
+    rows = frame.drop(*(name for name in frame.columns if name not in {"row_id", *keys, *shown}))
+    if set(rows.columns) == {"row_id", *keys}:
+        firsts = rows.groupBy(*keys).agg(*named(row_id="min(row_id)", copies="count(*)"))
     else:
-        firsts = first_per_key(frame, keys, ["row_id"], copies="count(*)")
-    return firsts.selectExpr(*map(quoted, frame.columns), "copies")
+        firsts = first_per_key(rows, keys, ["row_id"], copies="count(*)")
+    return firsts.selectExpr(*map(quoted, shown), "copies")
 
 
 def remove_duplicates(frame: DataFrame, compared: Sequence[str] = FIELDS) -> DataFrame:

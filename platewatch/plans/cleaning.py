@@ -12,7 +12,7 @@ from platewatch.functions.sql import named
 from platewatch.jobs import clean
 from platewatch.jobs.workspace import Workspace
 from platewatch.operators import cleaning, coercion
-from platewatch.runtime import local_frame, materialize, scratch_dir, spread
+from platewatch.runtime import bounded_tasks, local_frame, materialize, scratch_dir, spread
 from platewatch.schemas import COORDINATE_FIELDS, DATE_FIELDS, FIELDS
 from platewatch.sources.file_folder import FileTable
 from platewatch.sources.tables import read_as_stored, read_table, save_table
@@ -126,8 +126,10 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output_dir: str
 
 def remove_duplicate_rows(spark: SparkSession, data_dir: str, compared: Sequence[str] = FIELDS) -> DataFrame:
     """The first of each raw file's identical records with its number of ``copies``. The loss per file is logged."""
-    firsts = cleaning.count_copies(_raw(spark, data_dir), compared)
-    kept = materialize(firsts.select("row_id", "file_name", "camis", "inspection_date", "violation_code", "copies"))
+    raw = _raw(spark, data_dir)
+    shown = ("row_id", "file_name", "camis", "inspection_date", "violation_code")
+    with bounded_tasks(raw):
+        kept = materialize(cleaning.count_copies(raw, compared, shown))
     for name, dropped in sorted(kept.groupBy("file_name").agg(*named(dropped="sum(copies - 1)")).collect()):
         logger.info("%s: %d duplicate rows dropped", name, dropped)
     return kept

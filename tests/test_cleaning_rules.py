@@ -181,6 +181,13 @@ def test_duplicates_are_judged_after_cleaning_and_within_a_file(spark):
     assert cleaning.clean(rows.drop("row_id", "file_name")).count() == 2
 
 
+def test_columns_that_are_not_shown_still_tell_records_apart(spark):
+    values = [None, "", ",", "a", "A", "a ", "a,", ",a", "-1", "1,a"]
+    records = [{"action": action, "nta": nta, "bin": bin_} for action, nta, bin_ in product(values, repeat=3)]
+    counted = cleaning.count_copies(raw(spark, *records, *records), shown=["row_id", "camis"])
+    assert tuples(counted) == [(number, "1", 2) for number in range(len(records))]
+
+
 def test_cleaning_equals_the_rules_applied_one_by_one(spark, awkward_dir):
     stepwise = rows = read_table(spark, awkward_dir, "raw_inspections")
     for rule in cleaning.RULES:

@@ -28,6 +28,7 @@ from platewatch.plans import (
     loading_sql,
     regions,
 )
+from platewatch.plans.cleaning import remove_duplicate_rows
 from platewatch.sources.store import open_tables
 from platewatch.sources.tables import read_table, save_table
 from tests.comparison import assert_same_table, executed_nodes, physical_plan, run_sql
@@ -196,6 +197,16 @@ def test_cleaning_takes_more_tasks_for_a_larger_input(spark, forty_shares_dir, w
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_counting_duplicates_takes_more_tasks_for_a_larger_input_and_sends_no_long_text(spark, forty_shares_dir):
+    with executed_nodes(spark) as nodes:
+        scanning, merging, *_ = tasks_per_stage(spark, lambda: remove_duplicate_rows(spark, forty_shares_dir))
+    assert scanning >= 40 and merging >= 40
+    (shuffle,) = (node for node in nodes if node.name == "Exchange" and "camis" in node.text)
+    assert "violation_description" not in shuffle.text
+    kept = remove_duplicate_rows(spark, forty_shares_dir)
+    assert tuples(kept, "row_id", "copies") == [(n, 2) for n in range(0, 8000, 2)]
+
+
 @pytest.mark.parametrize("clean", [cleaning.clean, cleaning.clean_and_tally])
 def test_cleaning_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, settings, capsys, clean):
     settings({"spark.sql.adaptive.enabled": "false"})
